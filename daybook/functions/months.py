@@ -1,0 +1,23 @@
+"""Calendar months of zone-less timestamps. The session's time zone plays no part."""
+
+from datetime import datetime
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from daybook.schemas import TIME
+
+
+def month_of(column: str) -> Column:
+    """The timestamp's month, written yyyy-MM."""
+    return F.substring(F.col(column).cast("date").cast("string"), 1, 7)
+
+
+def in_month(column: str, month: str) -> Column:
+    """Whether the timestamp falls in the yyyy-MM month, as a range that reaches the scan."""
+    start = datetime.strptime(month, "%Y-%m")
+    if start.isoformat()[:7] != month:
+        raise ValueError(f"month must be written yyyy-MM, not {month!r}")
+    first_second = F.lit(start.isoformat()).cast(TIME)
+    next_month = first_second + F.make_ym_interval(months=F.lit(1))
+    return (F.col(column) >= first_second) & (F.col(column) < next_month)
