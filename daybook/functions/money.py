@@ -22,7 +22,7 @@ def or_zero(amount: Column | str) -> Column:
 
 def total(amount: Column | str) -> Column:
     """Aggregate: the sum of the amounts in 38 digits, or null if there are none."""
-    return F.sum((F.col(amount) if isinstance(amount, str) else amount).cast(TOTAL))
+    return F.sum(_column(amount).cast(TOTAL))
 
 
 def fits(column: str, decimal_type: str) -> Column:
@@ -30,6 +30,10 @@ def fits(column: str, decimal_type: str) -> Column:
     return F.col(column).try_cast(decimal_type).isNotNull()
 
 
-def commission(sales: str, rate: Decimal = COMMISSION_RATE) -> Column:
+def commission(sales: Column | str, rate: Decimal = COMMISSION_RATE) -> Column:
     """The commission on a sales total, rounded once to cents, halves away from zero."""
-    return F.round(F.col(sales) * F.lit(rate), 2).cast(TOTAL)
+    return F.round(_column(sales) * F.lit(rate), 2).cast(TOTAL)
+
+
+def _column(amount: Column | str) -> Column:
+    return F.col(amount) if isinstance(amount, str) else amount

@@ -1,6 +1,6 @@
 """Reading raw rows: JSON objects of text, and strict conversion of text to declared types."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.schemas import Field
@@ -20,6 +20,7 @@ NOTATION = {
 NUMBER_TYPES = ("int", "bigint", "decimal")
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_BARE_NUMBER = r'"\s*+:\s*+[-0-9]'
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _JSON_FRACTION = r"-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?"
 _INNER_OBJECT = rf':\s*+\{{(?:{_JSON_STRING}|[^"{{}}]++)*+\}}'
@@ -29,19 +30,23 @@ _UP_TO_NEXT_FRACTION = (
 )
 
 
-def parse_object(payload: Column) -> Column:
-    """The JSON object as a map of text; null unless the payload is exactly one whole object.
+def with_members(rows: DataFrame, payload: str) -> DataFrame:
+    """Add ``members``: the JSON payload as a map of text, or null unless it is one whole object.
 
     Bare fractions are put in quotes first, since the parser would pass them through a double.
     The parser also ignores whatever follows a value, so the payload is read inside an outer
     object that ends in the payload's hash: that seal is reached only if nothing is left over.
     """
-    exact = F.regexp_replace(payload, _UP_TO_NEXT_FRACTION, '$1"$2"')
-    seal = F.xxhash64(payload)
+    text, seal = F.col(payload), F.xxhash64(payload)
+    quoted = F.regexp_replace(text, _UP_TO_NEXT_FRACTION, '$1"$2"')
+    exact = F.when(text.rlike(_BARE_NUMBER), quoted).otherwise(text)
     wrapped = F.concat(F.lit('{"rows":['), exact, F.lit('],"seal":'), seal, F.lit("}"))
     parsed = F.from_json(wrapped, "rows array<map<string,string>>, seal bigint", _STRICT_JSON)
-    whole = (parsed["seal"] == seal) & (F.size(parsed["rows"]) == 1)
-    return F.when(whole, F.get(parsed["rows"], 0))
+    whole = (F.col("seal") == seal) & (F.size("rows") == 1)
+    # Coming from a generator, the parse is done once, not again in each filter that needs it.
+    return rows.select("*", F.inline_outer(F.array(parsed))).select(
+        *rows.columns, F.when(whole, F.get("rows", 0)).alias("members")
+    )
 
 
 def has_member(members: Column, name: str) -> Column:

@@ -1,4 +1,4 @@
-"""Calendar months of zone-less timestamps. The session's time zone plays no part."""
+"""Months and spans of zone-less timestamps. The session's time zone plays no part."""
 
 from datetime import datetime
 
@@ -21,3 +21,11 @@ def in_month(column: str, month: str) -> Column:
     first_second = F.lit(start.isoformat()).cast(TIME)
     next_month = first_second + F.make_ym_interval(months=F.lit(1))
     return (F.col(column) >= first_second) & (F.col(column) < next_month)
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """The exact seconds from one timestamp to another, as a decimal.
+
+    ``timestamp_diff`` will not do: it moves times that the session's zone skips in spring.
+    """
+    return (end.cast(TIME) - start.cast(TIME)).cast("decimal(18,6)")

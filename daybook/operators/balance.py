@@ -15,22 +15,18 @@ or three passes are usual. Each pass settles at least one more stretch whatever
 """
 
 import math
-import sys
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from daybook.operators.arrow import integers
 from daybook.operators.timeline import STRETCH, Timeline
 
-# Tasks get this module's functions with their code, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _INPUTS = ("_key", "_opening", "_needs", "_change")
 _TRIAL_SCHEMA = (
     "stretch bigint, key bigint, opening bigint, lowest bigint, highest bigint, effect bigint"
@@ -137,14 +133,14 @@ def _try_stretch(
 ) -> Iterator[pa.RecordBatch]:
     tail, trials = None, {}
     for batch in filter(len, batches):
-        keys = batch["_key"].to_pylist()
+        keys = integers(batch, "_key")
         batch = batch.slice(keys.index(keys[-1]))
         if tail is None or tail["key"] != keys[-1]:
             stretch, opening = batch[STRETCH][0].as_py(), batch["_opening"][0].as_py()
             tail = {"stretch": stretch, "key": keys[-1], "opening": opening}
             guesses = [untried[stretch]] if untried else [opening or 0, 0, _AMPLE]
             trials = {entering: Trial() for entering in guesses}
-        needs, changes = batch["_needs"].to_pylist(), batch["_change"].to_pylist()
+        needs, changes = integers(batch, "_needs"), integers(batch, "_change")
         for entering, trial in trials.items():
             trial.follow(entering, needs, changes)
     if tail is not None:
@@ -159,7 +155,7 @@ def _decide_stretch(
     for batch in filter(len, batches):
         current, balance = carry or carries.get(batch[STRETCH][0].as_py(), (math.nan, None))
         shorts, balances = [], []
-        for key, opening, need, change in zip(*(batch[name].to_pylist() for name in _INPUTS)):
+        for key, opening, need, change in zip(*(integers(batch, name) for name in _INPUTS)):
             if key != current:
                 current, balance = key, opening
             short = balance is not None and need is not None and balance < need

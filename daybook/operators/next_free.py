@@ -6,23 +6,19 @@ group can therefore start from a count of the claims before it, without waiting
 decided, and all stretches run at once.
 """
 
-import sys
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from daybook.operators.arrow import integers
 from daybook.operators.joins import stack
 from daybook.operators.timeline import STRETCH, Timeline
 
-# Tasks get this module's functions with their code, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # What a row stands for, in the order in which a task needs them.
 _OPENING, _EARLIER_CLAIMS, _CLAIM = range(3)
 
@@ -123,8 +119,8 @@ def _seat_claims(
 ) -> Iterator[pa.RecordBatch]:
     current, openings = None, Openings()
     for batch in batches:
-        groups = zip(*(batch[name].to_pylist() for name in group_columns))
-        roles, times, counts = (batch[name].to_pylist() for name in ("role", "time", "count"))
+        groups = zip(*(integers(batch, name) for name in group_columns))
+        roles, times, counts = (integers(batch, name) for name in ("role", "time", "count"))
         seats = []
         for group, role, time, count in zip(groups, roles, times, counts):
             if group != current:

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.operators.joins import flag_known, update_rows
+from daybook.functions.times import seconds_between
+from daybook.operators.joins import flag_known, look_up, update_rows
 from daybook.operators.matching import match_in_order
 from daybook.operators.next_free import match_next_free
 from daybook.operators.rows import as_rows_of, decide
@@ -19,12 +20,20 @@ NO_SLOT = "No available slot for the doctor at the specified time."
 BOOKED_AND_TREATED = "Appointment and treatment successfully booked."
 ROLLED_BACK = "Transaction failed. Changes have been rolled back."
 
+DOCTOR_AND_TIME = ("doctor_id", "slot_time")
+
 
 def free_slots(slots: DataFrame) -> DataFrame:
     """The slots that can be booked. One whose flag is null cannot."""
     return slots.where(~F.col("is_booked"))
 
 
+def wanted_slots(requests: DataFrame, tables: Tables) -> DataFrame:
+    """The free slots whose doctor and time one of the requests asks for."""
+    wanted = requests.select(*DOCTOR_AND_TIME).distinct()
+    return look_up(free_slots(tables["slots"]), wanted, *DOCTOR_AND_TIME, how="left_semi")
+
+
 def decide_bookings(requests: DataFrame, tables: Tables, order: tuple = ("seq",)) -> DataFrame:
     """Add ``accepted``, ``reason``, ``message`` and the ``slot_id`` taken to booking requests.
 
@@ -38,8 +47,8 @@ def decide_bookings(requests: DataFrame, tables: Tables, order: tuple = ("seq",)
         bad_treatment = with_treatment() & (~F.col("known_type") | F.isnull("treatment_cost"))
     matched = match_in_order(
         claims=checked,
-        offers=free_slots(tables["slots"]),
-        keys=["doctor_id", "slot_time"],
+        offers=wanted_slots(requests, tables),
+        keys=DOCTOR_AND_TIME,
         order=order,
         offer_id="slot_id",
         eligible=F.col("known_patient") & ~bad_treatment,
@@ -198,10 +207,9 @@ def book_next_free_slot(spark: SparkSession, source: Source) -> DataFrame:
     that wants exactly that time, which then moves on in its turn.
     """
     tables = Tables(spark, source)
-    when = {
-        "day": F.unix_date(F.col("slot_time").cast("date")),
-        "time": F.timestamp_diff("MICROSECOND", _midnight("slot_time"), "slot_time"),
-    }
+    day = F.col("slot_time").cast("date")
+    microsecond = (seconds_between(day, F.col("slot_time")) * 10**6).cast("bigint")
+    when = {"day": F.unix_date(day), "time": microsecond}
     requests = flag_known(tables.requests("book"), "patient_id", tables["patients"], "eligible")
     matched = match_next_free(
         claims=requests.withColumns(when),
@@ -212,7 +220,3 @@ def book_next_free_slot(spark: SparkSession, source: Source) -> DataFrame:
     )
     decided = decide(matched, no_slot=~F.col("available"), bad_patient=~F.col("eligible"))
     return decided.select("seq", "reason", "slot_id", F.col("slot_time").alias("booked_time"))
-
-
-def _midnight(column: str) -> Column:
-    return F.col(column).cast("date").cast("timestamp_ntz")

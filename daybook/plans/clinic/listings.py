@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.money import or_zero
-from daybook.operators.joins import reshuffled
 from daybook.operators.timeline import assign_ids
 from daybook.plans.clinic import booking
 from daybook.plans.clinic.billing import bill_notice, charges, entered_bills, lifetime_costs
@@ -30,10 +29,8 @@ def appointments_without_slot(spark: SparkSession, source: Source) -> DataFrame:
 def requested_free_slots(spark: SparkSession, source: Source) -> DataFrame:
     """List the slots that are free and whose doctor and time some booking request asks for."""
     tables = Tables(spark, source)
-    keys = ["doctor_id", "slot_time"]
-    wanted = tables.deliveries("book", "book_treat").select(keys).distinct()
-    free = booking.free_slots(tables["slots"])
-    return free.join(wanted.select(*map(reshuffled, keys)), keys, "semi").select("slot_id", *keys)
+    wanted = booking.wanted_slots(tables.deliveries("book", "book_treat"), tables)
+    return wanted.select("slot_id", *booking.DOCTOR_AND_TIME)
 
 
 def first_free_slots(spark: SparkSession, source: Source) -> DataFrame:

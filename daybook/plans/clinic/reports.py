@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.money import fits, or_zero, total
-from daybook.functions.months import month_of
+from daybook.functions.times import month_of
 from daybook.functions.text import is_one_of
 from daybook.operators.joins import reshuffled
 from daybook.operators.timeline import Timeline

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.parsing import convert, has_member, member, parse_object
+from daybook.functions.parsing import convert, has_member, member, with_members
 from daybook.functions.text import spelled_as
 from daybook.operators.constraints import comparable
 from daybook.operators.joins import flag_known, stack
@@ -24,9 +24,7 @@ def raw_rows(tables: Tables, *targets: Table) -> DataFrame:
     deliveries = tables.deliveries("load_row").select(*REQUEST)
     if targets:
         deliveries = deliveries.where(F.col("target_table").isin([t.name for t in targets]))
-    # Made by a generator, the map is parsed once, not again in each filter that looks at it.
-    members = F.explode(F.array(parse_object(F.col("payload"))))
-    return deliveries.distinct().withColumn("members", members)
+    return with_members(deliveries.distinct(), "payload")
 
 
 def text_of(name: Column | str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.money import COMMISSION_RATE, commission, fits, line_value, or_zero, total
-from daybook.functions.months import in_month, month_of
+from daybook.functions.times import in_month, month_of
 from daybook.operators.joins import flag_known, look_up, stack
 from daybook.operators.rows import as_rows_of, decide
 from daybook.operators.timeline import Timeline, assign_ids

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.money import COMMISSION_RATE, commission, line_value, or_zero, total
-from daybook.functions.months import in_month, month_of
+from daybook.functions.times import in_month, month_of
 from daybook.functions.ratings import mean_rating, tally_ratings
 from daybook.operators.joins import update_rows
 from daybook.plans.marketplace.commissions import sales_lines

@@ -18,8 +18,8 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        context.setCheckpointDir(folder or _temporary_folder(context.master))
+        folder = spark.conf.get(CHECKPOINT_SETTING, None) or _temporary_folder(context.master)
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -45,6 +45,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, which does not keep partitions or order.
+
+    In return later steps read only the columns they need, and Spark knows the table's true size
+    in time to broadcast a small one without shuffling the other side of a join.
+    """
+    spark = rows.sparkSession
+    path = f"{shared_folder(spark)}/stage-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries, sorted; none if there is no such folder."""
     system, path = _locate(spark, folder)

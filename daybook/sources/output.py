@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.functions.months import month_of
+from daybook.functions.times import month_of
 from daybook.schemas import Table
 from daybook.session import concurrently
 from daybook.sources.folders import list_names, output_folder, touch

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from daybook.functions.times import seconds_between
 from daybook.operators.ranges import split_evenly
-from daybook.schemas import REQUESTS, TIME, Table
+from daybook.schemas import REQUESTS, Table
 from daybook.sources.feeds import Feed
 from daybook.sources.folders import output_folder
 from daybook.sources.ledger import Ledger
@@ -90,7 +91,7 @@ class StreamJob:
 
     def _arrival(self) -> Column:
         if self.table is REQUESTS:
-            return F.timestamp_diff("SECOND", F.lit("1970-01-01").cast(TIME), "received_at")
+            return seconds_between(F.lit("1970-01-01"), F.col("received_at")).cast("bigint")
         return F.col(self.table.key)
 
     @staticmethod

@@ -1,10 +1,13 @@
 """The marketplace's streams: stock, ratings, the audit log, commissions and payments."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.money import commission
 from daybook.functions.ratings import TALLY, mean_rating, tally_ratings
+from daybook.functions.times import seconds_between
 from daybook.operators.joins import add_to_totals, updated_rows
 from daybook.plans.marketplace.audit import update_entries
 from daybook.plans.marketplace.commissions import (
@@ -22,7 +25,7 @@ from daybook.sources.tables import Source, Tables
 from daybook.streaming.job import StreamJob, unseen
 
 # How long after an order's call a payment for it may be called.
-PAYMENT_WINDOW = "INTERVAL 24 HOURS"
+PAYMENT_WINDOW = timedelta(hours=24)
 
 LINE_DECISIONS = Table(
     "line_decisions",
@@ -153,19 +156,19 @@ def _pairs(payment_side: DataFrame, order_side: DataFrame) -> DataFrame:
     orders = order_side.where(F.col("kind") == "place_order").select(
         F.col("seq").alias("order_seq"), F.col("called_at").alias("ordered_at"), *PAIR
     )
-    ordered_at = F.col("ordered_at")
+    wait = seconds_between(F.col("ordered_at"), F.col("called_at"))
     return (
         payments.join(orders, "order_seq")
-        .where(F.col("called_at").between(ordered_at, ordered_at + F.expr(PAYMENT_WINDOW)))
-        .withColumn("wait_seconds", F.timestamp_diff("SECOND", ordered_at, "called_at"))
+        .where(wait.between(0, int(PAYMENT_WINDOW.total_seconds())))
+        .withColumn("wait_seconds", wait.cast("bigint"))
         .select(ORDER_PAYMENTS.columns)
     )
 
 
 def _match_payments(batch: DataFrame, tables: Tables) -> Changes:
     """Write each pair in the batch that brings the later of its two requests."""
-    earliest = batch.select(F.min("called_at") - F.expr(PAYMENT_WINDOW)).scalar()
-    latest = batch.select(F.max("called_at") + F.expr(PAYMENT_WINDOW)).scalar()
+    earliest = batch.select(F.min("called_at") - F.lit(PAYMENT_WINDOW)).scalar()
+    latest = batch.select(F.max("called_at") + F.lit(PAYMENT_WINDOW)).scalar()
     earlier = tables.read(CHECKOUT_REQUESTS)
     nearby = earlier.where(F.col("called_at").between(earliest, latest))
     can_pair = (F.col("kind") == "place_order") | F.col("order_seq").isNotNull()

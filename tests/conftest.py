@@ -5,7 +5,8 @@ import os
 import pytest
 
 from daybook.session import start_session
-from tests.support import settings
+from tests.odd_tables import OddTables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -39,8 +40,31 @@ def large_sample():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def scattered(spark):
+    """A session that keeps even a few rows in many partitions and batches, as a cluster would."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "5")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    return session
+
+
+@pytest.fixture(scope="session")
+def odd_rows():
+    return OddTables(seed=7).rows
+
+
+@pytest.fixture(scope="session")
+def odd(odd_rows, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_rows)
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
-def many_stretches(spark):
-    """Keep even a few rows in many partitions, as a hot key would be on a cluster."""
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        yield
+def output(tmp_path):
+    return str(tmp_path / "output")

@@ -1,7 +1,7 @@
 """Building small tables, running SQL on them and comparing results."""
 
+import random
 from collections import Counter
-from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -65,9 +65,8 @@ def bag(result, *columns):
     return Counter(result if isinstance(result, list) else tuples(result, *columns))
 
 
-def assert_same(frame, expected, ordered=False):
-    """Assert that a DataFrame has an Arrow table's columns, types and rows."""
-    actual = frame.toArrow()
+def assert_same(actual, expected, ordered=False):
+    """Assert that two Arrow tables have the same columns, types and rows."""
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     surplus, missing = bag(actual) - bag(expected), bag(expected) - bag(actual)
     assert (list(surplus)[:3], list(missing)[:3]) == ([], [])
@@ -75,14 +74,6 @@ def assert_same(frame, expected, ordered=False):
         assert tuples(actual) == tuples(expected)
 
 
-@contextmanager
-def settings(spark, values):
-    """Apply SQL settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+def frame(spark, rows, schema):
+    """A DataFrame of the rows, in an order of no use to anyone."""
+    return spark.createDataFrame(random.Random(0).sample(list(rows), len(rows)), schema)

@@ -1,5 +1,7 @@
 """Every job with an exact result returns what its SQL states, in columns, types and rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from daybook.plans.clinic import billing, booking, patients
@@ -137,6 +139,30 @@ SORTED = {
 }
 
 
+# Each set of tables, with the session that works on it.
+SESSIONS = {"sample": "spark", "odd": "scattered", "empty": "spark"}
+
+
+@pytest.fixture(scope="module")
+def results(request):
+    """The results of all selected cases, worked out a few at a time: small jobs mostly wait."""
+
+    def run(job, session, folder):
+        return job(session, folder).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    pool, fixture = ThreadPoolExecutor(4), request.getfixturevalue
+    yield {
+        (case["job"], case["tables"]): pool.submit(
+            run, case["job"], fixture(SESSIONS[case["tables"]]), fixture(case["tables"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", SESSIONS)
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_returns_what_its_sql_states(spark, sample, job):
-    assert_same(job(spark, sample), run_sql(sample, STATEMENTS[job]), ordered=job in SORTED)
+def test_job_returns_what_its_sql_states(request, results, job, tables):
+    expected = run_sql(request.getfixturevalue(tables), STATEMENTS[job])
+    assert_same(results[job, tables].result(), expected, ordered=job in SORTED)
