@@ -17,9 +17,6 @@ from daybook.sources.folders import materialize
 
 STRETCH = "_stretch"
 
-# monotonically_increasing_id keeps a row's place within its partition in the lower 33 bits.
-_PLACE_IN_PARTITION = (1 << 33) - 1
-
 
 @dataclass(frozen=True)
 class Timeline:
@@ -37,20 +34,20 @@ class Timeline:
         fixed = materialize(ranged.withColumn(STRETCH, F.spark_partition_id()))
         return cls(fixed, keys, order, fixed.rdd.getNumPartitions())
 
-    def with_rows(self, rows: DataFrame) -> "Timeline":
-        """The timeline of rows that were derived from these one by one, without a shuffle."""
-        return replace(self, rows=rows)
-
     def running_sums(self, **terms: Column) -> DataFrame:
         """Add, under each name, the term's sum over the key's rows so far; nulls count as 0."""
-        return self._scan(terms, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
+        return self._scan(self.rows, terms, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
 
-    def running_maxima(self, **terms: Column) -> DataFrame:
-        """Add, under each name, the term's highest non-null value in the key's rows so far."""
-        return self._scan(terms, F.max, F.greatest)
+    def running_maxima(self, onto: DataFrame | None = None, **terms: Column) -> DataFrame:
+        """Add, under each name, the term's highest non-null value in the key's rows so far.
+
+        ``onto`` may give the timeline's rows with further columns, which are then kept.
+        """
+        return self._scan(self.rows if onto is None else onto, terms, F.max, F.greatest)
 
     def _scan(
         self,
+        rows: DataFrame,
         terms: Mapping[str, Column],
         aggregate: Callable[[Column], Column],
         combine: Callable[[Column, Column], Column],
@@ -60,12 +57,11 @@ class Timeline:
             .orderBy(*self.order)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
+        carried = dict.fromkeys(terms, F.lit(None))
         if self.stretches > 1:
-            same_key = [F.col(key).eqNullSafe(F.col("_carry")[key]) for key in self._groups]
-            rows = self.rows.join(F.broadcast(self._carries(terms, aggregate)), same_key, "left")
+            carries = F.broadcast(self._carries(terms, aggregate))
+            rows = rows.join(carries, _same("_carry", STRETCH, *self.keys), "left")
             carried = {name: F.col("_carry")[name] for name in terms}
-        else:
-            rows, carried = self.rows, dict.fromkeys(terms, F.lit(None))
         scanned = {
             name: combine(carried[name], aggregate(term).over(so_far))
             for name, term in terms.items()
@@ -77,23 +73,31 @@ class Timeline:
     ) -> DataFrame:
         """What a key brings into a stretch from earlier ones.
 
-        Only the first key of a stretch can have begun earlier, so there is at most one row per
-        stretch, however large the data.
+        Only a key that comes first in a stretch can have begun earlier. However large the data,
+        that makes one key per stretch and two rows per stretch at most, which is safe to broadcast.
         """
-        by_stretch = Window.partitionBy(*self.keys).orderBy(STRETCH)
-        earlier = by_stretch.rowsBetween(Window.unboundedPreceding, -1)
+        heads = self.rows.where(_place_in_stretch() == 1).select(F.struct(*self.keys).alias("_head"))
+        earlier = (
+            Window.partitionBy(*self.keys)
+            .orderBy(STRETCH)
+            .rowsBetween(Window.unboundedPreceding, -1)
+        )
         brought = [aggregate(F.col(name)).over(earlier).alias(name) for name in terms]
         return (
-            self.rows.groupBy(*self._groups)
+            self.rows.join(F.broadcast(heads), _same("_head", *self.keys), "left_semi")
+            .groupBy(STRETCH, *self.keys)
             .agg(*[aggregate(term).alias(name) for name, term in terms.items()])
-            .select(*self._groups, *brought, F.lag(STRETCH).over(by_stretch).alias("_previous"))
-            .where(F.col("_previous").isNotNull())
-            .select(F.struct(*self._groups, *terms).alias("_carry"))
+            .select(F.struct(STRETCH, *self.keys, *brought).alias("_carry"))
         )
 
-    @property
-    def _groups(self) -> list[str]:
-        return [STRETCH, *self.keys]
+
+def _same(struct: str, *names: str) -> list[Column]:
+    return [F.col(name).eqNullSafe(F.col(struct)[name]) for name in names]
+
+
+def _place_in_stretch() -> Column:
+    """A row's place in its partition, from 1. Spark counts it in an id's lower 33 bits."""
+    return F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) + 1
 
 
 def assign_ids(
@@ -105,12 +109,11 @@ def assign_ids(
     materialized, so any number of tables can be derived from it at the cost of a read.
     """
     skipped = F.lit(False) if where is None else ~F.coalesce(where, F.lit(False))
-    place = F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_PARTITION) + 1
     placed = materialize(
         rows.withColumn("_skipped", skipped)
         .repartitionByRange(*order)
         .sortWithinPartitions("_skipped", *order)
-        .withColumns({STRETCH: F.spark_partition_id(), "_place": place})
+        .withColumns({STRETCH: F.spark_partition_id(), "_place": _place_in_stretch()})
     )
     number = F.when(~F.col("_skipped"), _numbered_earlier(placed) + F.col("_place"))
     numbered = placed.withColumns({name: number + last for name, last in last_ids.items()})

@@ -9,14 +9,16 @@ from daybook.functions.text import is_one_of
 from daybook.operators.joins import look_up
 from daybook.plans.marketplace.reviews import PAIR, valid_reviews
 from daybook.schemas import RATING_RANGE, TIME
-from daybook.sources.folders import materialize
+from daybook.sources.folders import materialize, stage
 from daybook.sources.tables import Source, Tables
 
 # A group's own record is blended with this many imagined cases of the average, so that a short
 # record says little. Doctors differ less than patients do, and customers less than products.
-CANCELLATION_DAMPING = {"doctor_id": 40, "patient_id": 8}
+CANCELLATION_DAMPING = {"doctor": 40, "patient": 8}
 RATING_DAMPING = {"product_id": 1.5, "customer_id": 4}
 
+TRAITS = ["weekday", "hour", "decade_of_life", "doctor_record", "patient_record"]
+RECORD_STEP = 0.02
 FEATURE_SLOTS = 512
 RIDGE_PENALTY = 1e-3
 
@@ -32,7 +34,6 @@ def predict_cancellations(
     tables = Tables(spark, source)
     is_past = F.col("appointment_date") < F.lit(cutoff).cast(TIME)
     cancelled = is_one_of(F.col("appointment_status"), "Cancelled").cast("double")
-    age = F.datediff(F.col("appointment_date").cast("date"), "dob") / 365.25
     visits = (
         tables["appointments"]
         .withColumns({"is_past": is_past, "label": F.when(is_past, cancelled)})
@@ -43,43 +44,45 @@ def predict_cancellations(
         constant = F.lit(0.5 if rate is None else rate).alias("cancel_probability")
         return visits.where(~F.col("is_past")).select("appointment_id", constant)
 
-    described = visits
-    for key, damping in CANCELLATION_DAMPING.items():
-        described = _with_record(described, visits, key, damping, rate)
-    described = materialize(
-        look_up(described, tables["patients"].select("patient_id", "dob"), "patient_id").select(
-            "appointment_id",
-            "is_past",
-            "label",
-            F.dayofweek(F.col("appointment_date").cast("date")).cast("string").alias("weekday"),
-            F.hour("appointment_date").cast("string").alias("hour"),
-            F.floor(age / 10).cast("string").alias("decade_of_life"),
-            *[f"{key}_record" for key in CANCELLATION_DAMPING],
-        )
-    )
-    examples = FeatureHasher(
-        numFeatures=FEATURE_SLOTS, inputCols=described.columns[3:], outputCol="features"
-    ).transform(described)
-    regression = GeneralizedLinearRegression(
-        family="binomial", regParam=RIDGE_PENALTY, tol=1e-3, predictionCol="cancel_probability"
-    )
-    model = regression.fit(examples.where(F.col("label").isNotNull()))
-    predicted = model.transform(examples.where(~F.col("is_past")))
-    return predicted.select("appointment_id", "cancel_probability")
+    described = stage(_describe(visits, tables["patients"], rate))
+    hasher = FeatureHasher(numFeatures=FEATURE_SLOTS, inputCols=TRAITS, outputCol="features")
+    # Traits take few values, so the fit iterates over a table that stops growing with the data.
+    alike = described.dropna(subset="label").groupBy("label", *TRAITS).count()
+    model = GeneralizedLinearRegression(
+        family="binomial", regParam=RIDGE_PENALTY, tol=1e-3, weightCol="count"
+    ).fit(materialize(hasher.transform(alike)))
+    predicted = model.transform(hasher.transform(described.where(~F.col("is_past"))))
+    return predicted.select("appointment_id", F.col("prediction").alias("cancel_probability"))
 
 
-def _with_record(
-    rows: DataFrame, visits: DataFrame, key: str, damping: float, rate: float
-) -> DataFrame:
-    """Add how far the key's other labelled visits were cancelled above the overall rate.
+def _describe(visits: DataFrame, patients: DataFrame, rate: float) -> DataFrame:
+    """Each visit's ``TRAITS``.
 
-    A visit's own label is left out, or the model would learn to read it back.
+    A record is how far a patient's or doctor's other visits were cancelled above the overall
+    rate. A visit's own label is left out of it, or the model would learn to read that back.
     """
-    excess = F.col("label") - rate
-    records = visits.groupBy(key).agg(F.sum(excess).alias("excess"), F.count("label").alias("seen"))
-    others = F.zeroifnull("seen") - F.col("label").isNotNull().cast("int")
-    record = (F.zeroifnull("excess") - F.zeroifnull(excess)) / (others + damping)
-    return look_up(rows, records, key).select(*rows.columns, record.alias(f"{key}_record"))
+    excess, labelled = F.col("label") - rate, F.col("label").isNotNull().cast("int")
+    rows = visits
+    for who, damping in CANCELLATION_DAMPING.items():
+        records = visits.groupBy(f"{who}_id").agg(
+            F.sum(excess).alias("excess"), F.count("label").alias("seen")
+        )
+        if who == "patient":
+            records = records.join(patients.select("patient_id", "dob"), "patient_id", "left")
+        record = (F.zeroifnull("excess") - F.zeroifnull(excess)) / (F.col("seen") - labelled + damping)
+        rows = (
+            look_up(rows, records, f"{who}_id")
+            .withColumn(f"{who}_record", F.rint(record / RECORD_STEP) * RECORD_STEP)
+            .drop("excess", "seen")
+        )
+    day = F.col("appointment_date").cast("date")
+    return rows.withColumns(
+        {
+            "weekday": F.dayofweek(day).cast("string"),
+            "hour": F.hour("appointment_date").cast("string"),
+            "decade_of_life": F.floor(F.datediff(day, "dob") / 3652.5).cast("string"),
+        }
+    ).select("appointment_id", "is_past", "label", *TRAITS)
 
 
 def damped_mean(value: Column, damping: float) -> Column:

@@ -7,7 +7,7 @@ from daybook.operators.joins import look_up
 from daybook.operators.timeline import Timeline
 from daybook.plans.marketplace.reviews import PAIR, stored_purchases
 from daybook.schemas import RATING_RANGE
-from daybook.sources.folders import materialize
+from daybook.sources.folders import stage
 from daybook.sources.tables import Source, Tables
 
 # A customer's own purchases are blended with this many that follow everyone's taste.
@@ -32,29 +32,40 @@ def recommend_products(spark: SparkSession, source: Source, k: int = 5) -> DataF
     number of products there that the customer already has.
     """
     tables = Tables(spark, source)
-    likings = materialize(_likings(tables))
-    shelves = materialize(_shelves(likings, tables))
-    tastes = _tastes(likings, tables)
-
-    wanted = tastes.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("owned") + k)))
-    own_taste = F.when(F.col("shelf") == WHOLE_SHOP, 0.0).otherwise(F.col("liking"))
-    appeal = own_taste * F.col("share_of_category") + TASTE_DAMPING * F.col("share_of_shop")
+    likings = stage(_likings(tables))
+    candidates = _candidates(stage(_tastes(likings, tables)), stage(_shelves(likings, tables)), k)
     # Spark keeps only each task's best k per customer before this window's shuffle.
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("appeal"), "product_id")
-    overall = tastes.where(F.col("shelf") == WHOLE_SHOP).select("customer_id", "liking")
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
-        wanted.join(shelves, ["shelf", "place"])
-        .groupBy(*PAIR)
-        .agg(F.max(appeal).alias("appeal"))
-        .join(likings, list(PAIR), "left_anti")
+        candidates.join(likings, list(PAIR), "left_anti")
         .withColumn("suggestion_rank", F.row_number().over(best_first))
         .where(F.col("suggestion_rank") <= k)
-        .join(overall, "customer_id")
-        .withColumn("score", F.col("appeal") / (F.col("liking") + TASTE_DAMPING))
         .select("customer_id", "suggestion_rank", "product_id", "score")
     )
 
 
+def _candidates(tastes: DataFrame, shelves: DataFrame, k: int) -> DataFrame:
+    """Scored products per customer, among which are the best ``k`` that they do not own."""
+    on_whole_shop, depth = F.col("shelf") == WHOLE_SHOP, F.col("owned") + k
+    own_taste = F.when(on_whole_shop, 0.0).otherwise(F.col("liking"))
+    appeal = own_taste * F.col("share_of_category") + TASTE_DAMPING * F.col("share_of_shop")
+    # Any shelf that is deep enough holds k products at least as good as the one at that depth.
+    customers = (
+        tastes.withColumn("place", depth)
+        .join(shelves, ["shelf", "place"], "left")
+        .groupBy("customer_id")
+        .agg(F.zeroifnull(F.max(appeal)).alias("to_beat"), F.max("liking").alias("all_liking"))
+    )
+    return (
+        look_up(tastes, customers, "customer_id")
+        .withColumn("place", F.explode(F.sequence(F.lit(1), depth)))
+        .join(shelves, ["shelf", "place"])
+        .where(appeal >= F.col("to_beat"))
+        .groupBy(*PAIR)
+        .agg(F.max(appeal / (F.col("all_liking") + TASTE_DAMPING)).alias("score"))
+    )
+
+
 def _catalogue(tables: Tables) -> DataFrame:
     category = F.coalesce(F.lower(F.trim("category")), F.lit("")).alias("category")
     return tables["products"].select("product_id", category, "stock_qty")
@@ -87,7 +98,7 @@ def _shelves(likings: DataFrame, tables: Tables) -> DataFrame:
     """The products in stock, with their ``place`` by liking in their category and in the shop."""
     liked = likings.groupBy("product_id").agg(F.sum("liking").alias("liking"))
     starting = F.lit(NEW_PRODUCT_LIKING).cast("decimal(8,3)")
-    products = (
+    products = stage(
         _catalogue(tables)
         .join(liked, "product_id", "left")
         .withColumn("liking", F.zeroifnull("liking") + starting)

@@ -66,11 +66,12 @@ def approx_hot_products(spark: SparkSession, source: Source, one_in: int = 500)
             F.expr(f"approx_top_k_accumulate(product_id, {tracked})").alias("sketch"),
             F.count("*").alias("rows"),
         )
+        # With a grouping key, an empty log gives no row rather than a sketch of nothing.
+        .groupBy(F.lit("all"))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
             F.sum("rows").alias("rows"),
         )
-        .where(F.col("rows") > 0)
     )
     return (
         merged.select("rows", F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})")))

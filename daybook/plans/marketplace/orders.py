@@ -140,11 +140,8 @@ def orders_with_restocks(
     )
     reprices = ~is_order & F.col("product_id").isNotNull() & ~F.col("bad_product")
     in_force = F.when(F.isnull("repriced"), F.col("item_price")).otherwise(F.col("repriced.price"))
-    priced = (
-        timeline.with_rows(followed)
-        .running_maxima(repriced=F.when(reprices, F.struct("seq", "price")))
-        .withColumn("item_price", in_force)
-    )
+    repriced = F.when(reprices, F.struct("seq", "price"))
+    priced = timeline.running_maxima(followed, repriced=repriced).withColumn("item_price", in_force)
     events = materialize(
         _judge(priced).select(
             "seq", "kind", "product_id", "accepted", "reason", "item_price", "stock_after"

@@ -13,7 +13,7 @@ from daybook.operators.joins import flag_known, stack
 from daybook.operators.rows import decide
 from daybook.plans.quality.checks import bad_request_enums
 from daybook.schemas import ARGUMENTS, REQUESTS
-from daybook.sources.folders import materialize
+from daybook.sources.folders import stage
 from daybook.sources.output import PART_KIND, Changes, publish
 from daybook.sources.tables import Source, Tables
 
@@ -37,24 +37,20 @@ def route_rejects(spark: SparkSession, source: Source, output: str | None = None
     tables = Tables(spark, source)
     log, kind = tables["requests"], F.col("kind")
     foreign_keys = [ForeignKey(REQUESTS, log, f.name) for f in REQUESTS.fields if f.parent]
-    dangling = orphans(foreign_keys, tables).select("row_id").distinct()
+    dangling = stage(orphans(foreign_keys, tables).select("row_id").distinct())
     missing = [kind.isin(*kinds) & F.isnull(name) for name, kinds in REQUIRED_FOR.items()]
-    routed = materialize(
-        decide(
-            flag_known(log.distinct(), "seq", dangling, "dangling"),
-            missing_value=reduce(operator.or_, missing),
-            bad_enum=reduce(operator.or_, bad_request_enums().values()),
-            bad_rating=(kind == "add_review") & bad_rating(),
-            bad_reference=F.col("dangling"),
-        ).select(*REQUESTS.columns, "reason")
+    routed = decide(
+        flag_known(log, "seq", dangling, "dangling"),
+        missing_value=reduce(operator.or_, missing),
+        bad_enum=reduce(operator.or_, bad_request_enums().values()),
+        bad_rating=(kind == "add_review") & bad_rating(),
+        bad_reference=F.col("dangling"),
     )
-    usable = (
-        routed.where(F.isnull("reason"))
-        .drop("reason")
-        .withColumn(PART_KIND, F.when(kind.isin(*ARGUMENTS), kind).otherwise("other"))
-        .hint("rebalance", PART_KIND)
-    )
-    outputs = {"requests": usable, "quarantine": routed.where(F.col("reason").isNotNull())}
+    usable = routed.where("accepted").select(REQUESTS.columns).distinct()
+    outputs = {
+        "requests": usable.withColumn(PART_KIND, F.when(kind.isin(*ARGUMENTS), kind).otherwise("other")),
+        "quarantine": routed.where("NOT accepted").select(*REQUESTS.columns, "reason").distinct(),
+    }
     written = publish(spark, output, Changes(whole=outputs))
     return stack(written[name] for name in outputs).select(
         "seq", "kind", F.isnull("reason").alias("accepted"), "reason"
