@@ -56,8 +56,12 @@ def has_member(members: Column, name: str) -> Column:
 
 def member(members: Column, name: Column | str) -> Column:
     """The field's text in a parsed object. Of a field given twice, the last counts."""
-    place = F.array_position(F.reverse(F.map_keys(members)), name).cast("int")
-    return F.get(F.map_values(members), F.size(members) - place)
+    return F.get(F.map_values(members), last_place(members, name))
+
+
+def last_place(members: Column, name: Column | str) -> Column:
+    """Where a parsed object last gives the field, counted from 0; past its end if nowhere."""
+    return F.size(members) - F.array_position(F.reverse(F.map_keys(members)), name).cast("int")
 
 
 def convert(text: Column, field: Field) -> Column:

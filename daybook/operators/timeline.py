@@ -7,7 +7,7 @@ Work is done within stretches, and one small row per stretch carries over to the
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -76,7 +76,8 @@ class Timeline:
         Only a key that comes first in a stretch can have begun earlier. However large the data,
         that makes one key per stretch and two rows per stretch at most, which is safe to broadcast.
         """
-        heads = self.rows.where(_place_in_stretch() == 1).select(F.struct(*self.keys).alias("_head"))
+        first_rows = self.rows.where(_place_in_stretch() == 1)
+        heads = first_rows.select(F.struct(*self.keys).alias("_head"))
         earlier = (
             Window.partitionBy(*self.keys)
             .orderBy(STRETCH)

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from daybook.functions.money import fits, or_zero, total
 from daybook.functions.times import month_of
 from daybook.functions.text import is_one_of
-from daybook.operators.joins import reshuffled
+from daybook.operators.joins import flag_known, reshuffled
+from daybook.operators.matching import match_in_order
 from daybook.operators.timeline import Timeline
 from daybook.plans.clinic.billing import charges, entered_bills, lifetime_costs
+from daybook.plans.clinic.booking import DOCTOR_AND_TIME, decide_bookings, free_slots, wanted_slots
 from daybook.schemas import MONEY, TOTAL
 from daybook.sources.tables import Source, Tables
 
@@ -199,3 +201,62 @@ def treatment_cost_variance(spark: SparkSession, source: Source) -> DataFrame:
             F.count_if(F.col("treatment_cost") > F.col("standard_cost")).alias("above_standard"),
         )
     )
+
+
+def unmet_booking_demand(spark: SparkSession, source: Source) -> DataFrame:
+    """Report the days on which a doctor turns bookings away, and the slots still free on them.
+
+    Free slots beside refusals call for other times; none call for more capacity.
+    """
+    tables = Tables(spark, source)
+    wishes = ["patient_id", *DOCTOR_AND_TIME, "treatment_type_id", "treatment_cost"]
+    doctor_day = ["doctor_id", F.col("slot_time").cast("date").alias("work_date")]
+    demand = (
+        decide_bookings(tables.requests("book", "book_treat", columns=wishes), tables)
+        .where(F.col("slot_time").isNotNull())
+        .groupBy(*doctor_day)
+        .agg(
+            F.count_if("accepted").alias("booked"),
+            F.count_if(F.col("reason") == "no_slot").alias("turned_away"),
+        )
+        .where(F.col("turned_away") > 0)
+    )
+    supply = free_slots(tables["slots"]).groupBy(*doctor_day).count()
+    still_free = (F.zeroifnull("count") - F.col("booked")).alias("still_free")
+    return (
+        demand.join(supply, ["doctor_id", "work_date"], "left")
+        .join(tables["doctors"], "doctor_id", "left_semi")
+        .select(*demand.columns, still_free)
+    )
+
+
+def leaked_slots(spark: SparkSession, source: Source) -> DataFrame:
+    """List the slots that plain booking loses if it marks a slot before checking the patient.
+
+    A system that books without a transaction leaves these marked booked with no appointment.
+    They can be freed when moving from there.
+    """
+    tables = Tables(spark, source)
+    requests = tables.requests("book")
+    takers = match_in_order(
+        claims=flag_known(requests, "patient_id", tables["patients"], "known"),
+        offers=wanted_slots(requests, tables),
+        keys=DOCTOR_AND_TIME,
+        order=["seq"],
+        offer_id="slot_id",
+    )
+    leaked = takers.where(F.col("available") & ~F.col("known"))
+    return leaked.select("slot_id", *DOCTOR_AND_TIME, "seq", "patient_id")
+
+
+def repeated_treatments(spark: SparkSession, source: Source) -> DataFrame:
+    """Find treatments entered again under a new id, and what the repeats add to the bills."""
+    treatments = Tables(spark, source)["treatments"]
+    repeats = F.count("*") - 1
+    return (
+        treatments.groupBy("appointment_id", "treatment_type_id", "treatment_cost", "notes")
+        .agg(F.min("treatment_id").alias("treatment_id"), repeats.alias("repeats"))
+        .where(F.col("repeats") > 0)
+        .withColumn("overcharged", (F.col("repeats") * F.col("treatment_cost")).cast(TOTAL))
+        .select("treatment_id", "appointment_id", "repeats", "overcharged")
+    )

@@ -10,11 +10,10 @@ from daybook.operators.timeline import Timeline, assign_ids
 from daybook.plans.clinic import booking, reports
 from daybook.plans.clinic.billing import bill_notice, lifetime_costs
 from daybook.plans.increments import IncrementalJob
-from daybook.schemas import APPOINTMENTS, BILLING, ID, MONEY, OUTCOMES, TOTAL, Field, Table
+from daybook.schemas import APPOINTMENTS, BILLING, ID, MONEY, OUTCOMES, SLOTS, TOTAL, Field, Table
 from daybook.session import concurrently
-from daybook.sources.folders import output_folder
-from daybook.sources.output import Changes, mark_finished, publish
-from daybook.sources.tables import Source, Tables
+from daybook.sources.output import Changes, publish
+from daybook.sources.tables import Backlog, Source, Tables
 
 BOOKING_KINDS = ("book", "book_treat")
 
@@ -30,7 +29,7 @@ def clinic_run(
     Writes the seven clinic tables and each request's outcome. Under ``reports`` it writes the
     appointment details, billing per patient and the treatments given by ``doctor_id``.
     """
-    tables = Tables(spark, source)
+    tables = Backlog(spark, source)
     bookings = _book(tables.requests(*BOOKING_KINDS), tables)
     treatments, account_events = concurrently(
         spark,
@@ -48,8 +47,7 @@ def clinic_run(
             rows.select(OUTCOMES.columns) for rows in (tables["outcomes"], bookings, bill_requests)
         ),
     }
-    folder = output_folder(spark, output)
-    Changes(whole=final_tables).write(spark, folder)
+    folder = publish(spark, output, Changes(whole=final_tables)).folder
 
     final = Tables(spark, folder)
     booked = bookings.where("accepted").groupBy("patient_id").count()
@@ -64,9 +62,7 @@ def clinic_run(
         "billing_per_patient": per_patient,
         "treatments_by_doctor": reports.treatments_by_doctor(spark, folder, doctor_id),
     }
-    written = publish(spark, f"{folder}/reports", Changes(whole=final_reports))
-    mark_finished(spark, folder)
-    return written["billing_per_patient"]
+    return publish(spark, f"{folder}/reports", Changes(whole=final_reports))["billing_per_patient"]
 
 
 def _book(requests: DataFrame, tables: Tables) -> DataFrame:
@@ -133,7 +129,7 @@ def _final_bills(account_events: DataFrame, tables: Tables) -> DataFrame:
 def _apply_bookings(requests: DataFrame, tables: Tables) -> Changes:
     bookings = _book(requests, tables)
     return Changes(
-        updated={"slots": booking.taken_slots(bookings)},
+        updated={SLOTS: booking.taken_slots(bookings)},
         added={
             "appointments": booking.new_appointments(bookings, "seq"),
             "treatments": booking.new_treatments(bookings, tables),

@@ -349,6 +349,41 @@ JOIN treatment_types USING (treatment_type_id)
 GROUP BY doctor_id, treatment_type_id, standard_cost
 """
 
+UNMET_BOOKING_DEMAND = f"""
+WITH {_bookings("'book', 'book_treat'")},
+days AS (
+    SELECT doctor_id, slot_time::DATE AS work_date, count(slot_id) AS booked,
+        count(*) FILTER (reason = 'no_slot') AS turned_away
+    FROM bookings SEMI JOIN doctors USING (doctor_id)
+    GROUP BY ALL
+)
+SELECT *, (
+    SELECT count(*) FROM free_slots s ANTI JOIN bookings USING (slot_id)
+    WHERE s.doctor_id = days.doctor_id AND s.slot_time::DATE = work_date
+) AS still_free
+FROM days
+WHERE turned_away > 0 AND work_date IS NOT NULL
+"""
+
+LEAKED_SLOTS = f"""
+WITH {_bookings("'book'")},
+unchecked AS (
+    SELECT *, row_number() OVER (PARTITION BY doctor_id, slot_time ORDER BY seq) AS place
+    FROM booking_requests
+)
+SELECT slot_id, doctor_id, slot_time, seq, patient_id
+FROM unchecked JOIN free_slots USING (doctor_id, slot_time, place)
+WHERE fault = 'bad_patient'
+"""
+
+REPEATED_TREATMENTS = """
+SELECT min(treatment_id) AS treatment_id, appointment_id, count(*) - 1 AS repeats,
+    sum(treatment_cost) - treatment_cost AS overcharged
+FROM treatments
+GROUP BY appointment_id, treatment_type_id, treatment_cost, notes
+HAVING repeats > 0
+"""
+
 PATIENT_DIRECTORY = """
 SELECT 'patient' AS entry_type, patient_id AS entry_id, patient_name AS full_name,
     contact_info AS contact

@@ -5,10 +5,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.operators.ranges import split_evenly
-from daybook.sources.folders import materialize, output_folder
+from daybook.sources.folders import output_folder, stage
 from daybook.sources.ledger import Ledger
 from daybook.sources.output import Changes, mark_finished, publish
-from daybook.sources.tables import Source, Tables
+from daybook.sources.tables import Backlog, Source, Tables
 
 
 class IncrementalJob:
@@ -60,14 +60,12 @@ class IncrementalJob:
 
     def _plan(self, increments: int) -> list[DataFrame]:
         """The pending requests, in consecutive ranges of ``seq``."""
-        tables = self.tables()
+        tables = Backlog(self.spark, self.source, *self.ledger.folders())
         if not self.ledger.finished():
             opening = Changes(whole={name: tables[name] for name in self.changed})
             publish(self.spark, self.ledger.attempt(), opening)
-        pending = tables.requests(*self.kinds).join(tables["outcomes"], "seq", "left_anti")
-        return split_evenly(materialize(pending), "seq", increments)
+        return split_evenly(stage(tables.requests(*self.kinds)), "seq", increments)
 
     def _write(self, requests: DataFrame) -> str:
-        folder = self.ledger.attempt()
-        self.apply(requests, self.tables()).write(self.spark, folder)
-        return folder
+        tables = self.tables()
+        return self.ledger.write_step(self.ledger.next_step(), tables, self.apply(requests, tables))

@@ -62,30 +62,31 @@ def _describe(visits: DataFrame, patients: DataFrame, rate: float) -> DataFrame:
     rate. A visit's own label is left out of it, or the model would learn to read that back.
     """
     excess, labelled = F.col("label") - rate, F.col("label").isNotNull().cast("int")
-    rows = visits
-    for who, damping in CANCELLATION_DAMPING.items():
-        records = visits.groupBy(f"{who}_id").agg(
-            F.sum(excess).alias("excess"), F.count("label").alias("seen")
-        )
-        if who == "patient":
-            records = records.join(patients.select("patient_id", "dob"), "patient_id", "left")
-        record = (F.zeroifnull("excess") - F.zeroifnull(excess)) / (F.col("seen") - labelled + damping)
-        rows = (
-            look_up(rows, records, f"{who}_id")
-            .withColumn(f"{who}_record", F.rint(record / RECORD_STEP) * RECORD_STEP)
-            .drop("excess", "seen")
-        )
+
+    def histories(who: str) -> DataFrame:
+        sums = F.sum(excess).alias(f"{who}_excess"), F.count("label").alias(f"{who}_visits")
+        return visits.groupBy(f"{who}_id").agg(*sums)
+
+    def record(who: str) -> Column:
+        others = F.col(f"{who}_visits") - labelled + CANCELLATION_DAMPING[who]
+        mean = (F.zeroifnull(f"{who}_excess") - F.zeroifnull(excess)) / others
+        return (F.rint(mean / RECORD_STEP) * RECORD_STEP).alias(f"{who}_record")
+
+    people = histories("patient").join(patients.select("patient_id", "dob"), "patient_id", "left")
     day = F.col("appointment_date").cast("date")
-    return rows.withColumns(
-        {
-            "weekday": F.dayofweek(day).cast("string"),
-            "hour": F.hour("appointment_date").cast("string"),
-            "decade_of_life": F.floor(F.datediff(day, "dob") / 3652.5).cast("string"),
-        }
-    ).select("appointment_id", "is_past", "label", *TRAITS)
+    return look_up(look_up(visits, people, "patient_id"), histories("doctor"), "doctor_id").select(
+        "appointment_id",
+        "is_past",
+        "label",
+        F.dayofweek(day).cast("string").alias("weekday"),
+        F.hour("appointment_date").cast("string").alias("hour"),
+        F.floor(F.datediff(day, "dob") / 3652.5).cast("string").alias("decade_of_life"),
+        record("doctor"),
+        record("patient"),
+    )
 
 
-def damped_mean(value: Column, damping: float) -> Column:
+def _damped_mean(value: Column, damping: float) -> Column:
     """Aggregate: the mean of the values together with ``damping`` imagined zeros."""
     return F.zeroifnull(F.sum(value)) / (F.count(value) + damping)
 
@@ -106,7 +107,7 @@ def predict_ratings(spark: SparkSession, source: Source, cutoff: str = "2025-04-
     mean = reviews.agg(F.avg("known")).first()[0] or (lowest + highest) / 2
     estimated = reviews.withColumn("estimate", F.lit(mean))
     for key, damping in RATING_DAMPING.items():
-        effect = damped_mean(F.col("known") - F.col("estimate"), damping).alias("effect")
+        effect = _damped_mean(F.col("known") - F.col("estimate"), damping).alias("effect")
         estimated = (
             look_up(estimated, estimated.groupBy(key).agg(effect), key)
             .withColumn("estimate", F.col("estimate") + F.col("effect"))

@@ -141,13 +141,13 @@ def merge_orders(spark: SparkSession, source: Source, output: str | None = None)
     screened = screen(raw_rows(tables, table), table, tables).withColumns(given_at)
     screened = materialize(screened.drop("members"))
 
+    # Per order and column: the last value given, or else the default that its first row took.
     per_order = [F.count("*").alias("applied")]
     for name in names:
-        was_given = F.max(f"{name}_given_at").isNotNull()
-        last_given = F.max_by(name, f"{name}_given_at")
-        first_default = F.min_by(name, "seq")
+        was_given = F.count(f"{name}_given_at") > 0
+        last_given = F.when(was_given, F.max_by(name, f"{name}_given_at"))
         per_order.append(was_given.alias(f"{name}_given"))
-        per_order.append(F.when(was_given, last_given).otherwise(first_default).alias(f"{name}_new"))
+        per_order.append(last_given.otherwise(F.min_by(name, "seq")).alias(f"{name}_new"))
     upserts = screened.where(F.isnull("reason")).groupBy("order_id").agg(*per_order)
 
     merged = [

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.money import line_value, or_zero, total
 from daybook.functions.ratings import TALLY, mean_rating, tally_ratings
+from daybook.functions.times import in_month
 from daybook.plans.marketplace.commissions import sales_lines
 from daybook.plans.marketplace.payments import completed_payments
 from daybook.plans.marketplace.reviews import valid_reviews
@@ -141,3 +142,15 @@ def top_products_by_category_month(spark: SparkSession, source: Source, k: int =
         .where(F.col("sales_rank") <= k)
         .select("sales_month", "category", "sales_rank", "product_id", "total_sold")
     )
+
+
+def stock_cover(spark: SparkSession, source: Source, month: str = "2025-06") -> DataFrame:
+    """List the products whose stock would not cover another month like the given one."""
+    return (
+        sales_lines(Tables(spark, source))
+        .where(in_month("order_date", month) & (F.col("quantity") > 0))
+        .groupBy("product_id", "vendor_id", "stock_qty")
+        .agg(F.sum("quantity").alias("units_sold"))
+        .withColumn("units_to_order", F.col("units_sold") - F.col("stock_qty"))
+        .where(F.col("units_to_order") > 0)
+    )

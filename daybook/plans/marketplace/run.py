@@ -9,11 +9,11 @@ from daybook.plans.increments import IncrementalJob
 from daybook.plans.marketplace import commissions, orders, payments, reports, reviews
 from daybook.plans.marketplace.audit import audit_log
 from daybook.plans.marketplace.stock import closing_stock
-from daybook.schemas import AUDIT_LOG, COMMISSIONS, ID, OUTCOMES, REVIEWS, Field, Table
+from daybook.schemas import AUDIT_LOG, COMMISSIONS, ID, OUTCOMES, PRODUCTS, REVIEWS, Field, Table
 from daybook.session import concurrently
-from daybook.sources.folders import materialize, output_folder
-from daybook.sources.output import PART_MONTH, Changes, mark_finished, publish, split_by_month
-from daybook.sources.tables import Source, Tables
+from daybook.sources.folders import materialize
+from daybook.sources.output import PART_MONTH, Changes, publish, split_by_month
+from daybook.sources.tables import Backlog, Source, Tables
 
 # Commissions with the request that made each.
 TRACED_COMMISSIONS = Table(COMMISSIONS.name, *COMMISSIONS.fields, Field("seq", ID))
@@ -31,7 +31,7 @@ def marketplace_run(
     Each request sees the orders placed before it. Writes the nine marketplace tables and each
     request's outcome, and under ``reports`` the product, commission, customer and rating reports.
     """
-    tables = Tables(spark, source)
+    tables = Backlog(spark, source)
     placed = orders.admit_orders(tables.requests("place_order"), tables, deductions)
     due = stack([payments.for_stored_orders(tables), payments.for_new_orders(placed, tables)])
     paid, reviewed, calculated = concurrently(
@@ -61,10 +61,8 @@ def marketplace_run(
             as_rows_of(TRACED_COMMISSIONS, calculated.where("accepted"))
         ),
     }
-    folder = output_folder(spark, output)
-    Changes(whole=final_tables).write(spark, folder)
+    folder = publish(spark, output, Changes(whole=final_tables)).folder
     written = publish(spark, f"{folder}/reports", Changes(whole=_reports(spark, folder)))
-    mark_finished(spark, folder)
     return written["vendor_monthly_commissions"]
 
 
@@ -102,7 +100,7 @@ def audit_trail(spark: SparkSession, source: Source, output: str | None = None)
 def _apply_orders(requests: DataFrame, tables: Tables) -> Changes:
     placed = orders.admit_orders(requests, tables)
     return Changes(
-        updated={"products": updated_rows(tables["products"], closing_stock(placed), "product_id")},
+        updated={PRODUCTS: updated_rows(tables["products"], closing_stock(placed), "product_id")},
         added={
             **orders.new_orders_and_lines(placed),
             "audit_log": audit_log(tables, placed.where("accepted")),

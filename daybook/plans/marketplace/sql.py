@@ -443,6 +443,15 @@ FROM sold
 QUALIFY sales_rank <= 5
 """
 
+STOCK_COVER = """
+SELECT product_id, vendor_id, stock_qty::BIGINT AS stock_qty, sum(quantity)::BIGINT AS units_sold,
+    units_sold - products.stock_qty AS units_to_order
+FROM order_items JOIN shop_orders USING (order_id) JOIN products USING (product_id)
+WHERE strftime(order_date, '%Y-%m') = '2025-06' AND quantity > 0
+GROUP BY product_id, vendor_id, products.stock_qty
+HAVING units_to_order > 0
+"""
+
 DELIVERED_ORDERS = "FROM shop_orders WHERE order_status = 'Delivered'"
 
 ORDERS_IN_MONTH = "FROM shop_orders WHERE strftime(order_date, '%Y-%m') = '2025-06'"

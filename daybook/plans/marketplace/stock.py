@@ -53,8 +53,9 @@ def deduct_stock(spark: SparkSession, source: Source, output: str | None = None)
     lines = admit_lines(tables["order_items"], tables["products"])
     message = F.when(~F.col("accepted"), INSUFFICIENT_STOCK).alias("message")
     closing = closing_stock(lines, "order_item_id")
+    decisions = lines.select("order_item_id", "product_id", "accepted", message, "stock_after")
     written = {
-        "decisions": lines.select("order_item_id", "product_id", "accepted", message, "stock_after"),
+        "decisions": decisions,
         "order_items": lines.where("accepted").select(ORDER_ITEMS.columns),
         "products": update_rows(tables["products"], closing, "product_id"),
     }

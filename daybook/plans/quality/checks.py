@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook import schemas
-from daybook.functions.parsing import convert, misfit
+from daybook.functions.parsing import convert, last_place, misfit
 from daybook.functions.ratings import bad_rating
 from daybook.functions.text import is_outside
 from daybook.operators.constraints import (
@@ -63,8 +63,8 @@ def check_type_fit(spark: SparkSession, source: Source) -> DataFrame:
     )
     return (
         raw_rows(Tables(spark, source))
-        .withColumn("column_name", F.explode(F.array_distinct(F.map_keys("members"))))
-        .withColumn("text", text_of(name))
+        .select("*", F.posexplode("members").alias("place", "column_name", "text"))
+        .where(F.col("place") == last_place(F.col("members"), name))
         .select("target_table", "seq", rule, name)
         .toDF(*VIOLATION)
         .where(F.col("rule").isNotNull())

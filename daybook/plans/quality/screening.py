@@ -47,8 +47,9 @@ def route_rejects(spark: SparkSession, source: Source, output: str | None = None
         bad_reference=F.col("dangling"),
     )
     usable = routed.where("accepted").select(REQUESTS.columns).distinct()
+    subfolder = F.when(kind.isin(*ARGUMENTS), kind).otherwise("other")
     outputs = {
-        "requests": usable.withColumn(PART_KIND, F.when(kind.isin(*ARGUMENTS), kind).otherwise("other")),
+        "requests": usable.withColumn(PART_KIND, subfolder),
         "quarantine": routed.where("NOT accepted").select(*REQUESTS.columns, "reason").distinct(),
     }
     written = publish(spark, output, Changes(whole=outputs))

@@ -73,9 +73,9 @@ class Table:
         return self.fields[self.columns.index(column)]
 
     @property
-    def types(self) -> dict[str, str]:
-        """The type that each column is read as."""
-        return {field.name: field.widens_to or field.type for field in self.fields}
+    def schema(self) -> str:
+        """The columns with the types that they are read as, for Spark's readers."""
+        return ", ".join(f"{field.name} {field.widens_to or field.type}" for field in self.fields)
 
 
 PATIENTS = Table(

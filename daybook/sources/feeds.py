@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.schemas import Table
 from daybook.sources.folders import list_names, rename
-from daybook.sources.tables import schema_text
 
 _DELIVERY = "delivery-"
 
@@ -38,5 +37,4 @@ class Feed:
         return self._load(self.spark.readStream)
 
     def _load(self, reader) -> DataFrame:
-        reader = reader.schema(schema_text(self.table.types))
-        return reader.option("recursiveFileLookup", True).parquet(self.folder)
+        return reader.schema(self.table.schema).parquet(self.folder, recursiveFileLookup=True)

@@ -17,9 +17,14 @@ def shared_folder(spark: SparkSession) -> str:
     goes when the process ends.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None) or _temporary_folder(context.master)
-        context.setCheckpointDir(folder)
+    named, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir() or ""
+    if named:
+        system, path = _locate(spark, named)
+        if not current.startswith(f"{system.makeQualified(path).toString().rstrip('/')}/"):
+            context.setCheckpointDir(named)
+    elif not current:
+        made = _temporary_folder(context.master)
+        context.setCheckpointDir(made)
     return context.getCheckpointDir()
 
 

@@ -5,7 +5,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 from daybook.sources.folders import exists, list_names
-from daybook.sources.output import FINISHED
+from daybook.sources.output import Changes
+from daybook.sources.tables import FINISHED, Tables, upsert
+
+# Every so many steps, upserted tables are written whole, so a reader never merges more versions.
+REWRITE_EVERY = 20
 
 
 class Ledger:
@@ -13,7 +17,7 @@ class Ledger:
 
     Each attempt at a step writes a folder of its own, ``<number>-<attempt>``. Readers see only
     folders that are marked finished, so all tables of a step appear together, and a stopped
-    attempt needs no cleaning up before the next.
+    attempt needs no cleaning up before the next. One process at a time may add steps.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -33,8 +37,23 @@ class Ledger:
         """The folders of the finished steps, oldest first."""
         return list(self.finished().values())
 
+    def next_step(self) -> int:
+        """The number after that of the last finished step, from 0."""
+        return max(self.finished(), default=-1) + 1
+
     def attempt(self, number: int | None = None) -> str:
-        """A new folder for the given step, or else for the one after the last finished."""
-        if number is None:
-            number = max(self.finished(), default=-1) + 1
+        """A new folder for the given step, or else for the next."""
+        number = self.next_step() if number is None else number
         return f"{self.folder}/{number:010d}-{uuid.uuid4().hex[:12]}"
+
+    def write_step(self, number: int, before: Tables, changes: Changes) -> str:
+        """Write changes to the tables ``before``. The step counts once its folder is finished."""
+        if number % REWRITE_EVERY == 0:
+            merged = {
+                table.name: upsert(table, before.read(table), rows)
+                for table, rows in changes.updated.items()
+            }
+            changes = Changes(changes.whole | merged, changes.added)
+        folder = self.attempt(number)
+        changes.write(self.spark, folder)
+        return folder

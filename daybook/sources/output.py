@@ -10,10 +10,7 @@ from daybook.functions.times import month_of
 from daybook.schemas import Table
 from daybook.session import concurrently
 from daybook.sources.folders import list_names, output_folder, touch
-from daybook.sources.tables import added_path, updated_path, whole_path
-
-# Written after the last table. A folder without it holds the remains of a stopped job.
-FINISHED = "_FINISHED"
+from daybook.sources.tables import ADDED, FINISHED, STARTED, UPDATED, WHOLE
 
 # A table that has one of these columns is written with a subfolder per value.
 PART_MONTH = "part_month"
@@ -23,40 +20,40 @@ NO_MONTH = "none"
 
 @dataclass
 class Changes:
-    """What a job writes, by table name: whole tables, appended rows and updated rows."""
+    """What a job writes: whole tables and appended rows by name, and upserted rows by table."""
 
     whole: dict[str, DataFrame] = field(default_factory=dict)
     added: dict[str, DataFrame] = field(default_factory=dict)
-    updated: dict[str, DataFrame] = field(default_factory=dict)
+    updated: dict[Table, DataFrame] = field(default_factory=dict)
 
     def write(self, spark: SparkSession, folder: str) -> None:
         """Write all tables into a new or empty folder. Nothing is ever overwritten."""
         if list_names(spark, folder):
             raise FileExistsError(f"output folder {folder} is not empty")
-        groups = ((whole_path, self.whole), (added_path, self.added), (updated_path, self.updated))
-        writes = [
-            partial(_write_table, rows, path_in(folder, name))
-            for path_in, tables in groups
-            for name, rows in tables.items()
-        ]
+        touch(spark, f"{folder}/{STARTED}")
+        entries = {
+            **{name + WHOLE: rows for name, rows in self.whole.items()},
+            **{name + ADDED: rows for name, rows in self.added.items()},
+            **{table.name + UPDATED: rows for table, rows in self.updated.items()},
+        }
+        writes = [partial(_write, rows, f"{folder}/{entry}") for entry, rows in entries.items()]
         concurrently(spark, *writes)
 
 
-def split_by_month(rows: DataFrame, table: Table) -> DataFrame:
-    """Mark the rows to be written in a subfolder per month; undated ones go under 'none'."""
-    if table.dated_by is None:
-        return rows.withColumn(PART_MONTH, F.lit(NO_MONTH))
-    month = F.coalesce(month_of(table.dated_by), F.lit(NO_MONTH))
-    # Unlike repartitioning by month, a rebalance gives a large month to several tasks.
-    return rows.withColumn(PART_MONTH, month).hint("rebalance", PART_MONTH)
+@dataclass
+class Written:
+    """Reads back the whole tables of published changes, by name."""
 
+    spark: SparkSession
+    folder: str
+    changes: Changes
 
-def mark_finished(spark: SparkSession, folder: str) -> None:
-    """Record that every table in the folder is complete."""
-    touch(spark, f"{folder}/{FINISHED}")
+    def __getitem__(self, name: str) -> DataFrame:
+        reader = self.spark.read.schema(self.changes.whole[name].schema)
+        return reader.parquet(f"{self.folder}/{name}{WHOLE}")
 
 
-def publish(spark: SparkSession, output: str | None, changes: Changes) -> "Written":
+def publish(spark: SparkSession, output: str | None, changes: Changes) -> Written:
     """Write the changes to ``output``, or to a new shared folder, and mark it finished."""
     folder = output_folder(spark, output)
     changes.write(spark, folder)
@@ -64,19 +61,20 @@ def publish(spark: SparkSession, output: str | None, changes: Changes) -> "Writt
     return Written(spark, folder, changes)
 
 
-@dataclass
-class Written:
-    """Reads back the whole tables of written changes, by name."""
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Record that every table in the folder is complete."""
+    touch(spark, f"{folder}/{FINISHED}")
 
-    spark: SparkSession
-    folder: str
-    changes: Changes
 
-    def __getitem__(self, name: str) -> DataFrame:
-        reader = self.spark.read.schema(self.changes.whole[name].schema)
-        return reader.parquet(whole_path(self.folder, name))
+def split_by_month(rows: DataFrame, table: Table) -> DataFrame:
+    """Mark the rows to be written in a subfolder per month; undated ones go under 'none'."""
+    if table.dated_by is None:
+        return rows.withColumn(PART_MONTH, F.lit(NO_MONTH))
+    month = F.coalesce(month_of(table.dated_by), F.lit(NO_MONTH))
+    # Unlike repartitioning by month, a rebalance gives a large month to several tasks.
+    return rows.withColumn(PART_MONTH, month).hint("rebalance", PART_MONTH)
 
 
-def _write_table(rows: DataFrame, path: str) -> None:
+def _write(rows: DataFrame, path: str) -> None:
     parts = [name for name in (PART_KIND, PART_MONTH) if name in rows.columns]
     rows.write.parquet(path, mode="errorifexists", partitionBy=parts or None)

@@ -1,38 +1,23 @@
 """Reading tables with their declared schemas."""
 
 import os
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
-from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.schemas import ARGUMENTS, TABLES, Table
-from daybook.sources.folders import exists
+from daybook.sources.folders import list_names
 
-# One folder of tables, or several of which each later one is a job's output.
+# One folder of tables, or several of which each later one is laid over those before.
 Source = str | os.PathLike | Sequence[str]
 
+# After a table's name in a folder: all its rows, rows to append, or rows to upsert by key.
+WHOLE, ADDED, UPDATED = ".parquet", ".added.parquet", ".updated.parquet"
 
-def whole_path(folder: str, name: str) -> str:
-    """Where a folder keeps all rows of a table."""
-    return f"{folder}/{name}.parquet"
-
-
-def added_path(folder: str, name: str) -> str:
-    """Where a folder keeps rows that are appended to a table."""
-    return f"{folder}/{name}.added.parquet"
-
-
-def updated_path(folder: str, name: str) -> str:
-    """Where a folder keeps rows that replace those with the same key, or else are new."""
-    return f"{folder}/{name}.updated.parquet"
-
-
-def schema_text(types: Mapping[str, str]) -> str:
-    """Column types in the form that Spark's readers take."""
-    return ", ".join(f"{name} {data_type}" for name, data_type in types.items())
+# Empty files that a job puts in its output before the first table and after the last.
+STARTED, FINISHED = "_STARTED", "_FINISHED"
 
 
 class Tables:
@@ -46,29 +31,33 @@ class Tables:
         stored = [source] if isinstance(source, str | os.PathLike) else source
         self.spark = spark
         self.folders = [os.fspath(folder) for folder in (*stored, *outputs)]
+        self._entries = {folder: list_names(spark, folder) for folder in self.folders}
+        for folder, entries in self._entries.items():
+            if STARTED in entries and FINISHED not in entries:
+                raise OSError(f"{folder} is the output of a job that has not finished")
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.read(TABLES[name])
 
     def read(self, table: Table) -> DataFrame:
         """The last whole version of a table, with the rows added and updated since."""
-        whole, added, updated = self._files(table)
-        if table.stored and not whole:
-            raise FileNotFoundError(f"no {table.name}.parquet in {', '.join(self.folders)}")
-        rows = self._scan(table, *whole, *added)
-        if not updated:
+        paths = self._paths(table)
+        if table.stored and not paths[WHOLE]:
+            raise FileNotFoundError(f"no {table.name}{WHOLE} in {', '.join(self.folders)}")
+        rows = self._scan(table, *paths[WHOLE], *paths[ADDED])
+        if not paths[UPDATED]:
             return rows
-        latest = self._latest_versions(table, updated)
-        return rows.join(latest, table.identity, "left_anti").unionByName(latest)
+        return upsert(table, rows, self._latest_versions(table, paths[UPDATED]))
 
     def as_stored(self, table: Table) -> DataFrame:
         """Like ``read``, but a column stays in its entered type unless some file has it wider."""
         rows = self.read(table)
+        paths = [path for paths in self._paths(table).values() for path in paths]
         for field in table.fields:
-            if field.widens_to:
-                files = [self.spark.read.parquet(path) for path in chain(*self._files(table))]
-                if all(dict(file.dtypes).get(field.name) == field.type for file in files):
-                    rows = rows.withColumn(field.name, F.col(field.name).cast(field.type))
+            if field.widens_to and all(
+                (field.name, field.type) in self.spark.read.parquet(path).dtypes for path in paths
+            ):
+                rows = rows.withColumn(field.name, F.col(field.name).cast(field.type))
         return rows
 
     def deliveries(self, *kinds: str) -> DataFrame:
@@ -84,26 +73,23 @@ class Tables:
     def last_id(self, name: str) -> int:
         """The highest key of a table, or 0 if it has no rows."""
         table = TABLES[name]
-        if not table.stored and not any(self._files(table)):
+        if not table.stored and not any(self._paths(table).values()):
             return 0
         return self.read(table).agg(F.max(table.key)).first()[0] or 0
 
-    def _files(self, table: Table) -> tuple[list[str], list[str], list[str]]:
+    def _paths(self, table: Table) -> dict[str, list[str]]:
         """The paths of the whole, added and updated rows that make up a table, newest first."""
-        found = {whole_path: [], added_path: [], updated_path: []}
+        found = {WHOLE: [], ADDED: [], UPDATED: []}
         for folder in reversed(self.folders):
-            for path_in, paths in found.items():
-                path = path_in(folder, table.name)
-                if not found[whole_path] and exists(self.spark, path):
-                    paths.append(path)
-        return found[whole_path], found[added_path], found[updated_path]
+            for ending, paths in found.items():
+                if not found[WHOLE] and table.name + ending in self._entries[folder]:
+                    paths.append(f"{folder}/{table.name}{ending}")
+        return found
 
     def _scan(self, table: Table, *paths: str) -> DataFrame:
-        if not paths:
-            nulls = [F.lit(None).cast(kind).alias(name) for name, kind in table.types.items()]
-            return self.spark.range(0).select(*nulls).limit(0)
-        reader = self.spark.read.schema(schema_text(table.types))
-        return reader.option("recursiveFileLookup", True).parquet(*paths)
+        reader = self.spark.read.schema(table.schema).option("recursiveFileLookup", True)
+        # The limit shows the optimizer that there are no rows, so it drops the joins to them.
+        return reader.parquet(*paths) if paths else reader.parquet().limit(0)
 
     def _latest_versions(self, table: Table, newest_first: Sequence[str]) -> DataFrame:
         if len(newest_first) == 1:
@@ -118,3 +104,16 @@ class Tables:
             .groupBy(*table.identity)
             .agg(*[F.min_by(name, "age").alias(name) for name in values])
         )
+
+
+class Backlog(Tables):
+    """The current tables, seen by a job that must skip the requests that have an outcome."""
+
+    def requests(self, *kinds: str, columns: Sequence[str] | None = None) -> DataFrame:
+        """Each request of the kinds once, unless an earlier run has decided it."""
+        return super().requests(*kinds, columns=columns).join(self["outcomes"], "seq", "left_anti")
+
+
+def upsert(table: Table, rows: DataFrame, newer: DataFrame) -> DataFrame:
+    """A table's rows, with the newer ones added or put in place of those with the same key."""
+    return rows.join(newer, table.identity, "left_anti").unionByName(newer.select(table.columns))

@@ -36,7 +36,7 @@ def _book(batch: DataFrame, tables: Tables) -> Changes:
     bookings = materialize(decide_bookings(requests, tables, order=("received_at", "seq")))
     return Changes(
         added={BOOKING_DECISIONS.name: bookings.select(BOOKING_DECISIONS.columns)},
-        updated={"slots": taken_slots(bookings)},
+        updated={schemas.SLOTS: taken_slots(bookings)},
     )
 
 
@@ -72,7 +72,7 @@ def _charge(batch: DataFrame, tables: Tables) -> Changes:
     totals = materialize(add_to_totals(tables.read(PATIENT_TOTALS), charged, ["patient_id"]))
     as_entered = tables.read(RUNNING_BILLS).withColumn("total_amount", F.col("entered_amount"))
     bills = overwrite_bills(as_entered, totals).where(F.col("outcome") != "untouched")
-    return Changes(updated={PATIENT_TOTALS.name: totals, RUNNING_BILLS.name: bills.drop("outcome")})
+    return Changes(updated={PATIENT_TOTALS: totals, RUNNING_BILLS: bills.drop("outcome")})
 
 
 BILL_TOTALS = StreamJob(

@@ -19,7 +19,7 @@ from daybook.schemas import REQUESTS, Table
 from daybook.sources.feeds import Feed
 from daybook.sources.folders import output_folder
 from daybook.sources.ledger import Ledger
-from daybook.sources.output import Changes, publish
+from daybook.sources.output import Changes, mark_finished, publish
 from daybook.sources.tables import Source, Tables
 
 
@@ -49,10 +49,10 @@ class StreamJob:
             publish(spark, ledger.attempt(0), self.opening(Tables(spark, source)))
 
         def apply_once(batch: DataFrame, batch_id: int) -> None:
-            finished = ledger.finished()
-            if batch_id + 1 not in finished:
-                changes = self.step(batch, Tables(spark, source, *finished.values()))
-                publish(spark, ledger.attempt(batch_id + 1), changes)
+            number, finished = batch_id + 1, ledger.finished()
+            if number not in finished:
+                tables = Tables(spark, source, *finished.values())
+                mark_finished(spark, ledger.write_step(number, tables, self.step(batch, tables)))
 
         return (
             self._relevant(Feed(spark, feed, self.table).stream())

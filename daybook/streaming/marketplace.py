@@ -18,7 +18,7 @@ from daybook.plans.marketplace.commissions import (
 )
 from daybook.plans.marketplace.reviews import PAIR, valid_reviews
 from daybook.plans.marketplace.stock import admit_lines, closing_stock
-from daybook.schemas import AUDIT_LOG, ID, ORDER_ITEMS, REQUESTS, Field, Table
+from daybook.schemas import AUDIT_LOG, ID, ORDER_ITEMS, PRODUCTS, REQUESTS, Field, Table
 from daybook.sources.folders import materialize
 from daybook.sources.output import Changes
 from daybook.sources.tables import Source, Tables
@@ -34,7 +34,7 @@ LINE_DECISIONS = Table(
     Field("accepted", "boolean"),
     Field("stock_after", "bigint"),
 )
-COUNTED_REVIEWS = Table("counted_reviews", Field("seq", ID))
+SEEN_REVIEWS = Table("seen_reviews", Field("seq", ID))
 RATING_TALLIES = Table(
     "rating_tallies", Field("product_id", ID), *[Field(name, "bigint") for name in TALLY]
 )
@@ -64,7 +64,7 @@ def _admit(batch: DataFrame, tables: Tables) -> Changes:
     closing = closing_stock(lines, "order_item_id")
     return Changes(
         added={LINE_DECISIONS.name: lines.select(LINE_DECISIONS.columns)},
-        updated={"products": updated_rows(products, closing, "product_id")},
+        updated={PRODUCTS: updated_rows(products, closing, "product_id")},
     )
 
 
@@ -81,16 +81,14 @@ def stream_stock_admission(
 
 
 def _rate(batch: DataFrame, tables: Tables) -> Changes:
-    reviews = materialize(unseen(valid_reviews(tables, batch), tables.read(COUNTED_REVIEWS)))
-    counted = reviews.groupBy("product_id").agg(*tally_ratings())
-    tallies = add_to_totals(tables.read(RATING_TALLIES), counted, ["product_id"])
+    requests = materialize(unseen(batch, tables.read(SEEN_REVIEWS)))
+    counted = valid_reviews(tables, requests).groupBy("product_id").agg(*tally_ratings())
+    tallies = materialize(add_to_totals(tables.read(RATING_TALLIES), counted, ["product_id"]))
     ratings = tallies.select("product_id", mean_rating(1).alias("avg_rating"))
+    rerated = updated_rows(tables["products"], ratings, "product_id")
     return Changes(
-        added={COUNTED_REVIEWS.name: reviews.select("seq")},
-        updated={
-            RATING_TALLIES.name: tallies,
-            "products": updated_rows(tables["products"], ratings, "product_id"),
-        },
+        added={SEEN_REVIEWS.name: requests.select("seq")},
+        updated={RATING_TALLIES: tallies, PRODUCTS: rerated},
     )
 
 
@@ -132,7 +130,7 @@ def _settle(batch: DataFrame, tables: Tables) -> Changes:
     sold = monthly_sales(sales_lines(tables, batch)).join(tables["sellers"], "vendor_id", "semi")
     totals = add_to_totals(tables.read(SETTLEMENTS), sold, VENDOR_MONTH)
     settled = totals.withColumn("commission_amount", commission("total_sales"))
-    return Changes(updated={SETTLEMENTS.name: settled})
+    return Changes(updated={SETTLEMENTS: settled})
 
 
 VENDOR_COMMISSIONS = StreamJob(ORDER_ITEMS, _settle, columns=tuple(ORDER_ITEMS.columns[1:]))

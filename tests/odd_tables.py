@@ -8,7 +8,7 @@ import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
-from daybook.schemas import ARGUMENTS, LOADED_TABLES, TABLES
+from daybook.schemas import ARGUMENTS, LOADED_TABLES, REQUESTS, TABLES
 
 NAMES = ["Ada", "ada ", "ADA", "Zoë", "zoe", "", " ", "カナ", "line\nbreak", "Bo", "Cy", "Di"]
 CONTACTS = ["é@example.test", "E@EXAMPLE.TEST", " e@example.test", "", "n/a", "555-0100"]
@@ -128,16 +128,16 @@ class OddTables:
         if kind == "load_row":
             return request | self._load()
         statuses = TABLES["billing" if kind == "add_bill" else "payments"]
-        orders = [row["seq"] for row in self.log.values() if row["kind"] == "place_order"]
+        orders = [row["seq"] for row in self.log.values() if row["kind"] == "place_order"] or [0]
         special = {
             "called_at": called_at,
-            "order_seq": pick([None, None, pick(self.seqs), pick(orders or [0]), pick(orders or [0])]),
+            "order_seq": pick([None, None, pick(self.seqs), pick(orders), pick(orders)]),
             "sales_month": pick(["2025-06", "2025-09", "2025-09", "2025-05", "2025-6", "", None]),
             "pay_method": self._value(TABLES["payments"]["pay_method"]),
             "payment_status": self._value(statuses["payment_status"]),
         }
         for name in ARGUMENTS.get(kind, ()):
-            request[name] = special[name] if name in special else self._value(TABLES["requests"][name])
+            request[name] = special[name] if name in special else self._value(REQUESTS[name])
         return self._keep_hot_stock_known(request)
 
     def _load(self):

@@ -127,8 +127,9 @@ def test_a_treatment_rewrites_even_a_paid_bill_unless_the_total_overflows(spark,
 
 
 def test_a_second_run_goes_on_from_the_tables_of_the_first(spark, tmp_path, output):
-    run.clinic_run(spark, practice(tmp_path, treat(1, 1, TEN, 500), bill(2, 1)), output)
-    next_day = write_tables(tmp_path / "next", requests=[treat(3, 1, ELEVEN, 300), bill(4, 1)])
+    log = [treat(1, 1, TEN, 500), bill(2, 1), treat(3, 1, ELEVEN, 300), bill(4, 1)]
+    run.clinic_run(spark, practice(tmp_path, *log[:2]), output)
+    next_day = write_tables(tmp_path / "next", requests=log)
 
     run.clinic_run(spark, [next_day, output], f"{output}-2")
 
@@ -147,7 +148,7 @@ def test_backfilling_a_second_time_fills_nothing(spark, odd, output):
 
 
 def test_an_early_request_displaces_one_that_wants_exactly_that_time(spark, tmp_path):
-    source = practice(tmp_path, book(1, 1, TEN - timedelta(hours=1)), book(2, 2), book(3, 3, ELEVEN))
+    source = practice(tmp_path, book(1, 1, TEN.replace(hour=9)), book(2, 2), book(3, 3, ELEVEN))
     assert sorted(tuples(booking.book_next_free_slot(spark, source))) == [
         (1, None, 1, TEN),
         (2, None, 2, ELEVEN),

@@ -109,7 +109,7 @@ def test_mean_ratings_are_rounded_once(spark):
 
 
 def test_a_month_runs_from_its_first_second_to_its_last(spark):
-    times = ["2024-11-30 23:59:59", "2024-12-01 00:00:00", "2024-12-31 23:59:59", "2025-01-01", None]
+    times = ["2024-11-30 23:59:59", "2024-12-01", "2024-12-31 23:59:59", "2025-01-01", None]
     rows = frame(spark, [(time,) for time in times], "x string")
     rows = rows.withColumn("at", F.col("x").cast("timestamp_ntz"))
     assert sorted(tuples(rows.where(in_month("at", "2024-12")), "x")) == [(t,) for t in times[1:3]]

@@ -59,8 +59,9 @@ def test_cost_quantiles_are_costs_near_the_right_rank(spark, source):
 
     assert {row[0]: row[2] for row in estimated} == {key: len(c) for key, c in costs_of.items()}
     for type_id, _, count, *estimates in estimated:
+        costs = costs_of[type_id]
         for share, cost in zip((0.5, 0.9, 0.99), estimates):
-            places = range(bisect_left(costs_of[type_id], cost), bisect_right(costs_of[type_id], cost))
+            places = range(bisect_left(costs, cost), bisect_right(costs, cost))
             assert any(abs(place + 1 - share * count) <= 0.005 * count + 1 for place in places)
 
 
@@ -154,7 +155,14 @@ def test_the_forecast_continues_a_trend_with_a_weekly_rhythm(spark, tmp_path):
             (0, 1),
         ),
         (predict_ratings, "requests", "called_at", APRIL, {"rating": 1}, (1, 5)),
-        (forecast_category_demand, "shop_orders", "order_date", JUNE, {"order_date": None}, (0, 1e18)),
+        (
+            forecast_category_demand,
+            "shop_orders",
+            "order_date",
+            JUNE,
+            {"order_date": None},
+            (0, 1e18),
+        ),
     ],
     ids=["cancellations", "ratings", "demand"],
 )
@@ -213,11 +221,13 @@ def test_suggestions_foresee_more_purchases_than_best_sellers_do(spark, large_sa
         "requests": tables["requests"].where("called_at < '2025-04-01'"),
     }
     publish(spark, output, Changes(whole=past))
-    bought = f"SELECT DISTINCT customer_id, product_id FROM {SALES} WHERE stock_qty > 0 AND order_date"
-    before, after = (set(ask(large_sample, f"{bought} {when} '2025-04-01'")) for when in ("<", ">="))
+    bought = f"SELECT DISTINCT customer_id, product_id FROM {SALES} WHERE stock_qty > 0"
+    before = set(ask(large_sample, f"{bought} AND order_date < '2025-04-01'"))
+    after = set(ask(large_sample, f"{bought} AND order_date >= '2025-04-01'"))
 
-    suggested = tuples(recommend_products(spark, [large_sample, output]), "customer_id", "product_id")
+    suggestions = recommend_products(spark, [large_sample, output])
 
+    suggested = tuples(suggestions, "customer_id", "product_id")
     best = [key for key, _ in Counter(key for _, key in before).most_common(100)]
     same_for_all = {
         pair

@@ -43,6 +43,9 @@ STATEMENTS = {
     clinic_reports.billing_reconciliation: clinic_sql.BILLING_RECONCILIATION,
     clinic_reports.patient_cost_history: clinic_sql.PATIENT_COST_HISTORY,
     clinic_reports.treatment_cost_variance: clinic_sql.TREATMENT_COST_VARIANCE,
+    clinic_reports.unmet_booking_demand: clinic_sql.UNMET_BOOKING_DEMAND,
+    clinic_reports.leaked_slots: clinic_sql.LEAKED_SLOTS,
+    clinic_reports.repeated_treatments: clinic_sql.REPEATED_TREATMENTS,
     marketplace.marketplace_run: shop_sql.COMMISSIONS_AFTER_ALL_REQUESTS,
     marketplace.marketplace_resume: shop_sql.TRADE_PER_PRODUCT,
     marketplace.audit_trail: shop_sql.AUDIT_TRAIL,
@@ -67,6 +70,7 @@ STATEMENTS = {
     shop_reports.order_payment_reconciliation: shop_sql.ORDER_PAYMENT_RECONCILIATION,
     shop_reports.vendor_scorecard: shop_sql.VENDOR_SCORECARD,
     shop_reports.top_products_by_category_month: shop_sql.TOP_PRODUCTS_BY_CATEGORY_MONTH,
+    shop_reports.stock_cover: shop_sql.STOCK_COVER,
     loads.load_patients: loading_sql.PATIENT_LOAD,
     loads.load_clinic_catalogues: loading_sql.CATALOGUE_LOAD,
     loads.load_slots: loading_sql.SLOT_LOAD,
@@ -150,7 +154,8 @@ def results(request):
     def run(job, session, folder):
         return job(session, folder).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    selected = request.session.items
+    cases = [test.callspec.params for test in selected if "results" in test.fixturenames]
     pool, fixture = ThreadPoolExecutor(4), request.getfixturevalue
     yield {
         (case["job"], case["tables"]): pool.submit(

@@ -90,8 +90,12 @@ def test_an_export_reads_back_unchanged_and_replaces_the_last(spark, odd, small_
 def test_stock_that_has_outgrown_32_bits_is_written_whole(spark, tmp_path, output):
     delivery = request(1, "update_product", product_id=1, quantity=2**31 - 1)
     products = [{"product_id": 1, "stock_qty": 2**31 - 1}]
-    apply_product_updates(spark, write_tables(tmp_path / "in", products=products, requests=[delivery]), output)
-    assert tuples(upkeep.write_table(spark, output, table="products"), "stock_qty") == [(2**32 - 2,)]
+    source = write_tables(tmp_path / "source", products=products, requests=[delivery])
+
+    apply_product_updates(spark, source, output)
+
+    rewritten = upkeep.write_table(spark, output, table="products")
+    assert tuples(rewritten, "stock_qty") == [(2**32 - 2,)]
 
 
 def test_a_column_cannot_be_added_twice(spark, odd):

@@ -107,7 +107,7 @@ def test_one_kind_of_request_changes_its_tables(spark, odd, odd_rows, output, jo
     ],
 )
 def test_orders_against_five_in_stock(spark, tmp_path, quantities, deductions, expected):
-    tables = Tables(spark, shop(tmp_path, *[order(*numbered) for numbered in enumerate(quantities)]))
+    tables = Tables(spark, shop(tmp_path, *[order(*pair) for pair in enumerate(quantities)]))
     decided = orders.decide_orders(tables.requests("place_order"), tables, deductions)
     assert tuples(decided.orderBy("seq"), "accepted", "stock_after") == expected
 

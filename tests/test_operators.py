@@ -1,7 +1,7 @@
 """The operators against plain loops, on rows that one hot key spreads over many partitions."""
 
 import random
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import pytest
 from hypothesis import given
@@ -99,8 +99,8 @@ def test_chaining_trials_ends_in_exact_balances_within_a_pass_per_stretch(openin
     untried = dict.fromkeys(tails, 0)
     for _ in stretches:
         for number, entering in untried.items():
-            trial = Trial()
-            trial.follow(entering, [e[0] for e in stretches[number]], [e[1] for e in stretches[number]])
+            trial, events = Trial(), stretches[number]
+            trial.follow(entering, [need for need, _ in events], [change for _, change in events])
             tails[number].trials.append(trial)
         carries, untried = chain_tails(tails)
 
@@ -179,7 +179,8 @@ def test_an_update_may_set_null_and_creates_no_rows(spark):
 
 
 def test_the_first_true_failure_is_the_reason(spark):
-    rows = frame(spark, [(1, True, True), (2, None, True), (3, None, False)], "n int, a boolean, b boolean")
+    conditions = [(1, True, True), (2, None, True), (3, None, False)]
+    rows = frame(spark, conditions, "n int, a boolean, b boolean")
     decided = decide(rows, first=F.col("a"), second=F.col("b"))
     assert dict(tuples(decided, "n", "reason")) == {1: "first", 2: "second", 3: None}
 
@@ -196,4 +197,4 @@ def test_even_parts_are_consecutive_and_hold_every_row(spark, values, parts):
     rows = frame(spark, [(value,) for value in values], "x long")
     split = [sorted(tuples(part)) for part in split_evenly(rows, "x", 3)]
     assert len(split) == parts and all(split)
-    assert [x for part in split for (x,) in part] == sorted(Counter(values).elements())
+    assert [x for part in split for (x,) in part] == list(values)

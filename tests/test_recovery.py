@@ -11,7 +11,7 @@ from daybook.plans.marketplace.run import marketplace_catch_up, order_increments
 from daybook.schemas import REQUESTS
 from daybook.sources import output as writing
 from daybook.sources.feeds import Feed
-from daybook.sources.tables import Tables
+from daybook.sources.tables import FINISHED, Tables
 from daybook.streaming import clinic, intake, marketplace, sql
 from tests.one_by_one import LARGEST_BILL, Clinic, Marketplace
 from tests.support import assert_same, bag, request, run_sql, tuples, write_tables
@@ -22,7 +22,7 @@ def stop_once(monkeypatch, at_step, after_finishing):
     touch, steps = writing.touch, iter(range(1000))
 
     def failing_touch(spark, name):
-        stops = next(steps) == at_step
+        stops = name.endswith(FINISHED) and next(steps) == at_step
         if after_finishing or not stops:
             touch(spark, name)
         if stops:

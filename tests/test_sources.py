@@ -5,9 +5,11 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 
+from daybook.operators.rows import as_rows_of
+from daybook.schemas import DOCTORS
 from daybook.sources.folders import shared_folder
 from daybook.sources.ledger import Ledger
-from daybook.sources.output import Changes, publish
+from daybook.sources.output import Changes, mark_finished, publish
 from daybook.sources.tables import Tables
 from tests.support import bag, frame, tuples, write_tables
 
@@ -16,12 +18,16 @@ def doctors(spark, *rows):
     return {"doctors": frame(spark, rows, "doctor_id long, doctor_name string")}
 
 
+def upserts(spark, *rows):
+    return Changes(updated={DOCTORS: as_rows_of(DOCTORS, doctors(spark, *rows)["doctors"])})
+
+
 def test_later_folders_append_update_and_replace(spark, tmp_path):
     folders = [write_tables(tmp_path / "stored", doctors=[(1, "stored"), (2, "stored")])]
     steps = [
         (Changes(added=doctors(spark, (3, "added"))), ["stored", "stored", "added"]),
-        (Changes(updated=doctors(spark, (1, "once"), (3, "once"))), ["once", "stored", "once"]),
-        (Changes(updated=doctors(spark, (3, None), (4, "new"))), ["once", "stored", None, "new"]),
+        (upserts(spark, (1, "once"), (3, "once")), ["once", "stored", "once"]),
+        (upserts(spark, (3, None), (4, "new")), ["once", "stored", None, "new"]),
         (Changes(whole=doctors(spark, (1, "alone"))), ["alone"]),
     ]
     for number, (changes, names) in enumerate(steps):
@@ -50,6 +56,24 @@ def test_a_folder_that_holds_anything_is_never_written_to(spark, tmp_path):
     assert [entry.name for entry in tmp_path.iterdir()] == ["notes.txt"]
 
 
+def test_the_output_of_a_stopped_job_cannot_be_read(spark, output):
+    Changes(whole=doctors(spark, (1, "a"))).write(spark, output)
+    with pytest.raises(OSError, match="not finished"):
+        Tables(spark, output)
+
+
+def test_a_ledger_writes_upserted_tables_whole_now_and_then(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr("daybook.sources.ledger.REWRITE_EVERY", 2)
+    source = write_tables(tmp_path / "stored", doctors=[(0, "stored"), (1, "stored")])
+    ledger = Ledger(spark, output)
+    for step in (1, 2, 3):
+        before = Tables(spark, source, *ledger.folders())
+        mark_finished(spark, ledger.write_step(step, before, upserts(spark, (step, "new"))))
+
+    from_last_two = Tables(spark, ledger.folders()[1:])["doctors"].drop("specialty")
+    assert dict(tuples(from_last_two)) == {0: "stored", 1: "new", 2: "new", 3: "new"}
+
+
 def test_a_ledger_shows_one_finished_attempt_per_step(spark, output):
     ledger, changes = Ledger(spark, output), Changes(added=doctors(spark, (1, "a")))
     publish(spark, ledger.attempt(), changes)
