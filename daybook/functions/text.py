@@ -9,17 +9,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Combining diacritical marks, and the voicing marks of kana.
-ACCENTS = "[̀-゙゚ͯ]"
+ACCENTS = "[\u0300-\u036f\u3099\u309a]"
 
 
 def is_one_of(text: Column, *values: str) -> Column:
     """Whether the text is one of the words in any case; white space and accents count."""
-    return text.rlike(rf"(?i)\A(?:{'|'.join(map(re.escape, values))})\z")
+    return text.isin(*values) | text.rlike(rf"(?i)\A(?:{'|'.join(map(re.escape, values))})\z")
 
 
 def is_outside(text: Column, values: Sequence[str]) -> Column:
     """Whether the text is none of the allowed values in any case. Null is allowed."""
-    return text.isNotNull() & ~text.isin(*values) & ~is_one_of(text, *values)
+    return text.isNotNull() & ~is_one_of(text, *values)
 
 
 def spelled_as(text: Column, values: Sequence[str]) -> Column:

@@ -17,6 +17,8 @@ NEW_PRODUCT_LIKING = 0.1
 
 # The shelf that holds all products. Categories are lower-cased, so none has this name.
 WHOLE_SHOP = "ALL"
+# A customer who owns much of the catalogue is spread over tasks in runs of this many places.
+PLACES_PER_ROW = 1000
 
 
 def recommend_products(spark: SparkSession, source: Source, k: int = 5) -> DataFrame:
@@ -56,9 +58,12 @@ def _candidates(tastes: DataFrame, shelves: DataFrame, k: int) -> DataFrame:
         .groupBy("customer_id")
         .agg(F.zeroifnull(F.max(appeal)).alias("to_beat"), F.max("liking").alias("all_liking"))
     )
+    last_of_row = F.col("first") + (PLACES_PER_ROW - 1)
     return (
         look_up(tastes, customers, "customer_id")
-        .withColumn("place", F.explode(F.sequence(F.lit(1), depth)))
+        .withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(PLACES_PER_ROW))))
+        .repartition("customer_id", "first")
+        .withColumn("place", F.explode(F.sequence("first", F.least(last_of_row, depth))))
         .join(shelves, ["shelf", "place"])
         .where(appeal >= F.col("to_beat"))
         .groupBy(*PAIR)

@@ -13,20 +13,21 @@ from daybook.sources.output import Changes, publish
 from daybook.sources.tables import Source, Tables
 
 
-def direct_payments(tables: Tables) -> DataFrame:
-    """The payment requests that name their order by its id rather than by its request."""
-    return tables.requests("add_payment").where(F.col("order_seq").isNull()).drop("order_seq")
-
-
 def completed_payments(tables: Tables) -> DataFrame:
-    """The direct payments that went through, by an allowed method or an unstated one."""
-    completed = is_one_of(F.col("payment_status"), "Completed")
-    return direct_payments(tables).where(completed & ~is_outside(F.col("pay_method"), PAY_METHODS))
+    """The payments by order id that went through, by an allowed method or an unstated one."""
+    return (
+        tables.deliveries("add_payment")
+        .where(F.isnull("order_seq") & is_one_of(F.col("payment_status"), "Completed"))
+        .where(~is_outside(F.col("pay_method"), PAY_METHODS))
+        .select("seq", "order_id", "amount")
+        .distinct()
+    )
 
 
 def for_stored_orders(tables: Tables) -> DataFrame:
-    """Direct payments, with ``bad_order`` if they name an order that is not stored."""
-    payments = flag_known(direct_payments(tables), "order_id", tables["shop_orders"], "known")
+    """Payments that name their order by its id, with ``bad_order`` if it is not stored."""
+    direct = tables.requests("add_payment").where(F.isnull("order_seq")).drop("order_seq")
+    payments = flag_known(direct, "order_id", tables["shop_orders"], "known")
     bad_order = F.col("order_id").isNotNull() & ~F.col("known")
     return payments.withColumn("bad_order", bad_order).drop("known")
 

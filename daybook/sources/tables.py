@@ -68,7 +68,9 @@ class Tables:
         """Each request of the kinds once, with ``columns`` or else all its arguments."""
         if columns is None:
             columns = dict.fromkeys(name for kind in kinds for name in ARGUMENTS[kind])
-        return self.deliveries(*kinds).select("seq", "kind", *columns).distinct()
+        # As a constant, a single kind is left out of the shuffle.
+        kind = F.lit(kinds[0]).alias("kind") if len(kinds) == 1 else "kind"
+        return self.deliveries(*kinds).select("seq", kind, *columns).distinct()
 
     def last_id(self, name: str) -> int:
         """The highest key of a table, or 0 if it has no rows."""

@@ -91,7 +91,7 @@ def test_allowed_values_ignore_case_but_not_spaces_or_accents(spark):
 
 
 def test_unique_text_ignores_case_and_accents_only(spark):
-    expected = {"É": "e", "é": "e", "Ệ ": "e ", "AB": "ab", "Й🌿": "и🌿", "": "", None: None}
+    expected = {"É": "e", "e\u0301": "e", "Ệ ": "e ", "AB": "ab", "Й🌿": "и🌿", "": "", None: None}
     assert evaluate(spark, without_case_or_accents(F.col("x")), expected) == expected
 
 

@@ -181,7 +181,8 @@ def test_what_happens_later_does_not_leak_into_a_prediction(
     assert {key: second[key] for key in first} == pytest.approx(first)
 
 
-def test_suggestions_are_the_best_of_scoring_every_product(scattered, odd, odd_rows):
+def test_suggestions_are_the_best_of_scoring_every_product(scattered, odd, odd_rows, monkeypatch):
+    monkeypatch.setattr(recommendations, "PLACES_PER_ROW", 2)
     likings = ask(
         odd,
         f"""
