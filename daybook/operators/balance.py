@@ -10,8 +10,8 @@ so every decision depends on all earlier ones. A hot key is still worked on in p
    that stretch is tried again with the balance that reached it.
 3. Once no guess is left, every stretch knows its exact entering balance and is decided.
 
-A well-stocked stretch takes everything and a sold-out one soon forgets how it began, so two
-or three passes are usual. Each pass settles at least one more stretch whatever the data.
+A well-stocked stretch takes everything and a sold-out one soon forgets how it began, so a
+few passes are usual. Each pass settles at least one more stretch whatever the data.
 """
 
 import math
@@ -32,6 +32,8 @@ _TRIAL_SCHEMA = (
     "stretch bigint, key bigint, opening bigint, lowest bigint, highest bigint, effect bigint"
 )
 _AMPLE = 2**63 - 1
+# Enough for everything, just sold out, and too low for anything.
+_LIKELY_BALANCES = (_AMPLE, 0, -_AMPLE)
 
 # The key that was under way when a stretch began, and its balance at that point.
 Carry = tuple[int | None, int | None]
@@ -115,7 +117,7 @@ def _closest_trial(trials: Sequence[Trial], balance: int) -> Trial:
 
 
 def _find_carries(events: DataFrame) -> dict[int, Carry]:
-    """Try stretches until their chain is exact. A pass collects at most three rows of each."""
+    """Try stretches until their chain is exact. A pass collects at most four rows of each."""
     events = events.select(STRETCH, *_INPUTS)
     tails, untried = {}, {}
     while True:
@@ -138,7 +140,7 @@ def _try_stretch(
         if tail is None or tail["key"] != keys[-1]:
             stretch, opening = batch[STRETCH][0].as_py(), batch["_opening"][0].as_py()
             tail = {"stretch": stretch, "key": keys[-1], "opening": opening}
-            guesses = [untried[stretch]] if untried else [opening or 0, 0, _AMPLE]
+            guesses = [untried[stretch]] if untried else [opening or 0, *_LIKELY_BALANCES]
             trials = {entering: Trial() for entering in guesses}
         needs, changes = integers(batch, "_needs"), integers(batch, "_change")
         for entering, trial in trials.items():

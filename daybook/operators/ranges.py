@@ -8,9 +8,10 @@ def split_evenly(rows: DataFrame, position: Column | str, parts: int) -> list[Da
     """Up to ``parts`` consecutive ranges of an integer that is never null; none if no rows."""
     position = F.col(position) if isinstance(position, str) else position
     shares = [part / parts for part in range(1, parts + 1)]
-    quantiles, last = rows.agg(F.percentile_approx(position, shares, 1000), F.max(position)).first()
+    quantiles = F.percentile_approx(position, shares, 1000)
+    first, cuts, last = rows.agg(F.min(position), quantiles, F.max(position)).first()
     if last is None:
         return []
-    ends = sorted({cut for cut in quantiles[:-1] if cut < last} | {last})
+    ends = sorted({cut for cut in cuts[:-1] if first <= cut < last} | {last})
     after = [F.lit(True), *(position > end for end in ends)]
     return [rows.where(begun & (position <= end)) for begun, end in zip(after, ends)]

@@ -1,5 +1,7 @@
 """Giving out doctors' slots, and the appointments and treatments that come of it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +36,9 @@ def wanted_slots(requests: DataFrame, tables: Tables) -> DataFrame:
     return look_up(free_slots(tables["slots"]), wanted, *DOCTOR_AND_TIME, how="left_semi")
 
 
-def decide_bookings(requests: DataFrame, tables: Tables, order: tuple = ("seq",)) -> DataFrame:
+def decide_bookings(
+    requests: DataFrame, tables: Tables, order: Sequence[str] = ("seq",)
+) -> DataFrame:
     """Add ``accepted``, ``reason``, ``message`` and the ``slot_id`` taken to booking requests.
 
     Requests for one doctor and time take its free slots in ``order``, lowest slot first. A
@@ -144,7 +148,8 @@ def book_with_treatment(
         treatment_id=tables.last_id("treatments"),
     )
     treated = bookings.where("accepted")
-    costs = lifetime_costs(tables, treated).join(treated, "patient_id", "left_semi")
+    patients = treated.select("patient_id").distinct()
+    costs = lifetime_costs(tables, treated).join(patients, "patient_id", "left_semi")
     changes = Changes(
         whole={
             "decisions": bookings.select(

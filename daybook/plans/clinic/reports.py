@@ -192,7 +192,7 @@ def treatment_cost_variance(spark: SparkSession, source: Source) -> DataFrame:
     return (
         charges(tables["treatments"], tables)
         .join(tables["treatment_types"], "treatment_type_id")
-        .groupBy("doctor_id", "treatment_type_id")
+        .groupBy("doctor_id", reshuffled("treatment_type_id"))
         .agg(
             F.count("*").alias("treatment_count"),
             charged.alias("charged_total"),

@@ -33,10 +33,8 @@ def sales_lines(tables: Tables, lines: DataFrame | None = None) -> DataFrame:
     """The given order lines, or else all, with their stored order, product and ``sales_month``."""
     lines = tables["order_items"] if lines is None else lines
     dated = tables["shop_orders"].where(F.col("order_date").isNotNull())
-    return (
-        lines.join(tables["products"], "product_id")
-        .join(dated.withColumn("sales_month", month_of("order_date")), "order_id")
-    )
+    orders = dated.withColumn("sales_month", month_of("order_date"))
+    return lines.join(orders, "order_id").join(tables["products"], "product_id")
 
 
 def monthly_sales(lines: DataFrame) -> DataFrame:

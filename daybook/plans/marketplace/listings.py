@@ -11,7 +11,7 @@ from daybook.plans.marketplace.commissions import sales_lines
 from daybook.plans.marketplace.payments import completed_payments
 from daybook.plans.marketplace.reports import spending
 from daybook.plans.marketplace.reviews import PAIR, flag_buyers, stored_purchases, valid_reviews
-from daybook.schemas import TIME
+from daybook.schemas import TIME, TOTAL
 from daybook.sources.tables import Source, Tables
 
 
@@ -65,7 +65,7 @@ def line_commissions(spark: SparkSession, source: Source) -> DataFrame:
     taken = line_value() * F.lit(COMMISSION_RATE)
     return Tables(spark, source)["order_items"].select(
         "order_item_id",
-        line_value().cast("decimal(38,2)").alias("line_value"),
+        line_value().cast(TOTAL).alias("line_value"),
         taken.cast("decimal(38,4)").alias("commission"),
         (line_value() - taken).cast("decimal(38,4)").alias("vendor_share"),
     )
@@ -118,8 +118,14 @@ def repriced_products(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def stock_snapshot(spark: SparkSession, source: Source, as_of: str | None = None) -> DataFrame:
-    """Record each product's stock under one time stamp: ``as_of``, or else the clock."""
-    stamp = F.lit(as_of) if as_of else F.date_trunc("second", F.current_timestamp())
-    return Tables(spark, source)["products"].select(
-        "product_id", "stock_qty", stamp.cast(TIME).alias("counted_at")
-    )
+    """Record each product's stock under one time stamp.
+
+    ``as_of`` is a time, or "now" for the clock. Without it, the log's latest call gives the time.
+    """
+    tables = Tables(spark, source)
+    if as_of == "now":
+        stamp = F.date_trunc("second", F.current_timestamp())
+    else:
+        stamp = F.lit(as_of) if as_of else tables["requests"].select(F.max("called_at")).scalar()
+    counted_at = stamp.cast(TIME).alias("counted_at")
+    return tables["products"].select("product_id", "stock_qty", counted_at)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from daybook.functions.money import line_value, or_zero, total
 from daybook.functions.ratings import TALLY, mean_rating, tally_ratings
 from daybook.functions.times import in_month
+from daybook.operators.joins import reshuffled
 from daybook.plans.marketplace.commissions import sales_lines
 from daybook.plans.marketplace.payments import completed_payments
 from daybook.plans.marketplace.reviews import valid_reviews
@@ -136,7 +137,7 @@ def top_products_by_category_month(spark: SparkSession, source: Source, k: int =
     return (
         sales_lines(Tables(spark, source))
         .where(F.col("quantity").isNotNull())
-        .groupBy("sales_month", "category", "product_id")
+        .groupBy("sales_month", "category", reshuffled("product_id"))
         .agg(F.sum("quantity").alias("total_sold"))
         .withColumn("sales_rank", F.row_number().over(best_first))
         .where(F.col("sales_rank") <= k)
@@ -149,7 +150,7 @@ def stock_cover(spark: SparkSession, source: Source, month: str = "2025-06") ->
     return (
         sales_lines(Tables(spark, source))
         .where(in_month("order_date", month) & (F.col("quantity") > 0))
-        .groupBy("product_id", "vendor_id", "stock_qty")
+        .groupBy(reshuffled("product_id"), "vendor_id", "stock_qty")
         .agg(F.sum("quantity").alias("units_sold"))
         .withColumn("units_to_order", F.col("units_sold") - F.col("stock_qty"))
         .where(F.col("units_to_order") > 0)

@@ -514,3 +514,9 @@ SELECT
     seq IS NOT NULL AS repriced
 FROM products LEFT JOIN latest USING (product_id)
 """
+
+STOCK_SNAPSHOT = """
+SELECT product_id, stock_qty::BIGINT AS stock_qty,
+    (SELECT max(called_at) FROM requests) AS counted_at
+FROM products
+"""

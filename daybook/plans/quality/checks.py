@@ -1,6 +1,6 @@
 """One check per kind of constraint. Each returns a row per violation and changes nothing."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook import schemas
@@ -129,7 +129,7 @@ def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     return orphans(foreign_keys, tables).distinct()
 
 
-def bad_request_enums() -> dict:
+def bad_request_enums() -> dict[str, Column]:
     """Per request column, whether it holds a value that its kind's table does not allow."""
     conditions = {}
     for kind, table in RECORDED_IN.items():
@@ -144,7 +144,7 @@ def check_enum_values(spark: SparkSession, source: Source) -> DataFrame:
     """Find genders, roles, statuses and payment methods outside their allowed values."""
     tables = Tables(spark, source)
 
-    def found(rows: DataFrame, table: schemas.Table, conditions: dict) -> DataFrame:
+    def found(rows: DataFrame, table: schemas.Table, conditions: dict[str, Column]) -> DataFrame:
         rules = {name: F.when(outside, "enum") for name, outside in conditions.items()}
         return violations(rows, F.lit(table.name), table.key, rules)
 

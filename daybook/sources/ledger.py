@@ -9,7 +9,7 @@ from daybook.sources.output import Changes
 from daybook.sources.tables import FINISHED, Tables, upsert
 
 # Every so many steps, upserted tables are written whole, so a reader never merges more versions.
-REWRITE_EVERY = 20
+REWRITE_EVERY = 10
 
 
 class Ledger:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.money import commission
-from daybook.functions.ratings import TALLY, mean_rating, tally_ratings
+from daybook.functions.ratings import TALLY, bad_rating, mean_rating, tally_ratings
 from daybook.functions.times import seconds_between
 from daybook.operators.joins import add_to_totals, updated_rows
 from daybook.plans.marketplace.audit import update_entries
@@ -16,7 +16,7 @@ from daybook.plans.marketplace.commissions import (
     monthly_sales,
     sales_lines,
 )
-from daybook.plans.marketplace.reviews import PAIR, valid_reviews
+from daybook.plans.marketplace.reviews import PAIR, stored_purchases
 from daybook.plans.marketplace.stock import admit_lines, closing_stock
 from daybook.schemas import AUDIT_LOG, ID, ORDER_ITEMS, PRODUCTS, REQUESTS, Field, Table
 from daybook.sources.folders import materialize
@@ -34,6 +34,7 @@ LINE_DECISIONS = Table(
     Field("accepted", "boolean"),
     Field("stock_after", "bigint"),
 )
+PURCHASES = Table("purchases", *[Field(name, ID) for name in PAIR], identity=list(PAIR))
 SEEN_REVIEWS = Table("seen_reviews", Field("seq", ID))
 RATING_TALLIES = Table(
     "rating_tallies", Field("product_id", ID), *[Field(name, "bigint") for name in TALLY]
@@ -54,10 +55,6 @@ ORDER_PAYMENTS = Table(
 )
 
 
-def _open_products(tables: Tables) -> Changes:
-    return Changes(whole={"products": tables["products"]})
-
-
 def _admit(batch: DataFrame, tables: Tables) -> Changes:
     products = tables["products"]
     lines = admit_lines(batch, products)
@@ -80,9 +77,16 @@ def stream_stock_admission(
     return STOCK_ADMISSION.replay(spark, source, output, deliveries).read(LINE_DECISIONS)
 
 
+def _open_ratings(tables: Tables) -> Changes:
+    """Work out once who bought what, so that a batch need not go through all orders again."""
+    purchases = stored_purchases(tables).distinct()
+    return Changes(whole={PRODUCTS.name: tables["products"], PURCHASES.name: purchases})
+
+
 def _rate(batch: DataFrame, tables: Tables) -> Changes:
-    requests = materialize(unseen(batch, tables.read(SEEN_REVIEWS)))
-    counted = valid_reviews(tables, requests).groupBy("product_id").agg(*tally_ratings())
+    requests = materialize(unseen(batch.where(~bad_rating()), tables.read(SEEN_REVIEWS)))
+    reviews = requests.join(tables.read(PURCHASES), list(PAIR))
+    counted = reviews.groupBy("product_id").agg(*tally_ratings())
     tallies = materialize(add_to_totals(tables.read(RATING_TALLIES), counted, ["product_id"]))
     ratings = tallies.select("product_id", mean_rating(1).alias("avg_rating"))
     rerated = updated_rows(tables["products"], ratings, "product_id")
@@ -93,7 +97,7 @@ def _rate(batch: DataFrame, tables: Tables) -> Changes:
 
 
 PRODUCT_RATINGS = StreamJob(
-    REQUESTS, _rate, kinds=("add_review",), columns=("seq", *PAIR, "rating"), opening=_open_products
+    REQUESTS, _rate, kinds=("add_review",), columns=("seq", *PAIR, "rating"), opening=_open_ratings
 )
 
 

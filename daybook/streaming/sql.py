@@ -12,7 +12,7 @@ FROM requests
 GROUP BY ALL
 """
 
-BOOKING_DECISIONS = f"FROM ({clinic.BOOKING_DECISIONS_BY_ARRIVAL})"
+BOOKING_DECISIONS = clinic.BOOKING_DECISIONS_BY_ARRIVAL
 
 PATIENT_TOTALS = """
 SELECT patient_id, count(*) AS treatment_count, sum(treatment_cost) AS lifetime_cost,
@@ -23,11 +23,11 @@ GROUP BY patient_id
 
 LINE_DECISIONS = f"SELECT * EXCLUDE (message) FROM ({marketplace.LINE_DECISIONS})"
 
-RATING_TALLIES = f"FROM ({marketplace.RATING_TALLIES})"
+RATING_TALLIES = marketplace.RATING_TALLIES
 
 PRODUCT_UPDATE_LOG = f"SELECT * EXCLUDE (log_id) FROM ({marketplace.PRODUCT_UPDATE_LOG})"
 
-VENDOR_MONTH_TOTALS = f"FROM ({marketplace.VENDOR_MONTH_TOTALS})"
+VENDOR_MONTH_TOTALS = marketplace.VENDOR_MONTH_TOTALS
 
 ORDER_PAYMENT_PAIRS = """
 SELECT DISTINCT p.seq AS payment_seq, p.order_seq, o.customer_id, o.product_id, p.amount,

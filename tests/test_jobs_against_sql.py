@@ -128,6 +128,7 @@ STATEMENTS = {
     clinic_listings.patient_costs: clinic_sql.PATIENT_COSTS,
     clinic_listings.bill_notices: clinic_sql.BILL_NOTICES,
     shop_listings.orders_per_month: shop_sql.ORDERS_PER_MONTH,
+    shop_listings.stock_snapshot: shop_sql.STOCK_SNAPSHOT,
     shop_listings.order_commissions: shop_sql.ORDER_COMMISSIONS,
     shop_listings.line_commissions: shop_sql.LINE_COMMISSIONS,
     clinic_listings.billable_costs: clinic_sql.BILLABLE_COSTS,

@@ -191,5 +191,5 @@ def test_best_sellers_that_tie_go_by_lowest_id(spark, tmp_path):
 def test_a_stock_snapshot_has_one_time_stamp(spark, tmp_path):
     source = shop(tmp_path)
     assert bag(stock_snapshot(spark, source, str(NOON))) == bag([(1, 100, NOON), (2, 5, NOON)])
-    [(stamp,)] = bag(stock_snapshot(spark, source), "counted_at")
+    [(stamp,)] = bag(stock_snapshot(spark, source, "now"), "counted_at")
     assert stamp.microsecond == 0 and abs(stamp - datetime.now()).days < 2
