@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.joins import look_up
-from daybook.sources.folders import materialize
+from daybook.sources.folders import stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,9 +20,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(
         F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low")
     )
-    edges = materialize(edges.where(F.col("high") != F.col("low")).distinct())
+    edges = stage(edges.where(F.col("high") != F.col("low")).distinct())
+    # A checkpoint would keep the size estimate of its joins, whose digits multiply with each pass.
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = stage(_small_star(_large_star(edges)))
     return edges.toDF("node", "root")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from daybook.functions.money import line_value, total
 from daybook.functions.ratings import bad_rating
 from daybook.operators.constraints import ForeignKey, orphans
-from daybook.operators.joins import flag_known, stack
+from daybook.operators.joins import flag_known, reshuffled, stack
 from daybook.operators.rows import decide
 from daybook.plans.quality.checks import bad_request_enums
 from daybook.schemas import ARGUMENTS, REQUESTS
@@ -45,7 +45,7 @@ def route_rejects(spark: SparkSession, source: Source, output: str | None = None
         bad_enum=reduce(operator.or_, bad_request_enums().values()),
         bad_rating=(kind == "add_review") & bad_rating(),
         bad_reference=F.col("dangling"),
-    )
+    ).withColumn("seq", reshuffled("seq"))
     usable = routed.where("accepted").select(REQUESTS.columns).distinct()
     subfolder = F.when(kind.isin(*ARGUMENTS), kind).otherwise("other")
     outputs = {
