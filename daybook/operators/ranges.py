@@ -3,15 +3,20 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A cut is off by at most a thousandth of the rows.
+CUT_ACCURACY = 1000
 
-def split_evenly(rows: DataFrame, position: Column | str, parts: int) -> list[DataFrame]:
-    """Up to ``parts`` consecutive ranges of an integer that is never null; none if no rows."""
-    position = F.col(position) if isinstance(position, str) else position
+
+def even_ranges(rows: DataFrame, position: Column, parts: int) -> list[Column]:
+    """Conditions for up to ``parts`` consecutive ranges of an integer that is never null.
+
+    Every row meets exactly one of them. Without rows there are none.
+    """
     shares = [part / parts for part in range(1, parts + 1)]
-    quantiles = F.percentile_approx(position, shares, 1000)
+    quantiles = F.percentile_approx(position, shares, CUT_ACCURACY)
     first, cuts, last = rows.agg(F.min(position), quantiles, F.max(position)).first()
     if last is None:
         return []
     ends = sorted({cut for cut in cuts[:-1] if first <= cut < last} | {last})
-    after = [F.lit(True), *(position > end for end in ends)]
-    return [rows.where(begun & (position <= end)) for begun, end in zip(after, ends)]
+    starts = [first, *(end + 1 for end in ends[:-1])]
+    return [position.between(start, end) for start, end in zip(starts, ends)]

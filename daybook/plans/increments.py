@@ -3,9 +3,10 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from daybook.operators.ranges import split_evenly
-from daybook.sources.folders import output_folder, stage
+from daybook.operators.ranges import even_ranges
+from daybook.sources.folders import output_folder
 from daybook.sources.ledger import Ledger
 from daybook.sources.output import Changes, mark_finished, publish
 from daybook.sources.tables import Backlog, Source, Tables
@@ -64,7 +65,8 @@ class IncrementalJob:
         if not self.ledger.finished():
             opening = Changes(whole={name: tables[name] for name in self.changed})
             publish(self.spark, self.ledger.attempt(), opening)
-        return split_evenly(stage(tables.requests(*self.kinds)), "seq", increments)
+        ranges = even_ranges(tables.requests(*self.kinds, columns=[]), F.col("seq"), increments)
+        return [tables.requests(*self.kinds).where(in_range) for in_range in ranges]
 
     def _write(self, requests: DataFrame) -> str:
         tables = self.tables()

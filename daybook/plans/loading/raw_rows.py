@@ -19,12 +19,15 @@ from daybook.sources.tables import Tables
 REQUEST = ("seq", "called_at", "target_table", "payload")
 
 
-def raw_rows(tables: Tables, *targets: Table) -> DataFrame:
-    """Each load request for the targets, or for any, once; ``members`` is its parsed payload."""
+def raw_rows(tables: Tables, *targets: Table, copies: bool = False) -> DataFrame:
+    """The load requests for the targets, or for any; ``members`` is the parsed payload.
+
+    Keeping the ``copies`` saves shuffling the payloads, for a caller that drops them later.
+    """
     deliveries = tables.deliveries("load_row").select(*REQUEST)
     if targets:
         deliveries = deliveries.where(F.col("target_table").isin([t.name for t in targets]))
-    return with_members(deliveries.distinct(), "payload")
+    return with_members(deliveries if copies else deliveries.distinct(), "payload")
 
 
 def text_of(name: Column | str) -> Column:

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.operators.joins import stack, updated_rows
+from daybook.operators.joins import stack
 from daybook.operators.rows import as_rows_of
 from daybook.plans.increments import IncrementalJob
 from daybook.plans.marketplace import commissions, orders, payments, reports, reviews
 from daybook.plans.marketplace.audit import audit_log
-from daybook.plans.marketplace.stock import closing_stock
-from daybook.schemas import AUDIT_LOG, COMMISSIONS, ID, OUTCOMES, PRODUCTS, REVIEWS, Field, Table
+from daybook.schemas import AUDIT_LOG, COMMISSIONS, ID, OUTCOMES, REVIEWS, Field, Table
 from daybook.session import concurrently
 from daybook.sources.folders import materialize
 from daybook.sources.output import PART_MONTH, Changes, publish, split_by_month
@@ -100,7 +99,7 @@ def audit_trail(spark: SparkSession, source: Source, output: str | None = None)
 def _apply_orders(requests: DataFrame, tables: Tables) -> Changes:
     placed = orders.admit_orders(requests, tables)
     return Changes(
-        updated={PRODUCTS: updated_rows(tables["products"], closing_stock(placed), "product_id")},
+        whole={"products": orders.products_after(placed, tables)},
         added={
             **orders.new_orders_and_lines(placed),
             "audit_log": audit_log(tables, placed.where("accepted")),

@@ -1,5 +1,7 @@
 """One check per kind of constraint. Each returns a row per violation and changes nothing."""
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,41 +35,40 @@ RECORDED_IN = {
 
 def check_required_values(spark: SparkSession, source: Source) -> DataFrame:
     """Find the required values that raw rows omit or give as null, and unreadable payloads."""
-    raw = raw_rows(
-        Tables(spark, source),
-        *[t for t in schemas.LOADED_TABLES if any(field.required for field in t.fields)],
-    )
-    required_by = {}
-    for table in schemas.LOADED_TABLES:
+    demanding = [t for t in schemas.LOADED_TABLES if any(field.required for field in t.fields)]
+    required_by = defaultdict(list)
+    for table in demanding:
         for field in table.fields:
             if field.required:
-                required_by.setdefault(field.name, []).append(table.name)
+                required_by[field.name].append(table.name)
     target, parsed = F.col("target_table"), F.col("members").isNotNull()
-    rules = {
+    rules = {"payload": F.when(~parsed, "malformed")} | {
         name: F.when(parsed & target.isin(names) & text_of(name).isNull(), "not_null")
         for name, names in required_by.items()
     }
-    return violations(raw, target, "seq", {"payload": F.when(~parsed, "malformed"), **rules})
+    raw = raw_rows(Tables(spark, source), *demanding, copies=True)
+    return violations(raw, target, "seq", rules).distinct()
 
 
 def check_type_fit(spark: SparkSession, source: Source) -> DataFrame:
     """Find raw values that are too long, too large or unreadable for their field, in any table."""
     fields = {f.name: f for table in schemas.LOADED_TABLES for f in entered_fields(table)}
-    names_by_shape = {}
+    names_by_shape = defaultdict(list)
     for name, field in fields.items():
         shape = schemas.Field("text", field.type, length=field.length)
-        names_by_shape.setdefault(shape, []).append(name)
+        names_by_shape[shape].append(name)
     name, text = F.col("column_name"), F.col("text")
     rule = F.coalesce(
         *[F.when(name.isin(names), misfit(text, shape)) for shape, names in names_by_shape.items()]
     )
     return (
-        raw_rows(Tables(spark, source))
+        raw_rows(Tables(spark, source), copies=True)
         .select("*", F.posexplode("members").alias("place", "column_name", "text"))
         .where(F.col("place") == last_place(F.col("members"), name))
         .select("target_table", "seq", rule, name)
         .toDF(*VIOLATION)
         .where(F.col("rule").isNotNull())
+        .distinct()
     )
 
 
@@ -76,14 +77,13 @@ def check_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
     tables = Tables(spark, source)
     imported = schemas.IMPORTED_TABLES
     key_name = F.coalesce(*[F.when(F.col("target_table") == t.name, t.key) for t in imported])
-    claims = materialize(
-        raw_rows(tables, *imported).select(
-            F.col("target_table").alias("table_name"),
-            F.col("seq").alias("row_id"),
-            key_name.alias("column_name"),
-            convert(text_of(key_name), schemas.Field("key", schemas.ID)).alias("key"),
-        )
+    delivered = raw_rows(tables, *imported, copies=True).select(
+        F.col("target_table").alias("table_name"),
+        F.col("seq").alias("row_id"),
+        key_name.alias("column_name"),
+        convert(text_of(key_name), schemas.Field("key", schemas.ID)).alias("key"),
     )
+    claims = materialize(delivered.distinct())
     stored = stack(
         tables[t.name].select(F.lit(t.name), t.key, F.lit(True)).toDF("table_name", "key", "stored")
         for t in imported

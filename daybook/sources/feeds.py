@@ -1,8 +1,10 @@
 """Feeds: folders in which a table's rows arrive, one delivery at a time, for streams to read."""
 
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from daybook.schemas import Table
 from daybook.sources.folders import list_names, rename
@@ -19,10 +21,23 @@ class Feed:
         self.table = table
 
     def deliver(self, rows: DataFrame) -> None:
-        """Add the rows. They are written under a hidden name, so a stream sees all or none."""
-        name = f"{_DELIVERY}{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.folder}/_{name}")
-        rename(self.spark, f"{self.folder}/_{name}", f"{self.folder}/{name}")
+        """Add the rows as one delivery."""
+        for prepared in self.prepare(rows, [F.lit(True)]):
+            self.release(prepared)
+
+    def prepare(self, rows: DataFrame, conditions: Sequence[Column]) -> list[str]:
+        """Write, in one pass and hidden from streams, a delivery per condition that rows meet."""
+        if not conditions:
+            return []
+        number = F.coalesce(*[F.when(met, f"{n:06d}") for n, met in enumerate(conditions)])
+        hidden = f"{self.folder}/_prepared-{uuid.uuid4().hex}"
+        rows.withColumn("number", number).write.parquet(hidden, partitionBy="number")
+        names = list_names(self.spark, hidden)
+        return [f"{hidden}/{name}" for name in names if name.startswith("number=")]
+
+    def release(self, prepared: str) -> None:
+        """Let streams see a prepared delivery. One rename shows them all of its files or none."""
+        rename(self.spark, prepared, f"{self.folder}/{_DELIVERY}{uuid.uuid4().hex}")
 
     def has_deliveries(self) -> bool:
         """Whether anything has been delivered."""

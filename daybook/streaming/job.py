@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daybook.functions.times import seconds_between
-from daybook.operators.ranges import split_evenly
+from daybook.operators.ranges import even_ranges
 from daybook.schemas import REQUESTS, Table
 from daybook.sources.feeds import Feed
 from daybook.sources.folders import output_folder
@@ -34,7 +34,7 @@ class StreamJob:
     table: Table
     step: Callable[[DataFrame, Tables], Changes]
     kinds: tuple[str, ...] = ()
-    columns: tuple[str, ...] = ("*",)
+    columns: tuple[str, ...] = ()
     opening: Callable[[Tables], Changes] | None = None
 
     def start(
@@ -56,7 +56,7 @@ class StreamJob:
 
         return (
             self._relevant(Feed(spark, feed, self.table).stream())
-            .select(*self.columns)
+            .select(*self.columns or self.table.columns)
             .writeStream.foreachBatch(apply_once)
             .option("checkpointLocation", f"{output}/checkpoint")
             .trigger(**(trigger or {"availableNow": True}))
@@ -81,13 +81,17 @@ class StreamJob:
         if feed.has_deliveries():
             self.start(spark, source, feed.folder, output).awaitTermination()
             rows = rows.where(arrival > feed.delivered().agg(F.max(arrival)).first()[0])
-        for delivery in split_evenly(rows, arrival, deliveries):
-            feed.deliver(delivery)
+        for delivery in feed.prepare(rows, even_ranges(rows, arrival, deliveries)):
+            feed.release(delivery)
             self.start(spark, source, feed.folder, output).awaitTermination()
         return self.tables(spark, source, output)
 
     def _relevant(self, rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("kind").isin(*self.kinds)) if self.kinds else rows
+        """The rows and columns that the step uses, with those that tell kind and arrival."""
+        if self.kinds:
+            rows = rows.where(F.col("kind").isin(*self.kinds))
+        needed = {*(self.columns or self.table.columns), self.table.key, "kind", "received_at"}
+        return rows.select([name for name in self.table.columns if name in needed])
 
     def _arrival(self) -> Column:
         if self.table is REQUESTS:

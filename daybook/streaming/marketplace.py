@@ -34,6 +34,7 @@ LINE_DECISIONS = Table(
     Field("accepted", "boolean"),
     Field("stock_after", "bigint"),
 )
+STOCK_LEVELS = Table("stock_levels", PRODUCTS["product_id"], PRODUCTS["stock_qty"])
 PURCHASES = Table("purchases", *[Field(name, ID) for name in PAIR], identity=list(PAIR))
 SEEN_REVIEWS = Table("seen_reviews", Field("seq", ID))
 RATING_TALLIES = Table(
@@ -55,18 +56,20 @@ ORDER_PAYMENTS = Table(
 )
 
 
+def _open_stock(tables: Tables) -> Changes:
+    return Changes(whole={STOCK_LEVELS.name: tables["products"].select(STOCK_LEVELS.columns)})
+
+
 def _admit(batch: DataFrame, tables: Tables) -> Changes:
-    products = tables["products"]
-    lines = admit_lines(batch, products)
-    closing = closing_stock(lines, "order_item_id")
+    lines = admit_lines(batch, tables.read(STOCK_LEVELS))
     return Changes(
         added={LINE_DECISIONS.name: lines.select(LINE_DECISIONS.columns)},
-        updated={PRODUCTS: updated_rows(products, closing, "product_id")},
+        updated={STOCK_LEVELS: closing_stock(lines.dropna(subset="product_id"), "order_item_id")},
     )
 
 
 STOCK_ADMISSION = StreamJob(
-    ORDER_ITEMS, _admit, columns=("order_item_id", "product_id", "quantity")
+    ORDER_ITEMS, _admit, columns=("order_item_id", "product_id", "quantity"), opening=_open_stock
 )
 
 

@@ -13,7 +13,7 @@ from daybook.operators.components import connected_components
 from daybook.operators.joins import update_rows
 from daybook.operators.matching import match_in_order
 from daybook.operators.next_free import match_next_free
-from daybook.operators.ranges import split_evenly
+from daybook.operators.ranges import even_ranges
 from daybook.operators.rows import as_rows_of, decide
 from daybook.operators.timeline import STRETCH, Timeline, assign_ids
 from daybook.schemas import SHOP_ORDERS
@@ -195,6 +195,6 @@ def test_an_omitted_column_takes_its_default_and_a_null_one_does_not(spark):
 @pytest.mark.parametrize("values, parts", [([], 0), ([5], 1), ([1, 1, 1, 2], 2), (range(90), 3)])
 def test_even_parts_are_consecutive_and_hold_every_row(spark, values, parts):
     rows = frame(spark, [(value,) for value in values], "x long")
-    split = [sorted(tuples(part)) for part in split_evenly(rows, "x", 3)]
+    split = [sorted(tuples(rows.where(part))) for part in even_ranges(rows, F.col("x"), 3)]
     assert len(split) == parts and all(split)
     assert [x for part in split for (x,) in part] == list(values)
