@@ -44,10 +44,18 @@ class Tables:
         paths = self._paths(table)
         if table.stored and not paths[WHOLE]:
             raise FileNotFoundError(f"no {table.name}{WHOLE} in {', '.join(self.folders)}")
-        rows = self._scan(table, *paths[WHOLE], *paths[ADDED])
-        if not paths[UPDATED]:
-            return rows
-        return upsert(table, rows, self._latest_versions(table, paths[UPDATED]))
+        rows = self._scan(table, *paths[WHOLE])
+        if paths[ADDED]:
+            rows = rows.union(self._scan(table, *paths[ADDED]))
+        if paths[UPDATED]:
+            rows = upsert(table, rows, self._latest_versions(table, paths[UPDATED]))
+        return rows
+
+    def create_views(self) -> None:
+        """Register the declared tables under their names, for queries in Spark SQL."""
+        for table in TABLES.values():
+            if not table.stored or self._paths(table)[WHOLE]:
+                self.read(table).createOrReplaceTempView(table.name)
 
     def as_stored(self, table: Table) -> DataFrame:
         """Like ``read``, but a column stays in its entered type unless some file has it wider."""
@@ -89,9 +97,9 @@ class Tables:
         return found
 
     def _scan(self, table: Table, *paths: str) -> DataFrame:
-        reader = self.spark.read.schema(table.schema).option("recursiveFileLookup", True)
+        rows = self.spark.read.schema(table.schema).parquet(*paths).selectExpr(*table.columns)
         # The limit shows the optimizer that there are no rows, so it drops the joins to them.
-        return reader.parquet(*paths) if paths else reader.parquet().limit(0)
+        return rows if paths else rows.limit(0)
 
     def _latest_versions(self, table: Table, newest_first: Sequence[str]) -> DataFrame:
         if len(newest_first) == 1:

@@ -42,6 +42,23 @@ def test_rows_written_before_a_column_was_added_read_it_as_null(spark, odd, tmp_
     assert bag(Tables(spark, tmp_path)["appointments"], "slot_id") == {(None,): len(old_layout)}
 
 
+def test_a_table_may_be_partitioned_by_one_of_its_columns(spark, small_sample, tmp_path):
+    slots = Tables(spark, small_sample)["slots"]
+    slots.write.parquet(str(tmp_path / "slots.parquet"), partitionBy="is_booked")
+    assert bag(Tables(spark, tmp_path)["slots"]) == bag(slots)
+
+
+def test_views_show_the_current_tables_to_spark_sql(spark, tmp_path, output):
+    session = spark.newSession()
+    source = write_tables(tmp_path / "stored", doctors=[(1, "stored")])
+    publish(session, output, Changes(added=doctors(session, (2, "added"))))
+
+    Tables(session, source, output).create_views()
+
+    counts = "SELECT (SELECT count(*) FROM doctors) AS a, (SELECT count(*) FROM billing) AS b"
+    assert tuples(session.sql(counts)) == [(2, 0)]
+
+
 def test_a_stored_table_must_exist_and_a_derived_one_starts_empty(spark, tmp_path):
     tables = Tables(spark, tmp_path)
     assert tables["billing"].count() == tables.last_id("billing") == 0
