@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from daybook.catalogue import Job, jobs
@@ -13,6 +14,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     job, master, result_path = options.pop("job"), options.pop("master"), options.pop("result")
     settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("daybook").setLevel(logging.INFO)
     result = job(start_session(master, settings), **options)
     if result_path:
         result.write.parquet(result_path)

@@ -14,6 +14,7 @@ A well-stocked stretch takes everything and a sold-out one soon forgets how it b
 few passes are usual. Each pass settles at least one more stretch whatever the data.
 """
 
+import logging
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
@@ -27,6 +28,8 @@ from pyspark.sql.types import StructType
 from daybook.operators.arrow import integers
 from daybook.operators.timeline import STRETCH, Timeline
 
+log = logging.getLogger(__name__)
+
 _INPUTS = ("_key", "_opening", "_needs", "_change")
 _TRIAL_SCHEMA = (
     "stretch bigint, key bigint, opening bigint, lowest bigint, highest bigint, effect bigint"
@@ -37,6 +40,8 @@ _LIKELY_BALANCES = (_AMPLE, 0, -_AMPLE)
 
 # The key that was under way when a stretch began, and its balance at that point.
 Carry = tuple[int | None, int | None]
+# Null is a key like any other, so the lack of a key is told by a value that equals none.
+_NO_CARRY = (math.nan, None)
 
 
 def guarded_balance(
@@ -100,7 +105,7 @@ def chain_tails(tails: Mapping[int, Tail]) -> tuple[dict[int, Carry], dict[int,
     stretches = sorted(tails)
     for stretch, following in zip(stretches, stretches[1:]):
         tail = tails[stretch]
-        key, balance = carries.get(stretch, (math.nan, None))
+        key, balance = carries.get(stretch, _NO_CARRY)
         if key != tail.key:
             balance = tail.opening
         if balance is not None:
@@ -126,6 +131,7 @@ def _find_carries(events: DataFrame) -> dict[int, Carry]:
             tail = tails.setdefault(row.stretch, Tail(row.key, row.opening, []))
             tail.trials.append(Trial(row.lowest, row.highest, row.effect))
         carries, untried = chain_tails(tails)
+        log.info("%d of %d stretches need another trial", len(untried), len(tails))
         if not untried:
             return carries
 
@@ -155,7 +161,7 @@ def _decide_stretch(
 ) -> Iterator[pa.RecordBatch]:
     carry = None
     for batch in filter(len, batches):
-        current, balance = carry or carries.get(batch[STRETCH][0].as_py(), (math.nan, None))
+        current, balance = carry or carries.get(batch[STRETCH][0].as_py(), _NO_CARRY)
         shorts, balances = [], []
         for key, opening, need, change in zip(*(integers(batch, name) for name in _INPUTS)):
             if key != current:

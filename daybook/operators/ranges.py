@@ -12,6 +12,8 @@ def even_ranges(rows: DataFrame, position: Column, parts: int) -> list[Column]:
 
     Every row meets exactly one of them. Without rows there are none.
     """
+    if parts < 1:
+        raise ValueError(f"there must be at least one part, not {parts}")
     shares = [part / parts for part in range(1, parts + 1)]
     quantiles = F.percentile_approx(position, shares, CUT_ACCURACY)
     first, cuts, last = rows.agg(F.min(position), quantiles, F.max(position)).first()

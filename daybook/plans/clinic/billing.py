@@ -27,6 +27,11 @@ def entered_bills(tables: Tables) -> DataFrame:
     return as_rows_of(BILLING, named)
 
 
+def current_bills(tables: Tables) -> DataFrame:
+    """The billing table or, until there is one, the hand-entered bills in the request log."""
+    return tables["billing"] if "billing" in tables else entered_bills(tables)
+
+
 def charges(treatments: DataFrame, tables: Tables) -> DataFrame:
     """The treatments of stored appointments, cancelled ones too, with patient, doctor and date."""
     return treatments.join(tables["appointments"], "appointment_id")
@@ -94,8 +99,8 @@ def refresh_bills(
 ) -> DataFrame:
     """Bring the bills of recently treated patients up to their lifetime treatment cost.
 
-    Recent treatments are those on appointments from ``since`` on. Writes and returns the
-    hand-entered bills, each with its ``outcome``.
+    Recent treatments are those on appointments from ``since`` on. Writes and returns the bills,
+    each with its ``outcome``.
     """
     tables = Tables(spark, source)
     costs = (
@@ -107,5 +112,5 @@ def refresh_bills(
         )
         .where(F.col("last_treated") >= F.lit(since).cast(TIME))
     )
-    billing = overwrite_bills(entered_bills(tables), costs)
+    billing = overwrite_bills(current_bills(tables), costs)
     return publish(spark, output, Changes(whole={"billing": billing}))["billing"]

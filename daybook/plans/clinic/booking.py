@@ -11,7 +11,7 @@ from daybook.operators.matching import match_in_order
 from daybook.operators.next_free import match_next_free
 from daybook.operators.rows import as_rows_of, decide
 from daybook.operators.timeline import assign_ids
-from daybook.plans.clinic.billing import entered_bills, lifetime_costs, overwrite_bills
+from daybook.plans.clinic.billing import current_bills, lifetime_costs, overwrite_bills
 from daybook.schemas import APPOINTMENTS, SLOTS, TREATMENTS
 from daybook.sources.output import Changes, publish
 from daybook.sources.tables import Source, Tables
@@ -138,8 +138,8 @@ def book_with_treatment(
 ) -> DataFrame:
     """Book a slot, an appointment and a treatment per request: all three or none.
 
-    Writes the slots, the new appointments and treatments, the hand-entered bills with those of
-    treated patients raised to their new lifetime cost, and the decisions, which it returns.
+    Writes the slots, the new appointments and treatments, the bills with those of treated patients
+    set to their new lifetime cost, and the decisions, which it returns.
     """
     tables = Tables(spark, source)
     bookings = number_appointments(
@@ -156,7 +156,7 @@ def book_with_treatment(
                 "seq", "accepted", "reason", "message", "slot_id", "appointment_id", "treatment_id"
             ),
             "slots": book_slots(tables["slots"], treated),
-            "billing": overwrite_bills(entered_bills(tables), costs).drop("outcome"),
+            "billing": overwrite_bills(current_bills(tables), costs).drop("outcome"),
         },
         added={
             "appointments": new_appointments(bookings),

@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from daybook.functions.money import or_zero
 from daybook.operators.timeline import assign_ids
 from daybook.plans.clinic import booking
-from daybook.plans.clinic.billing import bill_notice, charges, entered_bills, lifetime_costs
+from daybook.plans.clinic.billing import (
+    bill_notice,
+    charges,
+    current_bills,
+    entered_bills,
+    lifetime_costs,
+)
 from daybook.schemas import BILLING, MONEY
 from daybook.sources.tables import Source, Tables
 
@@ -79,10 +85,10 @@ def bill_notices(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def patient_bills(spark: SparkSession, source: Source) -> DataFrame:
-    """List the patients with each of their hand-entered bills, or once without any."""
+    """List the patients with each of their bills, or once without any."""
     tables = Tables(spark, source)
     patients = tables["patients"].select("patient_id", "patient_name")
-    return patients.join(entered_bills(tables), "patient_id", "left")
+    return patients.join(current_bills(tables), "patient_id", "left")
 
 
 def numbered_bills(spark: SparkSession, source: Source) -> DataFrame:

@@ -9,7 +9,7 @@ from daybook.functions.text import is_one_of
 from daybook.operators.joins import flag_known, reshuffled
 from daybook.operators.matching import match_in_order
 from daybook.operators.timeline import Timeline
-from daybook.plans.clinic.billing import charges, entered_bills, lifetime_costs
+from daybook.plans.clinic.billing import charges, current_bills, lifetime_costs
 from daybook.plans.clinic.booking import DOCTOR_AND_TIME, decide_bookings, free_slots, wanted_slots
 from daybook.schemas import MONEY, TOTAL
 from daybook.sources.tables import Source, Tables
@@ -47,9 +47,9 @@ def bill_totals(patients: DataFrame, bills: DataFrame) -> DataFrame:
 
 
 def billing_per_patient(spark: SparkSession, source: Source) -> DataFrame:
-    """Total each patient's hand-entered bills, of any status; 0.00 for a patient with none."""
+    """Total each patient's bills, of any status; 0.00 for a patient with none."""
     tables = Tables(spark, source)
-    return bill_totals(tables["patients"], entered_bills(tables)).drop("bill_count")
+    return bill_totals(tables["patients"], current_bills(tables)).drop("bill_count")
 
 
 def treatments_by_doctor(spark: SparkSession, source: Source, doctor_id: int = 1) -> DataFrame:
@@ -146,7 +146,7 @@ def billing_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     tables = Tables(spark, source)
     is_open = is_one_of(F.col("payment_status"), "Unpaid", "Pending")
     billed = (
-        entered_bills(tables)
+        current_bills(tables)
         .groupBy("patient_id")
         .agg(
             total("total_amount").alias("billed"),

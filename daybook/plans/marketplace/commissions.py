@@ -127,10 +127,17 @@ def commission_report(commissions: DataFrame, sellers: DataFrame, *leading: str)
 def vendor_monthly_commissions(
     spark: SparkSession, source: Source, rate: Decimal = COMMISSION_RATE
 ) -> DataFrame:
-    """Report every commission calculation of a known vendor, newest month first."""
+    """Report every commission calculation of a known vendor, newest month first.
+
+    Until there is a commissions table, the requested calculations are worked out at ``rate``.
+    """
     tables = Tables(spark, source)
-    stored = requested_sales(tables).where(fits("total_sales", SALES))
-    return commission_report(stored.withColumns(_stated_amounts(rate)), tables["sellers"])
+    if "commissions" in tables:
+        calculations = tables["commissions"].withColumnRenamed("commission_id", "seq")
+    else:
+        storable = requested_sales(tables).where(fits("total_sales", SALES))
+        calculations = storable.withColumns(_stated_amounts(rate))
+    return commission_report(calculations, tables["sellers"])
 
 
 def close_vendor_month(

@@ -8,8 +8,6 @@ from daybook.functions.times import in_month, month_of
 from daybook.functions.ratings import mean_rating, tally_ratings
 from daybook.operators.joins import update_rows
 from daybook.plans.marketplace.commissions import sales_lines
-from daybook.plans.marketplace.payments import completed_payments
-from daybook.plans.marketplace.reports import spending
 from daybook.plans.marketplace.reviews import PAIR, flag_buyers, stored_purchases, valid_reviews
 from daybook.schemas import TIME, TOTAL
 from daybook.sources.tables import Source, Tables
@@ -103,12 +101,6 @@ def mean_ratings(spark: SparkSession, source: Source) -> DataFrame:
     return tallies.select("product_id", "rating_count", mean_rating(4).alias("mean_rating"))
 
 
-def customer_spending(spark: SparkSession, source: Source) -> DataFrame:
-    """Count and sum the completed payments of each customer who has any."""
-    tables = Tables(spark, source)
-    return spending(completed_payments(tables), tables)
-
-
 def repriced_products(spark: SparkSession, source: Source) -> DataFrame:
     """Show the products at the price that their latest update asks for, even a null one."""
     tables = Tables(spark, source)

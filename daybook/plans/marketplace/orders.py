@@ -54,6 +54,8 @@ def decide_orders(requests: DataFrame, tables: Tables, deductions: int = 1) -> D
     A null customer or product is allowed, an unknown one is not. ``deductions=2`` takes each
     quantity off twice, as systems do that lower stock both for the order and for its line.
     """
+    if deductions < 1:
+        raise ValueError(f"deductions must be at least 1, not {deductions}")
     followed = follow_stock(_order_timeline(requests, tables), units(), _deduction(deductions))
     message = F.when(F.col("short"), INSUFFICIENT_STOCK).alias("message")
     return _judge(followed).select(
@@ -65,13 +67,14 @@ def admit_orders(requests: DataFrame, tables: Tables, deductions: int = 1) -> Da
     """Decide order requests, and give the accepted ones an ``order_id`` and ``order_item_id``."""
     decided, last_order, last_line = concurrently(
         tables.spark,
-        lambda: decide_orders(requests, tables, deductions),
+        lambda: decide_orders(requests.drop("kind"), tables, deductions),
         lambda: tables.last_id("shop_orders"),
         lambda: tables.last_id("order_items"),
     )
-    return assign_ids(
+    numbered = assign_ids(
         decided, ["seq"], F.col("accepted"), order_id=last_order, order_item_id=last_line
     )
+    return numbered.withColumn("kind", F.lit("place_order"))
 
 
 def new_orders_and_lines(orders: DataFrame) -> dict[str, DataFrame]:

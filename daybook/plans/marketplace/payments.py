@@ -14,13 +14,21 @@ from daybook.sources.tables import Source, Tables
 
 
 def completed_payments(tables: Tables) -> DataFrame:
-    """The payments by order id that went through, by an allowed method or an unstated one."""
+    """``order_id`` and ``amount`` of the payments that went through.
+
+    Until there is a payments table, they are those in the request log that name an order by its
+    id and have no disallowed method.
+    """
+    completed = is_one_of(F.col("payment_status"), "Completed")
+    if "payments" in tables:
+        return tables["payments"].where(completed).select("order_id", "amount")
     return (
         tables.deliveries("add_payment")
-        .where(F.isnull("order_seq") & is_one_of(F.col("payment_status"), "Completed"))
+        .where(completed & F.isnull("order_seq"))
         .where(~is_outside(F.col("pay_method"), PAY_METHODS))
         .select("seq", "order_id", "amount")
         .distinct()
+        .drop("seq")
     )
 
 

@@ -30,10 +30,11 @@ def top_products(spark: SparkSession, source: Source, k: int = 5) -> DataFrame:
     return sales_ranking(spark, source).limit(k)
 
 
-def spending(completed: DataFrame, tables: Tables) -> DataFrame:
-    """Per paying user, ``total_spend`` and ``total_orders``, which counts payments."""
+def customer_spending(spark: SparkSession, source: Source) -> DataFrame:
+    """Sum each paying customer's completed payments. ``total_orders`` counts those payments."""
+    tables = Tables(spark, source)
     spent = (
-        completed.select("order_id", "amount")
+        completed_payments(tables)
         .join(tables["shop_orders"], "order_id")
         .groupBy(F.col("customer_id").alias("user_id"))
         .agg(F.count("*").alias("total_orders"), total("amount").alias("total_spend"))
@@ -41,21 +42,18 @@ def spending(completed: DataFrame, tables: Tables) -> DataFrame:
     return tables["shop_users"].select("user_id", "user_name").join(spent, "user_id")
 
 
-def biggest_spenders(completed: DataFrame, tables: Tables, k: int = 5) -> DataFrame:
-    """The users with the highest sum of the completed payments."""
-    return spending(completed, tables).orderBy(F.desc_nulls_last("total_spend"), "user_id").limit(k)
-
-
 def top_customers(spark: SparkSession, source: Source, k: int = 5) -> DataFrame:
     """Report the customers with the highest completed payments for stored orders."""
-    tables = Tables(spark, source)
-    return biggest_spenders(completed_payments(tables), tables, k)
+    highest_first = F.desc_nulls_last("total_spend"), "user_id"
+    return customer_spending(spark, source).orderBy(*highest_first).limit(k)
 
 
-def rating_report(reviews: DataFrame, tables: Tables) -> DataFrame:
-    """The mean rating of each reviewed product that has a vendor, best first."""
+def product_vendor_ratings(spark: SparkSession, source: Source) -> DataFrame:
+    """Report the mean rating of each reviewed product that has a vendor, best first."""
+    tables = Tables(spark, source)
     return (
-        reviews.groupBy("product_id")
+        valid_reviews(tables)
+        .groupBy("product_id")
         .agg(*tally_ratings())
         .join(tables["products"], "product_id")
         .join(tables["sellers"], "vendor_id")
@@ -69,12 +67,6 @@ def rating_report(reviews: DataFrame, tables: Tables) -> DataFrame:
     )
 
 
-def product_vendor_ratings(spark: SparkSession, source: Source) -> DataFrame:
-    """Report each product's mean rating by its buyers, with its vendor, best first."""
-    tables = Tables(spark, source)
-    return rating_report(valid_reviews(tables), tables)
-
-
 def order_payment_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Compare each order's value with its completed payments: settled, overpaid or underpaid."""
     tables = Tables(spark, source)

@@ -44,10 +44,16 @@ def flag_buyers(reviews: DataFrame, tables: Tables, orders: DataFrame | None = N
     )
 
 
-def valid_reviews(tables: Tables, requests: DataFrame | None = None) -> DataFrame:
-    """Of the given review requests, or else of all, those that stored buyers rated in range."""
-    if requests is None:
-        requests = tables.requests("add_review", columns=RATING_COLUMNS)
+def valid_reviews(tables: Tables) -> DataFrame:
+    """The reviews that count, with their order as ``seq`` and their date as ``called_at``.
+
+    Until there is a reviews table, they are those in the request log that a stored order backs
+    and whose rating is not out of range.
+    """
+    if "reviews" in tables:
+        as_requested = {"review_id": "seq", "review_date": "called_at"}
+        return tables["reviews"].withColumnsRenamed(as_requested).select("seq", *RATING_COLUMNS)
+    requests = tables.requests("add_review", columns=RATING_COLUMNS).drop("kind")
     return flag_buyers(requests.where(~bad_rating()), tables).where("purchased").drop("purchased")
 
 

@@ -67,14 +67,13 @@ def marketplace_run(
 
 def _reports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     final = Tables(spark, folder)
-    completed = final["payments"].where(F.col("payment_status") == "Completed")
     return {
         "top_products": reports.top_products(spark, folder),
         "vendor_monthly_commissions": commissions.commission_report(
             final.read(TRACED_COMMISSIONS), final["sellers"], "seq"
         ),
-        "top_customers": reports.biggest_spenders(completed, final),
-        "product_vendor_ratings": reports.rating_report(final["reviews"], final),
+        "top_customers": reports.top_customers(spark, folder),
+        "product_vendor_ratings": reports.product_vendor_ratings(spark, folder),
     }
 
 
@@ -85,7 +84,7 @@ def audit_trail(spark: SparkSession, source: Source, output: str | None = None)
     """
     tables = Tables(spark, source)
     placed = materialize(
-        orders.decide_orders(tables.requests("place_order"), tables)
+        orders.decide_orders(tables.requests("place_order").drop("kind"), tables)
         .where("accepted")
         .select("seq", "called_at", *reviews.PAIR, "accepted")
     )

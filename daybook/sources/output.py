@@ -1,5 +1,6 @@
 """Writing what a job has changed into a folder of its own."""
 
+import logging
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -12,6 +13,8 @@ from daybook.session import concurrently
 from daybook.sources.folders import list_names, output_folder, touch
 from daybook.sources.tables import ADDED, FINISHED, STARTED, UPDATED, WHOLE
 
+log = logging.getLogger(__name__)
+
 # A table that has one of these columns is written with a subfolder per value.
 PART_MONTH = "part_month"
 PART_KIND = "part_kind"
@@ -36,6 +39,7 @@ class Changes:
             **{name + ADDED: rows for name, rows in self.added.items()},
             **{table.name + UPDATED: rows for table, rows in self.updated.items()},
         }
+        log.info("writing %s to %s", ", ".join(entries), folder)
         writes = [partial(_write, rows, f"{folder}/{entry}") for entry, rows in entries.items()]
         concurrently(spark, *writes)
 
@@ -64,6 +68,7 @@ def publish(spark: SparkSession, output: str | None, changes: Changes) -> Writte
 def mark_finished(spark: SparkSession, folder: str) -> None:
     """Record that every table in the folder is complete."""
     touch(spark, f"{folder}/{FINISHED}")
+    log.info("finished %s", folder)
 
 
 def split_by_month(rows: DataFrame, table: Table) -> DataFrame:

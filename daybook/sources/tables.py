@@ -39,6 +39,9 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return self.read(TABLES[name])
 
+    def __contains__(self, name: str) -> bool:
+        return any(self._paths(TABLES[name]).values())
+
     def read(self, table: Table) -> DataFrame:
         """The last whole version of a table, with the rows added and updated since."""
         paths = self._paths(table)
@@ -54,7 +57,7 @@ class Tables:
     def create_views(self) -> None:
         """Register the declared tables under their names, for queries in Spark SQL."""
         for table in TABLES.values():
-            if not table.stored or self._paths(table)[WHOLE]:
+            if table.name in self or not table.stored:
                 self.read(table).createOrReplaceTempView(table.name)
 
     def as_stored(self, table: Table) -> DataFrame:
@@ -83,7 +86,7 @@ class Tables:
     def last_id(self, name: str) -> int:
         """The highest key of a table, or 0 if it has no rows."""
         table = TABLES[name]
-        if not table.stored and not any(self._paths(table).values()):
+        if name not in self and not table.stored:
             return 0
         return self.read(table).agg(F.max(table.key)).first()[0] or 0
 
@@ -97,9 +100,10 @@ class Tables:
         return found
 
     def _scan(self, table: Table, *paths: str) -> DataFrame:
-        rows = self.spark.read.schema(table.schema).parquet(*paths).selectExpr(*table.columns)
-        # The limit shows the optimizer that there are no rows, so it drops the joins to them.
-        return rows if paths else rows.limit(0)
+        if not paths:
+            # The limit shows the optimizer that there are no rows, so it drops the joins to them.
+            return self.spark.createDataFrame([], table.schema).limit(0)
+        return self.spark.read.schema(table.schema).parquet(*paths).selectExpr(*table.columns)
 
     def _latest_versions(self, table: Table, newest_first: Sequence[str]) -> DataFrame:
         if len(newest_first) == 1:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from daybook import schemas
 from daybook.functions.money import fits, total
 from daybook.operators.joins import add_to_totals
-from daybook.plans.clinic.billing import charges, entered_bills, overwrite_bills
+from daybook.plans.clinic.billing import charges, current_bills, overwrite_bills
 from daybook.plans.clinic.booking import decide_bookings, taken_slots
 from daybook.schemas import ID, MONEY, TOTAL, Field, Table
 from daybook.sources.folders import materialize
@@ -59,7 +59,7 @@ def stream_slot_booking(
 
 
 def _open_billing(tables: Tables) -> Changes:
-    bills = entered_bills(tables).withColumn("entered_amount", F.col("total_amount"))
+    bills = current_bills(tables).withColumn("entered_amount", F.col("total_amount"))
     return Changes(whole={RUNNING_BILLS.name: bills})
 
 

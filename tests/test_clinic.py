@@ -7,6 +7,7 @@ import pytest
 
 from daybook.plans.clinic import billing, booking, run
 from daybook.plans.clinic.patients import duplicate_patient_groups
+from daybook.plans.clinic.reports import billing_per_patient
 from daybook.schemas import DOMAINS
 from daybook.sources.tables import Tables
 from tests.one_by_one import Clinic
@@ -137,6 +138,16 @@ def test_a_second_run_goes_on_from_the_tables_of_the_first(spark, tmp_path, outp
     assert sorted(tuples(bills)) == [(1, 1, 800, "Pending"), (2, 1, 800, "Pending")]
 
 
+def test_jobs_use_the_billing_table_once_there_is_one(spark, tmp_path, output):
+    source = practice(tmp_path, bill(1, 1), bill(2, 1), treat(3, 1, TEN, 500))
+    billing.generate_bills(spark, source, output)
+    booking.book_with_treatment(spark, [source, output], f"{output}-2")
+
+    billed = billing_per_patient(spark, [source, output, f"{output}-2"])
+
+    assert dict(tuples(billed, "patient_id", "total_billing")) == {1: 1000, 2: 0, 3: 0}
+
+
 def test_marking_slots_a_second_time_changes_nothing(spark, odd, output):
     assert booking.mark_slots_booked(spark, odd, output).where("changed").count() > 0
     assert booking.mark_slots_booked(spark, [odd, output]).where("changed").count() == 0

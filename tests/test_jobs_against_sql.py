@@ -121,7 +121,7 @@ STATEMENTS = {
     shop_listings.purchase_count: shop_sql.PURCHASE_COUNT,
     shop_listings.mean_ratings: shop_sql.MEAN_RATINGS,
     shop_reports.units_sold: shop_sql.UNITS_SOLD,
-    shop_listings.customer_spending: shop_sql.CUSTOMER_SPENDING,
+    shop_reports.customer_spending: shop_sql.CUSTOMER_SPENDING,
     shop_reports.sales_ranking: shop_sql.SALES_RANKING,
     clinic_listings.costliest_patients: clinic_sql.COSTLIEST_PATIENTS,
     clinic_listings.first_free_slots: clinic_sql.FIRST_FREE_SLOTS,

@@ -63,6 +63,9 @@ def test_an_order_is_paid_reviewed_and_settled(spark, tmp_path, output, options,
     assert tuples(final["payments"]) == [(1, 1, 500, "Card", "Completed")]
     assert (1, kettles_left, 5) in bag(final["products"], "product_id", "stock_qty", "avg_rating")
     assert sorted(tuples(final["audit_log"], "log_id", "user_id", "action")) == log
+    assert tuples(commissions.vendor_monthly_commissions(spark, output)) == [
+        ("Corner Shop", "2025-09", 500, 50)
+    ]
     assert report("top_products") == [(1, "Kettle", 2)]
     assert report("top_customers") == [(1, "Buyer", 1, 500)]
     assert report("product_vendor_ratings") == [(1, "Kettle", "Corner Shop", 5)]
