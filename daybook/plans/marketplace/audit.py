@@ -12,6 +12,7 @@ from daybook.sources.tables import Source, Tables
 PRODUCT_UPDATED = ("Update Product", "Products")
 ORDER_PLACED = ("PlaceOrder", "Orders")
 
+UPDATE = ("seq", "called_at", "product_id")
 ENTRY = ("seq", "user_id", "action", "table_affected", "logged_at")
 
 
@@ -22,7 +23,7 @@ def update_entries(updates: DataFrame, tables: Tables) -> DataFrame:
         .join(tables["sellers"].where(F.col("user_id").isNotNull()), "vendor_id")
         .select("product_id", "user_id")
     )
-    owned = updates.select("seq", "called_at", "product_id").join(owners, "product_id")
+    owned = updates.select(*UPDATE).join(owners, "product_id")
     return _entries(owned, "user_id", *PRODUCT_UPDATED)
 
 
@@ -42,14 +43,12 @@ def audit_log(
     An order first logs an update per deduction of its stock, and then itself. Without
     ``audit_updates`` only the orders are logged.
     """
-    entries, touches = [], []
-    if updates is not None:
-        touches.append(updates.select("seq", "called_at", "product_id"))
+    touches = [rows for rows in (updates, *[orders] * deductions) if rows is not None]
+    updated = stack(rows.select(*UPDATE) for rows in touches).where(F.lit(audit_updates))
+    entries = update_entries(updated, tables)
     if orders is not None:
-        touches += [orders.select("seq", "called_at", "product_id")] * deductions
-        entries.append(_entries(orders, "customer_id", *ORDER_PLACED))
-    entries.append(update_entries(stack(touches).where(F.lit(audit_updates)), tables))
-    ordered = stack(entries).withColumn("comes_last", F.col("action") == ORDER_PLACED[0])
+        entries = entries.union(_entries(orders, "customer_id", *ORDER_PLACED))
+    ordered = entries.withColumn("comes_last", F.col("action") == ORDER_PLACED[0])
     numbered = assign_ids(ordered, ["seq", "comes_last"], log_id=tables.last_id("audit_log"))
     return numbered.select("log_id", *ENTRY)
 

@@ -72,6 +72,13 @@ class Table:
     def __getitem__(self, column: str) -> Field:
         return self.fields[self.columns.index(column)]
 
+    def __repr__(self) -> str:
+        return f"Table({self.name})"
+
+    def pick(self, *columns: str) -> list[Field]:
+        """The named fields, for declaring a table that shares them."""
+        return [self[column] for column in columns]
+
     @property
     def schema(self) -> str:
         """The columns with the types that they are read as, for Spark's readers."""

@@ -27,6 +27,7 @@ from daybook.streaming.job import StreamJob, unseen
 # How long after an order's call a payment for it may be called.
 PAYMENT_WINDOW = timedelta(hours=24)
 
+# What stock admission keeps: its decisions, and what is left of each product.
 LINE_DECISIONS = Table(
     "line_decisions",
     Field("order_item_id", ID),
@@ -34,24 +35,27 @@ LINE_DECISIONS = Table(
     Field("accepted", "boolean"),
     Field("stock_after", "bigint"),
 )
-STOCK_LEVELS = Table("stock_levels", PRODUCTS["product_id"], PRODUCTS["stock_qty"])
-PURCHASES = Table("purchases", *[Field(name, ID) for name in PAIR], identity=list(PAIR))
+STOCK_LEVELS = Table("stock_levels", *PRODUCTS.pick("product_id", "stock_qty"))
+
+# What the ratings stream keeps: who may review what, the reviews it has seen, and their tallies.
+PURCHASES = Table("purchases", *REQUESTS.pick(*PAIR), identity=list(PAIR))
 SEEN_REVIEWS = Table("seen_reviews", Field("seq", ID))
 RATING_TALLIES = Table(
     "rating_tallies", Field("product_id", ID), *[Field(name, "bigint") for name in TALLY]
 )
+
+# Streamed audit entries go by their request, since a gapless number would depend on arrival.
 UPDATE_LOG = Table("product_audit_log", Field("seq", ID), *AUDIT_LOG.fields[1:])
+
+# What payment matching keeps: the orders and payments that have arrived, and their pairs.
+_CHECKOUT = ("order_seq", *PAIR, "amount", "payment_status")
 CHECKOUT_REQUESTS = Table(
-    "checkout_requests",
-    *[
-        REQUESTS[name]
-        for name in ("seq", "kind", "called_at", *PAIR, "order_seq", "amount", "payment_status")
-    ],
+    "checkout_requests", *REQUESTS.pick("seq", "kind", "called_at", *_CHECKOUT)
 )
 ORDER_PAYMENTS = Table(
     "order_payments",
     Field("payment_seq", ID),
-    *[REQUESTS[name] for name in ("order_seq", *PAIR, "amount", "payment_status")],
+    *REQUESTS.pick(*_CHECKOUT),
     Field("wait_seconds", "bigint"),
 )
 

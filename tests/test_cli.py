@@ -1,7 +1,13 @@
 """The command line."""
 
+import os
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 
+import daybook
 from daybook.catalogue import jobs
 from daybook.cli import main
 from tests.support import request, tuples, write_tables
@@ -25,3 +31,23 @@ def test_options_reach_the_job(spark, tmp_path, output):
     main(["place_orders", "--source", source, "--output", output, *options])
 
     assert tuples(spark.read.parquet(str(tmp_path / "result")), "stock_after") == [(-5,)]
+
+
+def test_a_bare_local_run_needs_no_settings_and_tidies_up(small_sample, tmp_path):
+    """No shared folder is named, and only the starting process can import the package."""
+    home = str(Path(daybook.__file__).parents[1])
+    program = f"import sys; sys.path.insert(0, {home!r}); from daybook.cli import main; main()"
+    arguments = ["deduct_stock", "--source", small_sample, "--master", "local[2]"]
+    bare = {"SPARK_CONF_DIR": str(tmp_path), "TMPDIR": str(tmp_path), "PYTHONPATH": ""}
+
+    run = subprocess.run(
+        [sys.executable, "-c", program, *arguments],
+        cwd=tmp_path,
+        env=os.environ | bare,
+        capture_output=True,
+        text=True,
+        timeout=300,
+    )
+
+    assert "stock_after" in run.stdout, run.stderr
+    assert f"{tmp_path}/daybook-" in run.stderr and not list(tmp_path.glob("daybook-*"))
