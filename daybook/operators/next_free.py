@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daybook.operators.arrow import integers
-from daybook.operators.joins import stack
+from daybook.operators.joins import look_up, stack
 from daybook.operators.timeline import STRETCH, Timeline
 
 # What a row stands for, in the order in which a task needs them.
@@ -52,7 +52,8 @@ def match_next_free(
         )
         .withColumn("available", F.col("time").isNotNull())
     )
-    ranked = Timeline.of(offers, [*keys, "time"], [offer_id]).running_sums(rank=F.lit(1))
+    claimed = look_up(offers, timeline.rows.select(*keys).distinct(), *keys, how="left_semi")
+    ranked = Timeline.of(claimed, [*keys, "time"], [offer_id]).running_sums(rank=F.lit(1))
     # Claims that took nothing get ranks that no offer has, spread so as to form no hot key.
     unmatched = -F.pmod(F.xxhash64(order), F.lit(1 << 30))
     seated = seated.withColumn("rank", F.coalesce("rank", unmatched))
