@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Empty files that a job puts in its output before the first table and after the last.
+STARTED, FINISHED = "_STARTED", "_FINISHED"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
@@ -70,6 +73,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(path))
 
 
+def finished_steps(spark: SparkSession, folder: str) -> dict[int, str]:
+    """Of the subfolders named ``<number>-<attempt>``, one finished per number, in their order."""
+    steps = {}
+    for name in list_names(spark, folder):
+        number = name.partition("-")[0]
+        if number.isdigit() and exists(spark, f"{folder}/{name}/{FINISHED}"):
+            steps.setdefault(int(number), f"{folder}/{name}")
+    return steps
+
+
 def exists(spark: SparkSession, name: str) -> bool:
     """Whether the file or folder exists."""
     system, path = _locate(spark, name)

@@ -4,9 +4,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-from daybook.sources.folders import exists, list_names
+from daybook.sources.folders import finished_steps
 from daybook.sources.output import Changes
-from daybook.sources.tables import FINISHED, Tables, upsert
+from daybook.sources.tables import Tables, upsert
 
 # Every so many steps, upserted tables are written whole, so a reader never merges more versions.
 REWRITE_EVERY = 10
@@ -26,12 +26,7 @@ class Ledger:
 
     def finished(self) -> dict[int, str]:
         """The folder of each finished step, in ascending order of steps."""
-        steps = {}
-        for name in list_names(self.spark, self.folder):
-            number = name.partition("-")[0]
-            if number.isdigit() and exists(self.spark, f"{self.folder}/{name}/{FINISHED}"):
-                steps.setdefault(int(number), f"{self.folder}/{name}")
-        return steps
+        return finished_steps(self.spark, self.folder)
 
     def folders(self) -> list[str]:
         """The folders of the finished steps, oldest first."""

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from daybook.functions.times import month_of
 from daybook.schemas import Table
 from daybook.session import concurrently
-from daybook.sources.folders import list_names, output_folder, touch
-from daybook.sources.tables import ADDED, FINISHED, STARTED, UPDATED, WHOLE
+from daybook.sources.folders import FINISHED, STARTED, list_names, output_folder, touch
+from daybook.sources.tables import ADDED, UPDATED, WHOLE
 
 log = logging.getLogger(__name__)
 

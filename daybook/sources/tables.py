@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.schemas import ARGUMENTS, TABLES, Table
-from daybook.sources.folders import list_names
+from daybook.sources.folders import FINISHED, STARTED, finished_steps, list_names
 
 # One folder of tables, or several of which each later one is laid over those before.
 Source = str | os.PathLike | Sequence[str]
@@ -16,9 +16,6 @@ Source = str | os.PathLike | Sequence[str]
 # After a table's name in a folder: all its rows, rows to append, or rows to upsert by key.
 WHOLE, ADDED, UPDATED = ".parquet", ".added.parquet", ".updated.parquet"
 
-# Empty files that a job puts in its output before the first table and after the last.
-STARTED, FINISHED = "_STARTED", "_FINISHED"
-
 
 class Tables:
     """The current tables: a folder of stored ones, with any job outputs laid over it in order.
@@ -30,11 +27,10 @@ class Tables:
     def __init__(self, spark: SparkSession, source: Source, *outputs: str):
         stored = [source] if isinstance(source, str | os.PathLike) else source
         self.spark = spark
-        self.folders = [os.fspath(folder) for folder in (*stored, *outputs)]
-        self._entries = {folder: list_names(spark, folder) for folder in self.folders}
-        for folder, entries in self._entries.items():
-            if STARTED in entries and FINISHED not in entries:
-                raise OSError(f"{folder} is the output of a job that has not finished")
+        self._entries = {}
+        for folder in (*stored, *outputs):
+            self._entries |= _layers(spark, os.fspath(folder))
+        self.folders = list(self._entries)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.read(TABLES[name])
@@ -128,6 +124,19 @@ class Backlog(Tables):
         return super().requests(*kinds, columns=columns).join(self["outcomes"], "seq", "left_anti")
 
 
+def _layers(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    """The entries of a folder of tables, or of each finished step if it holds steps instead."""
+    entries = list_names(spark, folder)
+    if STARTED in entries and FINISHED not in entries:
+        raise OSError(f"{folder} is the output of a job that has not finished")
+    if any(entry.endswith(WHOLE) for entry in entries):
+        return {folder: entries}
+    steps = finished_steps(spark, folder).values()
+    if not steps:
+        raise FileNotFoundError(f"no tables in {folder}")
+    return {step: list_names(spark, step) for step in steps}
+
+
 def upsert(table: Table, rows: DataFrame, newer: DataFrame) -> DataFrame:
     """A table's rows, with the newer ones added or put in place of those with the same key."""
     return rows.join(newer, table.identity, "left_anti").unionByName(newer.select(table.columns))

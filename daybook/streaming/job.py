@@ -44,7 +44,7 @@ class StreamJob:
 
         It stops once it has caught up, unless given a trigger such as ``processingTime``.
         """
-        ledger = self._ledger(spark, output)
+        ledger = Ledger(spark, output)
         if self.opening and not ledger.finished():
             publish(spark, ledger.attempt(0), self.opening(Tables(spark, source)))
 
@@ -65,7 +65,7 @@ class StreamJob:
 
     def tables(self, spark: SparkSession, source: Source, output: str) -> Tables:
         """The tables as the finished micro-batches have left them."""
-        return Tables(spark, source, *self._ledger(spark, output).folders())
+        return Tables(spark, source, *Ledger(spark, output).folders())
 
     def replay(
         self, spark: SparkSession, source: Source, output: str | None, deliveries: int
@@ -98,10 +98,6 @@ class StreamJob:
             return seconds_between(F.lit("1970-01-01"), F.col("received_at")).cast("bigint")
         return F.col(self.table.key)
 
-    @staticmethod
-    def _ledger(spark: SparkSession, output: str) -> Ledger:
-        return Ledger(spark, f"{output}/batches")
-
 
 def unseen(batch: DataFrame, seen: DataFrame) -> DataFrame:
     """The batch's requests once each, without those whose ``seq`` is in ``seen``.

@@ -11,7 +11,8 @@ from daybook.plans.marketplace.run import marketplace_catch_up, order_increments
 from daybook.schemas import REQUESTS
 from daybook.sources import output as writing
 from daybook.sources.feeds import Feed
-from daybook.sources.tables import FINISHED, Tables
+from daybook.sources.folders import FINISHED
+from daybook.sources.tables import Tables
 from daybook.streaming import clinic, intake, marketplace, sql
 from tests.one_by_one import LARGEST_BILL, Clinic, Marketplace
 from tests.support import assert_same, bag, request, run_sql, tuples, write_tables
@@ -51,7 +52,7 @@ def test_increments_survive_a_stop(
     model = books(odd_rows, job.kinds)
     assert bag(job.tables()["outcomes"], "seq", "reason") == bag(list(model.reasons.items()))
     for name in changed.split():
-        assert bag(job.tables()[name]) == bag(model.rows(name)), name
+        assert bag(Tables(spark, [odd, output])[name]) == bag(model.rows(name)), name
 
 
 def test_a_run_without_new_requests_writes_nothing(spark, odd, output):
@@ -97,7 +98,7 @@ def feed_out_of_order(spark, job, source, tmp_path):
         first = number - 1 if job.table is REQUESTS else number
         feed.deliver(Tables(spark, source).read(job.table).where(part.between(first, number)))
         job.start(spark, source, feed.folder, output).awaitTermination()
-    return job.tables(spark, source, output)
+    return Tables(spark, [source, output])
 
 
 @pytest.mark.parametrize(

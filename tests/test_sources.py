@@ -1,5 +1,6 @@
 """Reading layered folders, and the rules for writing them."""
 
+import shutil
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -59,7 +60,13 @@ def test_views_show_the_current_tables_to_spark_sql(spark, tmp_path, output):
     assert tuples(session.sql(counts)) == [(2, 0)]
 
 
-def test_a_stored_table_must_exist_and_a_derived_one_starts_empty(spark, tmp_path):
+def test_a_mistyped_folder_is_not_passed_over(spark, odd):
+    with pytest.raises(FileNotFoundError, match="no tables"):
+        Tables(spark, [odd, f"{odd}-mistyped"])
+
+
+def test_a_stored_table_must_exist_and_a_derived_one_starts_empty(spark, odd, tmp_path):
+    shutil.copy(f"{odd}/patients.parquet", tmp_path)
     tables = Tables(spark, tmp_path)
     assert tables["billing"].count() == tables.last_id("billing") == 0
     with pytest.raises(FileNotFoundError):
