@@ -4,6 +4,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Empty files that a job puts in its output before the first table and after the last.
 STARTED, FINISHED = "_STARTED", "_FINISHED"
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
@@ -59,10 +62,43 @@ def stage(rows: DataFrame) -> DataFrame:
     In return later steps read only the columns they need, and Spark knows the table's true size
     in time to broadcast a small one without shuffling the other side of a join.
     """
-    spark = rows.sparkSession
-    path = f"{shared_folder(spark)}/stage-{uuid.uuid4().hex}"
+    return _write_and_read(rows, shared_folder(rows.sparkSession))
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/stage-{uuid.uuid4().hex}"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+class Scratch:
+    """A new folder for the large intermediate tables of a ``with`` block, removed at its end.
+
+    A job of many steps then needs the disk of its largest step, not that of all of them.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+
+    def __enter__(self) -> "Scratch":
+        system, path = _locate(self._spark, self._folder)
+        system.mkdirs(path)
+        return self
+
+    def __exit__(self, *_) -> None:
+        system, path = _locate(self._spark, self._folder)
+        system.delete(path, True)
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Stage rows until the block ends, and free the shuffle files that led to them at once."""
+        settings = self._spark.conf
+        before = settings.get(_FREE_SHUFFLES)
+        settings.set(_FREE_SHUFFLES, "true")
+        try:
+            return _write_and_read(rows, self._folder)
+        finally:
+            settings.set(_FREE_SHUFFLES, before)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -91,8 +127,20 @@ def exists(spark: SparkSession, name: str) -> bool:
 
 def touch(spark: SparkSession, name: str) -> None:
     """Create an empty file, which appears wholly or not at all on any file system."""
+    write_bytes(spark, name, b"")
+
+
+def write_bytes(spark: SparkSession, name: str, content: bytes) -> None:
+    """Create a small file, which must not exist yet."""
+    system, path = _locate(spark, name)
+    with closing(system.create(path, False)) as stream:
+        stream.write(content)
+
+
+def full_uri(spark: SparkSession, name: str) -> str:
+    """The URI, scheme included, that a path stands for in this session."""
     system, path = _locate(spark, name)
-    system.create(path, False).close()
+    return system.makeQualified(path).toUri().toASCIIString()
 
 
 def rename(spark: SparkSession, name: str, new_name: str) -> None:
