@@ -4,6 +4,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -13,12 +14,17 @@ Job = Callable[..., DataFrame]
 
 
 def jobs() -> dict[str, Job]:
-    """The public functions in plans and streaming that turn (spark, source) into a DataFrame."""
+    """The jobs of all modules in plans and streaming."""
     modules = [
         import_module(module.name)
         for package in (plans, streaming)
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
     ]
+    return jobs_in(*modules)
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions of the modules that turn (spark, source) into a DataFrame."""
     return {
         name: function
         for module in modules

@@ -3,15 +3,20 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from daybook.catalogue import Job, jobs
 from daybook.session import start_session
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name, and show or save its result."""
-    options = vars(_parser().parse_args(arguments))
+    """Run the clinic or marketplace job that the arguments name."""
+    run(jobs(), "Run a clinic or marketplace job.", arguments)
+
+
+def run(choices: Mapping[str, Job], description: str, arguments: Sequence[str] | None) -> None:
+    """Run the one of some jobs that the arguments name, and show or save its result."""
+    options = vars(_parser(choices, description).parse_args(arguments))
     job, master, result_path = options.pop("job"), options.pop("master"), options.pop("result")
     settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
@@ -23,19 +28,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("daybook", description="Run a clinic or marketplace job.")
+def _parser(choices: Mapping[str, Job], description: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("daybook", description=description)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in choices.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
-        command.add_argument(
-            "--source",
-            nargs="+",
-            required=True,
-            help="the folder of stored tables, then any outputs of earlier jobs to lay over it",
-        )
+        _add_source(command, job)
         _add_job_options(command, job)
         command.add_argument("--result", help="save the result here as Parquet; else show its top")
         command.add_argument("--master", help="Spark's master URL, if spark-submit sets none")
@@ -43,6 +43,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_source(command: argparse.ArgumentParser, job: Job) -> None:
+    if inspect.signature(job).parameters["source"].annotation is str:
+        command.add_argument("--source", required=True, help="the folder of tables")
+    else:
+        about = "the folder of stored tables, then any outputs of earlier jobs to lay over it"
+        command.add_argument("--source", nargs="+", required=True, help=about)
+
+
 def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
     """An option for each of the job's own parameters, of the type of its default."""
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
