@@ -12,6 +12,7 @@ import sys
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -42,8 +43,7 @@ class Pretokenizer:
         """The words of each text, which together are the whole text; null has none."""
         data = Ragged.of_bytes(texts)
         offsets = np.append(np.flatnonzero(data.values & 0xC0 != 0x80), len(data.values))
-        matches = self.specials.finditer(data.values.tobytes()) if self.specials else ()
-        specials = np.searchsorted(offsets, [match.span() for match in matches]).reshape(-1, 2)
+        specials = np.searchsorted(offsets, self._special_spans(data))
         walls = np.zeros(len(offsets), bool)
         walls[np.searchsorted(offsets, data.bounds)] = walls[specials.ravel()] = True
 
@@ -54,6 +54,12 @@ class Pretokenizer:
         codes, vocabulary = numbered(Ragged(data.values, bounds).to_binaries())
         return Words(Ragged(codes, np.searchsorted(bounds, data.bounds)), vocabulary)
 
+    def _special_spans(self, texts: Ragged) -> np.ndarray:
+        data = texts.values.tobytes()
+        edges = pairwise(texts.bounds.tolist()) if self.specials else ()
+        spans = [match.span() for edge in edges for match in self.specials.finditer(data, *edge)]
+        return np.array(spans, np.int64).reshape(-1, 2)
+
     def _cuts(self, points: np.ndarray, walls: np.ndarray) -> np.ndarray:
         """Whether there is a cut before each character, and after the last. Walls are cuts."""
         classes, cuts = self.classes.take(points), walls.copy()

@@ -43,7 +43,7 @@ class Transducer:
                 ids = os.path.commonprefix([ids for _, ids in below]) if below[1:] else below[0][1]
                 target = state_of(below, depth + 1, len(ids)) if byte else 0
                 arcs.append((byte[0] if byte else END, target, ids[given:]))
-            return states.setdefault(tuple(arcs), len(states))
+            return states.setdefault(tuple(sorted(arcs)), len(states))
 
         root = state_of(sorted((word, tuple(ids)) for word, ids in lexicon.items()), 0, 0)
         arcs = [(number, *arc) for state, number in states.items() for arc in state]
