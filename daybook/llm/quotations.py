@@ -11,13 +11,12 @@ reply to each other. Messages with a null ``conv_id`` form one conversation, a n
 last, a null text is empty, and a null role stays null. No rows give no rows.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.llm.arrays import bind, indices, joined_range
 from daybook.llm.corpus import nulls_last, nulls_restored
 from daybook.operators.joins import look_up
-from daybook.operators.timeline import Timeline
 from daybook.sources.folders import Scratch, stage
 
 # The marks that open a quoted line, such a line, and a line like "Kim wrote:" just before one.
@@ -63,8 +62,7 @@ def threaded_messages(messages: DataFrame) -> DataFrame:
             .join(threads, _KEY, "left")
             .withColumns({"root": F.coalesce("root", "message"), "depth": F.zeroifnull("depth")})
         )
-        in_order = Timeline.of(places, ["conversation"], ["root", "depth", "message"])
-        placed = stage(in_order.running_sums(number=F.lit(1)))
+        placed = stage(_with_positions(places, scratch))
     unquoted = F.btrim(F.regexp_replace("text", QUOTED_LINE, ""), F.lit("\n"))
     return (
         keyed.withColumn("text", unquoted)
@@ -72,7 +70,7 @@ def threaded_messages(messages: DataFrame) -> DataFrame:
         .join(placed, _KEY)
         .select(
             nulls_restored(F.col("conversation")).alias("conv_id"),
-            (F.col("number") - 1).alias("position"),
+            "position",
             nulls_restored(F.col("message.turn")).alias("turn"),
             "role",
             "text",
@@ -184,6 +182,20 @@ def _threads(replies: DataFrame, scratch: Scratch) -> DataFrame:
     return chains
 
 
+def _with_positions(places: DataFrame, scratch: Scratch) -> DataFrame:
+    """Number each conversation's messages; a long one range by range, in many tasks."""
+    order, piece = ["root", "depth", "message"], ["conversation", "range"]
+    in_ranges = places.repartitionByRange("conversation", *order)
+    ranged = scratch.stage(in_ranges.withColumn("range", F.spark_partition_id()))
+    so_far = F.sum("count").over(Window.partitionBy("conversation").orderBy("range"))
+    offsets = ranged.groupBy(piece).count().withColumn("offset", so_far - F.col("count") - 1)
+    return (
+        ranged.withColumn("number", F.row_number().over(Window.partitionBy(piece).orderBy(order)))
+        .join(offsets, piece)
+        .select(*places.columns, (F.col("offset") + F.col("number")).alias("position"))
+    )
+
+
 def _rendered(message: Column) -> Column:
     role = F.coalesce(message["role"], F.lit(UNKNOWN_ROLE))
     return F.concat(F.lit("<|"), role, F.lit("|>\n"), message["text"], F.lit("<|end|>\n"))
