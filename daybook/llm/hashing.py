@@ -3,7 +3,7 @@
 import numpy as np
 import xxhash
 
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_MULTIPLIER = 0x9E3779B97F4A7C15
 
 # Slices are hashed so many at a time, which bounds the Python objects alive at once.
 _SLICES_AT_ONCE = 1 << 16
@@ -26,11 +26,14 @@ def digests(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.nda
 
 def gram_hashes(values: np.ndarray, size: int) -> np.ndarray:
     """A polynomial hash of the ``size`` values from each position on; fewer at the very end."""
-    values = values.astype(np.uint64, copy=False)
-    hashes = values * _MULTIPLIER
-    for offset in range(1, size):
-        hashes[:-offset] += values[offset:]
-        hashes *= _MULTIPLIER
+    if size == 1:
+        return values * np.uint64(_MULTIPLIER)
+    # A gram is two of half its size, or one value and the rest.
+    head_size = 1 if size % 2 else size // 2
+    tails = gram_hashes(values, size - head_size)
+    heads = gram_hashes(values, 1) if size % 2 else tails
+    hashes = heads * np.uint64(pow(_MULTIPLIER, size - head_size, 1 << 64))
+    hashes[:-head_size] += tails[head_size:]
     return hashes
 
 

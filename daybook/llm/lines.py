@@ -7,7 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from daybook.llm.ragged import Ragged, covered, numbered, sums
+from daybook.llm.hashing import gram_hashes
+from daybook.llm.ragged import Ragged, covered, numbered, repeats, sums
 from daybook.llm.words import Words
 
 SYMBOLS = "#*$%&|<>"
@@ -130,7 +131,11 @@ def _seen_before(texts: Ragged) -> np.ndarray:
 
 def _in_repeated_triples(texts: Ragged) -> np.ndarray:
     starts = texts.windows(3)
-    triples = texts.owners()[starts]
+    # Only the few triples whose hash repeats are then compared exactly.
+    owners = texts.owners()
+    hashes = gram_hashes(texts.values, 3).view(np.int64) + owners
+    starts = starts[repeats(hashes[starts])[0]]
+    triples = owners[starts]
     for offset in range(3):
         triples = _pair_numbers(triples, texts.values[starts + offset])
     repeated = starts[np.bincount(triples)[triples] > 1]

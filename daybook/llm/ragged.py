@@ -130,6 +130,17 @@ def changes(values: np.ndarray) -> np.ndarray:
     return changed
 
 
+def repeats(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which values occur more than once; and which of them have occurred before."""
+    values = np.ascontiguousarray(values)
+    order = np.argsort(values)
+    again = ~changes(values[order])
+    repeated, surplus = np.empty_like(again), np.ones_like(again)
+    repeated[order] = again | np.roll(again, -1)
+    surplus[np.minimum.reduceat(order, np.flatnonzero(~again))] = False
+    return repeated, surplus
+
+
 def numbered(values: np.ndarray | pa.Array) -> tuple[np.ndarray, pa.Array]:
     """Number the distinct values in order of appearance: each value's number, and the values."""
     encoded = pc.dictionary_encode(values)
