@@ -1,5 +1,6 @@
 """Forecasting daily demand, to plan stock."""
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,11 +11,11 @@ from daybook.sources.tables import Source, Tables
 
 # A day's weight in the fit halves with every this many days of age.
 HALF_LIFE_DAYS = 180
-# With a shorter history than this, demand is taken to be level.
-DAYS_FOR_A_TREND = 56
-# The oldest days of trade are left out of the calendar's span, so one stray date cannot add
-# years of zero demand to it.
-CALENDAR_COVERAGE = 0.99
+# Between two sales, the longer the whole shop is idle, the likelier it was closed: such a day's
+# weight also halves with every this many days. A day with any sale always has its full weight.
+IDLE_HALF_LIFE_DAYS = 28
+# A slope counts half if the history's days lie this far from their centre, and ever more beyond.
+SLOPE_DAMPING_DAYS = 5
 
 
 def forecast_category_demand(
@@ -23,7 +24,8 @@ def forecast_category_demand(
     """Forecast each category's units for ``days`` days from ``start``, from the orders before.
 
     Demand is a straight line per category times a weekday factor that all categories share.
-    Days without sales count as zero, and recent days weigh more.
+    All days count, those without sales as zero. Recent ones weigh more, and the shorter the
+    history, the more the slope is damped.
     """
     first_day = F.lit(start).cast("date")
     daily = materialize(
@@ -36,10 +38,9 @@ def forecast_category_demand(
     # One number per calendar day, whatever the number of orders or categories.
     calendar = Calendar(dict(daily.groupBy("day").agg(F.sum("units")).collect()))
 
-    day = F.greatest("day", F.lit(calendar.first_day))
     weighted = F.col("units") * F.pow(2.0, F.col("day") / HALF_LIFE_DAYS)
     level = F.sum(weighted) / calendar.exposure
-    slope = F.sum(weighted * (day - calendar.centre)) * calendar.slope_per_moment
+    slope = F.sum(weighted * (F.col("day") - calendar.centre)) / calendar.spread
     lines = daily.groupBy("category").agg(level.alias("level"), slope.alias("slope"))
 
     ahead = F.col("ahead")
@@ -57,18 +58,16 @@ class Calendar:
     """
 
     def __init__(self, units_by_day: dict[int, int]):
-        traded = sorted(units_by_day) or [-1]
-        self.first_day = min(traded[int(len(traded) * (1 - CALENDAR_COVERAGE))], -7)
-        weights = {day: 2.0 ** (day / HALF_LIFE_DAYS) for day in range(self.first_day, 0)}
+        days = np.arange(min([*units_by_day, -7]), 0)
+        units = np.zeros(len(days))
+        units[[day - days[0] for day in units_by_day]] = list(units_by_day.values())
+        last_sale = np.maximum.accumulate(np.where(units > 0, days, days[0]))
+        idle = np.where(last_sale < last_sale[-1], days - last_sale, 0)
+        weights = 2.0 ** (days / HALF_LIFE_DAYS - idle / IDLE_HALF_LIFE_DAYS)
 
-        def mean_units(weekday: int) -> float:
-            alike = [day for day in weights if day % 7 == weekday]
-            sold = sum(weights[day] * units_by_day.get(day, 0) for day in alike)
-            return (sold + 1) / sum(weights[day] for day in alike)
-
-        self.weekday_factors = [mean_units(weekday) for weekday in range(7)]
-        shares = {day: weight * self.weekday_factors[day % 7] for day, weight in weights.items()}
-        self.exposure = sum(shares.values())
-        self.centre = sum(day * share for day, share in shares.items()) / self.exposure
-        spread = sum((day - self.centre) ** 2 * share for day, share in shares.items())
-        self.slope_per_moment = 1 / spread if len(weights) >= DAYS_FOR_A_TREND else 0.0
+        factors = (np.bincount(days % 7, weights * units) + 1) / np.bincount(days % 7, weights)
+        shares = weights * factors[days % 7]
+        self.weekday_factors = factors.tolist()
+        self.exposure = float(shares.sum())
+        self.centre = float(shares @ days) / self.exposure
+        self.spread = float(shares @ ((days - self.centre) ** 2 + SLOPE_DAMPING_DAYS**2))

@@ -143,6 +143,21 @@ def test_the_forecast_continues_a_trend_with_a_weekly_rhythm(spark, tmp_path):
     assert [row[2] for row in forecast] == pytest.approx(list(map(units, range(28))), rel=0.02)
 
 
+def test_one_more_day_of_history_changes_the_forecast_little(spark, tmp_path):
+    last_days = []
+    for length in (55, 56):
+        days = range(-length, 0)
+        source = write_tables(
+            tmp_path / str(length),
+            products=[{"product_id": 1, "category": "Toys"}],
+            shop_orders=[(day, 1, JUNE + timedelta(day)) for day in days],
+            order_items=[(day, day, 1, 60 + day) for day in days],
+        )
+        last_days.append(max(tuples(forecast_category_demand(spark, source)))[2])
+    assert last_days[0] == pytest.approx(last_days[1], rel=0.02)
+    assert last_days[0] == pytest.approx(87, rel=0.1)
+
+
 @pytest.mark.parametrize(
     "job, table, dated_by, cutoff, change, bounds",
     [
