@@ -7,19 +7,23 @@ so every decision depends on all earlier ones. A hot key is still worked on in p
    the whole range of entering balances that leads to the same decisions, and their net effect.
 2. Those summaries, a few numbers per stretch, are chained from the opening balance. Where a
    balance falls outside every known range, the nearest range gives a guess to go on with, and
-   that stretch is tried again with the balance that reached it.
+   that stretch is tried again: with the balance that reached it and all those near it, at once.
 3. Once no guess is left, every stretch knows its exact entering balance and is decided.
 
-A well-stocked stretch takes everything and a sold-out one soon forgets how it began, so a
-few passes are usual. Each pass settles at least one more stretch whatever the data.
+A well-stocked stretch takes everything. A sold-out one may never forget how it began, as when
+stock goes in packs of twelve, but a guess is then off by less than a pack, which its retry
+covers. So a few passes are usual, however many stretches there are. Whatever the data, each
+pass settles one more stretch, and none is walked more than a fixed number of times.
 """
 
 import logging
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +41,12 @@ _TRIAL_SCHEMA = (
 _AMPLE = 2**63 - 1
 # Enough for everything, just sold out, and too low for anything.
 _LIKELY_BALANCES = (_AMPLE, 0, -_AMPLE)
+# A retry covers balances up to this far from its guess.
+_WIDEST_REACH = 1 << 14
+# After this many retries with a guess, a stretch waits until its entering balance is certain.
+_GUESSED_RETRIES = 4
+# The retried stretches of a pass share this many collected rows, but get at least one each.
+_TRIALS_PER_PASS = 200_000
 
 # The key that was under way when a stretch began, and its balance at that point.
 Carry = tuple[int | None, int | None]
@@ -97,21 +107,24 @@ class Tail:
     key: int | None
     opening: int | None
     trials: list[Trial]
+    retries: int = 0
 
 
 def chain_tails(tails: Mapping[int, Tail]) -> tuple[dict[int, Carry], dict[int, int]]:
-    """What each stretch inherits, and the entering balances that no trial has covered yet."""
-    carries, untried = {}, {}
+    """What each stretch inherits, and the entering balances to try next: none if all is exact."""
+    carries, untried, certain = {}, {}, True
     stretches = sorted(tails)
     for stretch, following in zip(stretches, stretches[1:]):
         tail = tails[stretch]
         key, balance = carries.get(stretch, _NO_CARRY)
         if key != tail.key:
-            balance = tail.opening
+            balance, certain = tail.opening, True
         if balance is not None:
             trial = _closest_trial(tail.trials, balance)
             if trial.nearest(balance) != balance:
-                untried[stretch] = balance
+                if certain or tail.retries < _GUESSED_RETRIES:
+                    untried[stretch] = balance
+                certain = False
             balance = None if trial.effect is None else trial.nearest(balance) + trial.effect
         carries[following] = (tail.key, balance)
     return carries, untried
@@ -122,7 +135,7 @@ def _closest_trial(trials: Sequence[Trial], balance: int) -> Trial:
 
 
 def _find_carries(events: DataFrame) -> dict[int, Carry]:
-    """Try stretches until their chain is exact. A pass collects at most four rows of each."""
+    """Try stretches until their chain is exact."""
     events = events.select(STRETCH, *_INPUTS)
     tails, untried = {}, {}
     while True:
@@ -130,6 +143,8 @@ def _find_carries(events: DataFrame) -> dict[int, Carry]:
         for row in pending.mapInArrow(partial(_try_stretch, untried), _TRIAL_SCHEMA).collect():
             tail = tails.setdefault(row.stretch, Tail(row.key, row.opening, []))
             tail.trials.append(Trial(row.lowest, row.highest, row.effect))
+        for stretch in untried:
+            tails[stretch].retries += 1
         carries, untried = chain_tails(tails)
         log.info("%d of %d stretches need another trial", len(untried), len(tails))
         if not untried:
@@ -137,23 +152,59 @@ def _find_carries(events: DataFrame) -> dict[int, Carry]:
 
 
 def _try_stretch(
-    untried: Mapping[int, int], batches: Iterable[pa.RecordBatch]
+    retries: Mapping[int, int], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    tail, trials = None, {}
+    tail, needs, changes = None, [], []
     for batch in filter(len, batches):
         keys = integers(batch, "_key")
         batch = batch.slice(keys.index(keys[-1]))
         if tail is None or tail["key"] != keys[-1]:
             stretch, opening = batch[STRETCH][0].as_py(), batch["_opening"][0].as_py()
-            tail = {"stretch": stretch, "key": keys[-1], "opening": opening}
-            guesses = [untried[stretch]] if untried else [opening or 0, *_LIKELY_BALANCES]
-            trials = {entering: Trial() for entering in guesses}
-        needs, changes = integers(batch, "_needs"), integers(batch, "_change")
-        for entering, trial in trials.items():
+            tail, needs, changes = {"stretch": stretch, "key": keys[-1], "opening": opening}, [], []
+        needs += integers(batch, "_needs")
+        changes += integers(batch, "_change")
+    if tail is None:
+        return
+    if retries:
+        most = max(_TRIALS_PER_PASS // len(retries), 1)
+        trials = trials_around(retries[tail["stretch"]], needs, changes)[:most]
+    else:
+        likely = {tail["opening"] or 0, *_LIKELY_BALANCES}
+        trials = [Trial() for _ in likely]
+        for trial, entering in zip(trials, likely):
             trial.follow(entering, needs, changes)
-    if tail is not None:
-        found = [tail | asdict(trial) for trial in trials.values()]
-        yield pa.RecordBatch.from_pylist(found, pa.schema(dict.fromkeys(found[0], pa.int64())))
+    found = [tail | vars(trial) for trial in trials]
+    yield pa.RecordBatch.from_pylist(found, pa.schema(dict.fromkeys(found[0], pa.int64())))
+
+
+def trials_around(guess: int, needs: Sequence, changes: Sequence) -> list[Trial]:
+    """Trials of all balances that lie within the largest need of a guess, nearest first.
+
+    The balances are walked as one vector, which is touched only by events that some of them
+    cover and others do not.
+    """
+    reach = min(max(map(abs, filter(None, needs)), default=0), _WIDEST_REACH)
+    entering = np.arange(-reach, reach + 1)
+    common, own, lowest, highest = guess, entering.copy(), -reach, reach
+    for need, change in zip(needs, changes):
+        if need is not None and common + highest < need:
+            continue
+        if change is None:
+            trial = Trial()
+            trial.follow(guess, needs, changes)
+            return [trial]
+        if need is None or common + lowest >= need:
+            common += change
+        else:
+            own += change * (own >= need - common)
+            lowest, highest = int(own.min()), int(own.max())
+    effects = own - entering
+    edges = [0, *(np.flatnonzero(np.diff(effects)) + 1).tolist(), len(effects)]
+    trials = [
+        Trial(guess - reach + start, guess - reach + stop - 1, common - guess + int(effects[start]))
+        for start, stop in pairwise(edges)
+    ]
+    return sorted(trials, key=lambda trial: abs(trial.nearest(guess) - guess))
 
 
 def _decide_stretch(

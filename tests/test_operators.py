@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from daybook.operators.balance import Tail, Trial, chain_tails, guarded_balance
+from daybook.operators.balance import Tail, Trial, chain_tails, guarded_balance, trials_around
 from daybook.operators.components import connected_components
 from daybook.operators.joins import update_rows
 from daybook.operators.matching import match_in_order
@@ -90,9 +90,53 @@ def test_a_balance_is_that_of_one_event_at_a_time(scattered, opening, events):
     assert sorted(tuples(decided, "seq", "short", "balance")) == expected
 
 
+@pytest.mark.parametrize("packs", [(12,), (1000,), (12, 18)])
+def test_stock_in_packs_takes_few_passes_however_many_stretches(spark, caplog, packs):
+    chance = random.Random(10)
+    orders = [(pack, -pack) for pack in packs]
+    events = [
+        chance.choice(orders) if seq % 4 else (None, chance.randint(1, packs[0]))
+        for seq in range(40_000)
+    ]
+    balance, expected = 0, []
+    for seq, event in enumerate(events):
+        short, balance = after_event(balance, *event)
+        expected.append((seq, short, balance))
+
+    for stretches in (16, 64):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", stretches)
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        rows = [(1, seq, *event) for seq, event in enumerate(events)]
+        source = frame(session, rows, "key long, seq long, need long, change long")
+        timeline = Timeline.of(source, ["key"], ["seq"])
+        caplog.clear()
+        with caplog.at_level("INFO", "daybook.operators.balance"):
+            decided = guarded_balance(timeline, F.lit(0), F.col("need"), F.col("change"))
+        assert 1 <= len(caplog.records) <= 3
+        assert sorted(tuples(decided, "seq", "short", "balance")) == expected
+
+
+def test_a_stretch_whose_guesses_keep_failing_waits_until_its_balance_is_certain():
+    tails = {number: Tail(1, 5, [Trial(0, 0, 7)], retries=4) for number in range(9)}
+    assert chain_tails(tails)[1] == {0: 5}
+
+
 AMOUNTS = st.integers(-6, 9)
 
 
+@given(AMOUNTS, st.lists(st.tuples(st.none() | AMOUNTS, AMOUNTS | st.none())))
+def test_trials_around_a_guess_hold_for_every_balance_in_their_range(guess, events):
+    trials = trials_around(guess, [need for need, _ in events], [change for _, change in events])
+    assert trials[0].nearest(guess) == guess
+    for trial in trials:
+        for entering in range(max(trial.lowest, -30), min(trial.highest, 30) + 1):
+            balance = entering
+            for event in events:
+                _, balance = after_event(balance, *event)
+            assert balance == (None if trial.effect is None else entering + trial.effect)
+
+
 @given(AMOUNTS, st.lists(st.lists(st.tuples(st.none() | AMOUNTS, AMOUNTS)), min_size=2, max_size=8))
 def test_chaining_trials_ends_in_exact_balances_within_a_pass_per_stretch(opening, stretches):
     tails = {number: Tail(1, opening, []) for number in range(len(stretches))}
