@@ -33,10 +33,12 @@ def spelled_as(text: Column, values: Sequence[str]) -> Column:
 def without_case_or_accents(text: Column) -> Column:
     """A key that is equal for texts that differ only in case and accents.
 
+    Case is folded, so that a final sigma is a sigma, and a stroke counts as an accent.
     Unlike a collated string, the key can be grouped by hashing, which is several times faster.
     """
     lower = F.lower(text)
-    stripped = F.regexp_replace(F.translate(lower, *_accented_and_plain_letters()), ACCENTS, "")
+    plain = F.replace(F.translate(lower, *_accented_and_plain_letters()), F.lit("ß"), F.lit("ss"))
+    stripped = F.regexp_replace(plain, ACCENTS, "")
     return F.when(F.octet_length(text) == F.length(text), lower).otherwise(stripped)
 
 
@@ -44,7 +46,13 @@ def without_case_or_accents(text: Column) -> Column:
 def _accented_and_plain_letters() -> tuple[str, str]:
     plain_by_accented = {}
     for letter in filter(str.isalpha, map(chr, range(0x80, 0x3100))):
-        plain = re.sub(ACCENTS, "", unicodedata.normalize("NFD", letter))
-        if len(plain) == 1 and plain != letter:
-            plain_by_accented[letter] = plain
+        plain = re.sub(ACCENTS, "", unicodedata.normalize("NFD", letter)).casefold()
+        if len(plain) == 1 and _without_stroke(plain) != letter:
+            plain_by_accented[letter] = _without_stroke(plain)
     return "".join(plain_by_accented), "".join(plain_by_accented.values())
+
+
+def _without_stroke(letter: str) -> str:
+    """Unicode does not decompose letters such as ø and ł, but its names tell what they are."""
+    stroked = re.fullmatch(r"LATIN SMALL LETTER (\w) WITH .*STROKE", unicodedata.name(letter, ""))
+    return stroked[1].lower() if stroked else letter

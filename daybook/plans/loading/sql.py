@@ -61,6 +61,11 @@ def _typed(table: str, required: str = "", **fields: str | int | list[str]) -> s
     """
 
 
+def folded(text: str) -> str:
+    """The text without case, accents or the commonest strokes."""
+    return f"replace(translate(lower(strip_accents({text})), 'ςđħłøŧ', 'σdhlot'), 'ß', 'ss')"
+
+
 def unknown(column: str, parent: str, key: str | None = None) -> str:
     """SQL for whether the column is not null and yet no key of the parent."""
     return f"({column} IS NOT NULL AND {column} NOT IN (SELECT {key or column} FROM {parent}))"
@@ -113,7 +118,7 @@ _TREATMENT_TYPE_LOAD = _decisions(
     "treatment_types",
     "treatment_type_id",
     required="treatment_name standard_cost",
-    unique="lower(strip_accents(treatment_name))",
+    unique=folded("treatment_name"),
     treatment_name=100,
     standard_cost="DECIMAL(10, 2)",
 )
@@ -161,7 +166,7 @@ USER_LOAD = _decisions(
     "shop_users",
     "user_id",
     required="user_role",
-    unique="lower(strip_accents(email))",
+    unique=folded("email"),
     user_name=100,
     email=100,
     user_role=["Admin", "Vendor", "Customer"],
