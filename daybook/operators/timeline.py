@@ -6,7 +6,7 @@ Each partition, a *stretch*, has about the same size, and a hot key simply runs
 Work is done within stretches, and one small row per stretch carries over to the next.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Container, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -36,22 +36,25 @@ class Timeline:
 
     def running_sums(self, **terms: Column) -> DataFrame:
         """Add, under each name, the term's sum over the key's rows so far; nulls count as 0."""
-        return self._scan(self.rows, terms, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
+        return self.running(sums=terms, maxima={})
 
     def running_maxima(self, onto: DataFrame | None = None, **terms: Column) -> DataFrame:
         """Add, under each name, the term's highest non-null value in the key's rows so far.
 
         ``onto`` may give the timeline's rows with further columns, which are then kept.
         """
-        return self._scan(self.rows if onto is None else onto, terms, F.max, F.greatest)
+        return self.running(sums={}, maxima=terms, onto=onto)
 
-    def _scan(
+    def running(
         self,
-        rows: DataFrame,
-        terms: Mapping[str, Column],
-        aggregate: Callable[[Column], Column],
-        combine: Callable[[Column, Column], Column],
+        sums: Mapping[str, Column],
+        maxima: Mapping[str, Column],
+        onto: DataFrame | None = None,
     ) -> DataFrame:
+        """Running sums and running maxima together, for the price of either."""
+        rows = self.rows if onto is None else onto
+        terms = {name: F.sum(term) for name, term in sums.items()}
+        terms |= {name: F.max(term) for name, term in maxima.items()}
         so_far = (
             Window.partitionBy(STRETCH, *self.keys)
             .orderBy(*self.order)
@@ -59,18 +62,16 @@ class Timeline:
         )
         carried = dict.fromkeys(terms, F.lit(None))
         if self.stretches > 1:
-            carries = F.broadcast(self._carries(terms, aggregate))
+            carries = F.broadcast(self._carries(terms, sums))
             rows = rows.join(carries, _same("_carry", STRETCH, *self.keys), "left")
             carried = {name: F.col("_carry")[name] for name in terms}
         scanned = {
-            name: combine(carried[name], aggregate(term).over(so_far))
+            name: (_plus if name in sums else F.greatest)(carried[name], term.over(so_far))
             for name, term in terms.items()
         }
         return rows.withColumns(scanned).drop("_carry", STRETCH)
 
-    def _carries(
-        self, terms: Mapping[str, Column], aggregate: Callable[[Column], Column]
-    ) -> DataFrame:
+    def _carries(self, terms: Mapping[str, Column], sums: Container[str]) -> DataFrame:
         """What a key brings into a stretch from earlier ones.
 
         Only a key that comes first in a stretch can have begun earlier. However large the data,
@@ -83,15 +84,21 @@ class Timeline:
             .orderBy(STRETCH)
             .rowsBetween(Window.unboundedPreceding, -1)
         )
-        brought = [aggregate(F.col(name)).over(earlier).alias(name) for name in terms]
+        brought = [
+            (F.sum if name in sums else F.max)(name).over(earlier).alias(name) for name in terms
+        ]
         return (
             self.rows.join(F.broadcast(heads), _same("_head", *self.keys), "left_semi")
             .groupBy(STRETCH, *self.keys)
-            .agg(*[aggregate(term).alias(name) for name, term in terms.items()])
+            .agg(*[term.alias(name) for name, term in terms.items()])
             .select(F.struct(STRETCH, *self.keys, *brought).alias("_carry"))
         )
 
 
+def _plus(carried: Column, own: Column) -> Column:
+    return F.zeroifnull(carried) + F.zeroifnull(own)
+
+
 def _same(struct: str, *names: str) -> list[Column]:
     return [F.col(name).eqNullSafe(F.col(struct)[name]) for name in names]
 
