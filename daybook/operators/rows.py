@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.schemas import CALL_TIME, Field, Table
+from daybook.schemas import CALL_TIME, OUTCOMES, Field, Table
 
 
 def first_failure(**failures: Column) -> Column:
@@ -40,3 +40,8 @@ def as_rows_of(table: Table, rows: DataFrame, *extra: str) -> DataFrame:
         for field in table.fields
     ]
     return rows.select(*columns, *extra)
+
+
+def outcomes_of(decided: DataFrame, new_id: str | None = None) -> DataFrame:
+    """Decided requests as rows of ``outcomes``; ``new_id`` names the key of what they added."""
+    return as_rows_of(OUTCOMES, decided.withColumnRenamed(new_id, "new_id") if new_id else decided)

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from daybook.functions.money import fits, or_zero, total
 from daybook.operators.joins import look_up, stack
-from daybook.operators.rows import as_rows_of, decide
+from daybook.operators.rows import as_rows_of, decide, if_accepted, outcomes_of
 from daybook.operators.timeline import assign_ids
 from daybook.schemas import BILLING, MONEY, TIME
+from daybook.sources.folders import materialize
 from daybook.sources.output import Changes, publish
-from daybook.sources.tables import Source, Tables
+from daybook.sources.tables import Backlog, Source, Tables
 
 # What the caller is told of a new bill, before its amount.
 BILL_GENERATED = "Bill generated with total amount: ₹"
@@ -20,16 +21,27 @@ def bill_notice(amount: Column) -> Column:
     return F.concat(F.lit(BILL_GENERATED), amount.cast("string"))
 
 
-def entered_bills(tables: Tables) -> DataFrame:
-    """The bills entered by hand with a patient and an amount, under their request's ``seq``."""
-    complete = tables.requests("add_bill").dropna(subset=["patient_id", "amount"])
-    named = complete.withColumnsRenamed({"seq": "bill_id", "amount": "total_amount"})
-    return as_rows_of(BILLING, named)
+def _entries(tables: Tables) -> DataFrame:
+    """The hand-entered bills that no job has decided; those with patient and amount count."""
+    incomplete = F.isnull("patient_id") | F.isnull("amount")
+    return decide(tables.pending("add_bill"), missing_value=incomplete).withColumns(
+        {"bill_id": tables.logged_id("billing"), "total_amount": F.col("amount")}
+    )
+
+
+def entered_bills(tables: Tables, *extra: str) -> DataFrame:
+    """The complete hand-entered bills that are as yet only in the request log."""
+    return as_rows_of(BILLING, _entries(tables).where("accepted"), *extra)
+
+
+def entry_outcomes(tables: Tables) -> DataFrame:
+    """The outcomes that a job records when it writes ``current_bills`` as the billing table."""
+    return outcomes_of(_entries(tables).withColumn("bill_id", if_accepted("bill_id")), "bill_id")
 
 
 def current_bills(tables: Tables) -> DataFrame:
-    """The billing table or, until there is one, the hand-entered bills in the request log."""
-    return tables["billing"] if "billing" in tables else entered_bills(tables)
+    """The billing table, and the hand-entered bills that have not reached it yet."""
+    return stack([tables.in_full("billing"), entered_bills(tables)])
 
 
 def charges(treatments: DataFrame, tables: Tables) -> DataFrame:
@@ -44,10 +56,11 @@ def lifetime_costs(tables: Tables, *new_charges: DataFrame) -> DataFrame:
     return costs.groupBy("patient_id").agg(total("treatment_cost").alias("lifetime_cost"))
 
 
-def overwrite_bills(bills: DataFrame, costs: DataFrame) -> DataFrame:
+def overwrite_bills(bills: DataFrame, costs: DataFrame, how: str = "left") -> DataFrame:
     """Set all bills of the patients in ``costs``, paid or not, to their ``lifetime_cost``.
 
     ``outcome`` is refreshed, overflow where the cost is too large for a bill, or untouched.
+    With ``how`` inner, untouched bills are left out.
     """
     outcome = (
         F.when(F.col("lifetime_cost").isNull(), "untouched")
@@ -56,7 +69,7 @@ def overwrite_bills(bills: DataFrame, costs: DataFrame) -> DataFrame:
     )
     amount = F.coalesce(F.col("lifetime_cost").try_cast(MONEY), "total_amount")
     return (
-        look_up(bills, costs.select("patient_id", "lifetime_cost"), "patient_id")
+        look_up(bills, costs.select("patient_id", "lifetime_cost"), "patient_id", how=how)
         .withColumns({"total_amount": amount, "outcome": outcome})
         .select(*bills.columns, "outcome")
     )
@@ -67,7 +80,7 @@ def generate_bills(spark: SparkSession, source: Source, output: str | None = Non
 
     Writes the new bills and each request's decision, which it returns.
     """
-    tables = Tables(spark, source)
+    tables = Backlog(spark, source)
     accounts = (
         tables["patients"]
         .select("patient_id", F.lit(True).alias("registered"))
@@ -81,17 +94,17 @@ def generate_bills(spark: SparkSession, source: Source, output: str | None = Non
     )
     amount = F.when(F.col("accepted"), F.col("cost").try_cast(MONEY)).alias("total_amount")
     bills = assign_ids(
-        decided.select("seq", "patient_id", "accepted", "reason", amount),
+        decided.select("seq", "kind", "patient_id", "accepted", "reason", amount),
         ["seq"],
         F.col("accepted"),
         bill_id=tables.last_id("billing"),
-    )
-    decisions = bills.withColumn("message", bill_notice(F.col("total_amount"))).select(
+    ).withColumn("message", bill_notice(F.col("total_amount")))
+    decisions = bills.select(
         "seq", "patient_id", "accepted", "reason", "bill_id", "total_amount", "message"
     )
     pending = bills.where("accepted").withColumn("payment_status", F.lit("Pending"))
-    changes = Changes({"decisions": decisions}, added={"billing": as_rows_of(BILLING, pending)})
-    return publish(spark, output, changes)["decisions"]
+    added = {"billing": as_rows_of(BILLING, pending), "outcomes": outcomes_of(bills, "bill_id")}
+    return publish(spark, output, Changes({"decisions": decisions}, added))["decisions"]
 
 
 def refresh_bills(
@@ -99,7 +112,7 @@ def refresh_bills(
 ) -> DataFrame:
     """Bring the bills of recently treated patients up to their lifetime treatment cost.
 
-    Recent treatments are those on appointments from ``since`` on. Writes and returns the bills,
+    Recent treatments are those on appointments from ``since`` on. Writes the bills, and returns
     each with its ``outcome``.
     """
     tables = Tables(spark, source)
@@ -112,5 +125,7 @@ def refresh_bills(
         )
         .where(F.col("last_treated") >= F.lit(since).cast(TIME))
     )
-    billing = overwrite_bills(current_bills(tables), costs)
-    return publish(spark, output, Changes(whole={"billing": billing}))["billing"]
+    bills = materialize(overwrite_bills(current_bills(tables), costs))
+    changes = Changes({"billing": bills.drop("outcome")}, {"outcomes": entry_outcomes(tables)})
+    publish(spark, output, changes)
+    return bills.select(*BILLING.columns, "outcome")

@@ -9,12 +9,13 @@ from daybook.functions.times import seconds_between
 from daybook.operators.joins import flag_known, look_up, update_rows
 from daybook.operators.matching import match_in_order
 from daybook.operators.next_free import match_next_free
-from daybook.operators.rows import as_rows_of, decide
+from daybook.operators.rows import as_rows_of, decide, outcomes_of
 from daybook.operators.timeline import assign_ids
-from daybook.plans.clinic.billing import current_bills, lifetime_costs, overwrite_bills
+from daybook.plans.clinic import billing
 from daybook.schemas import APPOINTMENTS, SLOTS, TREATMENTS
+from daybook.sources.folders import materialize
 from daybook.sources.output import Changes, publish
-from daybook.sources.tables import Source, Tables
+from daybook.sources.tables import Backlog, Source, Tables
 
 # What the caller of a booking is told.
 BOOKED = "Appointment successfully booked."
@@ -100,9 +101,9 @@ def new_appointments(bookings: DataFrame, *extra: str) -> DataFrame:
 def new_treatments(bookings: DataFrame, tables: Tables) -> DataFrame:
     """A numbered treatment for each accepted booking that asked for one."""
     treated = bookings.where(F.col("accepted") & with_treatment())
-    given = treated.select("seq", *TREATMENTS.columns[1:])
+    given = treated.select("seq", "appointment_id", "treatment_type_id", "treatment_cost")
     numbered = assign_ids(given, ["seq"], treatment_id=tables.last_id("treatments"))
-    return as_rows_of(TREATMENTS, numbered)
+    return as_rows_of(TREATMENTS, tables.with_long_text(numbered, "book_treat"))
 
 
 def book_slots(slots: DataFrame, takers: DataFrame) -> DataFrame:
@@ -121,14 +122,17 @@ def book_appointments(spark: SparkSession, source: Source, output: str | None =
 
     Writes the slots, the new appointments and each request's decision, which it returns.
     """
-    tables = Tables(spark, source)
+    tables = Backlog(spark, source)
     bookings = number_appointments(decide_bookings(tables.requests("book"), tables), tables)
     decisions = bookings.withColumnRenamed("slot_id", "taken_slot_id").select(
         "seq", "accepted", "reason", "message", "taken_slot_id", "appointment_id"
     )
     changes = Changes(
-        whole={"decisions": decisions, "slots": book_slots(tables["slots"], bookings)},
-        added={"appointments": new_appointments(bookings)},
+        whole={"decisions": decisions, "slots": book_slots(tables.in_full(SLOTS), bookings)},
+        added={
+            "appointments": new_appointments(bookings),
+            "outcomes": outcomes_of(bookings, "appointment_id"),
+        },
     )
     return publish(spark, output, changes)["decisions"]
 
@@ -141,7 +145,7 @@ def book_with_treatment(
     Writes the slots, the new appointments and treatments, the bills with those of treated patients
     set to their new lifetime cost, and the decisions, which it returns.
     """
-    tables = Tables(spark, source)
+    tables = Backlog(spark, source)
     bookings = number_appointments(
         decide_bookings(tables.requests("book_treat"), tables),
         tables,
@@ -149,18 +153,21 @@ def book_with_treatment(
     )
     treated = bookings.where("accepted")
     patients = treated.select("patient_id").distinct()
-    costs = lifetime_costs(tables, treated).join(patients, "patient_id", "left_semi")
+    costs = billing.lifetime_costs(tables, treated).join(patients, "patient_id", "left_semi")
+    bills = billing.overwrite_bills(billing.current_bills(tables), costs)
+    outcomes = outcomes_of(bookings, "appointment_id").union(billing.entry_outcomes(tables))
     changes = Changes(
         whole={
             "decisions": bookings.select(
                 "seq", "accepted", "reason", "message", "slot_id", "appointment_id", "treatment_id"
             ),
-            "slots": book_slots(tables["slots"], treated),
-            "billing": overwrite_bills(current_bills(tables), costs).drop("outcome"),
+            "slots": book_slots(tables.in_full(SLOTS), treated),
+            "billing": bills.drop("outcome"),
         },
         added={
             "appointments": new_appointments(bookings),
-            "treatments": as_rows_of(TREATMENTS, treated),
+            "treatments": as_rows_of(TREATMENTS, tables.with_long_text(treated, "book_treat")),
+            "outcomes": outcomes,
         },
     )
     return publish(spark, output, changes)["decisions"]
@@ -169,13 +176,14 @@ def book_with_treatment(
 def mark_slots_booked(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Mark as booked every slot that an appointment refers to, whatever its status.
 
-    Writes and returns the slots, with ``changed`` on those that were not marked before.
+    Writes the slots, and returns them with ``changed`` on those that were not marked before.
     """
     tables = Tables(spark, source)
     booked = F.coalesce("is_booked", F.lit(False))
-    slots = book_slots(tables["slots"].withColumn("before", booked), tables["appointments"])
-    slots = slots.withColumn("changed", booked & ~F.col("before")).drop("before")
-    return publish(spark, output, Changes(whole={"slots": slots}))["slots"]
+    before = tables.in_full(SLOTS).withColumn("_was_booked", booked)
+    slots = materialize(book_slots(before, tables["appointments"]))
+    publish(spark, output, Changes(whole={"slots": slots.drop("_was_booked")}))
+    return slots.select(*SLOTS.columns, (booked & ~F.col("_was_booked")).alias("changed"))
 
 
 def backfill_slot_ids(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -185,7 +193,7 @@ def backfill_slot_ids(spark: SparkSession, source: Source, output: str | None =
     appointment names. Writes the appointments and returns each one's slot and ``outcome``.
     """
     tables = Tables(spark, source)
-    stored = tables["appointments"]
+    stored = tables.in_full(APPOINTMENTS)
     kept = stored.where(F.col("slot_id").isNotNull())
     searched = match_in_order(
         claims=stored.where(F.col("slot_id").isNull()).drop("slot_id"),
@@ -198,11 +206,10 @@ def backfill_slot_ids(spark: SparkSession, source: Source, output: str | None =
         offer_id="slot_id",
     )
     found = F.when(F.col("available"), "filled").otherwise("unmatched")
-    appointments = kept.withColumn("outcome", F.lit("kept")).unionByName(
-        searched.withColumn("outcome", found).drop("available")
-    )
-    written = publish(spark, output, Changes(whole={"appointments": appointments}))
-    return written["appointments"].select("appointment_id", "slot_id", "outcome")
+    filled = searched.withColumn("outcome", found).drop("available")
+    appointments = kept.withColumn("outcome", F.lit("kept")).unionByName(materialize(filled))
+    publish(spark, output, Changes(whole={"appointments": appointments.drop("outcome")}))
+    return appointments.select("appointment_id", "slot_id", "outcome")
 
 
 def book_next_free_slot(spark: SparkSession, source: Source) -> DataFrame:
@@ -211,7 +218,7 @@ def book_next_free_slot(spark: SparkSession, source: Source) -> DataFrame:
     Only slots of the same day count. An earlier request wins a slot even against a later one
     that wants exactly that time, which then moves on in its turn.
     """
-    tables = Tables(spark, source)
+    tables = Backlog(spark, source)
     day = F.col("slot_time").cast("date")
     microsecond = (seconds_between(day, F.col("slot_time")) * 10**6).cast("bigint")
     when = {"day": F.unix_date(day), "time": microsecond}

@@ -14,7 +14,7 @@ from daybook.plans.clinic.billing import (
     lifetime_costs,
 )
 from daybook.schemas import BILLING, MONEY
-from daybook.sources.tables import Source, Tables
+from daybook.sources.tables import Backlog, Source, Tables
 
 
 def patient_directory(spark: SparkSession, source: Source) -> DataFrame:
@@ -47,7 +47,7 @@ def first_free_slots(spark: SparkSession, source: Source) -> DataFrame:
 
 def booked_treatments(spark: SparkSession, source: Source) -> DataFrame:
     """Show the treatments that bookings would add, each linked to its new appointment."""
-    tables = Tables(spark, source)
+    tables = Backlog(spark, source)
     decided = booking.decide_bookings(tables.requests("book_treat"), tables)
     return booking.new_treatments(booking.number_appointments(decided, tables), tables)
 
@@ -88,12 +88,12 @@ def patient_bills(spark: SparkSession, source: Source) -> DataFrame:
     """List the patients with each of their bills, or once without any."""
     tables = Tables(spark, source)
     patients = tables["patients"].select("patient_id", "patient_name")
-    return patients.join(current_bills(tables), "patient_id", "left")
+    return patients.join(current_bills(tables).select(BILLING.columns), "patient_id", "left")
 
 
 def numbered_bills(spark: SparkSession, source: Source) -> DataFrame:
     """Number the hand-entered bills in call order, without gaps, after any stored ones."""
     tables = Tables(spark, source)
-    bills = entered_bills(tables).withColumnRenamed("bill_id", "seq")
+    bills = entered_bills(tables, "seq").drop("bill_id")
     numbered = assign_ids(bills, ["seq"], bill_id=tables.last_id("billing"))
     return numbered.select("seq", *BILLING.columns)

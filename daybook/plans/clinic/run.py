@@ -1,24 +1,29 @@
 """The whole clinic: every booking and billing request, applied in call order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.money import or_zero
 from daybook.operators.joins import look_up, stack
-from daybook.operators.rows import as_rows_of, decide
+from daybook.operators.rows import as_rows_of, decide, outcomes_of
 from daybook.operators.timeline import Timeline, assign_ids
 from daybook.plans.clinic import booking, reports
 from daybook.plans.clinic.billing import bill_notice, lifetime_costs
 from daybook.plans.increments import IncrementalJob
-from daybook.schemas import APPOINTMENTS, BILLING, ID, MONEY, OUTCOMES, SLOTS, TOTAL, Field, Table
+from daybook.schemas import APPOINTMENTS, BILLING, DOMAINS, ID, MONEY, SLOTS, TOTAL, Field
 from daybook.session import concurrently
 from daybook.sources.output import Changes, publish
 from daybook.sources.tables import Backlog, Source, Tables
 
 BOOKING_KINDS = ("book", "book_treat")
+BILLING_KINDS = ("make_bill", "add_bill")
 
 # Appointments with the request that made each, which is null for stored ones.
-TRACED_APPOINTMENTS = Table(APPOINTMENTS.name, *APPOINTMENTS.fields, Field("seq", ID))
+TRACED_APPOINTMENTS = APPOINTMENTS.extended(Field("seq", ID))
+# Bills with the request that raised each, its first amount and how often that was overwritten.
+TRACED_BILLS = BILLING.extended(
+    Field("seq", ID), Field("issued_amount", MONEY), Field("refresh_count", "bigint")
+)
 
 
 def clinic_run(
@@ -30,22 +35,17 @@ def clinic_run(
     appointment details, billing per patient and the treatments given by ``doctor_id``.
     """
     tables = Backlog(spark, source)
-    bookings = _book(tables.requests(*BOOKING_KINDS), tables)
-    treatments, account_events = concurrently(
+    (bookings, treatments, account_events), before = concurrently(
         spark,
-        lambda: booking.new_treatments(bookings, tables),
-        lambda: _decide_bills(bookings, tables),
+        lambda: _decide(tables),
+        lambda: {table.name: tables.in_full(table) for table in DOMAINS["clinic"]},
     )
-    bill_requests = account_events.where(~booking.with_treatment())
-    final_tables = {
-        **{name: tables[name] for name in ("patients", "doctors", "treatment_types")},
-        "slots": booking.book_slots(tables["slots"], bookings),
-        "appointments": tables["appointments"].union(booking.new_appointments(bookings)),
-        "treatments": tables["treatments"].union(treatments),
-        "billing": _final_bills(account_events, tables),
-        "outcomes": stack(
-            rows.select(OUTCOMES.columns) for rows in (tables["outcomes"], bookings, bill_requests)
-        ),
+    final_tables = before | {
+        "slots": booking.book_slots(before["slots"], bookings),
+        "appointments": stack([before["appointments"], booking.new_appointments(bookings)]),
+        "treatments": stack([before["treatments"], treatments]),
+        "billing": _final_bills(before["billing"], account_events),
+        "outcomes": tables["outcomes"].union(_outcomes(bookings, account_events)),
     }
     folder = publish(spark, output, Changes(whole=final_tables)).folder
 
@@ -65,8 +65,16 @@ def clinic_run(
     return publish(spark, f"{folder}/reports", Changes(whole=final_reports))["billing_per_patient"]
 
 
-def _book(requests: DataFrame, tables: Tables) -> DataFrame:
-    return booking.number_appointments(booking.decide_bookings(requests, tables), tables)
+def _decide(tables: Backlog) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The decided bookings, their treatments, and the events on the patients' accounts."""
+    decided = booking.decide_bookings(tables.requests(*BOOKING_KINDS), tables)
+    bookings = booking.number_appointments(decided, tables)
+    treatments, account_events = concurrently(
+        tables.spark,
+        lambda: booking.new_treatments(bookings, tables),
+        lambda: _decide_bills(bookings, tables),
+    )
+    return bookings, treatments, account_events
 
 
 def _decide_bills(bookings: DataFrame, tables: Tables) -> DataFrame:
@@ -78,7 +86,7 @@ def _decide_bills(bookings: DataFrame, tables: Tables) -> DataFrame:
     treated = bookings.where(F.col("accepted") & booking.with_treatment())
     events = stack(
         [
-            tables.requests("make_bill", "add_bill"),
+            tables.requests(*BILLING_KINDS),
             treated.select("seq", "kind", "patient_id", "treatment_cost"),
         ]
     )
@@ -101,56 +109,117 @@ def _decide_bills(bookings: DataFrame, tables: Tables) -> DataFrame:
         missing_value=F.col("total_amount").isNull(),
     ).withColumn("message", F.when(generated, bill_notice(F.col("due"))))
     return assign_ids(
-        decided.select(*OUTCOMES.columns, "patient_id", "due", "total_amount", "payment_status"),
+        decided.drop("amount", "treatment_cost", "stored_cost", "new_cost"),
         ["seq"],
         F.col("accepted") & ~booking.with_treatment(),
         bill_id=tables.last_id("billing"),
     )
 
 
-def _final_bills(account_events: DataFrame, tables: Tables) -> DataFrame:
-    """Stored and new bills, each as the last treatment after it whose total fits has left it."""
+def _refreshes_bills() -> Column:
+    """Whether an account event is a treatment after which the total still fits a bill."""
+    return booking.with_treatment() & F.col("due").isNotNull()
+
+
+def _new_bills(account_events: DataFrame) -> DataFrame:
     status = F.when(F.col("kind") == "make_bill", "Pending").otherwise(F.col("payment_status"))
-    new = account_events.where(F.col("bill_id").isNotNull()).withColumn("payment_status", status)
-    last_refresh = (
-        account_events.where(booking.with_treatment() & F.col("due").isNotNull())
+    return account_events.where(F.col("bill_id").isNotNull()).withColumn("payment_status", status)
+
+
+def _with_refreshes(bills: DataFrame, account_events: DataFrame) -> DataFrame:
+    """Each bill as the last treatment after its ``_raised_at`` has left it; null is before all.
+
+    ``_refreshes`` counts the treatments that refresh any of its patient's bills; null if none do.
+    """
+    refreshes = (
+        account_events.where(_refreshes_bills())
         .groupBy("patient_id")
-        .agg(F.max("seq").alias("refreshed_at"), F.max_by("due", "seq").alias("due"))
+        .agg(
+            F.max("seq").alias("_refreshed_at"),
+            F.max_by("due", "seq").alias("_due"),
+            F.count("*").alias("_refreshes"),
+        )
+    )
+    overwritten = F.isnull("_raised_at") | (F.col("_raised_at") < F.col("_refreshed_at"))
+    return (
+        look_up(bills, refreshes, "patient_id")
+        .withColumn("total_amount", F.coalesce(F.when(overwritten, F.col("_due")), "total_amount"))
+        .select(*bills.columns, "_refreshes")
     )
-    overwritten = F.col("seq").isNull() | (F.col("seq") < F.col("refreshed_at"))
-    bills = stack([tables["billing"], as_rows_of(BILLING, new, "seq")])
+
+
+def _final_bills(billing: DataFrame, account_events: DataFrame) -> DataFrame:
+    """The whole billing table after the account events."""
+    new = _new_bills(account_events).withColumnRenamed("seq", "_raised_at")
+    bills = stack([billing, as_rows_of(BILLING, new, "_raised_at")])
+    return _with_refreshes(bills, account_events).drop("_raised_at", "_refreshes")
+
+
+def _changed_bills(account_events: DataFrame, tables: Tables) -> DataFrame:
+    """The bills that the account events raise or overwrite, with their history."""
+    counted = Timeline.of(account_events, ["patient_id"], ["seq"]).running_sums(
+        missed=_refreshes_bills().cast("int")
+    )
+    # A new bill starts short by the refreshes that came before it, as all are added below.
+    new = _new_bills(counted).withColumns(
+        {
+            "issued_amount": F.col("total_amount"),
+            "refresh_count": -F.col("missed"),
+            "_raised_at": F.col("seq"),
+        }
+    )
+    bills = stack([tables.read(TRACED_BILLS), as_rows_of(TRACED_BILLS, new, "_raised_at")])
+    issued = bills.withColumn("issued_amount", F.coalesce("issued_amount", "total_amount"))
     return (
-        look_up(bills, last_refresh, "patient_id")
-        .withColumn("total_amount", F.coalesce(F.when(overwritten, F.col("due")), "total_amount"))
-        .select(BILLING.columns)
+        _with_refreshes(issued, account_events)
+        .where(F.col("_raised_at").isNotNull() | F.col("_refreshes").isNotNull())
+        .withColumn("refresh_count", F.zeroifnull("refresh_count") + F.zeroifnull("_refreshes"))
+        .select(TRACED_BILLS.columns)
     )
 
 
-def _apply_bookings(requests: DataFrame, tables: Tables) -> Changes:
-    bookings = _book(requests, tables)
+def _outcomes(bookings: DataFrame, account_events: DataFrame) -> DataFrame:
+    bill_requests = account_events.where(~booking.with_treatment())
+    return outcomes_of(bookings, "appointment_id").union(outcomes_of(bill_requests, "bill_id"))
+
+
+def _apply(tables: Backlog) -> Changes:
+    bookings, treatments, account_events = _decide(tables)
     return Changes(
-        updated={SLOTS: booking.taken_slots(bookings)},
+        updated={
+            SLOTS: booking.taken_slots(bookings),
+            TRACED_BILLS: _changed_bills(account_events, tables),
+        },
         added={
             "appointments": booking.new_appointments(bookings, "seq"),
-            "treatments": booking.new_treatments(bookings, tables),
-            "outcomes": bookings.select(OUTCOMES.columns),
+            "treatments": treatments,
+            "outcomes": _outcomes(bookings, account_events),
         },
     )
 
 
 def booking_increments(spark: SparkSession, source: Source, output: str | None) -> IncrementalJob:
-    """The job that works through booking requests in increments, keeping its state in output."""
-    changed = ("slots", "appointments", "treatments")
-    return IncrementalJob(spark, source, output, BOOKING_KINDS, changed, _apply_bookings)
+    """The job that works through bookings in increments, and keeps existing bills current."""
+    return IncrementalJob(spark, source, output, BOOKING_KINDS, _apply)
+
+
+def clinic_increments(spark: SparkSession, source: Source, output: str | None) -> IncrementalJob:
+    """The job that works through all booking and billing requests in increments."""
+    return IncrementalJob(spark, source, output, (*BOOKING_KINDS, *BILLING_KINDS), _apply)
 
 
 def clinic_catch_up(
-    spark: SparkSession, source: Source, output: str | None = None, increments: int = 1
+    spark: SparkSession, source: Source, output: str | None = None, increments: int = 3
 ) -> DataFrame:
-    """Apply the booking requests that ``output`` has not seen yet; return all appointments."""
-    job = booking_increments(spark, source, output)
+    """Apply the booking and billing requests that ``output`` has not seen yet; return all bills.
+
+    The tables end as after one whole run. Each bill comes with the ``seq`` that raised it, the
+    amount that it was issued with and how often treatments have overwritten that since.
+    """
+    job = clinic_increments(spark, source, output)
     job.run(increments)
-    return job.tables().read(TRACED_APPOINTMENTS)
+    history = ["payment_status", "issued_amount", "total_amount", "refresh_count"]
+    return job.tables().read(TRACED_BILLS).select("bill_id", "seq", "patient_id", *history)
 
 
 def clinic_resume(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

@@ -106,8 +106,7 @@ FROM bookings
 WHERE accepted
 """
 
-BILLING_AFTER_ALL_REQUESTS = f"""
-WITH {_bookings("'book', 'book_treat'")}, {_COSTS},
+_FINAL_BILLS = f"""{_bookings("'book', 'book_treat'")}, {_COSTS},
 events AS (
     SELECT seq, kind, patient_id, treatment_cost, NULL AS amount
     FROM bookings
@@ -129,13 +128,25 @@ raised AS (
     WHERE kind <> 'book_treat' AND first_amount IS NOT NULL
 ),
 final_bills AS (
-    SELECT patient_id, coalesce((
-        SELECT arg_max(billable, later.seq) FROM totals AS later
-        WHERE later.patient_id = raised.patient_id AND later.seq > raised.seq
-            AND kind = 'book_treat' AND billable IS NOT NULL
-    ), first_amount) AS amount
-    FROM raised
-)
+    SELECT raised.*, coalesce(arg_max(billable, later.seq), first_amount) AS amount,
+        count(later.seq) AS refreshes
+    FROM raised LEFT JOIN totals AS later
+        ON later.patient_id = raised.patient_id AND later.seq > raised.seq
+        AND kind = 'book_treat' AND billable IS NOT NULL
+    GROUP BY raised.seq, raised.patient_id, first_amount
+)"""
+
+BILL_HISTORIES = f"""
+WITH {_FINAL_BILLS}
+SELECT row_number() OVER (ORDER BY seq) AS bill_id, seq, patient_id,
+    if(kind = 'make_bill', 'Pending', asked.payment_status) AS payment_status,
+    first_amount::DECIMAL(10, 2) AS issued_amount, amount::DECIMAL(10, 2) AS total_amount,
+    refreshes AS refresh_count
+FROM final_bills JOIN (SELECT DISTINCT seq, kind, payment_status FROM requests) asked USING (seq)
+"""
+
+BILLING_AFTER_ALL_REQUESTS = f"""
+WITH {_FINAL_BILLS}
 SELECT patient_id, patient_name,
     (SELECT count(*) FROM bookings b WHERE accepted AND b.patient_id = p.patient_id)
         AS new_appointments,

@@ -2,23 +2,22 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.operators.ranges import even_ranges
 from daybook.sources.folders import output_folder
 from daybook.sources.ledger import Ledger
-from daybook.sources.output import Changes, mark_finished, publish
+from daybook.sources.output import Changes, mark_finished
 from daybook.sources.tables import Backlog, Source, Tables
 
 
 class IncrementalJob:
     """Applies the requests of some kinds a part at a time, keeping all its state in ``output``.
 
-    The first step copies the ``changed`` tables there. Each later one is an increment, for which
-    ``apply`` turns requests into changes that include their ``outcomes``. A request is pending
-    until a finished increment holds its outcome, so none is applied twice, and one that arrives
-    late is applied by the next run.
+    For each increment, ``apply`` turns a backlog of just that part into changes that include the
+    ``outcomes``. A request is pending until a finished increment holds its outcome, so none is
+    applied twice, and one that arrives late is applied by the next run.
     """
 
     def __init__(
@@ -27,14 +26,12 @@ class IncrementalJob:
         source: Source,
         output: str | None,
         kinds: Sequence[str],
-        changed: Sequence[str],
-        apply: Callable[[DataFrame, Tables], Changes],
+        apply: Callable[[Backlog], Changes],
     ):
         self.spark = spark
         self.source = source
         self.ledger = Ledger(spark, output_folder(spark, output))
         self.kinds = kinds
-        self.changed = changed
         self.apply = apply
 
     def tables(self) -> Tables:
@@ -43,8 +40,8 @@ class IncrementalJob:
 
     def run(self, increments: int) -> None:
         """Apply all pending requests, in up to the given number of increments."""
-        for requests in self._plan(increments):
-            mark_finished(self.spark, self._write(requests))
+        for part in self._plan(increments):
+            mark_finished(self.spark, self._write(part))
 
     def run_with_a_stop(self, increments: int = 3) -> None:
         """Rehearse a recovery, from the moment at which a stop could do most harm.
@@ -53,21 +50,18 @@ class IncrementalJob:
         finished, and the job then starts over from what the output folder says.
         """
         planned = self._plan(increments)
-        for requests in planned[:1]:
-            mark_finished(self.spark, self._write(requests))
-        for requests in planned[1:2]:
-            self._write(requests)
+        for part in planned[:1]:
+            mark_finished(self.spark, self._write(part))
+        for part in planned[1:2]:
+            self._write(part)
         self.run(increments - 1)
 
-    def _plan(self, increments: int) -> list[DataFrame]:
-        """The pending requests, in consecutive ranges of ``seq``."""
-        tables = Backlog(self.spark, self.source, *self.ledger.folders())
-        if not self.ledger.finished():
-            opening = Changes(whole={name: tables[name] for name in self.changed})
-            publish(self.spark, self.ledger.attempt(), opening)
-        ranges = even_ranges(tables.requests(*self.kinds, columns=[]), F.col("seq"), increments)
-        return [tables.requests(*self.kinds).where(in_range) for in_range in ranges]
+    def _plan(self, increments: int) -> list[Column]:
+        """Conditions that cut the pending requests into consecutive ranges of ``seq``."""
+        pending = Backlog(self.spark, self.source, *self.ledger.folders())
+        ranges = even_ranges(pending.requests(*self.kinds, columns=[]), F.col("seq"), increments)
+        return [in_range & F.col("kind").isin(*self.kinds) for in_range in ranges]
 
-    def _write(self, requests: DataFrame) -> str:
-        tables = self.tables()
-        return self.ledger.write_step(self.ledger.next_step(), tables, self.apply(requests, tables))
+    def _write(self, part: Column) -> str:
+        backlog = Backlog(self.spark, self.source, *self.ledger.folders(), only=part)
+        return self.ledger.write_step(self.ledger.next_step(), backlog, self.apply(backlog))

@@ -1,15 +1,16 @@
 """Loading raw rows into the stored tables.
 
-Every load writes its table with the accepted rows appended, the refused rows with their payload
+Every load appends the accepted rows to its table. It writes the refused rows with their payload
 and reason as ``quarantine``, and ``decisions``, which it returns: per request, either a reason
-or the row as it was stored.
+or the row as it was stored. Requests that an earlier load has decided are skipped.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook import schemas
 from daybook.operators.joins import stack
+from daybook.operators.rows import outcomes_of
 from daybook.operators.timeline import assign_ids
 from daybook.plans.clinic.booking import book_slots
 from daybook.plans.loading.raw_rows import (
@@ -22,14 +23,14 @@ from daybook.plans.loading.raw_rows import (
 from daybook.schemas import Table
 from daybook.session import concurrently
 from daybook.sources.folders import materialize
-from daybook.sources.output import PART_MONTH, Changes, publish, split_by_month
-from daybook.sources.tables import Source, Tables
+from daybook.sources.output import Changes, publish, split_by_month
+from daybook.sources.tables import Backlog, Source, Tables
 
 
 def admit_rows(tables: Tables, table: Table) -> DataFrame:
     """The table's load requests: accepted ones with its columns, refused ones with a reason."""
     accepted = F.col("reason").isNull()
-    screened = screen(raw_rows(tables, table), table, tables).drop("members")
+    screened = screen(tables.undecided(raw_rows(tables, table)), table, tables).drop("members")
     screened = refuse_duplicates(screened, table, tables)
     entered = [name for name in table.columns if name in screened.columns]
     decided = screened.select(
@@ -47,47 +48,56 @@ def admit_rows(tables: Tables, table: Table) -> DataFrame:
 
 def with_accepted(tables: Tables, table: Table, decided: DataFrame) -> DataFrame:
     """The stored table with the accepted rows appended."""
-    return tables[table.name].union(decided.where(F.isnull("reason")).select(table.columns))
+    return stack([tables.in_full(table), _accepted(table, decided)])
 
 
-def _load(tables: Tables, table: Table) -> dict[str, DataFrame]:
+def _accepted(table: Table, decided: DataFrame) -> DataFrame:
+    return decided.where(F.isnull("reason")).select(table.columns)
+
+
+def _outcomes(table: Table, decided: DataFrame) -> DataFrame:
+    verdict = {"kind": F.lit("load_row"), "accepted": F.isnull("reason")}
+    return outcomes_of(decided.withColumns(verdict), table.key)
+
+
+def _load(tables: Backlog, table: Table) -> Changes:
     decided = admit_rows(tables, table)
-    return {
-        table.name: with_accepted(tables, table, decided),
-        "quarantine": quarantined(decided),
-        "decisions": decided.select("seq", "reason", *table.columns),
-    }
+    return Changes(
+        whole={
+            "quarantine": quarantined(decided),
+            "decisions": decided.select("seq", "reason", *table.columns),
+        },
+        added={table.name: _accepted(table, decided), "outcomes": _outcomes(table, decided)},
+    )
 
 
 def load_patients(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Register raw patients. Someone who is registered already is added again."""
-    written = _load(Tables(spark, source), schemas.PATIENTS)
-    return publish(spark, output, Changes(whole=written))["decisions"]
+    return publish(spark, output, _load(Backlog(spark, source), schemas.PATIENTS))["decisions"]
 
 
 def load_users(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Load raw accounts, refusing an e-mail address that is taken in any case or accents."""
-    written = _load(Tables(spark, source), schemas.SHOP_USERS)
-    return publish(spark, output, Changes(whole=written))["decisions"]
+    return publish(spark, output, _load(Backlog(spark, source), schemas.SHOP_USERS))["decisions"]
 
 
 def load_sellers(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Enrol raw vendors. An owner must be a known user who owns no other vendor."""
-    written = _load(Tables(spark, source), schemas.SELLERS)
-    return publish(spark, output, Changes(whole=written))["decisions"]
+    return publish(spark, output, _load(Backlog(spark, source), schemas.SELLERS))["decisions"]
 
 
 def load_products(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Load a raw catalogue, converting prices, stock and ratings exactly and checking vendors."""
-    written = _load(Tables(spark, source), schemas.PRODUCTS)
-    return publish(spark, output, Changes(whole=written))["decisions"]
+    return publish(spark, output, _load(Backlog(spark, source), schemas.PRODUCTS))["decisions"]
 
 
 def load_slots(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Publish doctors' raw slots, free unless stated otherwise. The table is split by month."""
-    written = _load(Tables(spark, source), schemas.SLOTS)
-    written["slots"] = split_by_month(written["slots"], schemas.SLOTS)
-    return publish(spark, output, Changes(whole=written))["decisions"]
+    tables = Backlog(spark, source)
+    changes = _load(tables, schemas.SLOTS)
+    slots = stack([tables.in_full("slots"), changes.added.pop("slots")])
+    changes.whole["slots"] = split_by_month(slots, schemas.SLOTS)
+    return publish(spark, output, changes)["decisions"]
 
 
 def load_appointments(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -95,26 +105,27 @@ def load_appointments(spark: SparkSession, source: Source, output: str | None =
 
     Rows in the layout from before appointments had a ``slot_id`` get a null one.
     """
-    tables = Tables(spark, source)
-    written = _load(tables, schemas.APPOINTMENTS)
-    written["slots"] = book_slots(tables["slots"], written["decisions"])
-    return publish(spark, output, Changes(whole=written))["decisions"]
+    tables = Backlog(spark, source)
+    changes = _load(tables, schemas.APPOINTMENTS)
+    changes.whole["slots"] = book_slots(tables.in_full("slots"), changes.added["appointments"])
+    return publish(spark, output, changes)["decisions"]
 
 
 def load_clinic_catalogues(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
     """Load raw doctors and treatment types. Treatment names stay unique in any case or accents."""
-    tables = Tables(spark, source)
+    tables = Backlog(spark, source)
     doctors, types = concurrently(
         spark,
         lambda: admit_rows(tables, schemas.DOCTORS),
         lambda: admit_rows(tables, schemas.TREATMENT_TYPES),
     )
     both = stack([doctors, types])
+    loaded = {schemas.DOCTORS: doctors, schemas.TREATMENT_TYPES: types}
+    added = {table.name: _accepted(table, decided) for table, decided in loaded.items()}
+    added["outcomes"] = stack(_outcomes(table, decided) for table, decided in loaded.items())
     written = {
-        "doctors": with_accepted(tables, schemas.DOCTORS, doctors),
-        "treatment_types": with_accepted(tables, schemas.TREATMENT_TYPES, types),
         "quarantine": quarantined(both),
         "decisions": both.select(
             "seq",
@@ -126,7 +137,7 @@ def load_clinic_catalogues(
             "standard_cost",
         ),
     }
-    return publish(spark, output, Changes(whole=written))["decisions"]
+    return publish(spark, output, Changes(written, added))["decisions"]
 
 
 def merge_orders(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -150,17 +161,17 @@ def merge_orders(spark: SparkSession, source: Source, output: str | None = None)
         per_order.append(last_given.otherwise(F.min_by(name, "seq")).alias(f"{name}_new"))
     upserts = screened.where(F.isnull("reason")).groupBy("order_id").agg(*per_order)
 
-    merged = [
-        F.when(F.isnull("stored") | F.col(f"{name}_given"), F.col(f"{name}_new"))
-        .otherwise(F.col(name))
-        .alias(name)
-        for name in names
-    ]
-    orders = (
-        tables["shop_orders"]
-        .withColumn("stored", F.lit(True))
+    def merged(name: str) -> Column:
+        takes_new = F.isnull("stored") | F.col(f"{name}_given")
+        return F.when(takes_new, F.col(f"{name}_new")).otherwise(F.col(name))
+
+    before = tables.in_full(table)
+    orders = materialize(
+        before.withColumn("stored", F.lit(True))
         .join(upserts, "order_id", "full")
-        .select("order_id", *merged, F.zeroifnull("applied").alias("applied_rows"))
+        .withColumns({name: merged(name) for name in names})
+        .select(*before.columns, F.zeroifnull("applied").alias("applied_rows"))
     )
-    written = {"shop_orders": split_by_month(orders, table), "quarantine": quarantined(screened)}
-    return publish(spark, output, Changes(whole=written))["shop_orders"].drop(PART_MONTH)
+    by_month = split_by_month(orders.drop("applied_rows"), table)
+    publish(spark, output, Changes({"shop_orders": by_month, "quarantine": quarantined(screened)}))
+    return orders.select(*table.columns, "applied_rows")

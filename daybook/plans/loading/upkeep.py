@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 from daybook.operators.joins import stack
 from daybook.plans.loading.loads import admit_rows, with_accepted
 from daybook.plans.loading.raw_rows import entered_fields, raw_rows, screen, typed_rows
-from daybook.schemas import DOMAINS, TABLES, Table
+from daybook.schemas import DOMAINS, PART_MONTH, TABLES, Table
 from daybook.session import concurrently
 from daybook.sources.folders import output_folder
 from daybook.sources.ledger import Ledger
-from daybook.sources.output import PART_MONTH, Changes, mark_finished, publish, split_by_month
-from daybook.sources.tables import Source, Tables
+from daybook.sources.output import Changes, mark_finished, publish, split_by_month
+from daybook.sources.tables import PARENT, Backlog, Source, Tables
 
 
 def read_table(spark: SparkSession, source: Source, table: str = "treatments") -> DataFrame:
-    """Read all rows and columns of a table, with its declared schema."""
-    return Tables(spark, source)[table]
+    """Read all rows and columns of a table, those added to its declared schema included."""
+    return Tables(spark, source).in_full(table)
 
 
 def preview_raw_rows(spark: SparkSession, source: Source, table: str = "patients") -> DataFrame:
@@ -37,7 +37,7 @@ def complete_raw_rows(spark: SparkSession, source: Source, table: str = "shop_or
 
 def table_after_load(spark: SparkSession, source: Source, table: str = "doctors") -> DataFrame:
     """Show a table with its acceptable raw rows appended, without writing it."""
-    tables, spec = Tables(spark, source), TABLES[table]
+    tables, spec = Backlog(spark, source), TABLES[table]
     return with_accepted(tables, spec, admit_rows(tables, spec))
 
 
@@ -48,12 +48,18 @@ def add_column(
     table: str = "appointments",
     column: str = "bill_id",
     column_type: str = "bigint",
+    parent: str | None = None,
 ) -> DataFrame:
-    """Write and return a table with one more column, which is null in all existing rows."""
-    rows = Tables(spark, source)[table]
-    if column.lower() in rows.columns:
+    """Write and return a table with one more column, which is null in all existing rows.
+
+    With ``parent``, the column must hold keys of that table from now on. The files record this,
+    and checking foreign keys and publishing enforce it.
+    """
+    rows = Tables(spark, source).in_full(table)
+    if column.lower() in map(str.lower, rows.columns):
         raise ValueError(f"{table} already has a column {column}")
-    widened = rows.withColumn(column, F.lit(None).cast(column_type))
+    reference = {PARENT: TABLES[parent].name} if parent else {}
+    widened = rows.select("*", F.lit(None).cast(column_type).alias(column, metadata=reference))
     return publish(spark, output, Changes(whole={table: widened}))[table]
 
 

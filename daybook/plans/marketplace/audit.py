@@ -1,10 +1,11 @@
 """The audit log: who placed an order, and whose product was updated."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.operators.joins import stack
 from daybook.operators.timeline import assign_ids
+from daybook.schemas import AUDIT_LOG, ID, TIME, Field
 from daybook.sources.output import Changes, publish
 from daybook.sources.tables import Source, Tables
 
@@ -12,6 +13,9 @@ from daybook.sources.tables import Source, Tables
 PRODUCT_UPDATED = ("Update Product", "Products")
 ORDER_PLACED = ("PlaceOrder", "Orders")
 
+# The log with the request behind each entry, by which no update is logged twice.
+TRACED_LOG = AUDIT_LOG.extended(Field("seq", ID))
+
 UPDATE = ("seq", "called_at", "product_id")
 ENTRY = ("seq", "user_id", "action", "table_affected", "logged_at")
 
@@ -27,10 +31,34 @@ def update_entries(updates: DataFrame, tables: Tables) -> DataFrame:
     return _entries(owned, "user_id", *PRODUCT_UPDATED)
 
 
+def order_entries(orders: DataFrame) -> DataFrame:
+    """An entry per order, under its customer."""
+    return _entries(orders, "customer_id", *ORDER_PLACED)
+
+
 def _entries(events: DataFrame, user: str, action: str, table: str) -> DataFrame:
     return events.select("seq", user, F.lit(action), F.lit(table), "called_at").toDF(*ENTRY)
 
 
+def unlogged(requests: DataFrame, tables: Tables) -> DataFrame:
+    """Those of the requests that have left no entry yet."""
+    if "audit_log" not in tables:
+        return requests
+    return requests.join(tables.read(TRACED_LOG), "seq", "left_anti")
+
+
+def job_time() -> Column:
+    """The time for entries that no request has a clock for: now, in whole seconds."""
+    return F.date_trunc("second", F.current_timestamp()).cast(TIME)
+
+
+def deduction_log(lines: DataFrame, tables: Tables) -> DataFrame:
+    """The numbered entries for the stock that accepted order lines take off, in their order."""
+    updates = lines.withColumns({"seq": F.col("order_item_id"), "called_at": job_time()})
+    entries, last = update_entries(updates, tables), tables.last_id("audit_log")
+    return assign_ids(entries, ["seq"], log_id=last).select(AUDIT_LOG.columns)
+
+
 def audit_log(
     tables: Tables,
     orders: DataFrame | None = None,
@@ -41,13 +69,15 @@ def audit_log(
     """The numbered entries that accepted orders and other product updates leave.
 
     An order first logs an update per deduction of its stock, and then itself. Without
-    ``audit_updates`` only the orders are logged.
+    ``audit_updates`` only the orders are logged. A request that is in the log already is skipped.
     """
+    orders = None if orders is None else unlogged(orders, tables)
+    updates = None if updates is None else unlogged(updates, tables)
     touches = [rows for rows in (updates, *[orders] * deductions) if rows is not None]
     updated = stack(rows.select(*UPDATE) for rows in touches).where(F.lit(audit_updates))
     entries = update_entries(updated, tables)
     if orders is not None:
-        entries = entries.union(_entries(orders, "customer_id", *ORDER_PLACED))
+        entries = entries.union(order_entries(orders))
     ordered = entries.withColumn("comes_last", F.col("action") == ORDER_PLACED[0])
     numbered = assign_ids(ordered, ["seq", "comes_last"], log_id=tables.last_id("audit_log"))
     return numbered.select("log_id", *ENTRY)
@@ -58,7 +88,7 @@ def audit_product_updates(
 ) -> DataFrame:
     """Log every product update request, even one that changes nothing, under the vendor's owner.
 
-    Appends the entries to the audit log and returns them.
+    Appends the entries that the audit log lacks, and returns them.
     """
     tables = Tables(spark, source)
     updates = tables.requests("update_product", columns=["called_at", "product_id"])

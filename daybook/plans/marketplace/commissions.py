@@ -8,16 +8,19 @@ from pyspark.sql import functions as F
 from daybook.functions.money import COMMISSION_RATE, commission, fits, line_value, or_zero, total
 from daybook.functions.times import in_month, month_of
 from daybook.operators.joins import flag_known, look_up, stack
-from daybook.operators.rows import as_rows_of, decide
+from daybook.operators.rows import as_rows_of, decide, outcomes_of
 from daybook.operators.timeline import Timeline, assign_ids
 from daybook.schemas import COMMISSIONS, ID, SALES, TOTAL, Field, Table
-from daybook.sources.folders import list_names, output_folder
+from daybook.sources.folders import list_names, output_folder, stage
 from daybook.sources.ledger import Ledger
 from daybook.sources.output import Changes, publish
-from daybook.sources.tables import Source, Tables
+from daybook.sources.tables import Backlog, Source, Tables
 
 VENDOR_MONTH = ("vendor_id", "sales_month")
 
+# Commissions with the request that made each.
+TRACED_COMMISSIONS = COMMISSIONS.extended(Field("seq", ID))
+
 SETTLEMENTS = Table(
     "settlements",
     Field("vendor_id", ID),
@@ -29,12 +32,15 @@ SETTLEMENTS = Table(
 )
 
 
-def sales_lines(tables: Tables, lines: DataFrame | None = None) -> DataFrame:
-    """The given order lines, or else all, with their stored order, product and ``sales_month``."""
+def sales_lines(
+    tables: Tables, lines: DataFrame | None = None, orders: DataFrame | None = None
+) -> DataFrame:
+    """Order lines with their dated order, product and ``sales_month``; all, unless given some."""
     lines = tables["order_items"] if lines is None else lines
-    dated = tables["shop_orders"].where(F.col("order_date").isNotNull())
-    orders = dated.withColumn("sales_month", month_of("order_date"))
-    return lines.join(orders, "order_id").join(tables["products"], "product_id")
+    orders = tables["shop_orders"] if orders is None else orders
+    dated = orders.where(F.col("order_date").isNotNull())
+    by_month = dated.withColumn("sales_month", month_of("order_date"))
+    return lines.join(by_month, "order_id").join(tables["products"], "product_id")
 
 
 def monthly_sales(lines: DataFrame) -> DataFrame:
@@ -45,8 +51,8 @@ def monthly_sales(lines: DataFrame) -> DataFrame:
 
 
 def requested_sales(tables: Tables, orders: DataFrame | None = None) -> DataFrame:
-    """Commission requests with ``total_sales``: stored ones, and earlier ones of ``orders``."""
-    requests = tables.requests("calculate_commission")
+    """Undecided requests with ``total_sales``: stored ones, and earlier ones of ``orders``."""
+    requests = tables.pending("calculate_commission")
     new_sales = F.lit(0)
     if orders is not None:
         requests, new_sales = _with_new_sales(requests, orders, tables), F.col("new_sales")
@@ -66,7 +72,7 @@ def _with_new_sales(requests: DataFrame, orders: DataFrame, tables: Tables) -> D
     return timeline.running_sums(new_sales=F.col("value")).where(F.col("kind").isNotNull())
 
 
-def _stated_amounts(rate: Decimal) -> dict[str, Column]:
+def stated_amounts(rate: Decimal) -> dict[str, Column]:
     """Sales and commission in the types that a calculation stores them in."""
     return {
         "total_sales": F.col("total_sales").try_cast(SALES),
@@ -84,7 +90,7 @@ def decide_commissions(
         overflow=~fits("total_sales", SALES),
         bad_vendor=F.col("vendor_id").isNotNull() & ~F.col("known"),
     ).withColumns(
-        {name: F.when(F.col("accepted"), value) for name, value in _stated_amounts(rate).items()}
+        {name: F.when(F.col("accepted"), value) for name, value in stated_amounts(rate).items()}
     )
     last = tables.last_id("commissions")
     return assign_ids(decided.drop("known"), ["seq"], F.col("accepted"), commission_id=last)
@@ -98,7 +104,7 @@ def calculate_commissions(
     Every request adds a row, even a repeated one. Writes the new commissions and each request's
     decision, which it returns.
     """
-    decided = decide_commissions(Tables(spark, source), rate=rate)
+    decided = decide_commissions(Backlog(spark, source), rate=rate)
     decisions = decided.select(
         "seq",
         *VENDOR_MONTH,
@@ -110,7 +116,10 @@ def calculate_commissions(
     )
     changes = Changes(
         whole={"decisions": decisions},
-        added={"commissions": as_rows_of(COMMISSIONS, decided.where("accepted"))},
+        added={
+            "commissions": as_rows_of(TRACED_COMMISSIONS, decided.where("accepted")),
+            "outcomes": outcomes_of(decided, "commission_id"),
+        },
     )
     return publish(spark, output, changes)["decisions"]
 
@@ -129,17 +138,61 @@ def vendor_monthly_commissions(
 ) -> DataFrame:
     """Report every commission calculation of a known vendor, newest month first.
 
-    Until there is a commissions table, the requested calculations are worked out at ``rate``.
+    Those of the commissions table are as stored. Undecided requests are worked out at ``rate``.
     """
     tables = Tables(spark, source)
-    if "commissions" in tables:
-        calculations = tables["commissions"].withColumnRenamed("commission_id", "seq")
-    else:
-        storable = requested_sales(tables).where(fits("total_sales", SALES))
-        calculations = storable.withColumns(_stated_amounts(rate))
+    stored = tables["commissions"].withColumnRenamed("commission_id", "seq")
+    storable = requested_sales(tables).where(fits("total_sales", SALES))
+    calculations = stack([stored, storable.withColumns(stated_amounts(rate))])
     return commission_report(calculations, tables["sellers"])
 
 
+def commission_reconciliation(
+    spark: SparkSession, source: Source, rate: Decimal = COMMISSION_RATE
+) -> DataFrame:
+    """Compare the commission charged per vendor and month with what the month's sales make due.
+
+    Each request charges for the sales up to its call, so this shows the months that were
+    calculated repeatedly, too early or never. One whose sales are too large to store is ignored.
+    """
+    tables = Tables(spark, source)
+    sold = stage(
+        sales_lines(tables)
+        .groupBy(*VENDOR_MONTH, F.col("order_date").alias("time"))
+        .agg(total(line_value()).alias("value"))
+    )
+    requests = tables.requests("calculate_commission", columns=[*VENDOR_MONTH, "called_at"])
+    events = stack([sold, requests.drop("kind").withColumnRenamed("called_at", "time")])
+    # Sales have no seq, so they come before the requests of the same instant.
+    charges = (
+        Timeline.of(events, VENDOR_MONTH, ["time", "seq"])
+        .running_sums(sales=F.col("value"))
+        .where(F.col("seq").isNotNull() & fits("sales", SALES))
+        .withColumn("charge", commission("sales", rate))
+        .groupBy(*VENDOR_MONTH)
+        .agg(
+            F.count("*").alias("calculations"),
+            total("charge").alias("charged"),
+            F.max_by("charge", "seq").try_cast(SALES).alias("latest_charge"),
+        )
+    )
+    due, charged = commission(or_zero("sales"), rate), or_zero("charged")
+    return (
+        sold.groupBy(*VENDOR_MONTH)
+        .agg(total("value").alias("sales"))
+        .join(charges, list(VENDOR_MONTH), "left")
+        .join(tables["sellers"], "vendor_id", "left_semi")
+        .select(
+            *VENDOR_MONTH,
+            due.alias("commission_due"),
+            F.zeroifnull("calculations").alias("calculations"),
+            charged.alias("commission_charged"),
+            "latest_charge",
+            (charged - due).cast(TOTAL).alias("overcharged"),
+        )
+    )
+
+
 def close_vendor_month(
     spark: SparkSession,
     source: Source,

@@ -4,18 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.money import COMMISSION_RATE, commission, line_value, or_zero, total
-from daybook.functions.times import in_month, month_of
 from daybook.functions.ratings import mean_rating, tally_ratings
+from daybook.functions.text import is_one_of
+from daybook.functions.times import in_month, month_of
 from daybook.operators.joins import update_rows
+from daybook.plans.marketplace import reviews
 from daybook.plans.marketplace.commissions import sales_lines
-from daybook.plans.marketplace.reviews import PAIR, flag_buyers, stored_purchases, valid_reviews
 from daybook.schemas import TIME, TOTAL
 from daybook.sources.tables import Source, Tables
 
 
 def orders_with_status(spark: SparkSession, source: Source, status: str = "Delivered") -> DataFrame:
-    """List the orders whose status is spelled exactly as given."""
-    return Tables(spark, source)["shop_orders"].where(F.col("order_status") == status)
+    """List the orders that have the given status, in any case."""
+    return Tables(spark, source)["shop_orders"].where(is_one_of(F.col("order_status"), status))
 
 
 def orders_in_month(spark: SparkSession, source: Source, month: str = "2025-06") -> DataFrame:
@@ -70,11 +71,13 @@ def line_commissions(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def order_commissions(spark: SparkSession, source: Source) -> DataFrame:
-    """Give the value of each order's lines and the commission on it, rounded to cents."""
+    """Give each stored order's value, 0.00 without lines, and its commission, rounded to cents."""
+    tables = Tables(spark, source)
+    values = tables["order_items"].groupBy("order_id").agg(total(line_value()).alias("value"))
     return (
-        Tables(spark, source)["order_items"]
-        .groupBy("order_id")
-        .agg(or_zero(total(line_value())).alias("order_total"))
+        tables["shop_orders"]
+        .join(values, "order_id", "left")
+        .select("order_id", or_zero("value").alias("order_total"))
         .withColumn("commission_amount", commission("order_total"))
     )
 
@@ -86,18 +89,20 @@ def gross_sales(spark: SparkSession, source: Source) -> DataFrame:
 
 def purchase_count(spark: SparkSession, source: Source) -> DataFrame:
     """Count the order lines that entitle a customer to review a product."""
-    return stored_purchases(Tables(spark, source)).agg(F.count("*").alias("purchases"))
+    return reviews.stored_purchases(Tables(spark, source)).agg(F.count("*").alias("purchases"))
 
 
 def review_eligibility(spark: SparkSession, source: Source) -> DataFrame:
     """Tell for each submitted review whether its customer has ordered the product."""
     tables = Tables(spark, source)
-    return flag_buyers(tables.requests("add_review", columns=PAIR).drop("kind"), tables)
+    requests = tables.requests("add_review", columns=reviews.PAIR).drop("kind")
+    return reviews.flag_buyers(requests, reviews.all_purchases(tables))
 
 
 def mean_ratings(spark: SparkSession, source: Source) -> DataFrame:
     """Give the mean of the buyers' ratings of each reviewed product, to four decimals."""
-    tallies = valid_reviews(Tables(spark, source)).groupBy("product_id").agg(*tally_ratings())
+    counted = reviews.valid_reviews(Tables(spark, source))
+    tallies = counted.groupBy("product_id").agg(*tally_ratings())
     return tallies.select("product_id", "rating_count", mean_rating(4).alias("mean_rating"))
 
 

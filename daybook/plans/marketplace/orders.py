@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.operators.joins import flag_known, look_up, reshuffled, update_rows
-from daybook.operators.rows import as_rows_of, decide, if_accepted
+from daybook.operators.rows import as_rows_of, decide, if_accepted, outcomes_of
 from daybook.operators.timeline import Timeline, assign_ids
 from daybook.plans.marketplace.audit import audit_log
 from daybook.plans.marketplace.stock import INSUFFICIENT_STOCK, closing_stock, follow_stock, units
@@ -12,7 +12,7 @@ from daybook.schemas import ORDER_ITEMS, SHOP_ORDERS, TOTAL
 from daybook.session import concurrently
 from daybook.sources.folders import materialize
 from daybook.sources.output import Changes, publish
-from daybook.sources.tables import Source, Tables
+from daybook.sources.tables import Backlog, Source, Tables
 
 
 def _order_timeline(requests: DataFrame, tables: Tables) -> Timeline:
@@ -45,7 +45,7 @@ def _judge(followed: DataFrame) -> DataFrame:
         insufficient_stock=F.col("short"),
         bad_customer=F.col("bad_customer"),
         bad_product=F.col("bad_product"),
-    )
+    ).withColumn("message", F.when(F.col("short"), INSUFFICIENT_STOCK))
 
 
 def decide_orders(requests: DataFrame, tables: Tables, deductions: int = 1) -> DataFrame:
@@ -57,9 +57,8 @@ def decide_orders(requests: DataFrame, tables: Tables, deductions: int = 1) -> D
     if deductions < 1:
         raise ValueError(f"deductions must be at least 1, not {deductions}")
     followed = follow_stock(_order_timeline(requests, tables), units(), _deduction(deductions))
-    message = F.when(F.col("short"), INSUFFICIENT_STOCK).alias("message")
     return _judge(followed).select(
-        *requests.columns, "accepted", "reason", message, if_accepted("item_price"), "stock_after"
+        *requests.columns, "accepted", "reason", "message", if_accepted("item_price"), "stock_after"
     )
 
 
@@ -85,7 +84,7 @@ def new_orders_and_lines(orders: DataFrame) -> dict[str, DataFrame]:
 
 def products_after(orders: DataFrame, tables: Tables) -> DataFrame:
     """All products, with the stock that the decided orders leave."""
-    return update_rows(tables["products"], closing_stock(orders), "product_id")
+    return update_rows(tables.in_full("products"), closing_stock(orders), "product_id")
 
 
 def place_orders(
@@ -100,7 +99,7 @@ def place_orders(
     A refusal uses no stock, so a later, smaller order can still succeed. Writes the products,
     the new orders, lines and audit entries, and each request's decision, which it returns.
     """
-    tables = Tables(spark, source)
+    tables = Backlog(spark, source)
     orders = admit_orders(tables.requests("place_order"), tables, deductions)
     entries = audit_log(
         tables, orders.where("accepted"), deductions=deductions, audit_updates=audit_updates
@@ -117,7 +116,11 @@ def place_orders(
     )
     changes = Changes(
         whole={"decisions": decisions, "products": products_after(orders, tables)},
-        added={**new_orders_and_lines(orders), "audit_log": entries},
+        added={
+            **new_orders_and_lines(orders),
+            "audit_log": entries,
+            "outcomes": outcomes_of(orders, "order_id"),
+        },
     )
     return publish(spark, output, changes)["decisions"]
 
@@ -128,12 +131,11 @@ def orders_with_restocks(
     """Admit orders while deliveries and price changes arrive between them.
 
     An order pays the price in force at its call, and is not tried again after a delivery.
-    Writes the products with their final price and stock, and the decisions, which it returns.
+    Writes the products with their final price and stock, the new orders, lines and audit entries,
+    and the orders' decisions, which it returns.
     """
-    tables = Tables(spark, source)
-    requests = tables.requests(
-        "place_order", "update_product", columns=["customer_id", "product_id", "quantity", "price"]
-    )
+    tables = Backlog(spark, source)
+    requests = tables.requests("place_order", "update_product")
     is_order = F.col("kind") == "place_order"
     timeline = _order_timeline(requests, tables)
     followed = follow_stock(
@@ -145,22 +147,32 @@ def orders_with_restocks(
     in_force = F.when(F.isnull("repriced"), F.col("item_price")).otherwise(F.col("repriced.price"))
     repriced = F.when(reprices, F.struct("seq", "price"))
     priced = timeline.running_maxima(followed, repriced=repriced).withColumn("item_price", in_force)
-    events = materialize(
-        _judge(priced).select(
-            "seq", "kind", "product_id", "accepted", "reason", "item_price", "stock_after"
-        )
+    faults = {
+        "bad_customer": is_order & F.col("bad_customer"),
+        "bad_product": F.when(is_order, F.col("bad_product")).otherwise(~reprices),
+    }
+    judged = _judge(priced.withColumns(faults)).select(
+        *requests.columns, "accepted", "reason", "message", "item_price", "stock_after"
     )
+    last_ids = {table.key: tables.last_id(table.name) for table in (SHOP_ORDERS, ORDER_ITEMS)}
+    events = assign_ids(judged, ["seq"], is_order & F.col("accepted"), **last_ids)
+    orders, accepted = events.where(is_order), events.where("accepted")
     closing = events.groupBy("product_id").agg(
         F.max_by("item_price", "seq").alias("price"),
         F.max_by("stock_after", "seq").alias("stock_qty"),
     )
     written = {
-        "decisions": events.where(is_order).select(
+        "decisions": orders.select(
             "seq", "accepted", "reason", if_accepted("item_price"), "stock_after"
         ),
-        "products": update_rows(tables["products"], closing, "product_id"),
+        "products": update_rows(tables.in_full("products"), closing, "product_id"),
+    }
+    added = {
+        **new_orders_and_lines(orders),
+        "audit_log": audit_log(tables, accepted.where(is_order), accepted.where(~is_order)),
+        "outcomes": outcomes_of(events, "order_id"),
     }
-    return publish(spark, output, Changes(whole=written))["decisions"]
+    return publish(spark, output, Changes(written, added))["decisions"]
 
 
 def double_deduction_impact(spark: SparkSession, source: Source) -> DataFrame:

@@ -5,37 +5,43 @@ from pyspark.sql import functions as F
 
 from daybook.functions.text import is_one_of, is_outside, spelled_as
 from daybook.operators.joins import flag_known
-from daybook.operators.rows import as_rows_of, decide, if_accepted
+from daybook.operators.rows import as_rows_of, decide, if_accepted, outcomes_of
 from daybook.operators.timeline import assign_ids
+from daybook.plans.marketplace.audit import audit_log
 from daybook.plans.marketplace.orders import admit_orders, new_orders_and_lines, products_after
 from daybook.schemas import PAY_METHODS, PAYMENT_STATUSES, PAYMENTS
 from daybook.sources.output import Changes, publish
-from daybook.sources.tables import Source, Tables
+from daybook.sources.tables import Backlog, Source, Tables
 
 
 def completed_payments(tables: Tables) -> DataFrame:
     """``order_id`` and ``amount`` of the payments that went through.
 
-    Until there is a payments table, they are those in the request log that name an order by its
-    id and have no disallowed method.
+    They are those of the payments table, and the undecided ones in the request log that name an
+    order by its id and have no disallowed method.
     """
     completed = is_one_of(F.col("payment_status"), "Completed")
-    if "payments" in tables:
-        return tables["payments"].where(completed).select("order_id", "amount")
-    return (
-        tables.deliveries("add_payment")
+    logged = (
+        tables.logged("add_payment")
         .where(completed & F.isnull("order_seq"))
         .where(~is_outside(F.col("pay_method"), PAY_METHODS))
         .select("seq", "order_id", "amount")
         .distinct()
-        .drop("seq")
     )
+    recorded = tables["payments"].where(completed).select("order_id", "amount")
+    return recorded.union(tables.undecided(logged).drop("seq"))
+
+
+def requested_orders(tables: Tables) -> DataFrame:
+    """``order_seq`` and ``order_id`` of the orders that earlier runs have placed."""
+    placed = tables["outcomes"].where((F.col("kind") == "place_order") & F.col("accepted"))
+    return placed.select(F.col("seq").alias("order_seq"), F.col("new_id").alias("order_id"))
 
 
-def for_stored_orders(tables: Tables) -> DataFrame:
-    """Payments that name their order by its id, with ``bad_order`` if it is not stored."""
+def for_stored_orders(stored: DataFrame, tables: Tables) -> DataFrame:
+    """Payments that name their order by its id, with ``bad_order`` if it is not in ``stored``."""
     direct = tables.requests("add_payment").where(F.isnull("order_seq")).drop("order_seq")
-    payments = flag_known(direct, "order_id", tables["shop_orders"], "known")
+    payments = flag_known(direct, "order_id", stored, "known")
     bad_order = F.col("order_id").isNotNull() & ~F.col("known")
     return payments.withColumn("bad_order", bad_order).drop("known")
 
@@ -43,14 +49,15 @@ def for_stored_orders(tables: Tables) -> DataFrame:
 def for_new_orders(orders: DataFrame, tables: Tables) -> DataFrame:
     """Payments that follow an order request, with the ``order_id`` that this request received.
 
-    ``bad_order`` marks those whose request was refused, came later or does not exist.
+    The request is one of ``orders`` or of an earlier run. ``bad_order`` marks the payments whose
+    request was refused, came later or does not exist.
     """
     placed = orders.where("accepted").select(F.col("seq").alias("order_seq"), "order_id")
     return (
         tables.requests("add_payment")
         .where(F.col("order_seq").isNotNull())
         .drop("order_id")
-        .join(placed, "order_seq", "left")
+        .join(placed.union(requested_orders(tables)), "order_seq", "left")
         .withColumn("bad_order", F.isnull("order_id") | (F.col("order_seq") >= F.col("seq")))
         .drop("order_seq")
     )
@@ -83,11 +90,11 @@ def record_payments(spark: SparkSession, source: Source, output: str | None = No
 
     Writes the new payments and each request's decision, which it returns.
     """
-    tables = Tables(spark, source)
-    payments = decide_payments(for_stored_orders(tables), tables)
+    tables = Backlog(spark, source)
+    payments = decide_payments(for_stored_orders(tables["shop_orders"], tables), tables)
     changes = Changes(
         whole={"decisions": payments.select("seq", "accepted", "reason", *PAYMENTS.columns)},
-        added={"payments": new_payments(payments)},
+        added={"payments": new_payments(payments), "outcomes": outcomes_of(payments, "payment_id")},
     )
     return publish(spark, output, changes)["decisions"]
 
@@ -97,15 +104,20 @@ def place_and_pay_orders(
 ) -> DataFrame:
     """Check out: place orders, and attach each following payment to its new order's id.
 
-    A refused payment never undoes its order. Writes the products, the new orders, lines and
-    payments, and each payment's decision, which it returns.
+    A refused payment never undoes its order. Writes the products, the new orders, lines,
+    payments and audit entries, and each payment's decision, which it returns.
     """
-    tables = Tables(spark, source)
+    tables = Backlog(spark, source)
     orders = admit_orders(tables.requests("place_order"), tables)
     payments = decide_payments(for_new_orders(orders, tables), tables)
     decisions = payments.select("seq", "reason", "payment_id", if_accepted("order_id"), "amount")
     changes = Changes(
         whole={"decisions": decisions, "products": products_after(orders, tables)},
-        added={**new_orders_and_lines(orders), "payments": new_payments(payments)},
+        added={
+            **new_orders_and_lines(orders),
+            "payments": new_payments(payments),
+            "audit_log": audit_log(tables, orders.where("accepted")),
+            "outcomes": outcomes_of(orders, "order_id").union(outcomes_of(payments, "payment_id")),
+        },
     )
     return publish(spark, output, changes)["decisions"]

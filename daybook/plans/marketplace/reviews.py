@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from daybook.functions.ratings import bad_rating, mean_rating, tally_ratings
 from daybook.operators.joins import look_up, stack, update_rows
-from daybook.operators.rows import as_rows_of, decide
+from daybook.operators.rows import as_rows_of, decide, outcomes_of
 from daybook.operators.timeline import Timeline, assign_ids
 from daybook.plans.marketplace.audit import audit_log
 from daybook.schemas import REVIEWS, TIME
+from daybook.session import concurrently
+from daybook.sources.folders import materialize
 from daybook.sources.output import Changes, publish
-from daybook.sources.tables import Source, Tables
+from daybook.sources.tables import Backlog, Source, Tables
 
 # What a customer is told who reviews a product that they never ordered.
 NOT_PURCHASED = "Customer has not purchased this product"
@@ -19,20 +21,26 @@ PAIR = ("customer_id", "product_id")
 RATING_COLUMNS = ("called_at", *PAIR, "rating")
 
 
-def stored_purchases(tables: Tables) -> DataFrame:
-    """Customer and product of every stored order line, whatever the order's status."""
-    return tables["order_items"].join(tables["shop_orders"], "order_id").select(*PAIR).dropna()
+def stored_purchases(tables: Tables, lines: DataFrame | None = None) -> DataFrame:
+    """Customer and product of the given order lines, or else all, whatever the order's status."""
+    lines = tables["order_items"] if lines is None else lines
+    return lines.join(tables["shop_orders"], "order_id").select(*PAIR).dropna()
 
 
-def flag_buyers(reviews: DataFrame, tables: Tables, orders: DataFrame | None = None) -> DataFrame:
-    """Add ``purchased``: whether a stored order, or an earlier one of ``orders``, backs a review.
+def all_purchases(
+    tables: Tables, orders: DataFrame | None = None, lines: DataFrame | None = None
+) -> DataFrame:
+    """Stored purchases and those of accepted ``orders``, with the ``seq`` they count from."""
+    before_any_call = F.lit(-(2**63))
+    stored = stored_purchases(tables, lines).withColumn("seq", before_any_call)
+    return stored if orders is None else stored.union(orders.where("accepted").select(*PAIR, "seq"))
+
+
+def flag_buyers(reviews: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Add ``purchased``: whether an earlier one of the purchases backs a review.
 
     Purchases are first reduced to one row per reviewed pair, so they never multiply a review.
     """
-    before_any_call = F.lit(-(2**63))
-    purchases = stored_purchases(tables).withColumn("seq", before_any_call)
-    if orders is not None:
-        purchases = purchases.union(orders.where("accepted").select(*PAIR, "seq"))
     first_purchases = (
         purchases.groupBy(*PAIR)
         .agg(F.min("seq").alias("bought_at"))
@@ -47,22 +55,25 @@ def flag_buyers(reviews: DataFrame, tables: Tables, orders: DataFrame | None = N
 def valid_reviews(tables: Tables) -> DataFrame:
     """The reviews that count, with their order as ``seq`` and their date as ``called_at``.
 
-    Until there is a reviews table, they are those in the request log that a stored order backs
-    and whose rating is not out of range.
+    They are those of the reviews table, and after them the valid ones that are only in the log.
     """
-    if "reviews" in tables:
-        as_requested = {"review_id": "seq", "review_date": "called_at"}
-        return tables["reviews"].withColumnsRenamed(as_requested).select("seq", *RATING_COLUMNS)
-    requests = tables.requests("add_review", columns=RATING_COLUMNS).drop("kind")
-    return flag_buyers(requests.where(~bad_rating()), tables).where("purchased").drop("purchased")
+    as_requested = {"review_id": "seq", "review_date": "called_at"}
+    stored = tables["reviews"].withColumnsRenamed(as_requested).select("seq", *RATING_COLUMNS)
+    logged = _logged_reviews(tables).withColumn("seq", tables.logged_id("reviews"))
+    return stored.unionByName(logged)
 
 
-def decide_reviews(
-    requests: DataFrame, tables: Tables, orders: DataFrame | None = None
-) -> DataFrame:
+def _logged_reviews(tables: Tables) -> DataFrame:
+    """The undecided reviews that a stored order backs and whose rating is not out of range."""
+    requests = tables.pending("add_review", columns=RATING_COLUMNS).drop("kind")
+    flagged = flag_buyers(requests.where(~bad_rating()), all_purchases(tables))
+    return flagged.where("purchased").drop("purchased")
+
+
+def decide_reviews(requests: DataFrame, purchases: DataFrame) -> DataFrame:
     """Add ``accepted``, ``reason`` and ``message`` to review requests."""
     decided = decide(
-        flag_buyers(requests, tables, orders),
+        flag_buyers(requests, purchases),
         not_purchased=~F.col("purchased"),
         bad_rating=bad_rating(),
     )
@@ -70,12 +81,17 @@ def decide_reviews(
     return decided.withColumn("message", message).drop("purchased")
 
 
-def admit_reviews(tables: Tables, orders: DataFrame | None = None) -> DataFrame:
+def admit_reviews(tables: Tables, purchases: DataFrame) -> DataFrame:
     """Decide all review requests, and give the accepted ones a ``review_id``."""
-    decided = decide_reviews(tables.requests("add_review"), tables, orders)
+    decided = decide_reviews(tables.requests("add_review"), purchases)
     return assign_ids(decided, ["seq"], F.col("accepted"), review_id=tables.last_id("reviews"))
 
 
+def new_reviews(accepted: DataFrame, tables: Tables) -> DataFrame:
+    """The rows that accepted reviews add to the reviews table, comments included."""
+    return as_rows_of(REVIEWS, tables.with_long_text(accepted, "add_review"))
+
+
 def rerate(products: DataFrame, accepted: DataFrame, tables: Tables) -> DataFrame:
     """The products, with each newly reviewed one rated by the mean of all its reviews."""
     new = accepted.select("product_id", "rating", F.lit(True).alias("is_new"))
@@ -98,15 +114,17 @@ def add_reviews(spark: SparkSession, source: Source, output: str | None = None)
 
     Writes the products, the new reviews and audit entries, and the decisions, which it returns.
     """
-    tables = Tables(spark, source)
-    reviews = admit_reviews(tables)
+    tables = Backlog(spark, source)
+    reviews = admit_reviews(tables, all_purchases(tables))
     accepted = reviews.where("accepted")
     decisions = reviews.select("seq", *PAIR, "rating", "accepted", "reason", "message", "review_id")
+    products = rerate(tables.in_full("products"), accepted, tables)
     changes = Changes(
-        whole={"decisions": decisions, "products": rerate(tables["products"], accepted, tables)},
+        whole={"decisions": decisions, "products": products},
         added={
-            "reviews": as_rows_of(REVIEWS, accepted),
+            "reviews": new_reviews(accepted, tables),
             "audit_log": audit_log(tables, updates=accepted),
+            "outcomes": outcomes_of(reviews, "review_id"),
         },
     )
     return publish(spark, output, changes)["decisions"]
@@ -117,14 +135,21 @@ def refresh_product_ratings(
 ) -> DataFrame:
     """Rate each product reviewed from ``since`` on by the mean of all its reviews.
 
-    Writes the products and returns each one's rating and whether it was ``refreshed``.
+    Writes the products, and an audit entry per new review that is only in the log. Returns each
+    product's rating and whether it was ``refreshed``.
     """
     tables = Tables(spark, source)
     is_new = F.col("called_at") >= F.lit(since).cast(TIME)
-    ratings = new_ratings(valid_reviews(tables).withColumn("is_new", is_new))
-    products = update_rows(tables["products"], ratings, "product_id", flag="refreshed")
-    written = publish(spark, output, Changes(whole={"products": products}))
-    return written["products"].select("product_id", "avg_rating", "refreshed")
+    logged = materialize(_logged_reviews(tables))
+    stored = tables["reviews"].withColumnRenamed("review_date", "called_at").select(*RATING_COLUMNS)
+    ratings = new_ratings(stack([stored, logged]).withColumn("is_new", is_new))
+    rerated = update_rows(tables.in_full("products"), ratings, "product_id", flag="refreshed")
+    products, entries = concurrently(
+        spark, lambda: materialize(rerated), lambda: audit_log(tables, updates=logged.where(is_new))
+    )
+    changes = Changes({"products": products.drop("refreshed")}, added={"audit_log": entries})
+    publish(spark, output, changes)
+    return products.select("product_id", "avg_rating", "refreshed")
 
 
 def product_rating_history(spark: SparkSession, source: Source) -> DataFrame:

@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.operators.joins import stack
-from daybook.operators.rows import as_rows_of
+from daybook.operators.rows import as_rows_of, outcomes_of
 from daybook.plans.increments import IncrementalJob
 from daybook.plans.marketplace import commissions, orders, payments, reports, reviews
 from daybook.plans.marketplace.audit import audit_log
-from daybook.schemas import AUDIT_LOG, COMMISSIONS, ID, OUTCOMES, REVIEWS, Field, Table
+from daybook.plans.marketplace.commissions import TRACED_COMMISSIONS
+from daybook.schemas import AUDIT_LOG, DOMAINS, OUTCOMES, PART_MONTH
 from daybook.session import concurrently
 from daybook.sources.folders import materialize
-from daybook.sources.output import PART_MONTH, Changes, publish, split_by_month
+from daybook.sources.output import Changes, publish, split_by_month
 from daybook.sources.tables import Backlog, Source, Tables
 
-# Commissions with the request that made each.
-TRACED_COMMISSIONS = Table(COMMISSIONS.name, *COMMISSIONS.fields, Field("seq", ID))
+KINDS = ("place_order", "add_payment", "add_review", "calculate_commission")
 
 
 def marketplace_run(
@@ -31,40 +31,58 @@ def marketplace_run(
     request's outcome, and under ``reports`` the product, commission, customer and rating reports.
     """
     tables = Backlog(spark, source)
-    placed = orders.admit_orders(tables.requests("place_order"), tables, deductions)
-    due = stack([payments.for_stored_orders(tables), payments.for_new_orders(placed, tables)])
-    paid, reviewed, calculated = concurrently(
+    written_tables = (*DOMAINS["marketplace"], OUTCOMES)
+    changes, before = concurrently(
         spark,
-        lambda: payments.decide_payments(due, tables),
-        lambda: reviews.admit_reviews(tables, placed),
-        lambda: commissions.decide_commissions(tables, placed),
+        lambda: _apply(tables, deductions, audit_updates),
+        lambda: {table.name: tables.in_full(table) for table in written_tables},
     )
-    new_reviews = reviewed.where("accepted")
-    added = {
-        **orders.new_orders_and_lines(placed),
-        "payments": payments.new_payments(paid),
-        "reviews": as_rows_of(REVIEWS, new_reviews),
-        "audit_log": audit_log(
-            tables, placed.where("accepted"), new_reviews, deductions, audit_updates
-        ),
-        "outcomes": stack(
-            as_rows_of(OUTCOMES, decided) for decided in (placed, paid, reviewed, calculated)
-        ),
-    }
-    final_tables = {
-        **{name: stack([tables[name], rows]) for name, rows in added.items()},
-        "shop_users": tables["shop_users"],
-        "sellers": tables["sellers"],
-        "products": reviews.rerate(orders.products_after(placed, tables), new_reviews, tables),
-        "commissions": tables.read(TRACED_COMMISSIONS).union(
-            as_rows_of(TRACED_COMMISSIONS, calculated.where("accepted"))
-        ),
-    }
+    grown = {name: stack([before[name], rows]) for name, rows in changes.added.items()}
+    final_tables = before | changes.whole | grown
     folder = publish(spark, output, Changes(whole=final_tables)).folder
     written = publish(spark, f"{folder}/reports", Changes(whole=_reports(spark, folder)))
     return written["vendor_monthly_commissions"]
 
 
+def _apply(tables: Backlog, deductions: int = 1, audit_updates: bool = True) -> Changes:
+    """What the backlog's orders, payments, reviews and commission requests change."""
+    placed = orders.admit_orders(tables.requests("place_order"), tables, deductions)
+    # An order that a request placed is paid under that request's seq and not under its id, so
+    # that no decision depends on where one run ended and the next began.
+    stored = tables["shop_orders"].join(payments.requested_orders(tables), "order_id", "left_anti")
+    due = [payments.for_stored_orders(stored, tables), payments.for_new_orders(placed, tables)]
+
+    def reviews_and_log() -> tuple[DataFrame, DataFrame]:
+        decided = reviews.admit_reviews(tables, reviews.all_purchases(tables, placed))
+        events = placed.where("accepted"), decided.where("accepted")
+        return decided, audit_log(tables, *events, deductions, audit_updates)
+
+    paid, (reviewed, entries), calculated, products = concurrently(
+        tables.spark,
+        lambda: payments.decide_payments(stack(due), tables),
+        reviews_and_log,
+        lambda: commissions.decide_commissions(tables, placed),
+        lambda: orders.products_after(placed, tables),
+    )
+    by_new_id = {
+        "order_id": placed,
+        "payment_id": paid,
+        "review_id": reviewed,
+        "commission_id": calculated,
+    }
+    return Changes(
+        whole={"products": reviews.rerate(products, reviewed.where("accepted"), tables)},
+        added={
+            **orders.new_orders_and_lines(placed),
+            "payments": payments.new_payments(paid),
+            "reviews": reviews.new_reviews(reviewed.where("accepted"), tables),
+            "commissions": as_rows_of(TRACED_COMMISSIONS, calculated.where("accepted")),
+            "audit_log": entries,
+            "outcomes": stack(outcomes_of(rows, new_id) for new_id, rows in by_new_id.items()),
+        },
+    )
+
+
 def _reports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     final = Tables(spark, folder)
     return {
@@ -82,44 +100,60 @@ def audit_trail(spark: SparkSession, source: Source, output: str | None = None)
 
     It includes the product updates that they cause: stock deductions and new ratings.
     """
-    tables = Tables(spark, source)
+    tables = Backlog(spark, source)
     placed = materialize(
         orders.decide_orders(tables.requests("place_order").drop("kind"), tables)
         .where("accepted")
         .select("seq", "called_at", *reviews.PAIR, "accepted")
     )
     requests = tables.requests("add_review", columns=reviews.RATING_COLUMNS)
-    reviewed = reviews.decide_reviews(requests, tables, placed).where("accepted")
-    entries = audit_log(tables, placed, reviewed)
-    log = split_by_month(stack([entries, tables["audit_log"]]), AUDIT_LOG)
+    reviewed = reviews.decide_reviews(requests, reviews.all_purchases(tables, placed))
+    entries = audit_log(tables, placed, reviewed.where("accepted"))
+    log = split_by_month(stack([entries, tables.in_full(AUDIT_LOG)]), AUDIT_LOG)
     return publish(spark, output, Changes(whole={"audit_log": log}))["audit_log"].drop(PART_MONTH)
 
 
-def _apply_orders(requests: DataFrame, tables: Tables) -> Changes:
-    placed = orders.admit_orders(requests, tables)
+def _apply_orders(tables: Backlog) -> Changes:
+    placed = orders.admit_orders(tables.requests("place_order"), tables)
     return Changes(
         whole={"products": orders.products_after(placed, tables)},
         added={
             **orders.new_orders_and_lines(placed),
             "audit_log": audit_log(tables, placed.where("accepted")),
-            "outcomes": placed.select(OUTCOMES.columns),
+            "outcomes": outcomes_of(placed, "order_id"),
         },
     )
 
 
 def order_increments(spark: SparkSession, source: Source, output: str | None) -> IncrementalJob:
     """The job that works through order requests in increments, keeping its state in output."""
-    changed = ("products", "shop_orders", "order_items")
-    return IncrementalJob(spark, source, output, ["place_order"], changed, _apply_orders)
+    return IncrementalJob(spark, source, output, ["place_order"], _apply_orders)
+
+
+def marketplace_increments(
+    spark: SparkSession, source: Source, output: str | None
+) -> IncrementalJob:
+    """The job that works through orders, payments, reviews and commissions in increments."""
+    return IncrementalJob(spark, source, output, KINDS, _apply)
 
 
 def marketplace_catch_up(
-    spark: SparkSession, source: Source, output: str | None = None, increments: int = 1
+    spark: SparkSession, source: Source, output: str | None = None, increments: int = 3
 ) -> DataFrame:
-    """Apply the order requests that ``output`` has not seen yet; return stock and new orders."""
-    job = order_increments(spark, source, output)
+    """Apply the orders, payments, reviews and commissions that ``output`` has not seen yet.
+
+    The tables end as after one whole run. Returns every request's outcome with the id of the row
+    that it added, and a commission's sales.
+    """
+    job = marketplace_increments(spark, source, output)
     job.run(increments)
-    return _trade_per_product(Tables(spark, source), job.tables())
+    written = job.tables()
+    return (
+        written["outcomes"]
+        .where(F.col("kind").isin(*KINDS))
+        .join(written.read(TRACED_COMMISSIONS), "seq", "left")
+        .select("seq", "kind", "accepted", "new_id", "total_sales")
+    )
 
 
 def marketplace_resume(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

@@ -452,7 +452,7 @@ GROUP BY product_id, vendor_id, products.stock_qty
 HAVING units_to_order > 0
 """
 
-DELIVERED_ORDERS = "FROM shop_orders WHERE order_status = 'Delivered'"
+DELIVERED_ORDERS = "FROM shop_orders WHERE lower(order_status) = 'delivered'"
 
 ORDERS_IN_MONTH = "FROM shop_orders WHERE strftime(order_date, '%Y-%m') = '2025-06'"
 
@@ -488,7 +488,7 @@ FROM order_items
 ORDER_COMMISSIONS = """
 SELECT order_id, coalesce(sum(quantity::BIGINT * item_price), 0) AS order_total,
     round(order_total * 0.1, 2) AS commission_amount
-FROM order_items
+FROM shop_orders LEFT JOIN order_items USING (order_id)
 GROUP BY order_id
 """
 
@@ -520,3 +520,124 @@ SELECT product_id, stock_qty::BIGINT AS stock_qty,
     (SELECT max(called_at) FROM requests) AS counted_at
 FROM products
 """
+
+OUTCOMES_OF_ALL_REQUESTS = f"""
+WITH {_orders()}, {_PURCHASES}, {_SALES},
+asked AS (SELECT DISTINCT * EXCLUDE (notes, comment_text, payload) FROM requests),
+judged AS (
+    SELECT seq, kind, {_BAD_PAYMENT_ENUM} IS NOT TRUE AND if(
+        order_seq IS NULL,
+        order_id IS NULL OR order_id IN (SELECT order_id FROM shop_orders),
+        order_seq < seq AND order_seq IN (SELECT seq FROM placed WHERE accepted)
+    ) AS accepted, NULL::DECIMAL(38, 2) AS turnover
+    FROM asked
+    WHERE kind = 'add_payment'
+    UNION ALL
+    SELECT seq, kind, coalesce(rating, 1) BETWEEN 1 AND 5 AND (
+        purchases.product_id IS NOT NULL OR EXISTS (
+            FROM placed p
+            WHERE p.accepted AND p.seq < asked.seq
+                AND p.customer_id = asked.customer_id AND p.product_id = asked.product_id
+        )
+    ), NULL
+    FROM asked LEFT JOIN purchases USING (customer_id, product_id)
+    WHERE kind = 'add_review'
+    UNION ALL
+    SELECT seq, kind,
+        abs(turnover) <= 9999999999.99
+            AND (vendor_id IS NULL OR vendor_id IN (SELECT vendor_id FROM sellers)),
+        turnover
+    FROM (
+        SELECT seq, kind, vendor_id, coalesce(sold, 0) + (
+            SELECT coalesce(sum(p.quantity::BIGINT * item_price), 0)
+            FROM placed p JOIN products USING (product_id)
+            WHERE p.accepted AND p.seq < asked.seq AND products.vendor_id = asked.vendor_id
+                AND strftime(p.called_at, '%Y-%m') = asked.sales_month
+        ) AS turnover
+        FROM asked LEFT JOIN sales USING (vendor_id, sales_month)
+        WHERE kind = 'calculate_commission'
+    )
+)
+SELECT seq, kind, accepted,
+    if(accepted, row_number() OVER (PARTITION BY kind, accepted ORDER BY seq), NULL) AS new_id,
+    if(accepted, turnover, NULL)::DECIMAL(12, 2) AS total_sales
+FROM judged
+UNION ALL
+SELECT seq, 'place_order', accepted, order_id, NULL FROM placed
+"""
+
+PRODUCT_VERSIONS = f"""
+WITH lines AS (
+    SELECT order_items.* FROM order_items JOIN ({LINE_DECISIONS}) d USING (order_item_id)
+    WHERE accepted AND d.product_id IN (SELECT product_id FROM products)
+),
+bought AS (SELECT customer_id, product_id FROM lines JOIN shop_orders USING (order_id)),
+events AS (
+    SELECT product_id, 'line' AS cause, order_item_id AS source_id, -quantity::BIGINT AS units,
+        NULL AS new_price, NULL AS rating
+    FROM lines
+    UNION
+    SELECT product_id, 'update', seq, quantity, price, NULL FROM requests
+    WHERE kind = 'update_product'
+    UNION
+    SELECT product_id, 'review', seq, 0, NULL, rating
+    FROM requests SEMI JOIN bought USING (customer_id, product_id)
+    WHERE kind = 'add_review' AND coalesce(rating, 1) BETWEEN 1 AND 5
+)
+SELECT product_id, row_number() OVER so_far AS version, cause, source_id,
+    if(
+        bool_or(cause = 'update') OVER so_far,
+        arg_max_null(new_price, source_id) FILTER (cause = 'update') OVER so_far,
+        products.price
+    ) AS price,
+    if(bool_or(units IS NULL) OVER so_far, NULL, products.stock_qty + sum(units) OVER so_far)
+        ::BIGINT AS stock_qty,
+    if(bool_or(cause = 'review') OVER so_far, {_mean(1, "OVER so_far")}, products.avg_rating)
+        AS avg_rating,
+    user_id,
+    if(user_id IS NULL, NULL, count(user_id) OVER (ORDER BY cause <> 'line', source_id)) AS log_id
+FROM events JOIN products USING (product_id) LEFT JOIN sellers USING (vendor_id)
+WINDOW so_far AS (PARTITION BY product_id ORDER BY cause <> 'line', source_id)
+"""
+
+COMMISSION_RECONCILIATION = f"""
+WITH {_SALES},
+lines AS (
+    SELECT vendor_id, strftime(order_date, '%Y-%m') AS sales_month, order_date,
+        quantity::BIGINT * item_price AS value
+    FROM order_items JOIN products USING (product_id) JOIN shop_orders USING (order_id)
+),
+charges AS (
+    SELECT seq, vendor_id, sales_month,
+        coalesce(sum(value) FILTER (order_date <= called_at), 0) AS so_far,
+        round(so_far * 0.1, 2) AS charge
+    FROM (
+        SELECT DISTINCT seq, vendor_id, sales_month, called_at FROM requests
+        WHERE kind = 'calculate_commission'
+    ) JOIN lines USING (vendor_id, sales_month)
+    GROUP BY seq, vendor_id, sales_month
+    HAVING abs(so_far) <= 9999999999.99
+)
+SELECT vendor_id, sales_month, round(sold * 0.1, 2) AS commission_due, count(seq) AS calculations,
+    coalesce(sum(charge), 0) AS commission_charged,
+    arg_max(charge, seq)::DECIMAL(12, 2) AS latest_charge,
+    commission_charged - commission_due AS overcharged
+FROM sales SEMI JOIN sellers USING (vendor_id) LEFT JOIN charges USING (vendor_id, sales_month)
+GROUP BY vendor_id, sales_month, sold
+"""
+
+PRODUCT_PAIRS = """
+WITH items AS (
+    SELECT *, count(*) OVER (PARTITION BY product_id) AS orders
+    FROM (
+        SELECT DISTINCT order_id, product_id FROM order_items
+        SEMI JOIN products USING (product_id) SEMI JOIN shop_orders USING (order_id)
+    )
+)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS shared_orders,
+    a.orders AS orders_a, b.orders AS orders_b,
+    count(*)::DOUBLE * (SELECT count(DISTINCT order_id) FROM items) / (a.orders * b.orders) AS lift
+FROM items a JOIN items b ON a.order_id = b.order_id AND a.product_id < b.product_id
+GROUP BY a.product_id, b.product_id, a.orders, b.orders
+HAVING count(*) >= 2
+"""

@@ -4,12 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.operators.balance import guarded_balance
-from daybook.operators.joins import update_rows
+from daybook.operators.joins import flag_known, update_rows
+from daybook.operators.rows import decide, outcomes_of
 from daybook.operators.timeline import Timeline
+from daybook.plans.marketplace.audit import audit_log, deduction_log
 from daybook.schemas import ORDER_ITEMS, PRODUCTS
 from daybook.sources.folders import materialize
 from daybook.sources.output import Changes, publish
-from daybook.sources.tables import Source, Tables
+from daybook.sources.tables import Backlog, Source, Tables
 
 # What the caller is told when stock runs short.
 INSUFFICIENT_STOCK = "Insufficient stock"
@@ -46,20 +48,29 @@ def closing_stock(events: DataFrame, order: str = "seq") -> DataFrame:
 def deduct_stock(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Admit all order lines against stock one by one, refusing those that exceed what is left.
 
-    Writes the accepted lines, the products with their closing stock and each line's decision,
-    which it returns.
+    Writes the accepted lines, their audit entries, the products with their closing stock and each
+    line's decision, which it returns.
     """
     tables = Tables(spark, source)
-    lines = admit_lines(tables["order_items"], tables["products"])
+    lines = admit_lines(tables.in_full(ORDER_ITEMS), tables["products"])
+    accepted = lines.where("accepted").drop("accepted", "stock_after")
     message = F.when(~F.col("accepted"), INSUFFICIENT_STOCK).alias("message")
     closing = closing_stock(lines, "order_item_id")
     decisions = lines.select("order_item_id", "product_id", "accepted", message, "stock_after")
     written = {
         "decisions": decisions,
-        "order_items": lines.where("accepted").select(ORDER_ITEMS.columns),
-        "products": update_rows(tables["products"], closing, "product_id"),
+        "order_items": accepted,
+        "products": update_rows(tables.in_full(PRODUCTS), closing, "product_id"),
     }
-    return publish(spark, output, Changes(whole=written))["decisions"]
+    changes = Changes(written, added={"audit_log": deduction_log(accepted, tables)})
+    return publish(spark, output, changes)["decisions"]
+
+
+def decide_updates(tables: Tables) -> DataFrame:
+    """Product update requests with ``accepted`` and ``reason``; the product must be stored."""
+    requests = tables.requests("update_product")
+    updates = flag_known(requests, "product_id", tables["products"], "known")
+    return decide(updates, bad_product=~F.col("known")).drop("known")
 
 
 def apply_product_updates(
@@ -68,25 +79,24 @@ def apply_product_updates(
     """Merge vendors' price changes and stock deliveries into the products.
 
     The last price counts, even a null one, and quantities add up; a null quantity makes the
-    stock unknown. Writes and returns the products, each with its ``update_count``.
+    stock unknown. Writes the products and audit entries, and returns the products, each with
+    its ``update_count``.
     """
-    tables = Tables(spark, source)
-    updates = (
-        tables.requests("update_product")
-        .groupBy("product_id")
-        .agg(
-            F.count("*").alias("updates"),
-            F.max_by("price", "seq").alias("last_price"),
-            F.when(F.count("quantity") == F.count("*"), F.sum("quantity")).alias("delivered"),
-        )
+    tables = Backlog(spark, source)
+    requests, before = materialize(decide_updates(tables)), tables.in_full(PRODUCTS)
+    updates = requests.groupBy("product_id").agg(
+        F.count("*").alias("updates"),
+        F.max_by("price", "seq").alias("last_price"),
+        F.when(F.count("quantity") == F.count("*"), F.sum("quantity")).alias("delivered"),
     )
     updated = F.col("updates").isNotNull()
     delivered = F.when(updated, F.col("delivered")).otherwise(0)
-    products = (
-        tables["products"]
-        .join(updates, "product_id", "left")
+    products = materialize(
+        before.join(updates, "product_id", "left")
         .withColumn("price", F.when(updated, F.col("last_price")).otherwise(F.col("price")))
         .withColumn("stock_qty", F.col("stock_qty") + delivered)
-        .select(*PRODUCTS.columns, F.zeroifnull("updates").alias("update_count"))
+        .select(*before.columns, F.zeroifnull("updates").alias("update_count"))
     )
-    return publish(spark, output, Changes(whole={"products": products}))["products"]
+    added = {"audit_log": audit_log(tables, updates=requests), "outcomes": outcomes_of(requests)}
+    publish(spark, output, Changes({"products": products.drop("update_count")}, added))
+    return products.select(*PRODUCTS.columns, "update_count")

@@ -1,6 +1,7 @@
 """One check per kind of constraint. Each returns a row per violation and changes nothing."""
 
 from collections import defaultdict
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from daybook.operators.joins import flag_known, stack
 from daybook.operators.rows import first_failure
 from daybook.plans.loading.raw_rows import entered_fields, raw_rows, text_of
 from daybook.schemas import REQUESTS, STORED_TABLES
+from daybook.session import concurrently
 from daybook.sources.folders import materialize
 from daybook.sources.tables import Source, Tables
 
@@ -33,6 +35,11 @@ RECORDED_IN = {
 }
 
 
+def _present(tables: Tables) -> list[schemas.Table]:
+    """The stored tables, and those made by jobs that the source has."""
+    return [table for table in schemas.DOMAIN_TABLES if table.stored or table.name in tables]
+
+
 def check_required_values(spark: SparkSession, source: Source) -> DataFrame:
     """Find the required values that raw rows omit or give as null, and unreadable payloads."""
     demanding = [t for t in schemas.LOADED_TABLES if any(field.required for field in t.fields)]
@@ -113,12 +120,17 @@ def check_unique_values(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
-    """Find ids that point to no row, in stored tables and in requests that would be stored."""
+    """Find ids that point to no row, in tables and in requests that would be stored.
+
+    Tables that jobs make are checked once they exist, and so are columns that were added later.
+    """
     tables = Tables(spark, source)
+    present = _present(tables)
+    added = concurrently(spark, *[partial(tables.added_fields, table) for table in present])
     foreign_keys = [
-        ForeignKey(table, tables[table.name], field.name)
-        for table in STORED_TABLES
-        for field in table.fields
+        ForeignKey(table.extended(*more), tables.read(table, *more), field.name)
+        for table, more in zip(present, added)
+        for field in (*table.fields, *more)
         if field.parent
     ] + [
         ForeignKey(REQUESTS, tables.deliveries(kind), field.name)
@@ -150,7 +162,7 @@ def check_enum_values(spark: SparkSession, source: Source) -> DataFrame:
 
     in_tables = [
         found(tables[table.name], table, {field.name: is_outside(F.col(field.name), field.values)})
-        for table in STORED_TABLES
+        for table in _present(tables)
         for field in table.fields
         if field.values
     ]
@@ -159,7 +171,11 @@ def check_enum_values(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def check_rating_range(spark: SparkSession, source: Source) -> DataFrame:
-    """Find submitted reviews whose rating is out of range, whether by buyers or not."""
-    out_of_range = Tables(spark, source).deliveries("add_review").where(bad_rating())
-    once = out_of_range.select("seq").distinct()
-    return violations(once, F.lit(REQUESTS.name), "seq", {"rating": F.lit("range")})
+    """Find submitted or stored reviews whose rating is out of range, whether by buyers or not."""
+    tables, rules = Tables(spark, source), {"rating": F.lit("range")}
+    submitted = tables.deliveries("add_review").where(bad_rating()).select("seq").distinct()
+    stored = tables["reviews"].where(bad_rating())
+    return stack(
+        violations(rows, F.lit(table.name), table.key, rules)
+        for table, rows in [(REQUESTS, submitted), (schemas.REVIEWS, stored)]
+    )

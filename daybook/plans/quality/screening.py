@@ -12,9 +12,9 @@ from daybook.operators.constraints import ForeignKey, orphans
 from daybook.operators.joins import flag_known, reshuffled, stack
 from daybook.operators.rows import decide
 from daybook.plans.quality.checks import bad_request_enums
-from daybook.schemas import ARGUMENTS, REQUESTS
+from daybook.schemas import ARGUMENTS, PART_KIND, REQUESTS
 from daybook.sources.folders import stage
-from daybook.sources.output import PART_KIND, Changes, publish
+from daybook.sources.output import Changes, publish
 from daybook.sources.tables import Source, Tables
 
 # The kinds of request that cannot do without an argument.

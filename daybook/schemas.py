@@ -22,6 +22,10 @@ PAY_METHODS = ("Card", "UPI", "COD", "Wallet")
 PAYMENT_STATUSES = ("Pending", "Completed", "Failed")
 RATING_RANGE = (1, 5)
 
+# A table that has one of these columns is written with a subfolder per value.
+PART_MONTH = "part_month"
+PART_KIND = "part_kind"
+
 # As a default: the clock of the request that inserts the row.
 CALL_TIME = object()
 
@@ -79,10 +83,15 @@ class Table:
         """The named fields, for declaring a table that shares them."""
         return [self[column] for column in columns]
 
+    def extended(self, *fields: Field) -> "Table":
+        """The same table with more fields."""
+        options = {"stored": self.stored, "dated_by": self.dated_by, "identity": self.identity}
+        return Table(self.name, *self.fields, *fields, **options)
+
     @property
     def schema(self) -> str:
         """The columns with the types that they are read as, for Spark's readers."""
-        return ", ".join(f"{field.name} {field.widens_to or field.type}" for field in self.fields)
+        return ", ".join(f"`{field.name}` {field.widens_to or field.type}" for field in self.fields)
 
 
 PATIENTS = Table(
@@ -256,7 +265,7 @@ REQUESTS = Table(
     stored=True,
 )
 
-# What became of each request that a run has decided.
+# What became of each request that a job has decided, with the key of the row that it added.
 OUTCOMES = Table(
     "outcomes",
     Field("seq", ID),
@@ -264,6 +273,7 @@ OUTCOMES = Table(
     Field("accepted", "boolean"),
     Field("reason"),
     Field("message"),
+    Field("new_id", ID),
 )
 
 # The columns of the request log that each kind of request uses, besides seq and kind.
@@ -287,6 +297,9 @@ ARGUMENTS = {
     "load_row": ("called_at", "target_table", "payload"),
 }
 
+# Arguments of any length that no decision depends on. They are fetched last, for accepted rows.
+LONG_TEXTS = {"book_treat": "notes", "add_review": "comment_text"}
+
 DOMAINS = {
     "clinic": (PATIENTS, DOCTORS, TREATMENT_TYPES, SLOTS, APPOINTMENTS, TREATMENTS, BILLING),
     "marketplace": (

@@ -1,6 +1,8 @@
 """The shared working folder, and the few file operations that Spark's readers do not offer."""
 
 import atexit
+import math
+import re
 import shutil
 import tempfile
 import uuid
@@ -13,6 +15,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Empty files that a job puts in its output before the first table and after the last.
 STARTED, FINISHED = "_STARTED", "_FINISHED"
 
+_STEP_NAME = re.compile(r"(?P<number>\d+)-[0-9a-f]+(-from-(?P<first>\d+))?")
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -106,17 +109,33 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, path = _locate(spark, folder)
     if not system.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(path))
+    # Fetched as one string, as each call into the JVM takes a round trip.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
+    listed = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(entry.rpartition("/")[2] for entry in listed.split("\0") if entry)
+
+
+def step_name(number: int, first: int) -> str:
+    """A new name for the folder of a step, which holds the changes of all from ``first`` on."""
+    return f"{number:010d}-{uuid.uuid4().hex[:12]}" + (f"-from-{first}" if first < number else "")
+
+
+def step_span(folder: str) -> range:
+    """The numbers of the steps whose changes a folder holds; none if it is no step's."""
+    named = _STEP_NAME.fullmatch(folder.rpartition("/")[2])
+    if not named:
+        return range(0)
+    return range(int(named["first"] or named["number"]), int(named["number"]) + 1)
 
 
 def finished_steps(spark: SparkSession, folder: str) -> dict[int, str]:
-    """Of the subfolders named ``<number>-<attempt>``, one finished per number, in their order."""
-    steps = {}
-    for name in list_names(spark, folder):
-        number = name.partition("-")[0]
-        if number.isdigit() and exists(spark, f"{folder}/{name}/{FINISHED}"):
-            steps.setdefault(int(number), f"{folder}/{name}")
-    return steps
+    """The fewest finished subfolders that together hold every step once, by ascending number."""
+    steps, covered_from = {}, math.inf
+    for name in reversed(list_names(spark, folder)):
+        span = step_span(name)
+        if span and span[-1] < covered_from and exists(spark, f"{folder}/{name}/{FINISHED}"):
+            steps[span[-1]], covered_from = f"{folder}/{name}", span[0]
+    return dict(reversed(steps.items()))
 
 
 def exists(spark: SparkSession, name: str) -> bool:
@@ -151,5 +170,5 @@ def rename(spark: SparkSession, name: str, new_name: str) -> None:
 
 
 def _locate(spark: SparkSession, name: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(name)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(name)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -1,14 +1,13 @@
 """Numbered output folders that count only once they are finished."""
 
-import uuid
-
 from pyspark.sql import SparkSession
 
-from daybook.sources.folders import finished_steps
+from daybook.operators.joins import stack
+from daybook.sources.folders import finished_steps, step_name, step_span
 from daybook.sources.output import Changes
-from daybook.sources.tables import Tables, upsert
+from daybook.sources.tables import ADDED, Part, Tables, upsert
 
-# Every so many steps, upserted tables are written whole, so a reader never merges more versions.
+# Every so many steps, one also takes in those before it, so that readers need not open them.
 REWRITE_EVERY = 10
 
 
@@ -18,6 +17,9 @@ class Ledger:
     Each attempt at a step writes a folder of its own, ``<number>-<attempt>``. Readers see only
     folders that are marked finished, so all tables of a step appear together, and a stopped
     attempt needs no cleaning up before the next. One process at a time may add steps.
+
+    Every tenth step stands for the last ten, every hundredth for the last hundred, and so on.
+    A reader thus opens at most nine folders per digit of the last step's number.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -25,11 +27,11 @@ class Ledger:
         self.folder = folder
 
     def finished(self) -> dict[int, str]:
-        """The folder of each finished step, in ascending order of steps."""
+        """The folder of each finished step that no later one stands for, in ascending order."""
         return finished_steps(self.spark, self.folder)
 
     def folders(self) -> list[str]:
-        """The folders of the finished steps, oldest first."""
+        """The same folders as a list."""
         return list(self.finished().values())
 
     def next_step(self) -> int:
@@ -39,16 +41,42 @@ class Ledger:
     def attempt(self, number: int | None = None) -> str:
         """A new folder for the given step, or else for the next."""
         number = self.next_step() if number is None else number
-        return f"{self.folder}/{number:010d}-{uuid.uuid4().hex[:12]}"
+        return f"{self.folder}/{step_name(number, number)}"
 
     def write_step(self, number: int, before: Tables, changes: Changes) -> str:
         """Write changes to the tables ``before``. The step counts once its folder is finished."""
-        if number % REWRITE_EVERY == 0:
-            merged = {
-                table.name: upsert(table, before.read(table), rows)
-                for table, rows in changes.updated.items()
-            }
-            changes = Changes(changes.whole | merged, changes.added)
-        folder = self.attempt(number)
+        first = number + 1 - _steps_taken_in(number)
+        earlier = [
+            part
+            for part in before.parts()
+            if part.folder.startswith(f"{self.folder}/") and step_span(part.folder).stop > first
+        ]
+        rewritten = {*changes.whole, *(table.name for table in changes.updated)}
+        appended = [part for part in earlier if part.table not in rewritten]
+        # A table that other steps replaced, and this one leaves alone, must stay where it is.
+        if any(part.ending != ADDED for part in appended):
+            first = number
+        if first < number:
+            changes = self._merged(changes, before, appended)
+        folder = f"{self.folder}/{step_name(number, first)}"
         changes.write(self.spark, folder)
         return folder
+
+    def _merged(self, changes: Changes, before: Tables, appended: list[Part]) -> Changes:
+        """The changes with their upserted tables made whole, and the appended parts put first."""
+        whole, added = dict(changes.whole), dict(changes.added)
+        for table, rows in changes.updated.items():
+            whole[table.name] = upsert(table, before.in_full(table), rows)
+        for name in {part.table for part in appended}:
+            paths = [part.path for part in appended if part.table == name]
+            rows = self.spark.read.parquet(*paths, mergeSchema=True)
+            added[name] = stack([rows, added[name]]) if name in added else rows
+        return Changes(whole, added)
+
+
+def _steps_taken_in(number: int) -> int:
+    """The highest power of ``REWRITE_EVERY`` that divides the number; 1 for step 0."""
+    steps = 1
+    while number and number % (steps * REWRITE_EVERY) == 0:
+        steps *= REWRITE_EVERY
+    return steps

@@ -8,16 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.times import month_of
-from daybook.schemas import Table
+from daybook.schemas import PART_KIND, PART_MONTH, Table
 from daybook.session import concurrently
 from daybook.sources.folders import FINISHED, STARTED, list_names, output_folder, touch
 from daybook.sources.tables import ADDED, UPDATED, WHOLE
 
 log = logging.getLogger(__name__)
 
-# A table that has one of these columns is written with a subfolder per value.
-PART_MONTH = "part_month"
-PART_KIND = "part_kind"
 NO_MONTH = "none"
 
 

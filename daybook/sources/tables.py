@@ -3,11 +3,12 @@
 import os
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.schemas import ARGUMENTS, TABLES, Table
+from daybook.schemas import ARGUMENTS, LONG_TEXTS, PART_KIND, PART_MONTH, TABLES, Field, Table
 from daybook.sources.folders import FINISHED, STARTED, finished_steps, list_names
 
 # One folder of tables, or several of which each later one is laid over those before.
@@ -16,6 +17,22 @@ Source = str | os.PathLike | Sequence[str]
 # After a table's name in a folder: all its rows, rows to append, or rows to upsert by key.
 WHOLE, ADDED, UPDATED = ".parquet", ".added.parquet", ".updated.parquet"
 
+# The key of an added column's metadata under which it names the table that it refers to.
+PARENT = "parent"
+
+
+class Part(NamedTuple):
+    """What one folder holds of one table."""
+
+    folder: str
+    table: str
+    ending: str
+
+    @property
+    def path(self) -> str:
+        """Where the rows are."""
+        return f"{self.folder}/{self.table}{self.ending}"
+
 
 class Tables:
     """The current tables: a folder of stored ones, with any job outputs laid over it in order.
@@ -38,31 +55,53 @@ class Tables:
     def __contains__(self, name: str) -> bool:
         return any(self._paths(TABLES[name]).values())
 
-    def read(self, table: Table) -> DataFrame:
-        """The last whole version of a table, with the rows added and updated since."""
-        paths = self._paths(table)
+    def read(self, table: Table, *added: Field) -> DataFrame:
+        """The last whole version of a table, with the rows added and updated since.
+
+        It has the declared columns, and those of the ``added`` ones that are asked for.
+        """
+        paths, layout = self._paths(table), table.extended(*added)
         if table.stored and not paths[WHOLE]:
             raise FileNotFoundError(f"no {table.name}{WHOLE} in {', '.join(self.folders)}")
-        rows = self._scan(table, *paths[WHOLE])
+        rows = self._scan(layout, *paths[WHOLE])
         if paths[ADDED]:
-            rows = rows.union(self._scan(table, *paths[ADDED]))
+            rows = rows.union(self._scan(layout, *paths[ADDED]))
         if paths[UPDATED]:
             rows = upsert(table, rows, self._latest_versions(table, paths[UPDATED]))
+        for field in added:
+            if field.parent:
+                rows = rows.withMetadata(field.name, {PARENT: field.parent})
         return rows
 
+    def in_full(self, table: Table | str) -> DataFrame:
+        """A table with every column that was added to it, null in older rows; for rewriting it."""
+        table = TABLES[table] if isinstance(table, str) else table
+        return self.read(table, *self.added_fields(table))
+
+    def added_fields(self, table: Table) -> list[Field]:
+        """The columns that a table's files have beyond the declared ones."""
+        known, added = {name.lower() for name in (*table.columns, PART_KIND, PART_MONTH)}, []
+        for column in self._stored_columns(table, WHOLE, ADDED):
+            if column.name.lower() not in known:
+                known.add(column.name.lower())
+                kind, parent = column.dataType.simpleString(), column.metadata.get(PARENT)
+                added.append(Field(column.name, kind, parent=parent))
+        return added
+
     def create_views(self) -> None:
         """Register the declared tables under their names, for queries in Spark SQL."""
         for table in TABLES.values():
             if table.name in self or not table.stored:
-                self.read(table).createOrReplaceTempView(table.name)
+                self.in_full(table).createOrReplaceTempView(table.name)
 
     def as_stored(self, table: Table) -> DataFrame:
-        """Like ``read``, but a column stays in its entered type unless some file has it wider."""
-        rows = self.read(table)
-        paths = [path for paths in self._paths(table).values() for path in paths]
+        """Like ``in_full``, but a column keeps its entered type unless some file has it wider."""
+        rows = self.in_full(table)
         for field in table.fields:
             if field.widens_to and all(
-                (field.name, field.type) in self.spark.read.parquet(path).dtypes for path in paths
+                column.dataType.simpleString() == field.type
+                for column in self._stored_columns(table, WHOLE, ADDED, UPDATED)
+                if column.name == field.name
             ):
                 rows = rows.withColumn(field.name, F.col(field.name).cast(field.type))
         return rows
@@ -72,12 +111,27 @@ class Tables:
         return self["requests"].where(F.col("kind").isin(*kinds))
 
     def requests(self, *kinds: str, columns: Sequence[str] | None = None) -> DataFrame:
-        """Each request of the kinds once, with ``columns`` or else all its arguments."""
-        if columns is None:
-            columns = dict.fromkeys(name for kind in kinds for name in ARGUMENTS[kind])
-        # As a constant, a single kind is left out of the shuffle.
-        kind = F.lit(kinds[0]).alias("kind") if len(kinds) == 1 else "kind"
-        return self.deliveries(*kinds).select("seq", kind, *columns).distinct()
+        """Each request of the kinds once, with ``columns`` or else all but its long texts."""
+        return _once_each(self.deliveries(*kinds), kinds, columns)
+
+    def logged(self, *kinds: str) -> DataFrame:
+        """Like ``deliveries``, but none if there is no log, as in a run's output by itself."""
+        return self.deliveries(*kinds) if "requests" in self else self._scan(TABLES["requests"])
+
+    def pending(self, *kinds: str, columns: Sequence[str] | None = None) -> DataFrame:
+        """Each ``logged`` request once, unless a job has decided it."""
+        return self.undecided(_once_each(self.logged(*kinds), kinds, columns))
+
+    def with_long_text(self, requests: DataFrame, kind: str) -> DataFrame:
+        """Requests of one kind with their long text, which is thus shuffled only this once."""
+        texts = self.deliveries(kind).select("seq", LONG_TEXTS[kind]).dropna()
+        return requests.join(texts.dropDuplicates(["seq"]), "seq", "left")
+
+    def undecided(self, requests: DataFrame) -> DataFrame:
+        """Those of the requests that have no outcome yet."""
+        if "outcomes" not in self:
+            return requests
+        return requests.join(self["outcomes"], "seq", "left_anti")
 
     def last_id(self, name: str) -> int:
         """The highest key of a table, or 0 if it has no rows."""
@@ -86,20 +140,44 @@ class Tables:
             return 0
         return self.read(table).agg(F.max(table.key)).first()[0] or 0
 
+    def logged_id(self, name: str) -> Column:
+        """The id under which a request counts as a row of a table before a run has numbered it.
+
+        It is the ``seq``, moved up as far as it takes to follow all rows that the table has.
+        """
+        if name not in self or "requests" not in self:
+            return F.col("seq")
+        last_id = self[name].select(F.max(TABLES[name].key)).scalar()
+        first_seq = self["requests"].select(F.min("seq")).scalar()
+        return F.col("seq") + F.greatest(last_id + 1 - first_seq, F.lit(0))
+
+    def parts(self) -> list[Part]:
+        """What each folder holds of each table, oldest first."""
+        return [
+            Part(folder, name, dot + ending)
+            for folder, entries in self._entries.items()
+            for name, dot, ending in (entry.partition(".") for entry in entries)
+            if dot + ending in (WHOLE, ADDED, UPDATED)
+        ]
+
     def _paths(self, table: Table) -> dict[str, list[str]]:
         """The paths of the whole, added and updated rows that make up a table, newest first."""
         found = {WHOLE: [], ADDED: [], UPDATED: []}
-        for folder in reversed(self.folders):
-            for ending, paths in found.items():
-                if not found[WHOLE] and table.name + ending in self._entries[folder]:
-                    paths.append(f"{folder}/{table.name}{ending}")
+        for part in reversed(self.parts()):
+            if part.table == table.name and not found[WHOLE]:
+                found[part.ending].append(part.path)
         return found
 
+    def _stored_columns(self, table: Table, *endings: str) -> list:
+        paths = [path for ending in endings for path in self._paths(table)[ending]]
+        return [column for path in paths for column in self.spark.read.parquet(path).schema]
+
     def _scan(self, table: Table, *paths: str) -> DataFrame:
         if not paths:
             # The limit shows the optimizer that there are no rows, so it drops the joins to them.
-            return self.spark.createDataFrame([], table.schema).limit(0)
-        return self.spark.read.schema(table.schema).parquet(*paths).selectExpr(*table.columns)
+            return self.spark.read.schema(table.schema).parquet().limit(0)
+        columns = [f"`{name}`" for name in table.columns]
+        return self.spark.read.schema(table.schema).parquet(*paths).selectExpr(*columns)
 
     def _latest_versions(self, table: Table, newest_first: Sequence[str]) -> DataFrame:
         if len(newest_first) == 1:
@@ -117,11 +195,34 @@ class Tables:
 
 
 class Backlog(Tables):
-    """The current tables, seen by a job that must skip the requests that have an outcome."""
+    """The current tables, seen by a job that must skip the requests that have an outcome.
+
+    With ``only``, it also skips those that do not meet this condition.
+    """
+
+    def __init__(
+        self, spark: SparkSession, source: Source, *outputs: str, only: Column | None = None
+    ):
+        super().__init__(spark, source, *outputs)
+        self._only = only
+
+    def deliveries(self, *kinds: str) -> DataFrame:
+        """The log's rows of the kinds that meet the condition, decided or not."""
+        rows = super().deliveries(*kinds)
+        return rows if self._only is None else rows.where(self._only)
 
     def requests(self, *kinds: str, columns: Sequence[str] | None = None) -> DataFrame:
         """Each request of the kinds once, unless an earlier run has decided it."""
-        return super().requests(*kinds, columns=columns).join(self["outcomes"], "seq", "left_anti")
+        return self.undecided(super().requests(*kinds, columns=columns))
+
+
+def _once_each(rows: DataFrame, kinds: Sequence[str], columns: Sequence[str] | None) -> DataFrame:
+    if columns is None:
+        arguments = (name for kind in kinds for name in ARGUMENTS[kind])
+        columns = dict.fromkeys(name for name in arguments if name not in LONG_TEXTS.values())
+    # As a constant, a single kind is left out of the shuffle.
+    kind = F.lit(kinds[0]).alias("kind") if len(kinds) == 1 else "kind"
+    return rows.select("seq", kind, *columns).distinct()
 
 
 def _layers(spark: SparkSession, folder: str) -> dict[str, list[str]]:
@@ -138,5 +239,11 @@ def _layers(spark: SparkSession, folder: str) -> dict[str, list[str]]:
 
 
 def upsert(table: Table, rows: DataFrame, newer: DataFrame) -> DataFrame:
-    """A table's rows, with the newer ones added or put in place of those with the same key."""
-    return rows.join(newer, table.identity, "left_anti").unionByName(newer.select(table.columns))
+    """A table's rows, with the newer ones added or put in place of those with the same key.
+
+    A replaced row keeps its values in any columns beyond the table's.
+    """
+    newer = newer.select(table.columns)
+    if added := [name for name in rows.columns if name not in table.columns]:
+        newer = newer.join(rows.select(*table.identity, *added), table.identity, "left")
+    return rows.join(newer, table.identity, "left_anti").unionByName(newer)

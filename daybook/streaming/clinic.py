@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from daybook import schemas
 from daybook.functions.money import fits, total
 from daybook.operators.joins import add_to_totals
-from daybook.plans.clinic.billing import charges, current_bills, overwrite_bills
+from daybook.plans.clinic.billing import current_bills, entry_outcomes, overwrite_bills
 from daybook.plans.clinic.booking import decide_bookings, taken_slots
 from daybook.schemas import ID, MONEY, TOTAL, Field, Table
 from daybook.sources.folders import materialize
 from daybook.sources.output import Changes
 from daybook.sources.tables import Source, Tables
-from daybook.streaming.job import StreamJob, unseen
+from daybook.streaming.job import StreamJob, unseen, within_reach
 
 BOOKING_DECISIONS = Table(
     "booking_decisions",
@@ -28,7 +28,7 @@ PATIENT_TOTALS = Table(
     Field("lifetime_cost", TOTAL),
 )
 # Bills with the amount that they were entered with, to return to while a total does not fit.
-RUNNING_BILLS = Table("billing", *schemas.BILLING.fields, Field("entered_amount", MONEY))
+RUNNING_BILLS = schemas.BILLING.extended(Field("entered_amount", MONEY))
 
 
 def _book(batch: DataFrame, tables: Tables) -> Changes:
@@ -60,18 +60,19 @@ def stream_slot_booking(
 
 def _open_billing(tables: Tables) -> Changes:
     bills = current_bills(tables).withColumn("entered_amount", F.col("total_amount"))
-    return Changes(whole={RUNNING_BILLS.name: bills})
+    return Changes(whole={RUNNING_BILLS.name: bills}, added={"outcomes": entry_outcomes(tables)})
 
 
 def _charge(batch: DataFrame, tables: Tables) -> Changes:
     charged = (
-        charges(batch, tables)
+        batch.join(within_reach(tables["appointments"], batch, "appointment_id"), "appointment_id")
         .groupBy("patient_id")
         .agg(F.count("*").alias("treatment_count"), total("treatment_cost").alias("lifetime_cost"))
     )
     totals = materialize(add_to_totals(tables.read(PATIENT_TOTALS), charged, ["patient_id"]))
-    as_entered = tables.read(RUNNING_BILLS).withColumn("total_amount", F.col("entered_amount"))
-    bills = overwrite_bills(as_entered, totals).where(F.col("outcome") != "untouched")
+    nearby = within_reach(tables.read(RUNNING_BILLS), totals, "patient_id")
+    as_entered = nearby.withColumn("total_amount", F.col("entered_amount"))
+    bills = overwrite_bills(as_entered, totals, how="inner")
     return Changes(updated={PATIENT_TOTALS: totals, RUNNING_BILLS: bills.drop("outcome")})
 
 

@@ -17,7 +17,7 @@ from daybook.functions.times import seconds_between
 from daybook.operators.ranges import even_ranges
 from daybook.schemas import REQUESTS, Table
 from daybook.sources.feeds import Feed
-from daybook.sources.folders import output_folder
+from daybook.sources.folders import output_folder, step_span
 from daybook.sources.ledger import Ledger
 from daybook.sources.output import Changes, mark_finished, publish
 from daybook.sources.tables import Source, Tables
@@ -47,12 +47,16 @@ class StreamJob:
         ledger = Ledger(spark, output)
         if self.opening and not ledger.finished():
             publish(spark, ledger.attempt(0), self.opening(Tables(spark, source)))
+        steps = ledger.folders()
 
         def apply_once(batch: DataFrame, batch_id: int) -> None:
-            number, finished = batch_id + 1, ledger.finished()
-            if number not in finished:
-                tables = Tables(spark, source, *finished.values())
-                mark_finished(spark, ledger.write_step(number, tables, self.step(batch, tables)))
+            number = batch_id + 1
+            if not any(number in step_span(step) for step in steps):
+                tables = Tables(spark, source, *steps)
+                folder = ledger.write_step(number, tables, self.step(batch, tables))
+                mark_finished(spark, folder)
+                kept = [step for step in steps if step_span(step)[-1] not in step_span(folder)]
+                steps[:] = [*kept, folder]
 
         return (
             self._relevant(Feed(spark, feed, self.table).stream())
@@ -73,14 +77,14 @@ class StreamJob:
         """Stream the stored table itself, in order of arrival, and return the resulting tables.
 
         The stream stops after each delivery and resumes from its checkpoint for the next. Called
-        again with the same ``output``, the replay goes on from where it was.
+        again with the same ``output``, it delivers every row that it has not yet, however old.
         """
         output = output_folder(spark, output)
         feed = Feed(spark, f"{output}/feed", self.table)
         rows, arrival = self._relevant(Tables(spark, source).read(self.table)), self._arrival()
         if feed.has_deliveries():
             self.start(spark, source, feed.folder, output).awaitTermination()
-            rows = rows.where(arrival > feed.delivered().agg(F.max(arrival)).first()[0])
+            rows = rows.join(feed.delivered(), self.table.key, "left_anti")
         for delivery in feed.prepare(rows, even_ranges(rows, arrival, deliveries)):
             feed.release(delivery)
             self.start(spark, source, feed.folder, output).awaitTermination()
@@ -100,11 +104,11 @@ class StreamJob:
 
 
 def unseen(batch: DataFrame, seen: DataFrame) -> DataFrame:
-    """The batch's requests once each, without those whose ``seq`` is in ``seen``.
+    """The batch's requests once each, without those whose ``seq`` is in ``seen``."""
+    return batch.distinct().join(within_reach(seen, batch, "seq").select("seq"), "seq", "left_anti")
 
-    Only the batch's own range of ``seq`` is read from ``seen``, however long the history.
-    """
-    in_range = F.col("seq").between(
-        batch.select(F.min("seq")).scalar(), batch.select(F.max("seq")).scalar()
-    )
-    return batch.distinct().join(seen.select("seq").where(in_range), "seq", "left_anti")
+
+def within_reach(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows in the batch's range of a key. The scan skips row groups that lie outside it."""
+    lowest, highest = (batch.select(end(key)).scalar() for end in (F.min, F.max))
+    return rows.where(F.col(key).between(lowest, highest))

@@ -22,7 +22,7 @@ from daybook.schemas import AUDIT_LOG, ID, ORDER_ITEMS, PRODUCTS, REQUESTS, Fiel
 from daybook.sources.folders import materialize
 from daybook.sources.output import Changes
 from daybook.sources.tables import Source, Tables
-from daybook.streaming.job import StreamJob, unseen
+from daybook.streaming.job import StreamJob, unseen, within_reach
 
 # How long after an order's call a payment for it may be called.
 PAYMENT_WINDOW = timedelta(hours=24)
@@ -87,7 +87,7 @@ def stream_stock_admission(
 def _open_ratings(tables: Tables) -> Changes:
     """Work out once who bought what, so that a batch need not go through all orders again."""
     purchases = stored_purchases(tables).distinct()
-    return Changes(whole={PRODUCTS.name: tables["products"], PURCHASES.name: purchases})
+    return Changes(whole={PRODUCTS.name: tables.in_full(PRODUCTS), PURCHASES.name: purchases})
 
 
 def _rate(batch: DataFrame, tables: Tables) -> Changes:
@@ -138,7 +138,8 @@ def stream_product_audit(
 
 
 def _settle(batch: DataFrame, tables: Tables) -> Changes:
-    sold = monthly_sales(sales_lines(tables, batch)).join(tables["sellers"], "vendor_id", "semi")
+    lines = sales_lines(tables, batch, within_reach(tables["shop_orders"], batch, "order_id"))
+    sold = monthly_sales(lines).join(tables["sellers"], "vendor_id", "semi")
     totals = add_to_totals(tables.read(SETTLEMENTS), sold, VENDOR_MONTH)
     settled = totals.withColumn("commission_amount", commission("total_sales"))
     return Changes(updated={SETTLEMENTS: settled})

@@ -38,14 +38,14 @@ def test_each_raw_row_is_appended_or_quarantined(spark, odd, odd_rows, output, j
     refused = [(seq, payloads[seq], reason) for seq, reason, *_ in decisions if reason]
     quarantine = spark.read.parquet(f"{output}/quarantine.parquet")
     assert accepted and refused
-    assert bag(Tables(spark, output)[name]) == bag(Tables(spark, odd)[name]) + bag(accepted)
+    assert bag(Tables(spark, odd, output)[name]) == bag(Tables(spark, odd)[name]) + bag(accepted)
     assert bag(quarantine, "seq", "payload", "reason") == bag(refused)
 
 
 def test_both_catalogues_are_written(spark, odd, output):
     accepted = loads.load_clinic_catalogues(spark, odd, output).where(F.isnull("reason"))
     for name in ("doctors", "treatment_types"):
-        added = Tables(spark, output)[name].exceptAll(Tables(spark, odd)[name])
+        added = Tables(spark, odd, output)[name].exceptAll(Tables(spark, odd)[name])
         of_table = accepted.where(F.col("target_table") == name)
         assert bag(added, *added.columns[:2]) == bag(of_table, "new_id", "entry_name")
 

@@ -157,13 +157,27 @@ def test_refreshing_ratings_leaves_the_other_columns_alone(spark, odd, output):
     assert bag(after.drop("avg_rating")) == bag(before.drop("avg_rating"))
 
 
-def test_the_audit_log_goes_on_from_an_earlier_job(spark, odd, output):
+def test_the_audit_log_goes_on_from_an_earlier_job(spark, odd, odd_rows, output):
     first = audit.audit_product_updates(spark, odd, output)
-    audit.audit_product_updates(spark, [odd, output], f"{output}-2")
+    reviews.add_reviews(spark, [odd, output], f"{output}-2")
 
     assert bag(Tables(spark, output)["audit_log"]) == bag(first, *AUDIT_LOG.columns)
     log = Tables(spark, output, f"{output}-2")["audit_log"]
-    assert sorted(tuples(log, "log_id")) == [(n + 1,) for n in range(2 * first.count())]
+    count = first.count() + len(Marketplace(odd_rows, ["add_review"]).rows("audit_log"))
+    assert sorted(tuples(log, "log_id")) == [(n + 1,) for n in range(count)]
+
+
+@pytest.mark.parametrize("job", [stock.deduct_stock, reviews.refresh_product_ratings])
+def test_each_change_of_stock_or_rating_is_logged_under_the_owner(spark, tmp_path, output, job):
+    source = shop(
+        tmp_path,
+        *[request(n, "add_review", customer_id=1, product_id=2, rating=n) for n in (4, 5, 6)],
+        shop_orders=[(1, 1)],
+        order_items=[(1, 1, 2, 4), (2, 1, 2, 3), (3, 1, 2, 1)],
+    )
+    job(spark, source, output)
+    log = tuples(Tables(spark, output)["audit_log"], "log_id", "user_id", "action")
+    assert sorted(log) == [(1, 2, "Update Product"), (2, 2, "Update Product")]
 
 
 def test_closing_a_month_again_replaces_it_and_leaves_other_months(spark, tmp_path, output):

@@ -6,13 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybook.operators.joins import flag_known, look_up, reshuffled
-from daybook.plans.clinic.booking import decide_bookings
+from daybook.plans.clinic.booking import book_with_treatment, decide_bookings
 from daybook.plans.clinic.reports import billing_per_patient, treatments_by_doctor
+from daybook.plans.clinic.run import clinic_run
 from daybook.plans.loading.raw_rows import raw_rows, screen
 from daybook.plans.marketplace.listings import orders_in_month
 from daybook.plans.marketplace.orders import decide_orders
 from daybook.plans.marketplace.reports import top_products, top_products_by_category_month
+from daybook.plans.marketplace.reviews import add_reviews
+from daybook.plans.marketplace.run import marketplace_run
 from daybook.schemas import APPOINTMENTS
+from daybook.sources import output as writing
 from daybook.sources.tables import Backlog, Tables
 
 
@@ -71,6 +75,31 @@ def test_a_payload_is_parsed_once(spark, small_sample):
     assert plan_of(screened.where("reason IS NULL").select("seq")).count("from_json") == 1
 
 
+@pytest.mark.parametrize(
+    "job, table, text",
+    [
+        (book_with_treatment, "treatments", "notes"),
+        (clinic_run, "treatments", "notes"),
+        (add_reviews, "reviews", "comment_text"),
+        (marketplace_run, "reviews", "comment_text"),
+    ],
+)
+def test_a_long_text_is_shuffled_once(unbroadcast, small_sample, monkeypatch, job, table, text):
+    written, write = {}, writing.Changes.write
+
+    def recording(changes, *where):
+        written.update(changes.whole | changes.added)
+        write(changes, *where)
+
+    monkeypatch.setattr(writing.Changes, "write", recording)
+    job(unbroadcast, small_sample)
+
+    plan = written[table]._jdf.queryExecution().executedPlan().initialPlan()
+    nodes = [plan.p(number) for number in range(len(plan.numberedTreeString().splitlines()))]
+    carrying = [node.nodeName() for node in nodes if text in node.output().toString()]
+    assert carrying.count("Exchange") <= 1 and not any("ExistingRDD" in name for name in carrying)
+
+
 def test_a_first_run_pays_nothing_for_skipping_decided_requests(spark, small_sample):
     assert "Join" not in plan_of(Backlog(spark, small_sample).requests("book"))
 

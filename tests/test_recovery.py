@@ -1,21 +1,27 @@
 """Increments and streams that are stopped, fed late or fed twice end where one clean run does."""
 
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from daybook.plans.clinic.run import booking_increments, clinic_catch_up
-from daybook.plans.marketplace.run import marketplace_catch_up, order_increments
+from daybook.plans.clinic.run import booking_increments, clinic_catch_up, clinic_increments
+from daybook.plans.marketplace.run import (
+    marketplace_catch_up,
+    marketplace_increments,
+    order_increments,
+)
 from daybook.schemas import REQUESTS
 from daybook.sources import output as writing
 from daybook.sources.feeds import Feed
 from daybook.sources.folders import FINISHED
+from daybook.sources.ledger import Ledger
 from daybook.sources.tables import Tables
 from daybook.streaming import clinic, intake, marketplace, sql
 from tests.one_by_one import LARGEST_BILL, Clinic, Marketplace
-from tests.support import assert_same, bag, request, run_sql, tuples, write_tables
+from tests.support import NOON, assert_same, bag, frame, request, run_sql, tuples, write_tables
 
 
 def stop_once(monkeypatch, at_step, after_finishing):
@@ -37,6 +43,12 @@ def stop_once(monkeypatch, at_step, after_finishing):
     [
         (booking_increments, Clinic, "slots appointments treatments"),
         (order_increments, Marketplace, "products shop_orders order_items audit_log"),
+        (clinic_increments, Clinic, "slots appointments treatments billing"),
+        (
+            marketplace_increments,
+            Marketplace,
+            "products shop_orders order_items payments reviews commissions audit_log",
+        ),
     ],
 )
 def test_increments_survive_a_stop(
@@ -67,8 +79,40 @@ def test_a_late_request_is_applied_by_the_next_run(spark, tmp_path, output):
     late, prompt = (request(seq, "place_order", product_id=1, quantity=2) for seq in (1, 2))
     for name, log in [("before", [prompt]), ("after", [prompt, late, prompt])]:
         source = write_tables(tmp_path / name, products=products, requests=log)
-        trade = marketplace_catch_up(spark, source, output)
-    assert tuples(trade) == [(1, 1, 2, 4, 2)]
+        outcomes = marketplace_catch_up(spark, source, output)
+    assert sorted(tuples(outcomes, "seq", "new_id")) == [(1, 2), (2, 1)]
+    assert tuples(Tables(spark, source, output)["products"], "stock_qty") == [(1,)]
+
+
+def test_a_stream_takes_new_rows_of_the_same_second_or_a_lower_id(spark, tmp_path, output):
+    log = [request(seq, "book", received_at=NOON) for seq in (2, 3, 1)]
+    lines = [(key, 1, 1, 1, Decimal(10)) for key in (4, 5, 3)]
+    sale = {"sellers": [(1,)], "products": [(1, 1)], "shop_orders": [(1, 1, NOON)]}
+    for size in (2, 3):
+        grown = {"requests": log[:size], "order_items": lines[:size]}
+        source = write_tables(tmp_path / str(size), **grown, **sale)
+        landed = intake.stream_request_intake(spark, source, f"{output}/landed")
+        settled = marketplace.stream_vendor_commissions(spark, source, f"{output}/settled")
+        assert tuples(landed, "request_count") == [(size,)]
+        assert tuples(settled, "total_sales") == [(10 * size,)]
+
+
+def test_a_running_stream_merges_its_steps_and_loses_no_row(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr("daybook.sources.ledger.REWRITE_EVERY", 2)
+    source = write_tables(tmp_path / "source", products=[{"product_id": 1, "stock_qty": 4}])
+    job = marketplace.STOCK_ADMISSION
+    feed = Feed(spark, str(tmp_path / "feed"), job.table)
+    Path(feed.folder).mkdir()
+
+    query = job.start(spark, source, feed.folder, output, processingTime="0 seconds")
+    for key in range(5):
+        feed.deliver(frame(spark, [(key, 1, 1, 1, None)], job.table.schema))
+        query.processAllAvailable()
+    query.stop()
+
+    decisions = job.tables(spark, source, output).read(marketplace.LINE_DECISIONS)
+    assert sorted(tuples(decisions)) == [(n, 1, n < 4, max(3 - n, 0)) for n in range(5)]
+    assert list(Ledger(spark, output).finished()) == [0, 4, 5]
 
 
 @pytest.mark.parametrize("after_finishing", [False, True])

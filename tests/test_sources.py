@@ -1,6 +1,7 @@
 """Reading layered folders, and the rules for writing them."""
 
 import shutil
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -8,7 +9,7 @@ import pytest
 
 from daybook.operators.rows import as_rows_of
 from daybook.schemas import DOCTORS
-from daybook.sources.folders import shared_folder
+from daybook.sources.folders import FINISHED, Scratch, shared_folder
 from daybook.sources.ledger import Ledger
 from daybook.sources.output import Changes, mark_finished, publish
 from daybook.sources.tables import Tables
@@ -94,10 +95,42 @@ def test_a_ledger_writes_upserted_tables_whole_now_and_then(spark, tmp_path, out
         before = Tables(spark, source, *ledger.folders())
         mark_finished(spark, ledger.write_step(step, before, upserts(spark, (step, "new"))))
 
-    from_last_two = Tables(spark, ledger.folders()[1:])["doctors"].drop("specialty")
+    from_last_two = Tables(spark, ledger.folders())["doctors"].drop("specialty")
     assert dict(tuples(from_last_two)) == {0: "stored", 1: "new", 2: "new", 3: "new"}
 
 
+def test_an_old_ledger_opens_as_few_folders_as_a_young_one(spark, output, monkeypatch):
+    def write_nothing(_, __, folder):
+        Path(folder).mkdir(parents=True)
+        Path(folder, FINISHED).touch()
+
+    monkeypatch.setattr(Changes, "write", write_nothing)
+    ledger, opened = Ledger(spark, output), {}
+    for step in range(1, 301):
+        ledger.write_step(step, Tables(spark, []), Changes())
+        if step in (30, 299, 300):
+            opened[step] = len(Tables(spark, output).folders)
+    assert opened == {30: 3, 299: 20, 300: 3}
+
+
+def test_a_step_does_not_stand_for_one_that_replaced_another_table(spark, output, monkeypatch):
+    monkeypatch.setattr("daybook.sources.ledger.REWRITE_EVERY", 2)
+    ledger = Ledger(spark, output)
+    publish(spark, ledger.attempt(1), Changes(whole=doctors(spark, (1, "a"))))
+    changes = Changes(added=doctors(spark, (2, "b")))
+    mark_finished(spark, ledger.write_step(2, Tables(spark, output), changes))
+    assert sorted(tuples(Tables(spark, output)["doctors"], "doctor_id")) == [(1,), (2,)]
+
+
+def test_scratch_tables_go_with_their_block_even_if_it_fails(spark):
+    with pytest.raises(ZeroDivisionError), Scratch(spark) as scratch:
+        staged = scratch.stage(spark.range(3))
+        files = [Path(name.removeprefix("file:")) for name in staged.inputFiles()]
+        assert staged.count() == 3 and all(file.exists() for file in files)
+        raise ZeroDivisionError
+    assert not any(file.exists() for file in files)
+
+
 def test_a_ledger_shows_one_finished_attempt_per_step(spark, output):
     ledger, changes = Ledger(spark, output), Changes(added=doctors(spark, (1, "a")))
     publish(spark, ledger.attempt(), changes)
