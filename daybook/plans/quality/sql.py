@@ -1,6 +1,6 @@
 """The checks' results stated in DuckDB SQL, for the tests to compare the Spark jobs with."""
 
-from daybook.plans.loading.sql import RAW_ROWS, strict_cast, unknown, well_written
+from daybook.plans.loading.sql import RAW_ROWS, folded, strict_cast, unknown, well_written
 
 _BAD_METHOD = "kind = 'add_payment' AND lower(pay_method) NOT IN ('card', 'upi', 'cod', 'wallet')"
 _BAD_STATUS = """(
@@ -10,6 +10,7 @@ _BAD_STATUS = """(
 
 _KEYS = {
     "patients": "patient_id",
+    "doctors": "doctor_id",
     "slots": "slot_id",
     "appointments": "appointment_id",
     "treatments": "treatment_id",
@@ -124,8 +125,8 @@ WHERE text IS NOT NULL AND rule IS NOT NULL
 
 REPEATED_VALUES = _violations(
     "unique",
-    _repeated("treatment_types", "treatment_name", "lower(strip_accents(treatment_name))"),
-    _repeated("shop_users", "email", "lower(strip_accents(email))"),
+    _repeated("treatment_types", "treatment_name", folded("treatment_name")),
+    _repeated("shop_users", "email", folded("email")),
     _repeated("sellers", "user_id", "user_id"),
 )
 
@@ -198,3 +199,118 @@ SELECT 'billed', count(*), count(amount), sum(amount) FROM once WHERE kind = 'ad
 UNION ALL
 SELECT 'paid', count(*), count(amount), sum(amount) FROM once WHERE kind = 'add_payment'
 """
+
+
+def _judged(
+    table: str,
+    rows: str | None = None,
+    own: dict[str, str] | None = None,
+    parents: dict[str, str] | None = None,
+    unique: str = "NULL",
+) -> str:
+    """A table's ``row_id`` and ``reason``, given its own faults and each reference's parent."""
+    faults = list((own or {}).items())
+    for column, parent in (parents or {}).items():
+        absent = f"{column} IS NOT NULL AND {column} NOT IN (SELECT row_id FROM {parent}_judged)"
+        faults.append(("bad_reference", absent))
+    for column, parent in (parents or {}).items():
+        withheld = f"SELECT row_id FROM {parent}_judged WHERE reason IS NOT NULL"
+        faults.append(("withheld_parent", f"{column} IN ({withheld})"))
+    cases = " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in faults)
+    source = f"(SELECT DISTINCT * FROM requests WHERE {rows})" if rows else table
+    return f"""
+{table}_judged AS (
+    SELECT '{table}' AS table_name, row_id, coalesce(fault, CASE
+        WHEN value IS NOT NULL AND row_id > min(row_id) OVER (PARTITION BY fault, value)
+        THEN 'duplicate'
+    END) AS reason
+    FROM (
+        SELECT {_KEYS.get(table, "seq")} AS row_id, CASE {cases} END AS fault, {unique} AS value
+        FROM {source}
+    )
+)"""
+
+
+def _publication(*judged: str) -> str:
+    every = " UNION ALL ".join(f"FROM {statement.split()[0]}" for statement in judged)
+    return f"WITH {', '.join(judged)}\n{every}"
+
+
+CLINIC_PUBLICATION = _publication(
+    _judged(
+        "patients",
+        own={
+            "too_long": "length(patient_name) > 100 OR length(contact_info) > 255",
+            "bad_enum": "lower(gender) NOT IN ('male', 'female', 'other')",
+        },
+    ),
+    _judged("doctors", own={"too_long": "length(doctor_name) > 100 OR length(specialty) > 100"}),
+    _judged(
+        "treatment_types",
+        own={"too_long": "length(treatment_name) > 100"},
+        unique=folded("treatment_name"),
+    ),
+    _judged("slots", parents={"doctor_id": "doctors"}),
+    _judged(
+        "appointments",
+        own={"bad_enum": "lower(appointment_status) NOT IN ('scheduled','completed','cancelled')"},
+        parents={"patient_id": "patients", "doctor_id": "doctors", "slot_id": "slots"},
+    ),
+    _judged(
+        "treatments",
+        parents={"appointment_id": "appointments", "treatment_type_id": "treatment_types"},
+    ),
+    _judged(
+        "billing",
+        "kind = 'add_bill'",
+        {"missing_value": "patient_id IS NULL OR amount IS NULL", "bad_enum": _BAD_STATUS},
+        {"patient_id": "patients"},
+    ),
+)
+
+MARKETPLACE_PUBLICATION = _publication(
+    _judged(
+        "shop_users",
+        own={
+            "too_long": "length(user_name) > 100 OR length(email) > 100",
+            "bad_enum": "lower(user_role) NOT IN ('admin', 'vendor', 'customer')",
+        },
+        unique=folded("email"),
+    ),
+    _judged(
+        "sellers",
+        own={"too_long": "length(company_name) > 150"},
+        parents={"user_id": "shop_users"},
+        unique="user_id",
+    ),
+    _judged(
+        "products",
+        own={"too_long": "length(product_name) > 100 OR length(category) > 50"},
+        parents={"vendor_id": "sellers"},
+    ),
+    _judged(
+        "shop_orders",
+        own={"bad_enum": "lower(order_status) NOT IN ('placed','shipped','delivered','cancelled')"},
+        parents={"customer_id": "shop_users"},
+    ),
+    _judged("order_items", parents={"order_id": "shop_orders", "product_id": "products"}),
+    _judged(
+        "payments",
+        "kind = 'add_payment' AND order_seq IS NULL",
+        {"bad_enum": f"{_BAD_METHOD} OR {_BAD_STATUS}"},
+        {"order_id": "shop_orders"},
+    ),
+    _judged(
+        "reviews",
+        "kind = 'add_review'",
+        {"bad_rating": "rating NOT BETWEEN 1 AND 5"},
+        {"customer_id": "shop_users", "product_id": "products"},
+    ),
+    _judged(
+        "commissions",
+        "kind = 'calculate_commission'",
+        {"too_long": "length(sales_month) > 7"},
+        {"vendor_id": "sellers"},
+    ),
+    _judged("audit_log", "kind = 'place_order'", parents={"customer_id": "shop_users"}),
+)
