@@ -11,12 +11,21 @@ from daybook.plans.clinic import run as clinic
 from daybook.plans.clinic import sql as clinic_sql
 from daybook.plans.loading import loads, upkeep
 from daybook.plans.loading import sql as loading_sql
-from daybook.plans.marketplace import audit, commissions, orders, payments, reviews, stock
+from daybook.plans.marketplace import (
+    audit,
+    baskets,
+    commissions,
+    orders,
+    payments,
+    reviews,
+    stock,
+    versions,
+)
 from daybook.plans.marketplace import listings as shop_listings
 from daybook.plans.marketplace import reports as shop_reports
 from daybook.plans.marketplace import run as marketplace
 from daybook.plans.marketplace import sql as shop_sql
-from daybook.plans.quality import checks, screening
+from daybook.plans.quality import checks, publishing, screening
 from daybook.plans.quality import sql as quality_sql
 from daybook.streaming import clinic as clinic_streams
 from daybook.streaming import intake
@@ -27,6 +36,7 @@ from tests.support import assert_same, run_sql
 STATEMENTS = {
     clinic.clinic_run: clinic_sql.BILLING_AFTER_ALL_REQUESTS,
     clinic.clinic_resume: clinic_sql.APPOINTMENTS_AFTER_BOOKING,
+    clinic.clinic_catch_up: clinic_sql.BILL_HISTORIES,
     booking.book_appointments: clinic_sql.PLAIN_BOOKING_DECISIONS,
     booking.book_with_treatment: clinic_sql.TREATMENT_BOOKING_DECISIONS,
     booking.book_next_free_slot: clinic_sql.NEXT_FREE_SLOT_DECISIONS,
@@ -48,6 +58,8 @@ STATEMENTS = {
     clinic_reports.repeated_treatments: clinic_sql.REPEATED_TREATMENTS,
     marketplace.marketplace_run: shop_sql.COMMISSIONS_AFTER_ALL_REQUESTS,
     marketplace.marketplace_resume: shop_sql.TRADE_PER_PRODUCT,
+    marketplace.marketplace_catch_up: shop_sql.OUTCOMES_OF_ALL_REQUESTS,
+    versions.product_change_log: shop_sql.PRODUCT_VERSIONS,
     marketplace.audit_trail: shop_sql.AUDIT_TRAIL,
     orders.place_orders: shop_sql.ORDER_DECISIONS,
     orders.orders_with_restocks: shop_sql.ORDER_DECISIONS_WITH_RESTOCKS,
@@ -71,6 +83,8 @@ STATEMENTS = {
     shop_reports.vendor_scorecard: shop_sql.VENDOR_SCORECARD,
     shop_reports.top_products_by_category_month: shop_sql.TOP_PRODUCTS_BY_CATEGORY_MONTH,
     shop_reports.stock_cover: shop_sql.STOCK_COVER,
+    commissions.commission_reconciliation: shop_sql.COMMISSION_RECONCILIATION,
+    baskets.products_bought_together: shop_sql.PRODUCT_PAIRS,
     loads.load_patients: loading_sql.PATIENT_LOAD,
     loads.load_clinic_catalogues: loading_sql.CATALOGUE_LOAD,
     loads.load_slots: loading_sql.SLOT_LOAD,
@@ -89,6 +103,8 @@ STATEMENTS = {
     checks.check_type_fit: quality_sql.UNFIT_VALUES,
     screening.route_rejects: quality_sql.ROUTED_REQUESTS,
     screening.control_totals: quality_sql.CONTROL_TOTALS,
+    publishing.publish_clinic_tables: quality_sql.CLINIC_PUBLICATION,
+    publishing.publish_marketplace_tables: quality_sql.MARKETPLACE_PUBLICATION,
     intake.stream_request_intake: stream_sql.REQUESTS_PER_KIND_AND_DAY,
     clinic_streams.stream_slot_booking: stream_sql.BOOKING_DECISIONS,
     clinic_streams.stream_bill_totals: stream_sql.PATIENT_TOTALS,
