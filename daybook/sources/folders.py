@@ -17,6 +17,12 @@ STARTED, FINISHED = "_STARTED", "_FINISHED"
 
 _STEP_NAME = re.compile(r"(?P<number>\d+)-[0-9a-f]+(-from-(?P<first>\d+))?")
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Scratch tables are mostly hashes, on which trying a dictionary takes a third of the time.
+_SCRATCH_OPTIONS = {
+    "parquet.enable.dictionary": "false",
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -68,9 +74,9 @@ def stage(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, shared_folder(rows.sparkSession))
 
 
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+def _write_and_read(rows: DataFrame, folder: str, **options: str) -> DataFrame:
     path = f"{folder}/stage-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -99,7 +105,7 @@ class Scratch:
         before = settings.get(_FREE_SHUFFLES)
         settings.set(_FREE_SHUFFLES, "true")
         try:
-            return _write_and_read(rows, self._folder)
+            return _write_and_read(rows, self._folder, **_SCRATCH_OPTIONS)
         finally:
             settings.set(_FREE_SHUFFLES, before)
 
