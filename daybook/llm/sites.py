@@ -1,11 +1,12 @@
 """Finding the few repeated places among very many, for the two exact deduplicators.
 
 A *site* is a short stretch of a document with an ``anchor``, a hash that it shares with every
-site that has some text in common with it. Most sites share theirs with none.
+site that has some text in common with it. Most sites share theirs with none, so they are
+shuffled packed, many to a row, and only those that matter ever become rows of their own.
 """
 
-from collections.abc import Callable, Iterator, Mapping
-from functools import partial
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -13,39 +14,105 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from daybook.llm.blocks import Columns, arrow_schema, blocks, map_batches, to_batch
+from daybook.llm.blocks import Columns, blocks, map_batches, to_batch
 from daybook.llm.corpus import IDENTITY
 from daybook.llm.ragged import Ragged, changes
 from daybook.operators.joins import look_up
 
-# A task that compares anchors holds the sites of at most this much text.
+# A task that gathers a bucket holds the sites of about this much text, or less.
 TEXT_BYTES_PER_BUCKET = 16 << 20
 
-# Sites of this much text are compared among themselves before they are shuffled.
-TEXT_BYTES_PER_DEAL = 8 << 20
+# The sites of this much text, a *hand*, are compared among themselves before they are shuffled.
+TEXT_BYTES_PER_HAND = 8 << 20
 
-_PARCEL_FIELDS = "bucket int, sites binary"
+_PARCEL = pa.schema([("bucket", pa.int32()), ("sites", pa.binary())])
 
+# Takes sites, and gives those to send on with a key each. Equal keys meet in one bucket.
+Route = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
-def repeated_sites(
-    texts: DataFrame, find: Callable[[pa.RecordBatch], Columns], fields: Mapping[str, str]
-) -> DataFrame:
-    """The sites whose anchor occurs more than once in the corpus.
 
-    ``find`` gives a block's sites: their identity, ``anchor`` and the NumPy-typed ``fields``.
-    They travel packed, one parcel per bucket of anchors, and only repeated ones become rows.
-    No anchor can crowd a bucket: each deal sends it there once, and spreads its other sites,
-    which it already knows to be repeated, over all buckets.
+@dataclass(frozen=True)
+class Parcels:
+    """A shuffle of sites, which are NumPy records of ``layout``, into ``buckets`` tasks."""
+
+    layout: np.dtype
+    buckets: int
+
+    @classmethod
+    def sized_for(cls, texts: DataFrame, fields: Mapping[str, str]) -> "Parcels":
+        """With buckets enough for the texts. Sites have an identity, an anchor and ``fields``."""
+        text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        layout = np.dtype([("anchor", "i8"), *fields.items(), ("id", "i8"), ("variant", "i8")])
+        return cls(layout, max(partitions, -(-text_bytes // TEXT_BYTES_PER_BUCKET)))
+
+    def deal(
+        self, texts: DataFrame, find: Callable[[pa.RecordBatch], Columns], route: Route
+    ) -> DataFrame:
+        """Find the sites of each block of texts, and route them hand by hand."""
+
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for rows in blocks(batch["text"], TEXT_BYTES_PER_HAND):
+                    hand = batch[rows]
+                    found = [self._records(find(hand[some])) for some in blocks(hand["text"])]
+                    yield self._pack(*route(np.concatenate(found)))
+
+        # In a fixed order, a task that is run again makes the same hands.
+        return self._shuffle(texts.sortWithinPartitions(*IDENTITY), deal)
+
+    def pass_on(self, parcels: DataFrame, route: Route) -> DataFrame:
+        """Route the sites of each bucket anew."""
+
+        def pass_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield self._pack(*route(self._unpack(batches)))
+
+        return self._shuffle(parcels, pass_on)
+
+    def open(
+        self, parcels: DataFrame, choose: Callable[[np.ndarray], np.ndarray], fields: Sequence[str]
+    ) -> DataFrame:
+        """A row of identity and ``fields`` for each site that is chosen from its bucket."""
+        names = [*IDENTITY, *fields]
+        schema = pa.schema([(name, pa.from_numpy_dtype(self.layout[name])) for name in names])
+
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            chosen = choose(self._unpack(batches))
+            yield to_batch({name: chosen[name].copy() for name in names}, schema)
+
+        return map_batches(parcels, unpack, from_arrow_schema(schema))
+
+    def _shuffle(self, rows: DataFrame, pack: Callable) -> DataFrame:
+        packed = map_batches(rows, pack, from_arrow_schema(_PARCEL))
+        return packed.repartitionById(self.buckets, "bucket")
+
+    def _records(self, columns: Columns) -> np.ndarray:
+        sites = np.zeros(len(columns["anchor"]), self.layout)
+        for name, values in columns.items():
+            sites[name] = values
+        return sites
+
+    def _pack(self, sites: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
+        buckets = (keys % self.buckets).astype(np.min_scalar_type(self.buckets))
+        order = np.argsort(buckets, kind="stable")
+        firsts = np.flatnonzero(changes(buckets[order]))
+        bounds = np.append(firsts, len(sites)) * sites.itemsize
+        packed = Ragged(sites.take(order).view(np.uint8), bounds).to_binaries()
+        return to_batch({"bucket": buckets[order[firsts]], "sites": packed}, _PARCEL)
+
+    def _unpack(self, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        received = bytearray().join(Ragged.of_bytes(batch["sites"]).values for batch in batches)
+        return np.frombuffer(received, self.layout)
+
+
+def anchor_keys(sites: np.ndarray, surplus: np.ndarray) -> np.ndarray:
+    """Keys that send each site to its anchor's bucket, but scatter the surplus ones.
+
+    So no anchor can crowd a bucket: a hand sends it there once, and already knows that its
+    other sites with that anchor are repeated.
     """
-    kinds = {"anchor": "i8", **fields, "id": "i8", "variant": "i8"}
-    layout = np.dtype([*kinds.items(), ("known", "?")])
-    schema = pa.schema([(name, pa.from_numpy_dtype(kind)) for name, kind in kinds.items()])
-    buckets = _bucket_count(texts)
-    deal = partial(_deal, find, layout, buckets, arrow_schema(_PARCEL_FIELDS))
-    # In a fixed order, a task that is run again deals each site to the same bucket.
-    parcels = map_batches(texts.sortWithinPartitions(*IDENTITY), deal, _PARCEL_FIELDS)
-    dealt = parcels.repartitionById(buckets, "bucket")
-    return map_batches(dealt, partial(_sift, layout, schema), from_arrow_schema(schema))
+    scattered = np.random.default_rng(0).integers(1 << 62, size=len(sites))
+    return sites["anchor"] ^ (surplus * scattered)
 
 
 def later_copies(places: DataFrame, *content: str) -> DataFrame:
@@ -64,60 +131,3 @@ def with_places(rows: DataFrame, places: DataFrame, *fields: str, how: str) -> D
     """Give each document ``places``, a list that its own length bounds."""
     listed = places.groupBy(*IDENTITY).agg(F.collect_set(F.struct(*fields)).alias("places"))
     return look_up(rows, listed, *IDENTITY, how=how)
-
-
-def _bucket_count(texts: DataFrame) -> int:
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, -(-text_bytes // TEXT_BYTES_PER_BUCKET))
-
-
-def _deal(
-    find: Callable[[pa.RecordBatch], Columns],
-    layout: np.dtype,
-    buckets: int,
-    schema: pa.Schema,
-    batches: Iterator[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in blocks(batch["text"], TEXT_BYTES_PER_DEAL):
-            hand = batch[rows]
-            found = [_packed(find(hand[some]), layout) for some in blocks(hand["text"])]
-            yield to_batch(_parcels(np.concatenate(found), buckets), schema)
-
-
-def _packed(columns: Columns, layout: np.dtype) -> np.ndarray:
-    sites = np.zeros(len(columns["anchor"]), layout)
-    for name, values in columns.items():
-        sites[name] = values
-    return sites
-
-
-def _parcels(sites: np.ndarray, buckets: int) -> Columns:
-    sites["known"], surplus = _repeats(sites["anchor"])
-    bucket = (sites["anchor"] % buckets + surplus * np.arange(len(sites))) % buckets
-    order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-    firsts = np.flatnonzero(changes(bucket[order]))
-    bounds = np.append(firsts, len(sites)) * sites.itemsize
-    parcels = Ragged(sites.take(order).view(np.uint8), bounds)
-    return {"bucket": bucket[order[firsts]], "sites": parcels.to_binaries()}
-
-
-def _sift(
-    layout: np.dtype, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    received = b"".join(Ragged.of_bytes(batch["sites"]).values for batch in batches)
-    sites = np.frombuffer(received, layout)
-    repeated = sites.compress(sites["known"] | _repeats(sites["anchor"])[0])
-    yield to_batch({name: repeated[name].copy() for name in schema.names}, schema)
-
-
-def _repeats(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which anchors occur more than once; and which have occurred before."""
-    anchors = anchors.copy()
-    order = np.argsort(anchors)
-    again = ~changes(anchors[order])
-    repeated, surplus = np.empty_like(again), np.ones_like(again)
-    repeated[order] = again | np.roll(again, -1)
-    surplus[np.minimum.reduceat(order, np.flatnonzero(~again))] = False
-    return repeated, surplus

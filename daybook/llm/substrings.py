@@ -27,13 +27,13 @@ from pyspark.sql import functions as F
 from daybook.llm.blocks import Columns, block_udf, map_blocks
 from daybook.llm.corpus import IDENTITY, IDENTITY_FIELDS, identified, identified_texts, identities
 from daybook.llm.hashing import digests, gram_hashes, sliding_argminima
-from daybook.llm.ragged import Ragged, changes, covered, ranges, runs, sums
-from daybook.llm.sites import later_copies, repeated_sites, with_places
+from daybook.llm.ragged import Ragged, changes, covered, ranges, repeats, runs, sums
+from daybook.llm.sites import Parcels, anchor_keys, later_copies, with_places
 from daybook.llm.words import Words, in_word
 from daybook.operators.joins import look_up
 from daybook.sources.folders import Scratch, stage
 
-_SEGMENT_FIELDS = {"context": "i8", "start": "i4", "stop": "i4"}
+_SEGMENT_FIELDS = {"context": "i8", "start": "i4", "stop": "i4", "repeated": "?"}
 _READ_FIELDS = f"{IDENTITY_FIELDS}, start int, stop int, digest_1 bigint, digest_2 bigint"
 _CUT_FIELDS = "text binary, n_words bigint, n_removed bigint"
 
@@ -67,13 +67,16 @@ def repeated_spans(documents: DataFrame, window: int = 20) -> DataFrame:
     if window < 1:
         raise ValueError(f"a window needs at least one word, not {window}")
     texts = identified_texts(documents)
+    parcels = Parcels.sized_for(texts, _SEGMENT_FIELDS)
+    dealt = parcels.deal(texts, partial(_segments, window), _by_minimizer)
+    repeated = parcels.open(dealt, _repeated, ["anchor", "context", "start", "stop"])
     with Scratch(documents.sparkSession) as scratch:
-        segments = scratch.stage(repeated_sites(texts, partial(_segments, window), _SEGMENT_FIELDS))
+        segments = scratch.stage(repeated)
         paths = scratch.stage(_compact(scratch.stage(_mark_branches(segments))))
         sources = with_places(texts, paths, "start", "stop", "branching", how="inner")
         read = scratch.stage(map_blocks(sources, partial(_read_paths, window), _READ_FIELDS))
-        repeats = later_copies(read, "digest_1", "digest_2")
-        return stage(repeats.select(*IDENTITY, "start", "stop", "origin"))
+        verified = later_copies(read, "digest_1", "digest_2")
+        return stage(verified.select(*IDENTITY, "start", "stop", "origin"))
 
 
 def _segments(window: int, block: pa.RecordBatch) -> Columns:
@@ -98,6 +101,15 @@ def _segments(window: int, block: pa.RecordBatch) -> Columns:
     }
 
 
+def _by_minimizer(hand: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    hand["repeated"], surplus = repeats(hand["anchor"])
+    return hand, anchor_keys(hand, surplus)
+
+
+def _repeated(bucket: np.ndarray) -> np.ndarray:
+    return bucket.compress(bucket["repeated"] | repeats(bucket["anchor"])[0])
+
+
 def _mark_branches(segments: DataFrame) -> DataFrame:
     summary = segments.groupBy("anchor").agg(
         (F.min("context") != F.max("context")).alias("branching")

@@ -18,6 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,13 +26,18 @@ from daybook.llm.blocks import Columns, block_udf, map_blocks
 from daybook.llm.corpus import IDENTITY, IDENTITY_FIELDS, identified, identified_texts, identities
 from daybook.llm.hashing import digests
 from daybook.llm.prefix_free import PrefixFreeParsing
-from daybook.llm.ragged import Ragged, covered, runs
-from daybook.llm.sites import later_copies, repeated_sites, with_places
-from daybook.operators.joins import look_up
+from daybook.llm.ragged import Ragged, changes, covered, repeats, runs
+from daybook.llm.sites import Parcels, anchor_keys, later_copies, with_places
 from daybook.sources.folders import Scratch, stage
 
+# What a phrase is: alone with its trigger, a copy of an earlier one, or one of several different.
+_UNIQUE, _COPY, _RIVAL = range(3)
+
+# Spreads documents over buckets even if their ids have a common step.
+_ID_MIXER = 0x2545F4914F6CDD1D
+
 _DIGEST = ["digest_1", "digest_2"]
-_PHRASE_FIELDS = {"digest_1": "i8", "digest_2": "i8", "lead": "i2", "size": "i2", "start": "i4"}
+_PHRASE_FIELDS = dict.fromkeys(_DIGEST, "i8") | dict(start="i4", lead="i2", size="i4", role="i1")
 _SPELLED_FIELDS = f"{IDENTITY_FIELDS}, anchor bigint, start int, lead int, context binary"
 _TIE_FIELDS = f"{IDENTITY_FIELDS}, start int, size int, digest_1 bigint, digest_2 bigint"
 _CUT_FIELDS = "n_bytes bigint, removed array<struct<start: int, stop: int>>, kept binary"
@@ -54,11 +60,14 @@ def cut_repeated_bytes(documents: DataFrame, length: int = 100) -> DataFrame:
 def repeated_suffixes(documents: DataFrame, length: int = 100) -> DataFrame:
     """Where strings that also start earlier start: ``size`` bytes on from ``start``, from 0."""
     parsing, texts = PrefixFreeParsing(length), identified_texts(documents)
+    parcels = Parcels.sized_for(texts, _PHRASE_FIELDS)
+    dealt = parcels.deal(texts, partial(_phrases, parsing), _by_trigger)
+    compared = parcels.pass_on(dealt, _by_document)
+    marked = parcels.open(compared, _merge_copies, ["role", "anchor", "start", "lead", "size"])
     with Scratch(documents.sparkSession) as scratch:
-        parse = scratch.stage(repeated_sites(texts, partial(_phrases, parsing), _PHRASE_FIELDS))
-        distinct = scratch.stage(_distinct_phrases(parse))
-        copied = scratch.stage(_copied_phrases(parse, distinct))
-        rivals = scratch.stage(_rival_phrases(distinct))
+        parse = scratch.stage(marked)
+        copied = parse.where(F.col("role") == _COPY).select(*IDENTITY, "start", "size")
+        rivals = parse.where(F.col("role") == _RIVAL)
         sources = with_places(texts, rivals, "anchor", "start", "lead", "size", how="inner")
         spelled = scratch.stage(map_blocks(sources, partial(_spell, length), _SPELLED_FIELDS))
         ranged = spelled.repartitionByRange("anchor", "context").sortWithinPartitions("anchor")
@@ -84,26 +93,56 @@ def _phrases(parsing: PrefixFreeParsing, block: pa.RecordBatch) -> Columns:
     }
 
 
-def _distinct_phrases(parse: DataFrame) -> DataFrame:
-    return parse.groupBy(*_DIGEST, "anchor", "lead", "size").agg(
-        F.min(F.struct(*IDENTITY, "start")).alias("origin"), F.count("*").alias("copies")
-    )
+def _compare(phrases: np.ndarray) -> np.ndarray:
+    """Mark the copies and the rivals among phrases. Tell which need not meet any others."""
+    shared = np.flatnonzero(repeats(phrases["anchor"])[0] & (phrases["role"] != _COPY))
+    # A rival that turns out to be a copy must leave that role to its original.
+    anchors = phrases["anchor"][shared]
+    phrases["role"][shared[np.isin(anchors, anchors[phrases["role"][shared] == _RIVAL])]] = _RIVAL
 
+    columns = {name: phrases[name][shared] for name in (*_DIGEST, *IDENTITY, "start")}
+    order = pc.sort_indices(pa.table(columns), [(name, "ascending") for name in columns]).to_numpy()
+    differs = [changes(values[order]) for values in columns.values()]
+    new_digest, place = differs[0] | differs[1], np.cumsum(np.any(differs, axis=0))
+    later = place > np.maximum.accumulate(place * new_digest)
+    phrases["role"][shared[order[later]]] = _COPY
 
-def _copied_phrases(parse: DataFrame, distinct: DataFrame) -> DataFrame:
-    origins = distinct.where(F.col("copies") > 1).select(*_DIGEST, "origin")
-    return (
-        parse.join(origins, _DIGEST)
-        .where(F.struct(*IDENTITY, "start") > F.col("origin"))
-        .select(*IDENTITY, "start", F.col("size").cast("int"))
-    )
+    surplus = phrases["role"] == _COPY
+    firsts = np.flatnonzero(~surplus)
+    rival, surplus[firsts] = repeats(phrases["anchor"][firsts])
+    phrases["role"][firsts[rival]] = _RIVAL
+    return surplus
+
+
+def _by_trigger(hand: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    keys = anchor_keys(hand, _compare(hand))
+    _blank(hand, hand["role"] == _COPY, "anchor", *_DIGEST)
+    return hand, keys
+
+
+def _by_document(bucket: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    _compare(bucket)
+    marked = bucket.compress(bucket["role"] != _UNIQUE)
+    _blank(marked, marked["role"] == _COPY, "anchor")
+    _blank(marked, slice(None), *_DIGEST)
+    return marked, (marked["id"] * _ID_MIXER >> 16) ^ marked["variant"]
+
+
+def _blank(phrases: np.ndarray, which: np.ndarray | slice, *hashes: str) -> None:
+    """Zero hashes that are no longer needed, so that the shuffle compresses them away."""
+    for name in hashes:
+        phrases[name][which] = 0
 
 
-def _rival_phrases(distinct: DataFrame) -> DataFrame:
-    """The first occurrences of the phrases that share their trigger with a different one."""
-    shared = distinct.groupBy("anchor").count().where(F.col("count") > 1)
-    rivals = look_up(distinct, shared, "anchor", how="left_semi")
-    return rivals.select("origin.*", "anchor", "lead", "size")
+def _merge_copies(bucket: np.ndarray) -> np.ndarray:
+    """The phrases of some documents, with each run of copied ones merged into one."""
+    phrases = bucket.take(np.lexsort([bucket[name] for name in ("start", "variant", "id")]))
+    copied, stops = phrases["role"] == _COPY, phrases["start"] + phrases["size"]
+    opens = changes(phrases["id"]) | changes(phrases["variant"])
+    opens[1:] |= ~(copied[1:] & copied[:-1] & (phrases["start"][1:] <= stops[:-1]))
+    merged = phrases.compress(opens)
+    merged["size"] = np.maximum.reduceat(stops, np.flatnonzero(opens)) - merged["start"]
+    return merged
 
 
 def _spell(length: int, block: pa.RecordBatch) -> Columns:
@@ -157,8 +196,8 @@ def _judge_suffixes(
         Ragged.of_slices(contexts.values, ends, contexts.stops).to_binaries(),
         contexts.lengths - parsing.depth + 1,
     )
-    by_place = np.lexsort([block[name].to_numpy() for name in ("start", "variant", "id")])
-    lateness = np.argsort(by_place)[suffixes.phrases]
+    places = np.column_stack([block[name].to_numpy() for name in (*IDENTITY, "start")])
+    lateness = np.unique(places, axis=0, return_inverse=True)[1].ravel()[suffixes.phrases]
     earliest = np.minimum.reduceat(lateness, np.flatnonzero(~suffixes.ties))
     repeated = lateness > earliest[np.cumsum(~suffixes.ties) - 1]
     return contexts.starts[suffixes.phrases] + suffixes.offsets, suffixes.phrases, repeated
