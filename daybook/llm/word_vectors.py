@@ -2,9 +2,11 @@
 
 Each word has a fixed, sparse index vector of a few signs, drawn from its hash. A word's vector
 is the sum of the index vectors of its neighbours in the whole corpus. Words share the rows of a
-table by their hash, so the model's size does not depend on the corpus.
+table by their hash, so the model's size does not depend on the corpus. As a rare word has few
+neighbours to go by, the vector goes on with the sum of the index vectors of its characters.
 """
 
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,17 +17,32 @@ from pyspark.sql import functions as F
 
 from daybook.llm.blocks import Columns, block_udf, blocks, map_batches
 from daybook.llm.fitting import to_vectors
-from daybook.llm.ragged import Ragged
+from daybook.llm.ragged import Ragged, changes
 from daybook.llm.words import Words
 
 ROWS = 1 << 15
 DIMENSIONS = 48
+SPELLING_DIMENSIONS = 16
 SIGNS_PER_INDEX = 4
 
-# A text's mean vector, the spread about it, its share of distinct words and its length.
-POOLED_SIZE = 2 * DIMENSIONS + 2
+# The mean of a text's vectors; how much they vary, how alike neighbours are, and the text's share
+# of distinct words and length.
+POOLED_SIZE = DIMENSIONS + SPELLING_DIMENSIONS + 4
 
 _AXES = [f"axis_{number}" for number in range(DIMENSIONS)]
+_WORDS_AT_ONCE = 1 << 14
+
+
+def _byte_indexes() -> np.ndarray:
+    """An index vector per byte. Small letters share one, as do capitals and digits."""
+    indexes = np.random.default_rng(0).choice([-1.0, 0, 0, 1], (256, SPELLING_DIMENSIONS))
+    for alike in (string.ascii_lowercase, string.ascii_uppercase, string.digits):
+        indexes[list(alike.encode())] = indexes[ord(alike[0])]
+    indexes[0x80:], indexes[list(string.whitespace.encode())] = indexes[ord("a")], 0
+    return indexes
+
+
+_BYTE_INDEXES = _byte_indexes()
 
 
 @dataclass(frozen=True)
@@ -56,17 +73,27 @@ class WordVectors:
     def pool(self, texts: pa.Array) -> np.ndarray:
         """The same for a block of texts, as a matrix."""
         words = Words.of(texts).hashes()
+        table_rows = Ragged(_table_rows(words.values), words.bounds)
         pooled = np.zeros((len(texts), POOLED_SIZE), np.float32)
-        for vector, rows in zip(pooled, Ragged(_table_rows(words.values), words.bounds)):
+        for vector, rows, data in zip(pooled, table_rows, Ragged.of_bytes(texts)):
             if len(rows):
-                distinct, counts = np.unique(rows, return_counts=True)
-                shares, vectors = (counts / len(rows)).astype(np.float32), self.table[distinct]
-                mean = shares @ vectors
-                spread = np.sqrt(shares @ np.square(vectors - mean))
-                shape = [len(distinct) / len(rows), np.log1p(len(rows))]
-                vector[:] = np.concatenate([mean, spread, shape])
+                mean, likeness = self._mean_and_likeness(rows)
+                spelling = np.bincount(data, minlength=256) @ _BYTE_INDEXES / len(data)
+                distinct = changes(np.sort(rows)).sum() / len(rows)
+                shape = [1 - mean @ mean, likeness, distinct, np.log1p(len(rows))]
+                vector[:] = np.concatenate([mean, spelling, shape])
         return pooled
 
+    def _mean_and_likeness(self, rows: np.ndarray) -> tuple[np.ndarray, float]:
+        """The mean vector, and the mean fourth power of the cosines between neighbours."""
+        total, likeness = 0, 0
+        for start in range(0, len(rows), _WORDS_AT_ONCE):
+            vectors = self.table.take(rows[start : start + _WORDS_AT_ONCE + 1], axis=0)
+            total += vectors[:_WORDS_AT_ONCE].sum(axis=0)
+            squares = np.square(np.einsum("ij,ij->i", vectors[:-1], vectors[1:]))
+            likeness += squares @ squares
+        return total / len(rows), likeness / len(rows)
+
     def _pooled_vectors(self, texts: pa.Array) -> Columns:
         return {"vector": to_vectors(self.pool(texts))}
 
