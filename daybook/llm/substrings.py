@@ -9,7 +9,7 @@ of all but its first. A document is a walk, and an edge that is walked twice is
    of the minimizer have the same words, and the same word before and after them.
 3. Anti joins glue nonbranching segments that meet in a node into paths. Every walk that enters
    such a path follows it from end to end, so a copied page is one row however long it is.
-   Near a branch, each edge is a path of its own.
+   At a branch each segment is a path, and so is each edge of the first segment of its kind.
 4. Each path is read again at its source coordinates. It is a repeat only if the 128-bit digest
    of those words also belongs to earlier coordinates.
 
@@ -72,8 +72,8 @@ def repeated_spans(documents: DataFrame, window: int = 20) -> DataFrame:
     repeated = parcels.open(dealt, _repeated, ["anchor", "context", "start", "stop"])
     with Scratch(documents.sparkSession) as scratch:
         segments = scratch.stage(repeated)
-        paths = scratch.stage(_compact(scratch.stage(_mark_branches(segments))))
-        sources = with_places(texts, paths, "start", "stop", "branching", how="inner")
+        paths = scratch.stage(_compact(scratch.stage(_mark_branches(segments, scratch))))
+        sources = with_places(texts, paths, "start", "stop", "first", how="inner")
         read = scratch.stage(map_blocks(sources, partial(_read_paths, window), _READ_FIELDS))
         verified = later_copies(read, "digest_1", "digest_2")
         return stage(verified.select(*IDENTITY, "start", "stop", "origin"))
@@ -91,11 +91,13 @@ def _segments(window: int, block: pa.RecordBatch) -> Columns:
     stops = starts + np.diff(firsts, append=len(edges))
     rows = np.searchsorted(words.bounds, starts, "right") - 1
     # With a zero between the documents, even their first and last words have neighbours.
-    fenced = np.insert(words.values, words.bounds, 0)
+    flanked = gram_hashes(np.insert(words.values, words.bounds, 0), window + 2).view(np.int64)
+    # Its first and last edge, each with the words beside it, cover all of a segment.
+    outline = np.column_stack([flanked[starts + rows], flanked[stops - 1 + rows], stops - starts])
     return {
         **identities(block, rows),
         "anchor": grams[minimizers[firsts]].view(np.int64),
-        "context": digests(fenced, starts + rows, stops + rows + window + 1)[0],
+        "context": gram_hashes(outline.view(np.uint64).ravel(), 3)[::3].view(np.int64),
         "start": starts - words.starts[rows],
         "stop": stops - words.starts[rows],
     }
@@ -110,12 +112,17 @@ def _repeated(bucket: np.ndarray) -> np.ndarray:
     return bucket.compress(bucket["repeated"] | repeats(bucket["anchor"])[0])
 
 
-def _mark_branches(segments: DataFrame) -> DataFrame:
-    summary = segments.groupBy("anchor").agg(
-        (F.min("context") != F.max("context")).alias("branching")
-    )
-    return look_up(segments, summary.where("branching"), "anchor").select(
-        *IDENTITY, "start", "stop", F.col("branching").isNotNull().alias("branching")
+def _mark_branches(segments: DataFrame, scratch: Scratch) -> DataFrame:
+    """Tell which segments lie at a branch, and which of those are the ``first`` of their kind."""
+    kinds = scratch.stage(segments.groupBy("anchor", "context").agg(F.min("id").alias("first_id")))
+    forks = kinds.groupBy("anchor").count().where(F.col("count") > 1)
+    at_forks = look_up(kinds, forks, "anchor", how="left_semi")
+    return look_up(segments, at_forks, "anchor", "context").select(
+        *IDENTITY,
+        "start",
+        "stop",
+        F.col("first_id").isNotNull().alias("branching"),
+        F.col("first_id").eqNullSafe(F.col("id")).alias("first"),
     )
 
 
@@ -132,22 +139,23 @@ def _compact(segments: DataFrame) -> DataFrame:
         ends.distinct()
         .withColumn("stop", next_end)
         .where("head")
-        .select(*IDENTITY, F.col("node").alias("start"), "stop", F.lit(False).alias("branching"))
+        .select(*IDENTITY, F.col("node").alias("start"), "stop", F.lit(False).alias("first"))
     )
-    return paths.unionByName(segments.where("branching"))
+    return paths.unionByName(segments.where("branching").drop("branching"))
 
 
 def _read_paths(window: int, block: pa.RecordBatch) -> Columns:
-    """Each path's span of words and their digest; a branching segment gives one per edge."""
+    """Each path's span of words and their digest; a ``first`` one also gives each edge's."""
     words = Words.of(block["text"])
-    firsts, lasts, branching = (
-        Ragged.of_lists(block["places"], field) for field in ("start", "stop", "branching")
+    heads, tails, first = (
+        Ragged.of_lists(block["places"], field) for field in ("start", "stop", "first")
     )
-    n_edges = lasts.values - firsts.values
-    n_paths = np.where(branching.values, n_edges, 1)
-    rows = np.repeat(firsts.owners(), n_paths)
-    starts = ranges(firsts.values, firsts.values + n_paths)
-    stops = starts + np.repeat(n_edges // n_paths, n_paths) + window - 1
+    sizes = tails.values - heads.values
+    n_edges = np.where(first.values & (sizes > 1), sizes, 0)
+    edges = ranges(heads.values, heads.values + n_edges)
+    rows = np.concatenate([heads.owners(), np.repeat(heads.owners(), n_edges)])
+    starts = np.concatenate([heads.values, edges])
+    stops = np.concatenate([tails.values, edges + 1]) + window - 1
     # Both halves of each word's digest take part, so no clash of 64-bit hashes survives here.
     spelled = words.digests().T[words.codes.values].ravel()
     shift = words.codes.starts[rows]
