@@ -10,12 +10,14 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 # No result depends on these. They keep hot join keys split, spare small join partitions a
-# sort, and keep checkpoints quick to write and tidied away.
+# sort, keep checkpoints quick to write and tidied away, and compile generated code only once.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
