@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from daybook import schemas
 from daybook.functions.money import fits, total
 from daybook.operators.joins import add_to_totals
+from daybook.operators.rows import outcomes_of
+from daybook.plans.clinic import booking
 from daybook.plans.clinic.billing import current_bills, entry_outcomes, overwrite_bills
-from daybook.plans.clinic.booking import decide_bookings, taken_slots
 from daybook.schemas import ID, MONEY, TOTAL, Field, Table
 from daybook.sources.folders import materialize
 from daybook.sources.output import Changes
@@ -32,11 +33,16 @@ RUNNING_BILLS = schemas.BILLING.extended(Field("entered_amount", MONEY))
 
 
 def _book(batch: DataFrame, tables: Tables) -> Changes:
-    requests = unseen(batch, tables.read(BOOKING_DECISIONS))
-    bookings = materialize(decide_bookings(requests, tables, order=("received_at", "seq")))
+    requests = unseen(batch, tables["outcomes"])
+    decided = booking.decide_bookings(requests, tables, order=("received_at", "seq"))
+    bookings = booking.number_appointments(decided, tables)
     return Changes(
-        added={BOOKING_DECISIONS.name: bookings.select(BOOKING_DECISIONS.columns)},
-        updated={schemas.SLOTS: taken_slots(bookings)},
+        added={
+            BOOKING_DECISIONS.name: bookings.select(BOOKING_DECISIONS.columns),
+            "appointments": booking.new_appointments(bookings),
+            "outcomes": outcomes_of(bookings, "appointment_id"),
+        },
+        updated={schemas.SLOTS: booking.taken_slots(bookings)},
     )
 
 
@@ -53,7 +59,8 @@ def stream_slot_booking(
 ) -> DataFrame:
     """Give out slots to plain booking requests in order of arrival, and return the decisions.
 
-    A decision stands, so a request that arrives late gets only what is still free.
+    A decision stands, so a request that arrives late gets only what is still free. Appointments
+    are numbered batch by batch.
     """
     return SLOT_BOOKING.replay(spark, source, output, deliveries).read(BOOKING_DECISIONS)
 

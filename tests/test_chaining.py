@@ -15,8 +15,9 @@ from daybook.plans.marketplace.run import marketplace_run
 from daybook.schemas import DOMAIN_TABLES, OUTCOMES, TABLES
 from daybook.sources.output import Changes, publish
 from daybook.sources.tables import Tables
+from daybook.streaming.clinic import stream_slot_booking
 from tests.support import NOON, bag, frame, request, tuples
-from tests.test_clinic import TEN, bill, practice, treat
+from tests.test_clinic import TEN, bill, book, practice, treat
 from tests.test_marketplace import order, shop
 
 
@@ -123,6 +124,13 @@ def test_increments_of_bookings_refresh_existing_bills(spark, tmp_path, chain):
     assert tuples(final["billing"]) == [(1, 1, 500, "Pending")]
 
 
+def test_a_whole_run_books_no_streamed_request_again(spark, tmp_path, chain):
+    source = practice(tmp_path, book(1, 1), slots=[(1, 1, TEN, False), (2, 1, TEN, False)])
+    final = Tables(spark, chain(source, stream_slot_booking, clinic_run))
+    assert dict(tuples(final["slots"], "slot_id", "is_booked")) == {1: True, 2: False}
+    assert tuples(final["appointments"], "appointment_id") == [(1,)]
+
+
 def test_two_added_columns_both_read_back(spark, tmp_path, chain):
     def add_room(session, source, output):
         upkeep.add_column(session, source, output, column="Room no", column_type="string")
