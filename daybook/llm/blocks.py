@@ -1,7 +1,8 @@
 """Running NumPy code on Spark columns, in blocks of about a megabyte of text.
 
-Spark's Arrow batches hold up to 64 MB, and working arrays are many times the size of their
-text. Blocks keep a task's memory small, whatever the batch; a longer text is a block of its own.
+Working arrays are many times the size of their text. Blocks keep a task's memory small; a longer
+text is a block of its own. The JVM and the worker each hold several Arrow batches at a time, so
+a session that sets no limit on their size is given ``BATCH_BYTES`` in place of Spark's 64 MB.
 """
 
 from collections.abc import Callable, Iterator, Mapping
@@ -19,6 +20,9 @@ from daybook.llm.ragged import bounds_of
 from daybook.sources.package import ship_package
 
 BLOCK_BYTES = 1 << 20
+BATCH_BYTES = 7 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Columns by name, each a NumPy array, an Arrow array or a list.
 Columns = Mapping[str, Any]
@@ -60,10 +64,11 @@ def block_udf(
             to_batch(function(*[argument[rows] for argument in arguments]), schema)
             for rows in blocks(arguments[0], size)
         ]
+        _release_memory()
         return pa.concat_arrays([part.to_struct_array() for part in parts])
 
     apply.__name__ = _name(function)
-    ship_package(SparkSession.active())
+    _prepare(SparkSession.active())
     return F.arrow_udf(apply, StructType.fromDDL(fields))
 
 
@@ -84,8 +89,26 @@ def map_blocks(
 
 def map_batches(rows: DataFrame, function: Callable, fields: str | StructType) -> DataFrame:
     """``mapInArrow`` for a function that uses this library."""
-    ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, fields)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        _release_memory()
+
+    apply.__name__ = _name(function)
+    _prepare(rows.sparkSession)
+    return rows.mapInArrow(apply, fields)
+
+
+def _prepare(spark: SparkSession) -> None:
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
+def _release_memory() -> None:
+    """Hand freed memory back, which a worker would otherwise keep for as long as it lives."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def _name(function: Callable) -> str:
