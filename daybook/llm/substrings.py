@@ -49,7 +49,9 @@ def cut_repeated_words(documents: DataFrame, window: int = 20) -> DataFrame:
     spans = repeated_spans(documents, window)
     rows = with_places(identified(documents), spans, "start", "stop", how="left")
     text = F.col("document.text")
-    rows = rows.select("document", block_udf(_cut, _CUT_FIELDS)(text, "places").alias("cut"))
+    # Unless told not to, Spark would cut every text again for a filter on the counts.
+    cut_once = block_udf(_cut, _CUT_FIELDS).asNondeterministic()
+    rows = rows.select("document", cut_once(text, "places").alias("cut"))
     kept_text = F.when(text.isNotNull(), F.col("cut.text").cast("string"))
     return rows.select(
         F.col("document").withField("text", kept_text).alias("document"),
@@ -93,11 +95,11 @@ def _segments(window: int, block: pa.RecordBatch) -> Columns:
     # With a zero between the documents, even their first and last words have neighbours.
     flanked = gram_hashes(np.insert(words.values, words.bounds, 0), window + 2).view(np.int64)
     # Its first and last edge, each with the words beside it, cover all of a segment.
-    outline = np.column_stack([flanked[starts + rows], flanked[stops - 1 + rows], stops - starts])
+    contexts = flanked[starts + rows] ^ flanked[stops - 1 + rows].byteswap() ^ (stops - starts)
     return {
         **identities(block, rows),
         "anchor": grams[minimizers[firsts]].view(np.int64),
-        "context": gram_hashes(outline.view(np.uint64).ravel(), 3)[::3].view(np.int64),
+        "context": contexts,
         "start": starts - words.starts[rows],
         "stop": stops - words.starts[rows],
     }

@@ -55,6 +55,7 @@ def test_a_stage_takes_nulls_copies_and_clashing_columns(spark, tmp_path, name,
     result = dict(corpus_pipeline.STAGES)[name](spark, docs, write_corpus(tmp_path))
 
     assert len(tuples(result)) == kept
+    assert result._jdf.queryExecution().optimizedPlan().toString().count("EvalPython") <= 1
     if name != "bpe_encoding":
         assert result.dtypes == docs.dtypes
         assert set(tuples(result)) <= {(*row, *CLASHING) for row in rows}
