@@ -8,10 +8,10 @@ so the ids never depend on which words the lexicon has.
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +27,8 @@ from daybook.sources.folders import Scratch, full_uri, shared_folder, write_byte
 # Longer words are always merged, which bounds the lexicon's size and depth.
 LONGEST_LEXICON_WORD = 48
 
-# The more text in a block, the fewer of its words are distinct.
-_ENCODING_BLOCK_BYTES = 2 << 20
+# The words of this much text are added up before they are handed to Spark.
+_COUNTING_BYTES = 8 << 20
 
 # Counts that differ by less than about 4% are one tier. The lexicon takes whole tiers.
 _TIERS_PER_DOUBLING = 16
@@ -74,8 +74,7 @@ class ByteBpe:
 
         A special token that is spelled out in the text gets its id.
         """
-        encoder = block_udf(self._encode, "ids array<int>", _ENCODING_BLOCK_BYTES)
-        return encoder(readable(text))["ids"]
+        return block_udf(self._encode, "ids array<int>")(readable(text))["ids"]
 
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids, special tokens included; empty if the array is null.
@@ -84,20 +83,41 @@ class ByteBpe:
         """
         return block_udf(self._decode, "text string")(ids)["text"]
 
+    def encode_block(self, texts: pa.Array) -> Ragged:
+        """What ``encode`` does to a block of valid UTF-8, for use within a task."""
+        words = self.pretokenizer.split(texts)
+        ids = self._word_ids(words.vocabulary).take(words.codes.values)
+        return ids.joined(words.codes.bounds)
+
+    def decode_block(self, ids: Ragged) -> list[str]:
+        """What ``decode`` does to a block of ids, for use within a task."""
+        tokens = self.vocabulary.tokens
+        ids = ids.where((ids.values >= 0) & (ids.values < len(tokens)))
+        texts = tokens.take(ids.values.astype(np.int64)).joined(ids.bounds)
+        return [text.tobytes().decode(errors="replace") for text in texts]
+
     def _count_words(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tallies = []
-            for rows in blocks(batch["text"]):
-                words = self.pretokenizer.split(batch["text"][rows])
-                counts = np.bincount(words.codes.values)
-                tallies.append(pa.table({"word": words.vocabulary.cast(pa.binary()), "n": counts}))
-            by_word = pa.concat_tables(tallies).group_by("word", use_threads=False)
-            yield from by_word.aggregate([("n", "sum")]).select(["word", "n_sum"]).to_batches()
+            for rows in blocks(batch["text"], _COUNTING_BYTES):
+                texts = batch["text"][rows]
+                tallies = pa.concat_tables(self._tally(texts[some]) for some in blocks(texts))
+                totals = tallies.group_by("word", use_threads=False).aggregate([("n", "sum")])
+                yield from totals.select(["word", "n_sum"]).to_batches()
+
+    def _tally(self, texts: pa.Array) -> pa.Table:
+        words = self.pretokenizer.split(texts)
+        counts = np.bincount(words.codes.values)
+        return pa.table({"word": words.vocabulary.cast(pa.binary()), "n": counts})
 
     def _merged(self, words: pa.Array) -> Ragged:
-        merged = [self.vocabulary.merge(word) for word in words.to_pylist()]
-        ids = np.fromiter(chain.from_iterable(merged), np.int32)
-        return Ragged(ids, bounds_of([len(ids) for ids in merged]))
+        spelled, vocabulary = Ragged.of_bytes(words), self.vocabulary
+        ids, kept = vocabulary.byte_ids[spelled.values], np.ones(len(spelled.values), bool)
+        # A special token is one id from the start.
+        specials = pa.array(vocabulary.specials, words.type)
+        for row in pc.indices_nonzero(pc.is_in(words, specials)).to_pylist():
+            start, stop = spelled.bounds[row : row + 2]
+            ids[start], kept[start + 1 : stop] = vocabulary.specials[words[row].as_py()], False
+        return vocabulary.merges.apply(Ragged(ids, spelled.bounds).where(kept))
 
     def _merge_words(self, words: pa.Array) -> Columns:
         return {"ids": self._merged(words).to_lists()}
@@ -115,15 +135,10 @@ class ByteBpe:
         return Ragged(ids, bounds_of(lengths))
 
     def _encode(self, texts: pa.Array) -> Columns:
-        words = self.pretokenizer.split(texts)
-        ids = self._word_ids(words.vocabulary).take(words.codes.values)
-        return {"ids": ids.joined(words.codes.bounds).to_lists()}
+        return {"ids": self.encode_block(texts).to_lists()}
 
     def _decode(self, lists: pa.Array) -> Columns:
-        ids, tokens = Ragged.of_lists(lists), self.vocabulary.tokens
-        ids = ids.where((ids.values >= 0) & (ids.values < len(tokens)))
-        texts = tokens.take(ids.values.astype(np.int64)).joined(ids.bounds)
-        return {"text": [text.tobytes().decode(errors="replace") for text in texts]}
+        return {"text": self.decode_block(Ragged.of_lists(lists))}
 
 
 def _top_tiers(words: DataFrame, size: int) -> DataFrame:

@@ -1,15 +1,16 @@
 """Each operator applied to the whole of its table in a corpus folder, as a compact report."""
 
-import hashlib
 import os
+from functools import partial
+from hashlib import sha256
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm.blocks import Columns, block_udf
+from daybook.llm.blocks import Columns, map_blocks
 from daybook.llm.bpe import ByteBpe
-from daybook.llm.corpus import read
+from daybook.llm.corpus import read, readable
 from daybook.llm.decontamination import find_contamination
 from daybook.llm.language import LanguageIdentifier
 from daybook.llm.line_quality import LineLabeller
@@ -17,7 +18,6 @@ from daybook.llm.minhash import MinHash
 from daybook.llm.near_duplicates import near_duplicate_groups
 from daybook.llm.quality_classifier import QualityClassifier
 from daybook.llm.quotations import threaded_conversations
-from daybook.llm.ragged import Ragged
 from daybook.llm.substrings import cut_repeated_words
 from daybook.llm.suffixes import cut_repeated_bytes
 from daybook.llm.warc_reader import read_archive
@@ -98,12 +98,9 @@ def tokenize_documents(spark: SparkSession, source: str, tokenizer: str | None =
     """Each document's number of tokens, with digests of its ids and of their decoded text."""
     documents = read(spark, source, "documents")
     bpe = ByteBpe.load(tokenizer or default_tokenizer()).with_lexicon(documents)
-    return documents.select("doc_id", bpe.encode("text").alias("ids")).select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        block_udf(_id_digests, "digest string")("ids")["digest"].alias("ids_sha256"),
-        F.sha2(bpe.decode("ids"), 256).alias("decoded_sha256"),
-    )
+    texts = documents.select("doc_id", readable("text").alias("text"))
+    fields = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+    return map_blocks(texts, partial(_round_trip, bpe), fields)
 
 
 def dedup_byte_runs(spark: SparkSession, source: str, length: int = 100) -> DataFrame:
@@ -153,6 +150,11 @@ def _total_length(spans: str) -> Column:
     return F.aggregate(spans, nothing, lambda total, span: total + span["stop"] - span["start"])
 
 
-def _id_digests(lists: pa.Array) -> Columns:
-    rows = Ragged.of_lists(lists)
-    return {"digest": [hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in rows]}
+def _round_trip(bpe: ByteBpe, block: pa.RecordBatch) -> Columns:
+    ids = bpe.encode_block(block["text"])
+    return {
+        "doc_id": block["doc_id"],
+        "n_tokens": ids.lengths,
+        "ids_sha256": [sha256(row.astype("<u4")).hexdigest() for row in ids],
+        "decoded_sha256": [sha256(text.encode()).hexdigest() for text in bpe.decode_block(ids)],
+    }

@@ -1,25 +1,24 @@
 """The vocabulary and merges of a byte-level BPE tokenizer, read from its JSON file."""
 
-import heapq
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 
+from daybook.llm.merges import Merges
 from daybook.llm.ragged import Ragged
 
-_MERGED_AWAY = -1
-
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Each id's bytes; each byte's id; the rank and result of each pair; the special tokens."""
+    """Each id's bytes; each byte's id; the merges; the special tokens."""
 
     tokens: Ragged
-    byte_ids: Sequence[int]
-    merges: Mapping[tuple[int, int], tuple[int, int]]
+    byte_ids: np.ndarray
+    merges: Merges
     specials: Mapping[bytes, int]
 
     @classmethod
@@ -38,37 +37,11 @@ class Vocabulary:
         pairs = [m.split(" ") if isinstance(m, str) else m for m in config["model"]["merges"]]
         return cls(
             Ragged.of_bytes(pa.array([spelled.get(n) for n in range(max(spelled) + 1)])),
-            [ids[letter] for letter in letters],
-            {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)},
+            np.array([ids[letter] for letter in letters], np.int32),
+            Merges.of([(ids[a], ids[b], ids[a + b]) for a, b in pairs]),
             specials,
         )
 
-    def merge(self, word: bytes) -> list[int]:
-        """The ids of one word: join the pair of lowest rank, leftmost first, while there is one.
-
-        A heap keeps the cost near to linear, even for a word of a million bytes.
-        """
-        if word in self.specials:
-            return [self.specials[word]]
-        # The entry after the last symbol is also the one before the first, and merges with none.
-        ids, find = [*map(self.byte_ids.__getitem__, word), _MERGED_AWAY], self.merges.get
-        before, after = list(range(-1, len(word))), list(range(1, len(word) + 2))
-        heap = [(merge, at) for at, merge in enumerate(map(find, zip(ids, ids[1:]))) if merge]
-        heapq.heapify(heap)
-        while heap:
-            merge, at = heapq.heappop(heap)
-            gone = after[at]
-            if find((ids[at], ids[gone])) is not merge:
-                continue
-            ids[at], ids[gone] = merge[1], _MERGED_AWAY
-            left, right = before[at], after[gone]
-            after[at], before[right] = right, at
-            if merge := find((ids[left], ids[at])):
-                heapq.heappush(heap, (merge, left))
-            if merge := find((ids[at], ids[right])):
-                heapq.heappush(heap, (merge, at))
-        return [number for number in ids if number != _MERGED_AWAY]
-
 
 def _byte_letters() -> list[str]:
     """How tokenizer files spell each byte: as itself if it is visible, else from U+0100 on."""

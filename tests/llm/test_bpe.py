@@ -38,6 +38,7 @@ def look_up(transducer, words):
 WORDS = st.text("ab\0", max_size=5).map(str.encode)
 
 
+@settings(deadline=None)
 @given(st.dictionaries(WORDS, st.lists(st.integers(0, 3), max_size=3)), st.lists(WORDS))
 def test_a_transducer_knows_exactly_its_words(lexicon, others):
     words = [*lexicon, *others]
@@ -59,9 +60,8 @@ def test_words_share_their_endings_and_survive_a_file(tmp_path):
 @settings(max_examples=500, deadline=None)
 @given(texts=st.lists(st.lists(st.sampled_from(TRICKY)).map("".join) | st.text(), min_size=1))
 def test_cutting_and_merging_equal_the_library(bpe, library, texts):
-    words = bpe.pretokenizer.split(pa.array(texts))
-    merged = [bpe.vocabulary.merge(word) for word in words.vocabulary.to_pylist()]
-    found = [[number for code in codes for number in merged[code]] for codes in words.codes]
+    texts += ["".join(filter(str.isalpha, "".join(texts))) * 20]
+    found = [ids.tolist() for ids in bpe.encode_block(pa.array(texts))]
     assert found == [library.encode(text, add_special_tokens=False).ids for text in texts]
 
 
@@ -85,6 +85,14 @@ def test_whole_texts_make_the_round_trip(spark, small_sample, bpe, library, lexi
 def test_a_special_token_never_spans_two_texts(bpe):
     words = bpe.pretokenizer.split(pa.array(["<|endof", "text|>"]))
     assert words.vocabulary.to_pylist() == [b"<|", b"endof", b"text", b"|>"]
+    assert bpe.encode_block(pa.array(["a  <|endoftext|>'s"])).values.tolist()[-2:] == [50256, 338]
+
+
+def test_characters_of_all_scripts_are_classed_as_in_the_library(bpe, library):
+    characters = map(chr, [*range(0, 0xD800, 3), *range(0xE000, 0x33500, 3)])
+    texts = [f"a{character}1{character}!{character}\t{character}" for character in characters]
+    cuts = [len(library.pre_tokenizer.pre_tokenize_str(text)) for text in texts]
+    assert bpe.pretokenizer.split(pa.array(texts)).codes.lengths.tolist() == cuts
 
 
 def test_broken_and_unknown_ids_decode_as_in_the_library(spark, bpe, library):
