@@ -5,12 +5,15 @@ that a document shares with a benchmark item has the same least k-gram in both,
 fingerprints misses none, yet a document has only about two for every seven words. Each hit is
 then extended to the windows around it, and those are compared word for word.
 
+Texts are read once and never shuffled: a bitmap sieves out nearly all fingerprints that the
+benchmark lacks, and the rest take the few words around them along into the join.
+
 See Schleimer et al., "Winnowing: local algorithms for document fingerprinting" (2003).
 ``daybook.llm.corpus`` says how null and repeated ids are treated.
 """
 
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,9 +27,9 @@ from daybook.sources.folders import Scratch, stage
 # Once A to Z are lowered, a word is a run of a to z, digits and all that is not ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-# The fingerprints of up to this many benchmark windows are broadcast, at 16 bytes each.
-# A larger benchmark is joined by a shuffle.
-BROADCAST_WINDOWS = 2_000_000
+# The sieve has a cell of 8 bytes per benchmark window, up to this many. A larger benchmark only
+# lets more fingerprints through to the join.
+MAX_SIEVE_CELLS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -104,12 +107,10 @@ def _findings(documents: DataFrame, benchmark: DataFrame, window: int) -> DataFr
     with Scratch(documents.sparkSession) as scratch:
         windows = scratch.stage(_benchmark_windows(benchmark, window, schemes))
         counts = dict(windows.groupBy("guarantee").count().collect())
-        index = windows.select("fingerprint", "size", "width").distinct()
-        if sum(counts.values()) <= BROADCAST_WINDOWS:
-            index = F.broadcast(index)
-        used = [scheme for scheme in schemes if scheme.guarantee in counts]
-        probes = scratch.stage(_probe(texts, index, used))
-        hits = scratch.stage(_extend(texts, probes.dropna(subset=["size"]), windows))
+        sieve = _sieve(windows, min(sum(counts.values()) + 1, MAX_SIEVE_CELLS))
+        used = [scheme for scheme in schemes if scheme.guarantee in counts] or schemes[:1]
+        seeded = scratch.stage(_seeds(texts, used, sieve, window))
+        hits = scratch.stage(_extend(seeded, windows))
         items = (
             hits.select(*IDENTITY, "phrase")
             .distinct()
@@ -118,9 +119,8 @@ def _findings(documents: DataFrame, benchmark: DataFrame, window: int) -> DataFr
             .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
         )
         found = _merged_spans(hits).join(items, IDENTITY)
-        rows = probes.where(F.col("size").isNull()).select(*IDENTITY, "n_words")
         lists = {name: F.coalesce(name, F.array()) for name in ("spans", "item_ids")}
-        return stage(look_up(rows, found, *IDENTITY).withColumns(lists))
+        return stage(look_up(seeded.drop("seeds"), found, *IDENTITY).withColumns(lists))
 
 
 def _words(text: str) -> Column:
@@ -156,44 +156,57 @@ def _benchmark_windows(
     )
 
 
-def _probe(texts: DataFrame, index: DataFrame, schemes: Sequence[Winnowing]) -> DataFrame:
-    """A row per fingerprint that the index has, and one without ``size`` for every document."""
-    marker = F.struct(F.lit(-1).alias("at"), F.xxhash64(*IDENTITY).alias("fingerprint"))
-    marks = F.concat(F.array(marker), *[scheme.fingerprints(F.col("words")) for scheme in schemes])
-    probes = (
-        texts.select(*IDENTITY, _words("text").alias("words"))
-        .select(*IDENTITY, F.size("words").cast("bigint").alias("n_words"), marks.alias("marks"))
-        .select(*IDENTITY, "n_words", F.inline_outer("marks"))
-    )
-    is_marker = F.col("at") < 0
-    known = (probes["fingerprint"] == index["fingerprint"]) & ~is_marker
-    return (
-        probes.join(index, known, "left")
-        .where(is_marker | F.col("size").isNotNull())
-        .drop("fingerprint")
-    )
+def _sieve(windows: DataFrame, cells: int) -> Callable[[Column], Column]:
+    """A test, from a bitmap of 64-bit cells, that all of the windows' fingerprints pass."""
 
+    def place(fingerprint: Column) -> tuple[Column, Column]:
+        cell = F.pmod(F.shiftright(fingerprint, 6), F.lit(cells))
+        return cell.cast("int"), fingerprint.bitwiseAND(63).cast("int")
 
-def _extend(texts: DataFrame, seeds: DataFrame, windows: DataFrame) -> DataFrame:
-    """The benchmark windows that really occur around the seeds, with ``start`` and ``stop``."""
-    starts = F.sequence("at", F.col("at") + F.col("width") - 1)
-    candidates = (
-        seeds.withColumn("start", F.explode(starts))
-        .withColumn("stop", F.col("start") + F.col("size"))
-        .where(F.col("stop") <= F.col("n_words"))
-        .groupBy(*IDENTITY)
-        .agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
-    )
+    cell, bit = place(F.col("fingerprint"))
+    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    filled = dict(windows.groupBy(cell).agg(F.bit_or(mask)).collect())
+    bitmap = F.from_json(F.lit(str([filled.get(n, 0) for n in range(cells)])), "array<bigint>")
 
-    def spelled(words: Column) -> Column:
-        return F.transform(
-            "spans",
-            lambda span: span.withField("phrase", joined_range(words, span["start"], span["stop"])),
-        )
+    def passes(fingerprint: Column) -> Column:
+        cell, bit = place(fingerprint)
+        return F.getbit(bitmap[cell], bit) == 1
+
+    return passes
 
+
+def _seeds(
+    texts: DataFrame, schemes: Sequence[Winnowing], sieve: Callable[[Column], Column], window: int
+) -> DataFrame:
+    """Per row, the fingerprints that pass the sieve, each with the words of its windows."""
+    reach = Winnowing(window).width + window - 1
+
+    def seeds(words: Column) -> Column:
+        def with_context(mark: Column) -> Column:
+            stop = F.least(mark["at"] + reach, F.size(words))
+            return mark.withField("context", joined_range(words, mark["at"], stop))
+
+        marks = F.concat(*[scheme.fingerprints(words) for scheme in schemes])
+        passed = F.filter(marks, lambda mark: sieve(mark["fingerprint"]))
+        n_words = F.size(words).cast("bigint")
+        return F.struct(n_words.alias("n_words"), F.transform(passed, with_context).alias("seeds"))
+
+    return texts.select(*IDENTITY, F.inline(F.transform(F.array(_words("text")), seeds)))
+
+
+def _extend(seeded: DataFrame, windows: DataFrame) -> DataFrame:
+    """The benchmark windows that really occur around the seeds, with ``start`` and ``stop``."""
+    words, offset, size = F.split("context", " "), F.col("offset"), F.col("size")
     return (
-        look_up(texts, candidates, *IDENTITY, how="inner")
-        .select(*IDENTITY, F.inline(bind(_words("text"), spelled)))
+        seeded.select(*IDENTITY, F.inline("seeds"))
+        .join(windows.select("fingerprint", "size", "width").distinct(), "fingerprint")
+        .withColumn("offset", F.explode(indices(F.least("width", F.size(words) - size + 1))))
+        .select(
+            *IDENTITY,
+            (F.col("at") + offset).alias("start"),
+            (F.col("at") + offset + size).alias("stop"),
+            F.array_join(F.slice(words, offset + 1, size), " ").alias("phrase"),
+        )
         .join(windows, "phrase", "left_semi")
         .distinct()
     )

@@ -61,7 +61,7 @@ class LanguageIdentifier:
 
     @classmethod
     def fit(cls, documents: DataFrame, sample_size: int = 8000) -> "LanguageIdentifier":
-        """Learn from ``text`` and ``lang`` of at most ``sample_size`` documents, drawn by lot.
+        """Learn from ``text`` and ``lang`` of about ``sample_size`` documents, drawn by lot.
 
         Every language gets an equal part of the sample. Documents without a ``lang`` or a letter
         are ignored; if there are no others, every text is ``und``.

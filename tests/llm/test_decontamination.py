@@ -29,9 +29,9 @@ def findings_by_search(text, items, window):
     return len(words), sorted(hit), sorted(found)
 
 
-@pytest.mark.parametrize("window, words, broadcast", [(10, 2, 0), (10, 60, 10**6), (7, 5, 10**6)])
-def test_every_window_of_every_item_is_found(scattered, monkeypatch, window, words, broadcast):
-    monkeypatch.setattr(decontamination, "BROADCAST_WINDOWS", broadcast)
+@pytest.mark.parametrize("window, words, cells", [(10, 2, 1), (10, 60, 10**6), (7, 5, 10**6)])
+def test_every_window_of_every_item_is_found(scattered, monkeypatch, window, words, cells):
+    monkeypatch.setattr(decontamination, "MAX_SIEVE_CELLS", cells)
     writer = Writer(words)
     texts = writer.patchwork(50, writer.words(words, "cc"), " ") + ODD_TEXTS
     cuts = [(writer.random.choice(texts[:50]).split(), size) for size in [*range(1, 14), 25, 40]]
