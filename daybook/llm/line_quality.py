@@ -19,6 +19,7 @@ from daybook.llm.crf import ChainCrf
 from daybook.llm.fitting import labelled_sample, to_matrix, to_vectors
 from daybook.llm.lines import FEATURES, Lines
 from daybook.llm.ragged import Ragged, changes
+from daybook.operators.joins import look_up, reshuffled
 from daybook.sources.folders import Scratch
 
 # A line that is in this many different texts is a header, a footer or the like.
@@ -126,13 +127,12 @@ def _recurring_lines(documents: DataFrame, sampled: DataFrame) -> DataFrame:
     """Per sampled document, the numbers of its lines that many texts of the corpus have."""
     by_text = documents.select(F.xxhash64("text").alias("doc_id"), "text")
     frequent = (
-        _hashed_lines(by_text)
-        .join(sampled.select("line"), "line", "left_semi")
-        .groupBy("line")
+        look_up(_hashed_lines(by_text), sampled.select("line").distinct(), "line", how="left_semi")
+        .groupBy(reshuffled("line"))
         .agg(F.count_distinct("doc_id").alias("texts"))
         .where(F.col("texts") >= RECURRING_TEXTS)
     )
-    recurring = sampled.join(frequent, "line", "left_semi")
+    recurring = look_up(sampled, frequent, "line", how="left_semi")
     return recurring.groupBy("doc_id").agg(F.collect_list("number").alias("recurring"))
 
 
