@@ -74,6 +74,17 @@ def stage(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, shared_folder(rows.sparkSession))
 
 
+def stage_compactly(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Like ``stage``, but compressed harder, and the shuffle files that led to it go at once."""
+    spark = rows.sparkSession
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        return _write_and_read(rows, folder or shared_folder(spark), **_SCRATCH_OPTIONS)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
 def _write_and_read(rows: DataFrame, folder: str, **options: str) -> DataFrame:
     path = f"{folder}/stage-{uuid.uuid4().hex}"
     rows.write.options(**options).parquet(path)
@@ -101,13 +112,7 @@ class Scratch:
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Stage rows until the block ends, and free the shuffle files that led to them at once."""
-        settings = self._spark.conf
-        before = settings.get(_FREE_SHUFFLES)
-        settings.set(_FREE_SHUFFLES, "true")
-        try:
-            return _write_and_read(rows, self._folder, **_SCRATCH_OPTIONS)
-        finally:
-            settings.set(_FREE_SHUFFLES, before)
+        return stage_compactly(rows, self._folder)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
