@@ -33,7 +33,7 @@ def nulls_last(number: Column) -> Column:
 
 def nulls_restored(key: Column) -> Column:
     """The inverse of ``nulls_last``."""
-    return F.nullif(key, F.lit(_LAST))
+    return F.when(key != _LAST, key)
 
 
 def identified(documents: DataFrame) -> DataFrame:

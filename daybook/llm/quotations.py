@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from daybook.llm.arrays import bind, indices, joined_range
 from daybook.llm.corpus import nulls_last, nulls_restored
-from daybook.operators.joins import look_up
-from daybook.sources.folders import Scratch, stage
+from daybook.operators.joins import look_up, stack
+from daybook.sources.folders import Scratch, stage, stage_compactly
 
 # The marks that open a quoted line, such a line, and a line like "Kim wrote:" just before one.
 QUOTE_MARKS = r"^[ \t>]*"
@@ -33,15 +33,28 @@ def threaded_conversations(messages: DataFrame, part_messages: int = 256) -> Dat
     """Conversations in reply order and without quotes, as ``messages`` and as chat ``text``.
 
     So that no row grows without bound, a conversation goes on in a new ``part``, numbered from
-    0, after every ``part_messages`` messages.
+    0, after every ``part_messages`` messages. Texts are shuffled once, straight to their part;
+    only those of a conversation of several parts must first ask which is theirs.
     """
     if part_messages < 1:
         raise ValueError(f"a part needs at least one message, not {part_messages}")
-    entry = F.struct("position", "turn", "role", "text", "reply_to", "depth")
+    bodies = _bodies(messages)
+    places = _places(messages).withColumn("part", F.floor(F.col("position") / part_messages))
+    divided = stage(places.where(F.col("position") == part_messages).select("conversation"))
+    of_whole = bodies.join(divided, "conversation", "left_anti").withColumn("part", F.lit(0))
+    of_divided = bodies.join(divided, "conversation", "left_semi").join(places, _KEY)
+
+    body = F.struct("message", "role", "text").alias("body")
+    place = F.struct("message", "position", "reply_to", "depth").alias("place")
+    pieces = [(of_whole, body), (of_divided, body), (places, place)]
+    # Sorted by message, a part's distinct bodies and its places pair off.
+    entries = F.zip_with(
+        F.sort_array(F.collect_set("body")), F.sort_array(F.collect_list("place")), _entry
+    )
     return (
-        threaded_messages(messages)
-        .groupBy("conv_id", F.floor(F.col("position") / part_messages).alias("part"))
-        .agg(F.sort_array(F.collect_list(entry)).alias("messages"))
+        stack(rows.select("conversation", "part", piece) for rows, piece in pieces)
+        .groupBy(nulls_restored(F.col("conversation")).alias("conv_id"), "part")
+        .agg(F.sort_array(entries).alias("messages"))
         .withColumn("text", F.array_join(F.transform("messages", _rendered), ""))
     )
 
@@ -52,31 +65,44 @@ def threaded_messages(messages: DataFrame) -> DataFrame:
     A message that replies to none opens a thread, at depth 0. Positions count from 0 through a
     conversation: thread after thread, and within a thread by depth and then by turn.
     """
-    keyed = _keyed(messages)
+    entry = _entry(F.struct("message", "role", "text"), F.struct("position", "reply_to", "depth"))
+    return (
+        _bodies(messages)
+        .dropDuplicates(_KEY)
+        .join(_places(messages), _KEY)
+        .select(nulls_restored(F.col("conversation")).alias("conv_id"), entry.alias("entry"))
+        .select("conv_id", "entry.*")
+    )
+
+
+def _bodies(messages: DataFrame) -> DataFrame:
+    """Every row's ``role``, and its ``text`` without quotes."""
+    unquoted = F.btrim(F.regexp_replace("text", QUOTED_LINE, ""), F.lit("\n"))
+    return _keyed(messages).withColumn("text", unquoted)
+
+
+def _places(messages: DataFrame) -> DataFrame:
+    """Each distinct message's ``position``, ``reply_to`` and ``depth``, found from hashes alone."""
+    passages = _passages(F.col("text")).alias("passages")
     with Scratch(messages.sparkSession) as scratch:
-        parsed = scratch.stage(keyed.select(*_KEY, _passages(F.col("text")).alias("passages")))
-        threads = _threads(_replies(parsed), scratch)
+        parsed = scratch.stage(_keyed(messages).select(*_KEY, passages))
         places = (
             parsed.select(*_KEY)
             .distinct()
-            .join(threads, _KEY, "left")
+            .join(_threads(_replies(parsed), scratch), _KEY, "left")
             .withColumns({"root": F.coalesce("root", "message"), "depth": F.zeroifnull("depth")})
         )
-        placed = stage(_with_positions(places, scratch))
-    unquoted = F.btrim(F.regexp_replace("text", QUOTED_LINE, ""), F.lit("\n"))
-    return (
-        keyed.withColumn("text", unquoted)
-        .dropDuplicates(_KEY)
-        .join(placed, _KEY)
-        .select(
-            nulls_restored(F.col("conversation")).alias("conv_id"),
-            "position",
-            nulls_restored(F.col("message.turn")).alias("turn"),
-            "role",
-            "text",
-            "reply_to",
-            "depth",
-        )
+        return stage_compactly(_with_positions(places, scratch).drop("root"))
+
+
+def _entry(body: Column, place: Column) -> Column:
+    return F.struct(
+        place["position"].alias("position"),
+        nulls_restored(body["message"]["turn"]).alias("turn"),
+        body["role"].alias("role"),
+        body["text"].alias("text"),
+        place["reply_to"].alias("reply_to"),
+        place["depth"].alias("depth"),
     )
 
 
@@ -127,7 +153,8 @@ def _hashed_passages(levels: Column, lines: Column) -> Column:
         )
 
     def paragraphs(edges: Column) -> Column:
-        return F.transform(indices(F.size(edges) - 1), lambda n: passage(edges[n], edges[n + 1]))
+        several_lines = F.filter(indices(F.size(edges) - 1), lambda n: edges[n + 1] > edges[n] + 1)
+        return F.transform(several_lines, lambda n: passage(edges[n], edges[n + 1]))
 
     level_changes = F.filter(
         indices(F.size(levels) + 1), lambda at: ~F.get(levels, at).eqNullSafe(F.get(levels, at - 1))
@@ -156,7 +183,10 @@ def _replies(parsed: DataFrame) -> DataFrame:
 
 
 def _threads(replies: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each reply's ``root`` and ``depth``. Every pass doubles how far up a reply has looked."""
+    """Each reply's ``root`` and ``depth``. Every pass doubles how far up a reply has looked.
+
+    A reply that is less deep than that has found its root, and is not written again.
+    """
     chains = scratch.stage(
         replies.select(
             *_KEY,
@@ -165,13 +195,14 @@ def _threads(replies: DataFrame, scratch: Scratch) -> DataFrame:
             F.lit(1).cast("bigint").alias("depth"),
         )
     )
-    reach = 1
-    while not chains.where(F.col("depth") == reach).isEmpty():
-        above = chains.select(
+    rooted, reach = [], 1
+    while not (climbing := chains.where(F.col("depth") == reach)).isEmpty():
+        above = stack([*rooted, chains]).select(
             "conversation", F.col("message").alias("root"), F.struct("root", "depth").alias("above")
         )
+        rooted.append(chains.where(F.col("depth") < reach))
         chains = scratch.stage(
-            chains.join(above, ["conversation", "root"], "left").select(
+            climbing.join(above, ["conversation", "root"], "left").select(
                 *_KEY,
                 "reply_to",
                 F.coalesce("above.root", "root").alias("root"),
@@ -179,7 +210,7 @@ def _threads(replies: DataFrame, scratch: Scratch) -> DataFrame:
             )
         )
         reach *= 2
-    return chains
+    return stack([*rooted, chains])
 
 
 def _with_positions(places: DataFrame, scratch: Scratch) -> DataFrame:

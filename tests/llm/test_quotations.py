@@ -66,3 +66,25 @@ def test_nulls_copies_ties_and_long_texts(spark):
         + [(2, 0, long, None), (2, 1, "", 0)]
     )
     assert bag(threaded, "position") == {(0,): 3, (1,): 3}
+
+
+def test_parts_hold_each_message_once_whether_or_not_a_conversation_is_divided(scattered):
+    sizes = {None: 4, 1: 2, 2: 3, 3: 4, 4: 7}
+    rows = [
+        (conv_id, turn, "user", f"> said {turn - 2}\nsaid {turn}")
+        for conv_id, size in sizes.items()
+        for turn in range(size)
+    ]
+    rows += [(conv_id, None, None, None) for conv_id in (1, 4)] + [(4, 0, "assistant", "a tie")]
+    messages = documents(scattered, rows * 3, MESSAGES)
+
+    parts = threaded_conversations(messages, part_messages=3)
+
+    found = [
+        (conv_id, *message.values(), part, place)
+        for conv_id, part, listed in tuples(parts, "conv_id", "part", "messages")
+        for place, message in enumerate(listed)
+    ]
+    expected = [(*row, *divmod(row[1], 3)) for row in tuples(threaded_messages(messages))]
+    assert bag(found) == bag(expected)
+    assert len(found) == len(rows)
