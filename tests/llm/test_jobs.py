@@ -5,6 +5,8 @@ import pytest
 from daybook.llm import jobs, sql
 from daybook.llm.__main__ import JOBS, main
 from daybook.llm.corpus import read
+from daybook.llm.language import LanguageIdentifier
+from daybook.llm.line_quality import LineLabeller
 from tests.llm.made_up import ODD_TEXTS, Writer, run_sql, write_corpus
 from tests.support import assert_same, bag, tuples
 
@@ -56,6 +58,23 @@ def test_held_out_languages_are_identified(spark, sample):
     assert sum(lang == guess for lang, guess in pairs) >= 0.98 * len(pairs) > 0
 
 
+def test_line_labels_keep_held_out_good_documents_and_reject_bad_ones(spark, large_sample):
+    documents, labels = (read(spark, large_sample, name) for name in ("documents", "labels"))
+    labeller = LineLabeller.fit(documents, labels.where("doc_id % 2 = 0"))
+    judged = labeller.assess(documents).join(labels.where("doc_id % 2 != 0"), "doc_id")
+    counts = bag(judged, "quality", "base_failed", "kept")
+    assert counts[1, False, False] <= 0.01 * counts[1, False, True] > 0
+    assert counts[0, False, True] <= 0.2 * (counts[0, False, False] + counts[0, True, False]) > 0
+
+
+def test_good_documents_are_not_dropped_for_an_unclear_language(spark, large_sample):
+    documents = read(spark, large_sample, "documents")
+    guessed = LanguageIdentifier.fit(documents).identify(documents)
+    labelled = guessed.join(read(spark, large_sample, "labels"), "doc_id")
+    counts = bag(labelled, "quality", "ambiguous")
+    assert counts[1, True] <= 0.005 * counts[1, False] > 0
+
+
 def test_the_command_line_runs_a_job_with_its_options(spark, tmp_path, output):
     source = write_corpus(tmp_path, documents=[(1, "a b c"), (2, "x a b")])
     main(["dedup_word_runs", "--source", source, "--window", "2", "--result", output])
