@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.llm.blocks import BLOCK_BYTES, arrow_schema, map_batches
 from daybook.llm.warc_format import RESPONSE, WARCINFO, Record, read_records
-from daybook.llm.warc_writer import MANIFEST, MANIFEST_FIELDS, open_folder
+from daybook.llm.warc_writer import MANIFEST, MANIFEST_FIELDS, MAX_SHARDS, open_folder
 from daybook.sources.folders import exists, full_uri
 
 _PAGE_FIELDS = """
@@ -45,7 +45,8 @@ def read_archive(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
                 for pages in _read_file(uri, entry, payloads):
                     yield pa.RecordBatch.from_pylist(pages, schema)
 
-    return map_batches(manifest.repartition(max(manifest.count(), 1)), read_files, _PAGE_FIELDS)
+    tasks = min(max(manifest.count(), 1), MAX_SHARDS)
+    return map_batches(manifest.repartition(tasks), read_files, _PAGE_FIELDS)
 
 
 class _DigestingReader(io.RawIOBase):

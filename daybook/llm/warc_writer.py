@@ -33,6 +33,9 @@ MANIFEST_FIELDS = """
     first_page_id bigint, last_page_id bigint
 """
 
+# Every task gets the cuts between shards, at about 100 bytes each, so their number is bounded.
+MAX_SHARDS = 100_000
+
 # So many pages are drawn per shard, which keeps shards within about a fifth of their target.
 _DRAWS_PER_SHARD = 32
 
@@ -44,17 +47,19 @@ _KEY = ["id", "digest"]
 
 @dataclass(frozen=True)
 class WarcWriter:
-    """How an archive is laid out. Raise both sizes for a large crawl, to get fewer files.
+    """How an archive is laid out. Raise ``file_bytes`` for a large crawl, to get fewer files.
 
-    A shard takes about ``shard_bytes`` of pages. A file ends before the record that would take
-    it past ``file_bytes`` compressed, but has at least one page. Pages carry no time, so all
-    records get ``date``. Payloads of at least ``min_revisit_bytes`` are stored only once.
+    A shard takes about ``shard_bytes`` of pages, or as much more as leaves about ``max_shards``
+    of them; it is streamed, never held. A file ends before the record that would take it past
+    ``file_bytes`` compressed, but has at least one page. Pages carry no time, so all records get
+    ``date``. Payloads of at least ``min_revisit_bytes`` are stored only once.
     """
 
     shard_bytes: int = 32 << 20
     file_bytes: int = 8 << 20
     date: str = "1970-01-01T00:00:00Z"
     min_revisit_bytes: int = 100
+    max_shards: int = MAX_SHARDS
 
     def write(self, pages: DataFrame, folder: str) -> None:
         """Write a record per row of ``page_id``, ``url`` and ``html`` into a new or empty folder.
@@ -97,12 +102,14 @@ class WarcWriter:
 
     def _cuts(self, listed: DataFrame) -> list[tuple[int, str]]:
         """The keys at which a new shard begins, one per shard but the first."""
-        draws = (F.col("size") + _HEADER_BYTES) * (_DRAWS_PER_SHARD / self.shard_bytes)
-        count = F.floor(draws + lot(F.struct(*_KEY)))
+        weight = F.col("size").cast("bigint") + _HEADER_BYTES
+        total = listed.agg(F.sum(weight)).first()[0] or 0
+        shard_bytes = max(self.shard_bytes, total / self.max_shards)
+        count = F.floor(weight * (_DRAWS_PER_SHARD / shard_bytes) + lot(F.struct(*_KEY)))
         drawn = listed.where(count > 0).select(*_KEY, F.explode(F.sequence(F.lit(1), count)))
         numbered = assign_ids(drawn, drawn.columns, number=0)
         cuts = numbered.where(F.col("number") % _DRAWS_PER_SHARD == 0).select(*_KEY)
-        return sorted({tuple(cut) for cut in cuts.collect()})
+        return sorted(map(tuple, cuts.distinct().collect()))
 
     def _revisit_notes(self, listed: DataFrame) -> DataFrame:
         """For each page whose payload is stored once for several, the ``original`` that has it."""

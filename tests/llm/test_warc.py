@@ -2,6 +2,7 @@
 
 import gzip
 import zlib
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -56,6 +57,17 @@ def test_files_hold_consecutive_ranges_within_their_size(spark, archive):
     assert not list(Path(archive).glob("_*"))
 
 
+def test_a_crawl_beyond_the_most_shards_gets_larger_shards_and_loses_no_page(spark, pages, output):
+    writer = replace(SMALL_FILES, shard_bytes=1000, max_shards=3)
+
+    writer.write(documents(spark, pages, PAGES), output)
+
+    files = files_of(output)
+    assert len({name.split("-")[1] for name in files}) == pytest.approx(3, abs=1)
+    assert max(map(len, files.values())) <= writer.file_bytes
+    assert bag(read_archive(spark, output), "page_id", "url") == bag([page[:2] for page in pages])
+
+
 def test_each_record_is_a_gzip_member_of_its_own(archive):
     rest, records = next(iter(files_of(archive).values())), []
     while rest:
