@@ -36,8 +36,8 @@ MANIFEST_FIELDS = """
 # Every task gets the cuts between shards, at about 100 bytes each, so their number is bounded.
 MAX_SHARDS = 100_000
 
-# So many pages are drawn per shard, which keeps shards within about a fifth of their target.
-_DRAWS_PER_SHARD = 32
+# So many pages are drawn per shard, which keeps most shards within a twentieth of their target.
+_DRAWS_PER_SHARD = 512
 
 # About what a record's headers add to its payload.
 _HEADER_BYTES = 600
