marketplace_catch_up: go through the stored orders once per run

Symptom: Every increment joined all order lines to their orders twice, scanned both tables again for their last ids, and fetched its payment and review requests twice.
Evidence: On 0.10 GB the job read 47,714,655 rows and its shuffles wrote 638 MB and read 750 MB; it scanned order_items 9 times, shop_orders 12 times and the log 20 times.
Fix: A run works out purchases, monthly sales and last ids once, and each increment adds only the orders written since; payment and review requests are fetched once and reused.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2195 -> 1794 s, shuffle 5.11 -> 4.19 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 2.51 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 308 -> 275 MB; at 6 GB of input CPU 8378 -> 7086 s, shuffle 36.89 -> 29.46 GB, spill 1.10 -> 0.05 GB, read 21.14 -> 14.67 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 1107 -> 940 MB; with hot keys, at 1 GB of input CPU 2199 -> 2014 s, shuffle 4.71 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 2.47 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 340 -> 280 MB.

@@ -1,6 +1,6 @@
 """Working through the request log in increments that survive a stop."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,9 @@ class IncrementalJob:
     For each increment, ``apply`` turns a backlog of just that part into changes that include the
     ``outcomes``. A request is pending until a finished increment holds its outcome, so none is
     applied twice, and one that arrives late is applied by the next run.
+
+    A run of several increments first calls ``prepare``, if given, for the work that they would
+    all repeat. It returns keyword arguments for ``apply``, which last only for that run.
     """
 
     def __init__(
@@ -26,13 +29,15 @@ class IncrementalJob:
         source: Source,
         output: str | None,
         kinds: Sequence[str],
-        apply: Callable[[Backlog], Changes],
+        apply: Callable[..., Changes],
+        prepare: Callable[[Tables], Mapping[str, object]] | None = None,
     ):
         self.spark = spark
         self.source = source
         self.ledger = Ledger(spark, output_folder(spark, output))
         self.kinds = kinds
         self.apply = apply
+        self.prepare = prepare
 
     def tables(self) -> Tables:
         """The tables as the finished increments have left them."""
@@ -40,8 +45,10 @@ class IncrementalJob:
 
     def run(self, increments: int) -> None:
         """Apply all pending requests, in up to the given number of increments."""
-        for part in self._plan(increments):
-            mark_finished(self.spark, self._write(part))
+        planned = self._plan(increments)
+        shared = self.prepare(self.tables()) if self.prepare and len(planned) > 1 else {}
+        for part in planned:
+            mark_finished(self.spark, self._write(part, **shared))
 
     def run_with_a_stop(self, increments: int = 3) -> None:
         """Rehearse a recovery, from the moment at which a stop could do most harm.
@@ -62,6 +69,7 @@ class IncrementalJob:
         ranges = even_ranges(pending.requests(*self.kinds, columns=[]), F.col("seq"), increments)
         return [in_range & F.col("kind").isin(*self.kinds) for in_range in ranges]
 
-    def _write(self, part: Column) -> str:
+    def _write(self, part: Column, **shared: object) -> str:
         backlog = Backlog(self.spark, self.source, *self.ledger.folders(), only=part)
-        return self.ledger.write_step(self.ledger.next_step(), backlog, self.apply(backlog))
+        number = self.ledger.next_step()
+        return self.ledger.write_step(number, backlog, self.apply(backlog, **shared))

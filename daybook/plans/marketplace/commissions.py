@@ -50,13 +50,18 @@ def monthly_sales(lines: DataFrame) -> DataFrame:
     )
 
 
-def requested_sales(tables: Tables, orders: DataFrame | None = None) -> DataFrame:
-    """Undecided requests with ``total_sales``: stored ones, and earlier ones of ``orders``."""
+def requested_sales(
+    tables: Tables, orders: DataFrame | None = None, stored: DataFrame | None = None
+) -> DataFrame:
+    """Undecided requests with ``total_sales``: stored ones, and earlier ones of ``orders``.
+
+    ``stored`` may give the tables' monthly sales, if they are known already.
+    """
     requests = tables.pending("calculate_commission")
     new_sales = F.lit(0)
     if orders is not None:
         requests, new_sales = _with_new_sales(requests, orders, tables), F.col("new_sales")
-    stored = monthly_sales(sales_lines(tables))
+    stored = monthly_sales(sales_lines(tables)) if stored is None else stored
     sales = (or_zero("total_sales") + new_sales).alias("total_sales")
     return look_up(requests, stored, *VENDOR_MONTH).select("seq", "kind", *VENDOR_MONTH, sales)
 
@@ -81,10 +86,14 @@ def stated_amounts(rate: Decimal) -> dict[str, Column]:
 
 
 def decide_commissions(
-    tables: Tables, orders: DataFrame | None = None, rate: Decimal = COMMISSION_RATE
+    tables: Tables,
+    orders: DataFrame | None = None,
+    rate: Decimal = COMMISSION_RATE,
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """Decide all commission requests; accepted ones get their amounts and a ``commission_id``."""
-    requests = flag_known(requested_sales(tables, orders), "vendor_id", tables["sellers"], "known")
+    sales = requested_sales(tables, orders, stored)
+    requests = flag_known(sales, "vendor_id", tables["sellers"], "known")
     decided = decide(
         requests,
         overflow=~fits("total_sales", SALES),

@@ -1,5 +1,7 @@
 """Placing orders against remaining stock."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,13 +64,25 @@ def decide_orders(requests: DataFrame, tables: Tables, deductions: int = 1) -> D
     )
 
 
-def admit_orders(requests: DataFrame, tables: Tables, deductions: int = 1) -> DataFrame:
-    """Decide order requests, and give the accepted ones an ``order_id`` and ``order_item_id``."""
+def admit_orders(
+    requests: DataFrame,
+    tables: Tables,
+    deductions: int = 1,
+    last_ids: Mapping[str, int] | None = None,
+) -> DataFrame:
+    """Decide order requests, and give the accepted ones an ``order_id`` and ``order_item_id``.
+
+    ``last_ids`` may give the highest keys of the two tables, by name, if they are known already.
+    """
+
+    def last_id(name: str) -> int:
+        return tables.last_id(name) if last_ids is None else last_ids[name]
+
     decided, last_order, last_line = concurrently(
         tables.spark,
         lambda: decide_orders(requests.drop("kind"), tables, deductions),
-        lambda: tables.last_id("shop_orders"),
-        lambda: tables.last_id("order_items"),
+        lambda: last_id("shop_orders"),
+        lambda: last_id("order_items"),
     )
     numbered = assign_ids(
         decided, ["seq"], F.col("accepted"), order_id=last_order, order_item_id=last_line

@@ -38,15 +38,15 @@ def requested_orders(tables: Tables) -> DataFrame:
     return placed.select(F.col("seq").alias("order_seq"), F.col("new_id").alias("order_id"))
 
 
-def for_stored_orders(stored: DataFrame, tables: Tables) -> DataFrame:
+def for_stored_orders(requests: DataFrame, stored: DataFrame) -> DataFrame:
     """Payments that name their order by its id, with ``bad_order`` if it is not in ``stored``."""
-    direct = tables.requests("add_payment").where(F.isnull("order_seq")).drop("order_seq")
+    direct = requests.where(F.isnull("order_seq")).drop("order_seq")
     payments = flag_known(direct, "order_id", stored, "known")
     bad_order = F.col("order_id").isNotNull() & ~F.col("known")
     return payments.withColumn("bad_order", bad_order).drop("known")
 
 
-def for_new_orders(orders: DataFrame, tables: Tables) -> DataFrame:
+def for_new_orders(requests: DataFrame, orders: DataFrame, tables: Tables) -> DataFrame:
     """Payments that follow an order request, with the ``order_id`` that this request received.
 
     The request is one of ``orders`` or of an earlier run. ``bad_order`` marks the payments whose
@@ -54,8 +54,7 @@ def for_new_orders(orders: DataFrame, tables: Tables) -> DataFrame:
     """
     placed = orders.where("accepted").select(F.col("seq").alias("order_seq"), "order_id")
     return (
-        tables.requests("add_payment")
-        .where(F.col("order_seq").isNotNull())
+        requests.where(F.col("order_seq").isNotNull())
         .drop("order_id")
         .join(placed.union(requested_orders(tables)), "order_seq", "left")
         .withColumn("bad_order", F.isnull("order_id") | (F.col("order_seq") >= F.col("seq")))
@@ -91,7 +90,8 @@ def record_payments(spark: SparkSession, source: Source, output: str | None = No
     Writes the new payments and each request's decision, which it returns.
     """
     tables = Backlog(spark, source)
-    payments = decide_payments(for_stored_orders(tables["shop_orders"], tables), tables)
+    requests = tables.requests("add_payment")
+    payments = decide_payments(for_stored_orders(requests, tables["shop_orders"]), tables)
     changes = Changes(
         whole={"decisions": payments.select("seq", "accepted", "reason", *PAYMENTS.columns)},
         added={"payments": new_payments(payments), "outcomes": outcomes_of(payments, "payment_id")},
@@ -109,7 +109,8 @@ def place_and_pay_orders(
     """
     tables = Backlog(spark, source)
     orders = admit_orders(tables.requests("place_order"), tables)
-    payments = decide_payments(for_new_orders(orders, tables), tables)
+    requests = tables.requests("add_payment")
+    payments = decide_payments(for_new_orders(requests, orders, tables), tables)
     decisions = payments.select("seq", "reason", "payment_id", if_accepted("order_id"), "amount")
     changes = Changes(
         whole={"decisions": decisions, "products": products_after(orders, tables)},

@@ -28,11 +28,18 @@ def stored_purchases(tables: Tables, lines: DataFrame | None = None) -> DataFram
 
 
 def all_purchases(
-    tables: Tables, orders: DataFrame | None = None, lines: DataFrame | None = None
+    tables: Tables,
+    orders: DataFrame | None = None,
+    lines: DataFrame | None = None,
+    stored: DataFrame | None = None,
 ) -> DataFrame:
-    """Stored purchases and those of accepted ``orders``, with the ``seq`` they count from."""
+    """Stored purchases and those of accepted ``orders``, with the ``seq`` they count from.
+
+    ``stored`` may give the former, if they are known already.
+    """
     before_any_call = F.lit(-(2**63))
-    stored = stored_purchases(tables, lines).withColumn("seq", before_any_call)
+    stored = stored_purchases(tables, lines) if stored is None else stored
+    stored = stored.withColumn("seq", before_any_call)
     return stored if orders is None else stored.union(orders.where("accepted").select(*PAIR, "seq"))
 
 
@@ -83,7 +90,7 @@ def decide_reviews(requests: DataFrame, purchases: DataFrame) -> DataFrame:
 
 def admit_reviews(tables: Tables, purchases: DataFrame) -> DataFrame:
     """Decide all review requests, and give the accepted ones a ``review_id``."""
-    decided = decide_reviews(tables.requests("add_review"), purchases)
+    decided = decide_reviews(materialize(tables.requests("add_review")), purchases)
     return assign_ids(decided, ["seq"], F.col("accepted"), review_id=tables.last_id("reviews"))
 
 

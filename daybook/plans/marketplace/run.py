@@ -9,6 +9,7 @@ from daybook.plans.increments import IncrementalJob
 from daybook.plans.marketplace import commissions, orders, payments, reports, reviews
 from daybook.plans.marketplace.audit import audit_log
 from daybook.plans.marketplace.commissions import TRACED_COMMISSIONS
+from daybook.plans.marketplace.history import OrderHistory
 from daybook.schemas import AUDIT_LOG, DOMAINS, OUTCOMES, PART_MONTH
 from daybook.session import concurrently
 from daybook.sources.folders import materialize
@@ -44,24 +45,41 @@ def marketplace_run(
     return written["vendor_monthly_commissions"]
 
 
-def _apply(tables: Backlog, deductions: int = 1, audit_updates: bool = True) -> Changes:
-    """What the backlog's orders, payments, reviews and commission requests change."""
-    placed = orders.admit_orders(tables.requests("place_order"), tables, deductions)
+def _apply(
+    tables: Backlog,
+    deductions: int = 1,
+    audit_updates: bool = True,
+    opening: OrderHistory | None = None,
+) -> Changes:
+    """What the backlog's orders, payments, reviews and commission requests change.
+
+    For one increment of several, ``opening`` is the order history with which their run began.
+    """
+    history = OrderHistory.of(tables) if opening is None else opening.continued(tables)
+    placed = orders.admit_orders(
+        tables.requests("place_order"), tables, deductions, history.last_ids
+    )
     # An order that a request placed is paid under that request's seq and not under its id, so
     # that no decision depends on where one run ended and the next began.
     stored = tables["shop_orders"].join(payments.requested_orders(tables), "order_id", "left_anti")
-    due = [payments.for_stored_orders(stored, tables), payments.for_new_orders(placed, tables)]
+
+    def all_payments() -> DataFrame:
+        requests = materialize(tables.requests("add_payment"))
+        direct = payments.for_stored_orders(requests, stored)
+        following = payments.for_new_orders(requests, placed, tables)
+        return payments.decide_payments(stack([direct, following]), tables)
 
     def reviews_and_log() -> tuple[DataFrame, DataFrame]:
-        decided = reviews.admit_reviews(tables, reviews.all_purchases(tables, placed))
+        purchases = reviews.all_purchases(tables, placed, stored=history.purchases)
+        decided = reviews.admit_reviews(tables, purchases)
         events = placed.where("accepted"), decided.where("accepted")
         return decided, audit_log(tables, *events, deductions, audit_updates)
 
     paid, (reviewed, entries), calculated, products = concurrently(
         tables.spark,
-        lambda: payments.decide_payments(stack(due), tables),
+        all_payments,
         reviews_and_log,
-        lambda: commissions.decide_commissions(tables, placed),
+        lambda: commissions.decide_commissions(tables, placed, stored=history.sales),
         lambda: orders.products_after(placed, tables),
     )
     by_new_id = {
@@ -134,7 +152,11 @@ def marketplace_increments(
     spark: SparkSession, source: Source, output: str | None
 ) -> IncrementalJob:
     """The job that works through orders, payments, reviews and commissions in increments."""
-    return IncrementalJob(spark, source, output, KINDS, _apply)
+
+    def prepare(tables: Tables) -> dict[str, OrderHistory]:
+        return {"opening": OrderHistory.of(tables).computed()}
+
+    return IncrementalJob(spark, source, output, KINDS, _apply, prepare)
 
 
 def marketplace_catch_up(

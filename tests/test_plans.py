@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from daybook.operators.joins import flag_known, look_up, reshuffled
@@ -14,7 +15,7 @@ from daybook.plans.marketplace.listings import orders_in_month
 from daybook.plans.marketplace.orders import decide_orders
 from daybook.plans.marketplace.reports import top_products, top_products_by_category_month
 from daybook.plans.marketplace.reviews import add_reviews
-from daybook.plans.marketplace.run import marketplace_run
+from daybook.plans.marketplace.run import marketplace_catch_up, marketplace_run
 from daybook.schemas import APPOINTMENTS
 from daybook.sources import output as writing
 from daybook.sources.tables import Backlog, Tables
@@ -38,6 +39,38 @@ def unbroadcast(spark):
     return session
 
 
+@pytest.fixture
+def saved_plans(spark, monkeypatch):
+    """The optimized plan of everything that is written or checkpointed during the test."""
+    plans = []
+
+    def record(owner, name, rows_of):
+        save = getattr(owner, name)
+
+        def recording(self, *arguments, **options):
+            plans.append(rows_of(self)._jdf.queryExecution().optimizedPlan().toString())
+            return save(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, name, recording)
+
+    record(type(spark.range(0)), "checkpoint", lambda rows: rows)
+    record(DataFrameWriter, "parquet", lambda writer: writer._df)
+    return plans
+
+
+def occurrences(pattern, plans):
+    return len(re.findall(pattern, "\n".join(plans)))
+
+
+def test_increments_repeat_no_work(spark, small_sample, saved_plans):
+    marketplace_catch_up(spark, small_sample, increments=2)
+
+    for kind, scans in [("add_payment", 1), ("add_review", 2)]:
+        assert occurrences(rf"= {kind}\).*\n.*Relation \[seq.*called_at", saved_plans) == 2 * scans
+    # All order lines are read for purchases and for sales; other scans take only the higher ids.
+    assert occurrences(r"Filter [^>\n]*\n.*Relation \[order_item_id", saved_plans) == 2
+
+
 def test_a_hot_key_is_split_in_every_kind_of_lookup(unbroadcast):
     key = F.when(F.col("id") % 3 == 0, 1).when(F.col("id") > 9, F.col("id"))
     rows = unbroadcast.range(0, 60_000, 1, 8).select(key.alias("key"), F.xxhash64("id").alias("x"))

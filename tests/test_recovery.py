@@ -22,6 +22,7 @@ from daybook.sources.tables import Tables
 from daybook.streaming import clinic, intake, marketplace, sql
 from tests.one_by_one import LARGEST_BILL, Clinic, Marketplace
 from tests.support import NOON, assert_same, bag, frame, request, run_sql, tuples, write_tables
+from tests.test_marketplace import order, shop
 
 
 def stop_once(monkeypatch, at_step, after_finishing):
@@ -84,6 +85,33 @@ def test_a_late_request_is_applied_by_the_next_run(spark, tmp_path, output):
     assert tuples(Tables(spark, source, output)["products"], "stock_qty") == [(1,)]
 
 
+def test_increments_see_odd_stored_lines_as_separate_runs_do(spark, tmp_path, output):
+    def asked(seq):
+        return [
+            request(seq, "add_review", customer_id=1, product_id=1, rating=4),
+            request(seq + 1, "calculate_commission", vendor_id=1, sales_month="2025-09"),
+        ]
+
+    # Made up: a repeated order, lines with null keys, and a line of an order still to be placed.
+    stored = [(-1, None, NOON), (-1, None, NOON), (None, 1, NOON)]
+    lines = [(None, -1, 1, 1, 1), (2, None, 1, 1, 10), (2, -1, None, 1, 20), (3, 0, 1, 1, 50)]
+    log = [*asked(1), order(3, 1), order(3, 1), *asked(4), order(6, 1)]
+    source = shop(tmp_path, *log, shop_orders=stored, order_items=lines)
+
+    outcomes = marketplace_catch_up(spark, source, output, increments=2)
+
+    assert sorted(tuples(outcomes, "seq", "new_id", "total_sales")) == [
+        (1, None, None),
+        (2, 1, 2),
+        (3, 0, None),
+        (4, 1, None),
+        (5, 2, 852),
+        (6, 1, None),
+    ]
+    added = Tables(spark, source, output)["order_items"].where("product_id = 2")
+    assert sorted(tuples(added, "order_item_id", "order_id")) == [(4, 0), (5, 1)]
+
+
 def test_a_stream_takes_new_rows_of_the_same_second_or_a_lower_id(spark, tmp_path, output):
     log = [request(seq, "book", received_at=NOON) for seq in (2, 3, 1)]
     lines = [(key, 1, 1, 1, Decimal(10)) for key in (4, 5, 3)]
