@@ -6,9 +6,10 @@ import re
 import shutil
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -17,6 +18,7 @@ STARTED, FINISHED = "_STARTED", "_FINISHED"
 
 _STEP_NAME = re.compile(r"(?P<number>\d+)-[0-9a-f]+(-from-(?P<first>\d+))?")
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 # Scratch tables are mostly hashes, on which trying a dictionary takes a third of the time.
 _SCRATCH_OPTIONS = {
     "parquet.enable.dictionary": "false",
@@ -74,6 +76,31 @@ def stage(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, shared_folder(rows.sparkSession))
 
 
+def stage_apart(rows: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
+    """Like ``stage``, but return both all rows and those that meet the condition.
+
+    The latter get files of their own, so they are read without the rest and Spark knows their size.
+    """
+    spark = rows.sparkSession
+    path = f"{shared_folder(spark)}/stage-{uuid.uuid4().hex}"
+    rows.withColumn("set_apart", condition).write.parquet(path, partitionBy="set_apart")
+    reader, apart = spark.read.schema(rows.schema), f"{path}/set_apart=true"
+    staged = reader.parquet(path).drop("set_apart")
+    return staged, reader.parquet(apart) if exists(spark, apart) else staged.limit(0)
+
+
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a task writes to two subfolders at once instead of sorting its rows."""
+    before = spark.conf.get(_OPEN_FILES)
+    # Spark goes back to sorting as soon as this many files are open.
+    spark.conf.set(_OPEN_FILES, max(int(before), 3))
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES, before)
+
+
 def stage_compactly(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Like ``stage``, but compressed harder, and the shuffle files that led to it go at once."""
     spark = rows.sparkSession

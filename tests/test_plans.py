@@ -16,9 +16,11 @@ from daybook.plans.marketplace.orders import decide_orders
 from daybook.plans.marketplace.reports import top_products, top_products_by_category_month
 from daybook.plans.marketplace.reviews import add_reviews
 from daybook.plans.marketplace.run import marketplace_catch_up, marketplace_run
+from daybook.plans.quality.publishing import publish_marketplace_tables
 from daybook.schemas import APPOINTMENTS
 from daybook.sources import output as writing
 from daybook.sources.tables import Backlog, Tables
+from tests.test_marketplace import shop
 
 
 def plan_of(rows):
@@ -71,6 +73,21 @@ def test_increments_repeat_no_work(spark, small_sample, saved_plans):
     assert occurrences(r"Filter [^>\n]*\n.*Relation \[order_item_id", saved_plans) == 2
 
 
+def test_publishing_reads_back_only_the_verdicts_that_withhold(spark, tmp_path, monkeypatch):
+    written = {}
+    monkeypatch.setattr(writing.Changes, "write", lambda changes, *_: written.update(changes.whole))
+    lines = [(key, None, 1 if key else 99) for key in range(10)]
+
+    publish_marketplace_tables(spark, shop(tmp_path, order_items=lines))
+
+    for name in ("order_items", "quarantine_order_items"):
+        verdicts = [path for path in written[name].inputFiles() if "/stage-" in path]
+        assert spark.read.parquet(*verdicts).count() == 1
+    assert not written["quarantine_products"].inputFiles()
+    assert "Join" not in plan_of(written["products"])
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_a_hot_key_is_split_in_every_kind_of_lookup(unbroadcast):
     key = F.when(F.col("id") % 3 == 0, 1).when(F.col("id") > 9, F.col("id"))
     rows = unbroadcast.range(0, 60_000, 1, 8).select(key.alias("key"), F.xxhash64("id").alias("x"))

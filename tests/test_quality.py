@@ -153,6 +153,25 @@ def test_rows_are_published_or_quarantined_and_pass_a_second_time(spark, odd, ou
     assert bag(job(spark, output)) == bag([row for row in verdicts if row[2] is None])
 
 
+def test_rows_are_withheld_by_key_even_if_it_is_repeated_or_null(spark, tmp_path, output):
+    statuses = [(1, "Placed"), (1, "Lost"), (2, None), (2, None), (None, "")]
+    stored = [(key, 1, NOON, status) for key, status in statuses]
+    source = shop(tmp_path, shop_orders=stored, order_items=[(1, 1), (2, 2), (3, None)])
+
+    verdicts = publish_marketplace_tables(spark, source, output).where("table_name = 'order_items'")
+
+    def written(name, *columns):
+        return bag(spark.read.parquet(f"{output}/{name}.parquet"), *columns)
+
+    of_lines = [(1, None), (1, "withheld_parent"), (2, None), (2, None), (3, None)]
+    assert bag(verdicts, "row_id", "reason") == bag(of_lines)
+    assert written("shop_orders", "order_id") == {(2,): 2, (None,): 1}
+    assert written("quarantine_shop_orders", "order_status") == {("Placed",): 1, ("Lost",): 1}
+    assert written("order_items", "order_item_id") == {(2,): 1, (3,): 1}
+    assert written("quarantine_order_items", "reason") == {("withheld_parent",): 1}
+    assert not written("quarantine_payments", "payment_id", "reason")
+
+
 def test_a_reference_on_an_added_column_is_enforced(spark, tmp_path, output):
     folders = [practice(tmp_path), str(tmp_path / "widened")]
     upkeep.add_column(spark, folders[:1], folders[1], "patients", "gp_id", parent="doctors")
