@@ -5,35 +5,45 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.operators.joins import flag_known, look_up, reshuffled, update_rows
+from daybook.operators.joins import flag_known, look_up, reshuffled, stack, update_rows
 from daybook.operators.rows import as_rows_of, decide, if_accepted, outcomes_of
 from daybook.operators.timeline import Timeline, assign_ids
 from daybook.plans.marketplace.audit import audit_log
 from daybook.plans.marketplace.stock import INSUFFICIENT_STOCK, closing_stock, follow_stock, units
-from daybook.schemas import ORDER_ITEMS, SHOP_ORDERS, TOTAL
+from daybook.schemas import ARGUMENTS, ORDER_ITEMS, SHOP_ORDERS, TOTAL
 from daybook.session import concurrently
 from daybook.sources.folders import materialize
 from daybook.sources.output import Changes, publish
 from daybook.sources.tables import Backlog, Source, Tables
 
 
-def _order_timeline(requests: DataFrame, tables: Tables) -> Timeline:
-    """Each product's requests in call order, with its stock and price and what is wrong."""
+def _order_timeline(requests: DataFrame, tables: Tables, opening_rows: bool = False) -> Timeline:
+    """Each product's requests in call order, with its stock and price and what is wrong.
+
+    ``opening_rows`` spares the requests a join, for a caller that carries values forward anyway.
+    A product's stock and price then come first, on a row without a ``kind``, and only that row
+    clears ``bad_product``. Products are still joined if an id is repeated among them.
+    """
     catalogue = tables["products"].select(
         "product_id", "stock_qty", F.col("price").alias("item_price"), F.lit(True).alias("listed")
     )
-    checked = (
-        flag_known(requests, "customer_id", tables["shop_users"], "registered")
-        .join(catalogue, "product_id", "left")
-        .select(
-            *requests.columns,
-            "stock_qty",
-            "item_price",
-            (F.col("customer_id").isNotNull() & ~F.col("registered")).alias("bad_customer"),
-            (F.col("product_id").isNotNull() & F.col("listed").isNull()).alias("bad_product"),
-        )
+    flagged = flag_known(requests, "customer_id", tables["shop_users"], "registered")
+    if opening_rows and _is_unique(catalogue, "product_id"):
+        rows, order = stack([flagged, catalogue.dropna(subset="product_id")]), ["seq", "kind"]
+    else:
+        rows, order = flagged.join(catalogue, "product_id", "left"), ["seq"]
+    checked = rows.select(
+        *requests.columns,
+        "stock_qty",
+        "item_price",
+        (F.col("customer_id").isNotNull() & ~F.col("registered")).alias("bad_customer"),
+        (F.col("product_id").isNotNull() & F.col("listed").isNull()).alias("bad_product"),
     )
-    return Timeline.of(checked, ["product_id"], ["seq"])
+    return Timeline.of(checked, ["product_id"], order)
+
+
+def _is_unique(rows: DataFrame, column: str) -> bool:
+    return rows.agg(F.count(column) == F.count_distinct(column)).first()[0]
 
 
 def _deduction(times: int = 1) -> Column:
@@ -139,6 +149,31 @@ def place_orders(
     return publish(spark, output, changes)["decisions"]
 
 
+def _decide_with_restocks(requests: DataFrame, tables: Tables) -> DataFrame:
+    """Decide orders and product updates together. ``item_price`` is the price then in force."""
+    opens, is_order = F.isnull("kind"), F.col("kind") == "place_order"
+    has_product = F.col("product_id").isNotNull()
+    timeline = _order_timeline(requests, tables, opening_rows=True)
+    followed = follow_stock(
+        timeline,
+        needs=F.when(is_order, units()),
+        change=F.when(opens, 0).when(is_order, _deduction()).otherwise(units()),
+    )
+    price = F.when(opens, F.col("item_price")).otherwise(F.col("price")).alias("price")
+    so_far = timeline.running_maxima(
+        followed,
+        listed=has_product & ~F.col("bad_product"),
+        repriced=F.when(opens | ~is_order, F.struct(~opens, "seq", price)),
+    )
+    was_repriced = F.col("listed") & F.isnotnull("repriced")
+    settled = {
+        "item_price": F.when(was_repriced, F.col("repriced.price")).otherwise(F.col("item_price")),
+        "bad_customer": is_order & F.col("bad_customer"),
+        "bad_product": ~F.col("listed") & (has_product | ~is_order),
+    }
+    return _judge(so_far.where(~opens).withColumns(settled))
+
+
 def orders_with_restocks(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
@@ -151,40 +186,31 @@ def orders_with_restocks(
     tables = Backlog(spark, source)
     requests = tables.requests("place_order", "update_product")
     is_order = F.col("kind") == "place_order"
-    timeline = _order_timeline(requests, tables)
-    followed = follow_stock(
-        timeline,
-        needs=F.when(is_order, units()),
-        change=F.when(is_order, _deduction()).otherwise(units()),
-    )
-    reprices = ~is_order & F.col("product_id").isNotNull() & ~F.col("bad_product")
-    in_force = F.when(F.isnull("repriced"), F.col("item_price")).otherwise(F.col("repriced.price"))
-    repriced = F.when(reprices, F.struct("seq", "price"))
-    priced = timeline.running_maxima(followed, repriced=repriced).withColumn("item_price", in_force)
-    faults = {
-        "bad_customer": is_order & F.col("bad_customer"),
-        "bad_product": F.when(is_order, F.col("bad_product")).otherwise(~reprices),
-    }
-    judged = _judge(priced.withColumns(faults)).select(
-        *requests.columns, "accepted", "reason", "message", "item_price", "stock_after"
+    is_placed, line = is_order & F.col("accepted"), ["seq", *ARGUMENTS["place_order"], "item_price"]
+    events = materialize(
+        _decide_with_restocks(requests, tables).select(
+            *line, "stock_after", "kind", "accepted", "reason", "message"
+        )
     )
     last_ids = {table.key: tables.last_id(table.name) for table in (SHOP_ORDERS, ORDER_ITEMS)}
-    events = assign_ids(judged, ["seq"], is_order & F.col("accepted"), **last_ids)
-    orders, accepted = events.where(is_order), events.where("accepted")
+    # Only the accepted orders get an id, so only they are shuffled back into call order.
+    placed = assign_ids(events.where(is_placed).select(line), ["seq"], **last_ids).withColumns(
+        {"kind": F.lit("place_order"), "accepted": F.lit(True)}
+    )
     closing = events.groupBy("product_id").agg(
         F.max_by("item_price", "seq").alias("price"),
         F.max_by("stock_after", "seq").alias("stock_qty"),
     )
     written = {
-        "decisions": orders.select(
+        "decisions": events.where(is_order).select(
             "seq", "accepted", "reason", if_accepted("item_price"), "stock_after"
         ),
         "products": update_rows(tables.in_full("products"), closing, "product_id"),
     }
     added = {
-        **new_orders_and_lines(orders),
-        "audit_log": audit_log(tables, accepted.where(is_order), accepted.where(~is_order)),
-        "outcomes": outcomes_of(events, "order_id"),
+        **new_orders_and_lines(placed),
+        "audit_log": audit_log(tables, placed, events.where(~is_order & F.col("accepted"))),
+        "outcomes": outcomes_of(stack([placed, events.where(~is_placed)]), "order_id"),
     }
     return publish(spark, output, Changes(written, added))["decisions"]
 

@@ -210,3 +210,40 @@ def test_a_stock_snapshot_has_one_time_stamp(spark, tmp_path):
     assert bag(stock_snapshot(spark, source, str(NOON))) == bag([(1, 100, NOON), (2, 5, NOON)])
     [(stamp,)] = bag(stock_snapshot(spark, source, "now"), "counted_at")
     assert stamp.microsecond == 0 and abs(stamp - datetime.now()).days < 2
+
+
+def test_restocks_with_null_unknown_and_untouched_products(scattered, tmp_path, output):
+    def update(seq, product_id, price, quantity):
+        change = {"product_id": product_id, "price": price, "quantity": quantity}
+        return request(0, "update_product", **change) | {"seq": seq}
+
+    products = [(key, 1, None, Decimal(9), 1) for key in (None, 1, 2)]
+    log = [
+        *(update(None, 2, 4, 2), order(1, 3), order(1, 3), order(2, 1)),
+        *(update(3, 7, 5, 1), order(4, 1, 7), update(5, None, 5, 1), order(6, 2, None, None)),
+        *(update(7, 2, None, 5), order(8, 1, customer_id=99), order(9, 1)),
+    ]
+    source = shop(tmp_path, *log, products=products)
+
+    decisions = orders.orders_with_restocks(scattered, source, output)
+
+    assert sorted(tuples(decisions, "seq", "reason", "item_price", "stock_after")) == [
+        (1, None, 4, 0),
+        (2, "insufficient_stock", None, 0),
+        (4, "bad_product", None, None),
+        (6, None, None, None),
+        (8, "bad_customer", None, 5),
+        (9, None, None, 4),
+    ]
+    final = Tables(scattered, source, output)
+    closing = [(None, 9, 1), (1, 9, 1), (2, None, 4)]
+    assert bag(final["products"], "product_id", "price", "stock_qty") == bag(closing)
+    accepted = [(None, None), (1, 1), (6, 2), (7, None), (9, 3)]
+    assert bag(final["outcomes"].where("accepted"), "seq", "new_id") == bag(accepted)
+    assert final["outcomes"].count() == 10 and final["audit_log"].count() == 7
+
+
+def test_restocks_apply_an_order_once_per_row_of_a_repeated_product(spark, tmp_path):
+    source = shop(tmp_path, order(1, 2), products=SHOP["products"] * 2)
+    decisions = orders.orders_with_restocks(spark, source)
+    assert sorted(tuples(decisions, "item_price", "stock_after")) == [(800, 1), (800, 3)]

@@ -12,7 +12,7 @@ from daybook.plans.clinic.reports import billing_per_patient, treatments_by_doct
 from daybook.plans.clinic.run import clinic_run
 from daybook.plans.loading.raw_rows import raw_rows, screen
 from daybook.plans.marketplace.listings import orders_in_month
-from daybook.plans.marketplace.orders import decide_orders
+from daybook.plans.marketplace.orders import decide_orders, orders_with_restocks
 from daybook.plans.marketplace.reports import top_products, top_products_by_category_month
 from daybook.plans.marketplace.reviews import add_reviews
 from daybook.plans.marketplace.run import marketplace_catch_up, marketplace_run
@@ -88,6 +88,15 @@ def test_publishing_reads_back_only_the_verdicts_that_withhold(spark, tmp_path,
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
 
 
+def test_restocks_join_no_products_and_number_only_accepted_orders(spark, odd, saved_plans):
+    orders_with_restocks(spark, odd)
+
+    by_product, by_call, _ = (plan for plan in saved_plans if "RepartitionByExpression" in plan)
+    assert re.findall(r"Join \w+, \((\w+)", by_product) == ["customer_id"]
+    shuffled, _, _ = by_call.partition("LogicalRDD")
+    assert re.search("Filter .*accepted", shuffled) and "stock_after" not in shuffled
+
+
 def test_a_hot_key_is_split_in_every_kind_of_lookup(unbroadcast):
     key = F.when(F.col("id") % 3 == 0, 1).when(F.col("id") > 9, F.col("id"))
     rows = unbroadcast.range(0, 60_000, 1, 8).select(key.alias("key"), F.xxhash64("id").alias("x"))
